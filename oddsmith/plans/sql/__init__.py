@@ -1,0 +1,23 @@
+"""Independent statements, in DuckDB's SQL, of what the jobs return. The tests compare the two.
+
+``<job>.sql`` reads the lender's tables under their own names. ``$name`` in a statement stands for the
+query in ``parts/<name>.sql``.
+"""
+
+import re
+from importlib.resources import files
+
+_PART = re.compile(r"\$([a-z_]{4,})")
+
+
+def statements() -> dict[str, str]:
+    """The complete statement of every job that has one."""
+    own = sorted((path for path in files(__package__).iterdir() if path.name.endswith(".sql")), key=lambda p: p.name)
+    return {path.name.removesuffix(".sql"): _expand(path.read_text("utf-8")) for path in own}
+
+
+def _expand(text: str) -> str:
+    def part(match: re.Match) -> str:
+        return f"({_expand((files(__package__) / 'parts' / f'{match[1]}.sql').read_text('utf-8'))})"
+
+    return _PART.sub(part, text)
