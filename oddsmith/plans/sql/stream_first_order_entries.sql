@@ -1,0 +1 @@
+SELECT * FROM $first_entries
