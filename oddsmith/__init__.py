@@ -3,11 +3,4 @@
 Throughout the library the outcome of a loan is the integer column ``is_bad``: 1 for bad, 0 for good.
 """
 
-import sys
-
-from pyspark import cloudpickle
-
 __version__ = "0.1.0"
-
-# The NumPy helpers that run inside tasks travel with the task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

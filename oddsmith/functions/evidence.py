@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # Stands in for a class share of zero, which would make the weight of evidence infinite.
 ZERO_SHARE = 0.00001
 
+CLASS_COUNTS = ("count_if(is_bad = 0) AS good", "count_if(is_bad = 1) AS bad")
+
 
 class ClassTotals(NamedTuple):
     good: int
@@ -20,11 +22,6 @@ class Evidence(NamedTuple):
     iv_part: float
 
 
-def class_counts() -> list[Column]:
-    """The aggregates ``good`` and ``bad``."""
-    return [F.expr("count_if(is_bad = 0) AS good"), F.expr("count_if(is_bad = 1) AS bad")]
-
-
 def divergence(share: Column, other: Column) -> Column:
     """One term of an information value or a stability index: (p - q) * ln(p / q)."""
     return (share - other) * F.ln(share / other)

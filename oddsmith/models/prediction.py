@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions import sql
+from oddsmith.session import ship_package
 
 # Matrix kernels sum the last few rows of a batch in another order than the rest. Padding batches to a
 # multiple of this size gives equal inputs equal predictions down to the last bit.
@@ -21,6 +22,7 @@ def with_predictions(
 
     A two-dimensional result becomes an array column. All are null for a row with a missing input.
     """
+    ship_package(df.sparkSession)
 
     @F.arrow_udf(ddl)
     def apply_model(*columns: pa.Array) -> pa.Array:

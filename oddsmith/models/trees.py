@@ -11,13 +11,12 @@ from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from oddsmith.functions import sql
+from oddsmith.operators.quantiles import Run, SortedValues, sorted_values
 
 MAX_CUTS = 253
 NO_CUT = 255
-SKETCH_POINTS = 256
 ROUNDING = 1e-12
 
 # A tree is an array of these records. A row goes to ``left + 1`` if its cell of ``input`` is above
@@ -40,17 +39,18 @@ class CutPoints:
         self.input_of = np.repeat(np.arange(len(cells)), cells)
 
     @classmethod
-    def sketch(cls, df: DataFrame, inputs: Sequence[str], max_cells: int = 32) -> Self:
-        """Thresholds at approximate quantiles, or at every common value of an input that has few."""
-        fractions = sql.array(sql.literal(i / SKETCH_POINTS) for i in range(SKETCH_POINTS + 1))
-        values = df.selectExpr(f"posexplode({sql.array(sql.as_number(df, name) for name in inputs)}) AS (input, value)")
-        found = dict(values.groupBy("input").agg(F.expr(f"percentile_approx(value, {fractions}, 2000)")).collect())
+    def of(cls, df: DataFrame, inputs: Sequence[str], max_cells: int = 32) -> Self:
+        """Thresholds that give cells of similar size, or a cell to every value of an input that has few."""
 
-        def thresholds(quantiles: list[float]) -> np.ndarray:
-            stride = SKETCH_POINTS // max_cells
-            return np.unique(quantiles if len(set(quantiles)) <= max_cells else quantiles[stride::stride])[:-1]
+        def too_coarse(_: int, column: SortedValues) -> list[Run]:
+            return [run for run in column.runs if len(column.runs) <= max_cells or run.rows > column.n / max_cells]
 
-        return cls([thresholds(found.get(i) or []) for i in range(len(inputs))])
+        def thresholds(column: SortedValues) -> list[float]:
+            if len(column.runs) <= max_cells:
+                return [run.largest for run in column.runs[:-1]]
+            return sorted({column.run_at(column.n * i // max_cells).largest for i in range(1, max_cells)})
+
+        return cls([thresholds(own) for own in sorted_values(df, [sql.as_number(df, c) for c in inputs], too_coarse)])
 
     def cells(self, x: np.ndarray) -> np.ndarray:
         """The cell of every value, with one row per input."""

@@ -8,8 +8,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.functions import sql
-from oddsmith.functions.evidence import ClassTotals, Evidence, class_counts, evidence
-from oddsmith.operators.frames import collect_within, local_table, long_form, with_sql
+from oddsmith.functions.evidence import CLASS_COUNTS, ClassTotals, Evidence, evidence
+from oddsmith.operators.frames import collect_within, local_table, per_feature, with_sql
 
 RANGE, LEVELS, MISSING = "range", "levels", "missing"
 MAX_BINS = 20_000
@@ -121,5 +121,4 @@ class Bins:
 
     def count(self, df: DataFrame) -> DataFrame:
         """``good`` and ``bad`` rows per ``feature`` and occupied ``bin_no``, which is null for 'no bin'."""
-        binned = long_form(df, self.features, self.bin_no, keep=["is_bad"], name="bin_no")
-        return binned.groupBy("feature", "bin_no").agg(*class_counts())
+        return per_feature(df, self.features, CLASS_COUNTS, ["value AS bin_no"], self.bin_no)

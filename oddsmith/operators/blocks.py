@@ -6,9 +6,11 @@ where the library uses RDDs. A DataFrame has no tree reduction, and planning a n
 several hundred passes would double the time that a pass takes.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from typing import Any, NamedTuple, Self
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from oddsmith.functions import sql
-from oddsmith.session import shared_folder
+from oddsmith.session import shared_folder, ship_package
 
 MERGE_FAN_IN = 32
 
@@ -54,6 +56,7 @@ class RowBlocks:
     ) -> Self:
         """Pack the named columns. Rows without a ``fold`` column are all in fold 0."""
         shared_folder(df.sparkSession)
+        ship_package(df.sparkSession)
         rows = df.selectExpr(
             f"double({sql.quote(label) if label else 0}) AS y",
             f"int({sql.quote(fold) if fold else 0}) AS fold",
@@ -80,7 +83,7 @@ class RowBlocks:
 
     def map(self, change: Callable[[Block], Block], width: int | None = None) -> Self:
         """Blocks that are changed on the fly; ``width`` is their number of inputs if that differs."""
-        return type(self)(self._rdd.map(lambda fields: tuple(change(Block(*fields)))), width or self.width)
+        return type(self)(self._rdd.map(lambda fields: change(_open(fields))), width or self.width)
 
     def reduce(self, summarise: Callable[[Block], Any], merge: Callable[[Any, Any], Any]) -> Any:
         """One pass: the merged summaries of all blocks, or None if there are no rows."""
@@ -89,7 +92,7 @@ class RowBlocks:
             return right if left is None else left if right is None else merge(left, right)
 
         depth = math.ceil(math.log(max(self._rdd.getNumPartitions(), 2), MERGE_FAN_IN))
-        summaries = self._rdd.map(lambda fields: summarise(Block(*fields)))
+        summaries = self._rdd.map(lambda fields: summarise(_open(fields)))
         return summaries.treeAggregate(None, combine, combine, depth)
 
     def total(self, summarise: Callable[[Block], Any]) -> Any:
@@ -103,7 +106,7 @@ class RowBlocks:
         self, summarise: Callable[[Block], Iterator[tuple[int, np.ndarray]]], finish: Callable[[int, np.ndarray], Any]
     ) -> dict[int, Any]:
         """One pass for sums too large to collect: executors add them up and ``finish`` each into a small result."""
-        sums = self._rdd.flatMap(lambda fields: summarise(Block(*fields))).reduceByKey(_add)
+        sums = self._rdd.flatMap(lambda fields: summarise(_open(fields))).reduceByKey(_add)
         return sums.map(lambda pair: (pair[0], finish(*pair))).collectAsMap()
 
 
@@ -114,6 +117,18 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": [pickle.dumps((x, y, fold, lot.view(np.uint64)))]})
 
 
+def _open(fields: tuple) -> Block:
+    _freeze_imports()
+    return Block(*fields)
+
+
+@cache
+def _freeze_imports() -> None:
+    """Exempt the loaded modules from the full garbage collection that follows every Python task, which
+    would otherwise take a third of a short pass."""
+    gc.freeze()
+
+
 def _add(left, right):
     if isinstance(left, (list, tuple)):
         return [_add(a, b) for a, b in zip(left, right, strict=True)]

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from oddsmith.functions import sql
 from oddsmith.functions.evidence import evidence_columns
 from oddsmith.operators.cleaning import TEXT_MARKER
-from oddsmith.operators.frames import class_totals, collect_within, local_table, long_form, look_up, with_sql
+from oddsmith.operators.frames import class_totals, collect_within, local_table, look_up, with_sql
 from oddsmith.operators.ordering import row_numbers
-from oddsmith.operators.profiling import level_counts
+from oddsmith.operators.profiling import level_counts, value_counts
 
 MAX_INDICATORS = 5_000
 
@@ -69,7 +69,7 @@ class OneHot:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], null_is_level: bool = True) -> Self:
         """Learn the levels. Without ``null_is_level`` a null sets no indicator, as with dummy columns."""
-        levels = long_form(df, columns, sql.as_level, name="level").distinct()
+        levels = _levels(df, columns)
         rows = collect_within(levels if null_is_level else levels.dropna(), MAX_INDICATORS)
         if rows is None:
             raise ValueError(f"{list(columns)} have more than {MAX_INDICATORS} levels; use sparse vectors")
@@ -159,7 +159,7 @@ def ordinal_encode(df: DataFrame, ranks: Mapping[str, Mapping[str, int]]) -> Dat
 
 def fit_dimensions(df: DataFrame, numeric: Sequence[str], coded: Sequence[str]) -> DataFrame:
     """The dimensions of sparse records: numeric features and 'feature=level', numbered by name from 0."""
-    levels = long_form(df, coded, sql.as_level, name="level").dropna().distinct()
+    levels = _levels(df, coded).dropna()
     numbers = local_table(df.sparkSession, [(column, None) for column in numeric], "feature string, level string")
     named = levels.unionByName(numbers).withColumn("name", F.concat_ws("=", "feature", "level"))
     return row_numbers(named, ["name", "feature"]).selectExpr("int(position - 1) AS dimension", "name", "feature", "level")
@@ -181,3 +181,7 @@ def sparse_vectors(df: DataFrame, dimensions: DataFrame, coded: Sequence[str]) -
             "_cells.entry AS entries",
         )
     )
+
+
+def _levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return value_counts(df, columns).selectExpr("feature", "value AS level")

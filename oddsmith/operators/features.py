@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddsmith.functions import sql
-from oddsmith.functions.evidence import evidence_columns
+from oddsmith.functions.evidence import CLASS_COUNTS, evidence_columns
 from oddsmith.operators.bins import Bins
 from oddsmith.operators.frames import class_totals, local_table, with_sql
 from oddsmith.operators.moments import moments
@@ -69,6 +69,7 @@ class Crosses:
         self.features = sorted(features)
         self.pairs = list(combinations(self.features, 2))
         self._bin_numbers = {f: [NO_BIN, *(item.bin_no for item in bins[f])] for f in self.features}
+        self._place_columns = [f"_place_{i}" for i in range(len(self.features))]
 
     @property
     def names(self) -> list[str]:
@@ -82,7 +83,7 @@ class Crosses:
             own = self.bins.lookup(df, feature, lambda item: self._bin_numbers[feature].index(item.bin_no), "int")
             return f"coalesce({own}, 0)"
 
-        return with_sql(df, {f"_place_{i}": place(feature) for i, feature in enumerate(self.features)})
+        return with_sql(df, dict(zip(self._place_columns, map(place, self.features))))
 
     def _level_index(self, a: str, b: str) -> str:
         return f"_place_{self.features.index(a)} * {len(self._bin_numbers[b])} + _place_{self.features.index(b)}"
@@ -92,17 +93,18 @@ class Crosses:
 
         Every combination has a number, so counting all pairs is one aggregation on one integer key.
         """
-        levels, codes = [], []
-        for pair in self.pairs:
-            codes.append(f"{len(levels)} + {self._level_index(*pair)}")
-            levels += self._levels(*pair)
+        levels, layouts = [], []
+        for a, b in self.pairs:
+            layouts.append(f"struct({len(levels)}, {self.features.index(a)}, {len(self._bin_numbers[b])}, {self.features.index(b)})")
+            levels += self._levels(a, b)
         legend = local_table(
             df.sparkSession,
             [(code, *level) for code, level in enumerate(levels)],
             "code int, feature_a string, feature_b string, bin_a int, bin_b int",
         )
-        coded = self._with_places(df).selectExpr("is_bad", f"explode({sql.array(codes)}) AS code")
-        counts = coded.groupBy("code").agg(F.expr("count(*) - sum(is_bad) AS good"), F.expr("sum(is_bad) AS bad"))
+        places = self._with_places(df).selectExpr("is_bad", f"{sql.array(self._place_columns)} AS places")
+        pairs = places.selectExpr("*", f"inline({sql.array(layouts)}) AS (first_code, a, stride, b)")
+        counts = pairs.groupBy(F.expr("first_code + places[a] * stride + places[b] AS code")).agg(*map(F.expr, CLASS_COUNTS))
         weighted = counts.join(F.broadcast(legend), "code").withColumns(evidence_columns(class_totals(df)))
         pair_iv = F.sum("iv_part").over(Window.partitionBy("feature_a", "feature_b"))
         return weighted.select(*legend.columns[1:], "good", "bad", "woe", pair_iv.alias("pair_iv"))

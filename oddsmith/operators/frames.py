@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from oddsmith.functions import sql
-from oddsmith.functions.evidence import ClassTotals, class_counts
+from oddsmith.functions.evidence import CLASS_COUNTS, ClassTotals
 
 BROADCAST_ROWS = 100_000
 INLINE_LEVELS = 512
@@ -30,7 +30,7 @@ def collect_within(df: DataFrame, max_rows: int) -> list[Row] | None:
 
 def class_totals(df: DataFrame) -> ClassTotals:
     """The number of good and of bad rows."""
-    return ClassTotals(*df.agg(*class_counts()).first())
+    return ClassTotals(*df.selectExpr(*CLASS_COUNTS).first())
 
 
 def with_sql(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
@@ -38,20 +38,30 @@ def with_sql(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
-def long_form(
+def per_feature(
     df: DataFrame,
     columns: Sequence[str],
+    aggregates: Sequence[str],
+    keys: Sequence[str] = (),
     read: Callable[[DataFrame, str], str] = sql.as_number,
-    keep: Sequence[str] = (),
-    name: str = "value",
 ) -> DataFrame:
-    """One row per row and column: ``keep``, ``feature`` and the value as rendered by ``read``.
+    """SQL ``aggregates`` by ``feature`` and ``keys``, for any number of columns in a single scan.
 
-    One aggregation over this shape covers any number of features with a single scan.
+    They see the columns of ``df``, each feature's ``value`` as rendered by ``read``, and its ``feature_no``.
     """
-    kept = [sql.quote(column) for column in keep]
-    values = [f"{read(df, column)} AS {sql.quote(column)}" for column in columns]
-    return df.selectExpr(*kept, *values).unpivot(kept, None, "feature", name)
+    grouped = long_form(df, columns, read).groupBy("feature_no", *map(F.expr, keys)).agg(*map(F.expr, aggregates))
+    return grouped.selectExpr(f"{by_feature_no(columns)} AS feature", "* EXCEPT (feature_no)")
+
+
+def long_form(df: DataFrame, columns: Sequence[str], read: Callable[[DataFrame, str], str] = sql.as_number) -> DataFrame:
+    """Each row once per column, with the column's index ``feature_no`` and its ``value``."""
+    packed = df.selectExpr("*", f"{sql.array(read(df, column) for column in columns)} AS _values")
+    return packed.drop("feature_no", "value").selectExpr("* EXCEPT (_values)", "posexplode(_values) AS (feature_no, value)")
+
+
+def by_feature_no(constants: Iterable) -> str:
+    """SQL that picks the row's own constant in the long form."""
+    return f"{sql.array(map(sql.literal, constants))}[feature_no]"
 
 
 def attach(df: DataFrame, facts: DataFrame, on: Sequence[str], max_rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmith.functions import sql
-from oddsmith.functions.evidence import class_counts
+from oddsmith.functions.evidence import CLASS_COUNTS
 from oddsmith.operators.frames import attach, count_edges
 from oddsmith.operators.ordering import running_sums
 
@@ -60,7 +60,7 @@ class Ranking:
     def of(cls, df: DataFrame, risk: str, by: Sequence[str] = (), few_values: bool = False) -> Self:
         """Rank labelled rows by their ``risk``; those without one are left out."""
         estimates = df.selectExpr(*by, "is_bad", f"{sql.present(df, risk)} AS threshold").where("threshold IS NOT NULL")
-        return cls(estimates.groupBy(*by, "threshold").agg(*class_counts()), by, few_values)
+        return cls(estimates.groupBy(*by, "threshold").agg(*map(F.expr, CLASS_COUNTS)), by, few_values)
 
     def roc_curve(self) -> DataFrame:
         """The true and false positive rate of flagging from each ``threshold`` up, and their gap."""
@@ -123,7 +123,7 @@ def short_roc(df: DataFrame, risk: str, by: Sequence[str] = (), points: int = CU
     cuts = estimates.groupBy(*by).agg(F.expr(f"sort_array(array_union({good}, {bad})) AS cuts"))
     with_cuts = attach(estimates, cuts, by, BROADCAST_CURVES)
     placed = count_edges(with_cuts, lambda i: f"try_element_at(cuts, {i}) < risk", 2 * per_class, "passed")
-    steps = placed.groupBy(*by, F.expr("2 * passed + int(get(cuts, passed) <=> risk) AS threshold")).agg(*class_counts())
+    steps = placed.groupBy(*by, F.expr("2 * passed + int(get(cuts, passed) <=> risk) AS threshold")).agg(*map(F.expr, CLASS_COUNTS))
     rates = [
         F.expr(f"array_prepend(sort_array(collect_list(try_divide(cum_{c}, all_{c}))), 0D) AS {rate}")
         for rate, c in (("fpr", "good"), ("tpr", "bad"))

@@ -1,6 +1,6 @@
 """Descriptive statistics: the tables behind the charts of an exploration report."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -9,11 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from oddsmith.functions import sql
-from oddsmith.functions.evidence import class_counts
-from oddsmith.operators.frames import attach, count_edges, local_table, long_form
-from oddsmith.operators.quantiles import sorted_values
-
-QUARTILES = (0.25, 0.5, 0.75)
+from oddsmith.functions.evidence import CLASS_COUNTS
+from oddsmith.operators.frames import attach, by_feature_no, count_edges, long_form, per_feature
+from oddsmith.operators.quantiles import quantiles
+
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+MOMENTS = (
+    "count(value) AS n",
+    "100 * count(value) / count(*) AS valid_pct",
+    "avg(value) AS mean",
+    "stddev_samp(value) AS std",
+    "min(value) AS minimum",
+    "max(value) AS maximum",
+)
 WHISKER_REACH = 1.5
 MAX_CATEGORY_VALUES = 10
 
@@ -33,7 +41,7 @@ class ColumnCensus(NamedTuple):
         return self.distinct + (self.missing > 0)
 
 
-def few_distinct(value: str, exact_up_to: int) -> str:
+def _few_distinct(value: str, exact_up_to: int) -> str:
     """A SQL aggregate that counts distinct values exactly up to a limit and estimates beyond it.
 
     A theta sketch keeps every hash until it is full, so it answers 'are there at most k values?' in
@@ -49,7 +57,7 @@ def census(df: DataFrame, columns: Sequence[str], exact_up_to: int = MAX_CATEGOR
     rows, present, distinct = df.selectExpr(
         "count(*)",
         sql.array(f"count({value})" for value in values),
-        sql.array(few_distinct(value, exact_up_to) for value in values),
+        sql.array(_few_distinct(value, exact_up_to) for value in values),
     ).first()
     return {c: ColumnCensus(rows, rows - n, k) for c, n, k in zip(columns, present, distinct)}
 
@@ -63,12 +71,16 @@ def split_by_role(
     return continuous, [column for column in columns if column not in continuous]
 
 
+def value_counts(df: DataFrame, columns: Sequence[str], read: Callable[[DataFrame, str], str] = sql.as_level) -> DataFrame:
+    """The ``rows`` per ``feature`` and distinct ``value``, null included."""
+    return per_feature(df, columns, ["count(*) AS rows"], ["value"], read)
+
+
 def cardinality_profile(df: DataFrame, columns: Sequence[str], max_values: int = MAX_CATEGORY_VALUES) -> DataFrame:
     """Per ``feature``: the exact ``distinct_values``, ``has_missing``, and the ``role`` that follows."""
 
-    def profile(names: Sequence[str], read, is_category: str) -> DataFrame:
-        values = long_form(df, names, read).distinct()
-        return values.groupBy("feature").agg(
+    def profile(names: Sequence[str], read: Callable, is_category: str) -> DataFrame:
+        return value_counts(df, names, read).groupBy("feature").agg(
             F.expr("count(value) AS distinct_values"),
             F.expr("count(*) > count(value) AS has_missing"),
             F.expr(f"if({is_category}, 'categorical', 'continuous') AS role"),
@@ -98,87 +110,54 @@ def missing_profile(df: DataFrame, buckets: int = 10) -> DataFrame:
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``feature``: count, valid percentage, mean, sample deviation, extremes and exact quartiles."""
-    summary = {
-        "valid_pct": "100 * count(value) / count(*)",
-        "mean": "avg(value)",
-        "std": "stddev_samp(value)",
-        "minimum": "min(value)",
-        "maximum": "max(value)",
-    }
-    found = sorted_values(long_form(df, columns), QUARTILES, summary)
-
-    def row(feature: str) -> tuple:
-        if feature not in found:
-            return feature, 0, *[None] * 8
-        values, s = found[feature], found[feature].summary
-        return feature, values.n, s.valid_pct, s.mean, s.std, s.minimum, *map(values.quantile, QUARTILES), s.maximum
-
-    statistics = ("valid_pct", "mean", "std", "minimum", "q1", "median", "q3", "maximum")
-    ddl = "feature string, n bigint, " + ", ".join(f"{name} double" for name in statistics)
-    return local_table(df.sparkSession, map(row, columns), ddl)
+    quartiles = [f"min({constant}) AS {name}" for name, constant in _quartile_constants(df, columns).items()]
+    return per_feature(df, columns, [*MOMENTS[:-1], *quartiles, MOMENTS[-1]])
+
+
+def _quartile_constants(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    found = quantiles(df, columns, list(QUARTILES.values())).values()
+    return {name: f"double({by_feature_no(values)})" for name, values in zip(QUARTILES, zip(*found))}
 
 
 def overview(df: DataFrame, numeric: Sequence[str], coded: Sequence[str]) -> DataFrame:
     """Per ``feature``: its completeness, and its number of levels if coded or its moments if numeric."""
-    numbers = (
-        long_form(df, numeric)
-        .groupBy("feature")
-        .agg(
-            F.expr("count(value) AS n"),
-            F.expr("100 * count(value) / count(*) AS valid_pct"),
-            F.expr("avg(value) AS mean"),
-            F.expr("stddev_samp(value) AS std"),
-            F.expr("min(value) AS minimum"),
-            F.expr("max(value) AS maximum"),
-        )
-    )
-    levels = long_form(df, coded, sql.as_level).groupBy("feature", "value").agg(F.count("*").alias("size"))
-    codes = levels.groupBy("feature").agg(
-        F.expr("sum(if(value IS NULL, 0, size)) AS n"),
-        F.expr("100 * sum(if(value IS NULL, 0, size)) / sum(size) AS valid_pct"),
+    levels = value_counts(df, coded).groupBy("feature")
+    codes = levels.agg(
+        F.expr("sum(if(value IS NULL, 0, rows)) AS n"),
+        F.expr("100 * sum(if(value IS NULL, 0, rows)) / sum(rows) AS valid_pct"),
         F.expr("count(value) AS levels"),
     )
-    return codes.unionByName(numbers, allowMissingColumns=True)
+    return codes.unionByName(per_feature(df, numeric, MOMENTS), allowMissingColumns=True)
 
 
 def sketch_profile(df: DataFrame, columns: Sequence[str], percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
     """A one-scan profile from mergeable sketches.
 
-    The percentiles are off by at most 0.05% of the ranks, and ``distinct_estimate`` has a standard
-    error below 1%.
+    The percentiles' ranks have a standard error below 0.02%, and ``distinct_estimate`` one below 1%.
     """
-    fractions = sql.array(sql.literal(percent / 100) for percent in percents)
-    sketches = (
-        long_form(df, columns)
-        .groupBy("feature")
-        .agg(
-            F.expr("count(value) AS n"),
-            F.expr("hll_sketch_agg(if(value IS NULL, NULL, xxhash64(value)), 14) AS distinct_sketch"),
-            F.expr(f"percentile_approx(value, {fractions}, 2000) AS percentiles"),
-        )
-    )
-    percentiles = [f"percentiles[{i}] AS p{percent:02d}" for i, percent in enumerate(percents)]
-    return sketches.selectExpr("feature", "n", "hll_sketch_estimate(distinct_sketch) AS distinct_estimate", *percentiles)
+    aggregates = [
+        "count(value) AS n",
+        "hll_sketch_estimate(hll_sketch_agg(if(value IS NULL, NULL, xxhash64(value)), 14)) AS distinct_estimate",
+        "kll_sketch_agg_double(value, 10000) AS sketch",
+    ]
+    percentiles = [f"if(n > 0, kll_sketch_get_quantile_double(sketch, {p / 100}D), NULL) AS p{p:02d}" for p in percents]
+    return per_feature(df, columns, aggregates).selectExpr("feature", "n", "distinct_estimate", *percentiles)
 
 
 def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``feature``: exact quartiles, whiskers within 1.5 interquartile ranges, and outlier counts."""
-    values = long_form(df, columns)
-    boxes = [(name, *map(found.quantile, QUARTILES)) for name, found in sorted_values(values, QUARTILES).items()]
-    quartiles = local_table(df.sparkSession, boxes, "feature string, q1 double, median double, q3 double")
-    low_fence, up_fence = f"q1 - {WHISKER_REACH} * (q3 - q1)", f"q3 + {WHISKER_REACH} * (q3 - q1)"
-    return (
-        values.join(F.broadcast(quartiles), "feature")
-        .groupBy("feature")
-        .agg(
-            F.expr("count(value) AS n"),
-            *(F.first(name).alias(name) for name in ("q1", "median", "q3")),
-            F.expr(f"min(if(value >= {low_fence}, least(value, q1), q1)) AS whisker_low"),
-            F.expr(f"max(if(value <= {up_fence}, greatest(value, q3), q3)) AS whisker_up"),
-            F.expr(f"count_if(value < {low_fence}) AS outliers_low"),
-            F.expr(f"count_if(value > {up_fence}) AS outliers_up"),
-        )
-    )
+    quartiles = _quartile_constants(df, columns)
+    q1, q3 = quartiles["q1"], quartiles["q3"]
+    low_fence, up_fence = f"{q1} - {WHISKER_REACH} * ({q3} - {q1})", f"{q3} + {WHISKER_REACH} * ({q3} - {q1})"
+    aggregates = [
+        "count(value) AS n",
+        *(f"min({constant}) AS {name}" for name, constant in quartiles.items()),
+        f"min(least(if(value >= {low_fence}, value, NULL), {q1})) AS whisker_low",
+        f"max(greatest(if(value <= {up_fence}, value, NULL), {q3})) AS whisker_up",
+        f"count_if(value < {low_fence}) AS outliers_low",
+        f"count_if(value > {up_fence}) AS outliers_up",
+    ]
+    return per_feature(df, columns, aggregates)
 
 
 def histogram(df: DataFrame, value: str, by: Sequence[str] = (), buckets: int = 20) -> DataFrame:
@@ -215,14 +194,14 @@ def histogram(df: DataFrame, value: str, by: Sequence[str] = (), buckets: int =
 
 def class_histograms(df: DataFrame, columns: Sequence[str], buckets: int = 20) -> DataFrame:
     """A :func:`histogram` per ``feature`` and class."""
-    values = long_form(df.where("is_bad IS NOT NULL"), columns, sql.present, keep=["is_bad"])
-    return histogram(values, "value", ["feature", "is_bad"], buckets)
+    values = long_form(df.where("is_bad IS NOT NULL"), columns, sql.present)
+    counts = histogram(values, "value", ["feature_no", "is_bad"], buckets)
+    return counts.selectExpr(f"{by_feature_no(columns)} AS feature", "* EXCEPT (feature_no)")
 
 
 def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``good`` and ``bad`` rows per ``feature`` and ``level``, null being a level."""
-    levels = long_form(df, columns, sql.as_level, keep=["is_bad"], name="level")
-    return levels.groupBy("feature", "level").agg(*class_counts())
+    return per_feature(df, columns, CLASS_COUNTS, ["value AS level"], sql.as_level)
 
 
 def level_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:

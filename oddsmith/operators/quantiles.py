@@ -1,162 +1,121 @@
 """Exact order statistics without sorting the data.
 
-Spark's exact ``percentile`` holds every distinct value of a column in one task. Here a quantile
-sketch first brackets each wanted rank, further sketches narrow brackets that are still too wide, and
-a last scan counts the few values inside. Two scans serve tens of millions of rows, and every further
-scan multiplies that by more than two hundred.
+Spark's exact ``percentile`` holds every distinct value of a column in one task. Here a first scan
+counts the values in coarse, roughly logarithmic ranges. Each further scan subdivides only the ranges
+that are still of interest, a thousandfold, until they hold a single value. Only counts are shuffled,
+and all columns share every scan.
 """
 
 import math
-from bisect import bisect_left, bisect_right
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions import sql
-from oddsmith.operators.frames import local_table
-
-SKETCH_ACCURACY = 10_000
-BRACKET_MARGINS = (0.0003, 0.003, 0.03)
-NARROWING_GRID = tuple(step / 500 for step in range(501))
-MAX_BRACKET_VALUES = 20_000
-
-
-@dataclass
-class _Bracket:
-    """A closed range of one feature's values that holds the ranks ``first`` to ``last``, counted from 0."""
-
-    feature: object
-    first: int
-    last: int
-    low: float = -math.inf
-    high: float = math.inf
-    most_values: float = math.inf
-    # (rows, smallest, largest) in rising order: all below the range, each value inside it, all above it.
-    runs: list[tuple] = field(default_factory=list)
-
-    def tighten(self, grid: Sequence[float], sketch: Sequence[float], before: int, count: int) -> None:
-        """Move the ends inward, given a sketch of the ``count`` values that follow the first ``before``."""
-        if count == 0:
-            self.most_values = 0
-            return
-        error = count / SKETCH_ACCURACY + 1
-        lower = bisect_right(grid, (self.first - before - error) / count) - 1
-        upper = bisect_left(grid, (self.last - before + 1 + error) / count)
-        if lower >= 0:
-            self.low = sketch[lower]
-        if upper < len(grid):
-            self.high = sketch[upper]
-        share = grid[min(upper, len(grid) - 1)] - grid[max(lower, 0)]
-        self.most_values = share * count + 2 * error if self.low < self.high else 0
-
-
-@dataclass
+
+# The sixteenth root is nearly as flat as a logarithm, at a fraction of the cost.
+COARSE_RANGE = "bigint(signum(value) * least(512 * sqrt(sqrt(sqrt(sqrt(abs(double(value)))))), 50000))"
+SUBDIVISIONS = 1_024
+# A range with at most this many rows is subdivided as finely as a double allows.
+FEW_ROWS = 4_096
+
+
+class Run(NamedTuple):
+    """Consecutive rows of a sorted column."""
+
+    smallest: float
+    largest: float
+    rows: int
+
+
 class SortedValues:
-    """What is known of one feature's sorted values: their number, and those near the wanted fractions."""
+    """A column's non-null values in rising order, as runs. Those that were asked for hold one value each."""
+
+    def __init__(self, runs: Iterable[Run]):
+        self.runs = sorted(runs)
+        self._ends = list(accumulate(run.rows for run in self.runs))
+        self.n = self._ends[-1] if self.runs else 0
 
-    n: int
-    summary: Row
-    brackets: list[_Bracket]
+    def run_at(self, rank: int) -> Run:
+        """The run that holds a rank, counted from 0."""
+        return self.runs[bisect_right(self._ends, rank)]
 
-    def at(self, rank: int):
-        """The value at a rank, counted from 0."""
-        runs, index = self._locate(rank)
-        return runs[index][1]
+    def at(self, rank: int) -> float:
+        smallest, largest, _ = self.run_at(rank)
+        if smallest != largest:
+            raise ValueError(f"rank {rank} was not asked for")
+        return smallest
 
-    def below(self, rank: int):
+    def below(self, rank: int) -> float:
         """The largest value that is smaller than the one at ``rank``, or that one if it is the minimum."""
-        runs, index = self._locate(rank)
-        return runs[max(index - 1, 0)][2]
+        return self.runs[max(bisect_right(self._ends, rank) - 1, 0)].largest
 
-    def above(self, rank: int):
+    def above(self, rank: int) -> float:
         """The smallest value that is larger than the one at ``rank``, or that one if it is the maximum."""
-        runs, index = self._locate(rank)
-        return runs[min(index + 1, len(runs) - 1)][1]
+        return self.runs[min(bisect_right(self._ends, rank) + 1, len(self.runs) - 1)].smallest
+
+    def ranks_around(self, fraction: float) -> tuple[int, int]:
+        """The ranks on either side of position ``fraction * (n - 1)``."""
+        return math.floor(fraction * (self.n - 1)), math.ceil(fraction * (self.n - 1))
 
     def quantile(self, fraction: float) -> float | None:
-        """Linear interpolation at position ``fraction * (n - 1)``."""
+        """Linear interpolation between the values at :meth:`ranks_around`."""
         if self.n == 0:
             return None
-        position = fraction * (self.n - 1)
-        low, high = self.at(math.floor(position)), self.at(math.ceil(position))
-        return min(low + (high - low) * (position % 1), high)
-
-    def _locate(self, rank: int) -> tuple[list[tuple], int]:
-        for bracket in self.brackets:
-            if bracket.first <= rank <= bracket.last:
-                return bracket.runs, bisect_right(list(accumulate(run[0] for run in bracket.runs)), rank)
-        raise ValueError(f"rank {rank} is not near a fraction that was asked for")
+        low, high = map(self.at, self.ranks_around(fraction))
+        return min(low + (high - low) * (fraction * (self.n - 1) % 1), high)
 
 
 def sorted_values(
-    values: DataFrame,
-    fractions: Sequence[float],
-    summary: Mapping[str, str] | None = None,
-    reach: int = 2,
-    max_bracket_values: int = MAX_BRACKET_VALUES,
-) -> dict[object, SortedValues]:
-    """Resolve, per ``feature``, the ranks of ``value`` within ``reach`` of each fraction of its count.
-
-    Nulls are ignored. ``summary`` names SQL aggregates that ride along with the first scan.
+    df: DataFrame, values: Sequence[str], wanted: Callable[[int, SortedValues], Iterable[Run]], few_rows: int = FEW_ROWS
+) -> list[SortedValues]:
+    """Summarise numeric SQL expressions of one type, none of which may be NaN or infinite.
+
+    ``wanted`` gets an expression's index and what is known of it so far, and names the runs that should
+    be split further. Scanning ends when all those hold a single value.
     """
-    margins = [sign * margin for margin in BRACKET_MARGINS for sign in (-1, 1)]
-    grid = sorted({0.0, 1.0} | {f + m for f in fractions for m in margins if 0 < f + m < 1})
-    aggregates = {"n": "count(value)", "sketch": _sketch("double(value)", grid), **(summary or {})}
-    first_scan = values.groupBy("feature").agg(*(F.expr(a).alias(name) for name, a in aggregates.items()))
-
-    features = {}
-    for row in first_scan.collect():
-        centres = [fraction * row.n for fraction in fractions] if row.n else []
-        own = [_Bracket(row.feature, math.floor(c) - reach, math.ceil(c) + reach) for c in centres]
-        for bracket in own:
-            bracket.tighten(grid, row.sketch, 0, row.n)
-        features[row.feature] = SortedValues(row.n, row, own)
-
-    brackets = [bracket for feature in features.values() for bracket in feature.brackets]
-    while wide := [bracket for bracket in brackets if bracket.most_values > max_bracket_values + 4 * reach]:
-        _narrow(values, wide)
-    if brackets:
-        _count_runs(values, brackets)
-    return features
-
-
-def _sketch(value: str, grid: Sequence[float]) -> str:
-    return f"percentile_approx({value}, {sql.array(map(sql.literal, grid))}, {SKETCH_ACCURACY})"
-
-
-def _against(values: DataFrame, brackets: Sequence[_Bracket]) -> DataFrame:
-    """Each value beside each bracket of its feature. There is one bracket per feature and fraction."""
-    ddl = f"bracket int, feature {values.schema['feature'].dataType.simpleString()}, low double, high double"
-    ends = local_table(values.sparkSession, [(i, b.feature, b.low, b.high) for i, b in enumerate(brackets)], ddl)
-    return values.where("value IS NOT NULL").join(F.broadcast(ends), "feature")
-
-
-def _narrow(values: DataFrame, brackets: Sequence[_Bracket]) -> None:
-    inside = "if(double(value) > low AND double(value) < high, double(value), NULL)"
-    scan = (
-        _against(values, brackets)
-        .groupBy("bracket")
-        .agg(
-            F.expr(_sketch(inside, NARROWING_GRID)),
-            F.expr("count_if(double(value) <= low)"),
-            F.expr(f"count({inside})"),
-        )
-    )
-    for index, sketch, before, count in scan.collect():
-        brackets[index].tighten(NARROWING_GRID, sketch, before, count)
-
-
-def _count_runs(values: DataFrame, brackets: Sequence[_Bracket]) -> None:
-    sides = _against(values, brackets).selectExpr(
-        "bracket",
-        "value",
-        "CASE WHEN double(value) < low THEN -1 WHEN double(value) > high THEN 1 ELSE 0 END AS side",
-        "if(side = 0, value, NULL) AS inside",
-    )
-    runs = sides.groupBy("bracket", "side", "inside").agg(F.min("value"), F.max("value"), F.count("*"))
-    table = runs.drop("side", "inside").toArrow()
-    for index, smallest, largest, rows in sorted(zip(*(column.to_pylist() for column in table.columns))):
-        brackets[index].runs.append((rows, smallest, largest))
+    columns = [SortedValues(runs) for runs in _scan(df, values, COARSE_RANGE)]
+    while True:
+        asked = {(i, run) for i, column in enumerate(columns) if column.n for run in wanted(i, column)}
+        mixed = sorted((i, run) for i, run in asked if run.smallest < run.largest)
+        if not mixed:
+            return columns
+        pieces = dict(zip(mixed, _subdivide(df, [(values[i], run) for i, run in mixed], few_rows)))
+        columns = [
+            SortedValues(piece for run in column.runs for piece in pieces.get((i, run), [run]))
+            for i, column in enumerate(columns)
+        ]
+
+
+def quantiles(df: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> dict[str, list[float | None]]:
+    """Exact interpolated quantiles of each column, ignoring missing values."""
+
+    def wanted(_: int, column: SortedValues) -> list[Run]:
+        return [column.run_at(rank) for fraction in fractions for rank in column.ranks_around(fraction)]
+
+    found = sorted_values(df, [sql.as_number(df, column) for column in columns], wanted)
+    return {column: [own.quantile(fraction) for fraction in fractions] for column, own in zip(columns, found)}
+
+
+def _subdivide(df: DataFrame, runs: Sequence[tuple[str, Run]], few_rows: int) -> list[list[Run]]:
+    def own(constants: Iterable[float]) -> str:
+        return f"{sql.array(map(sql.literal, constants))}[item]"
+
+    inside = [f"if({v} BETWEEN {sql.literal(run.smallest)} AND {sql.literal(run.largest)}, {v}, NULL)" for v, run in runs]
+    start, length = own(run.smallest for _, run in runs), own(run.largest - run.smallest for _, run in runs)
+    pieces = own(float(SUBDIVISIONS if run.rows > few_rows else 2**52) for _, run in runs)
+    return _scan(df, inside, f"bigint((value - {start}) / {length} * {pieces})")
+
+
+def _scan(df: DataFrame, values: Sequence[str], piece: str) -> list[list[Run]]:
+    """The runs of each expression, given SQL for a ``piece`` number that never falls as ``value`` rises."""
+    items = df.selectExpr(f"posexplode({sql.array(values)}) AS (item, value)").where("value IS NOT NULL")
+    counts = items.groupBy("item", F.expr(piece).alias("piece")).agg(F.min("value"), F.max("value"), F.count("*"))
+    runs = [[] for _ in values]
+    for item, *run in zip(*counts.drop("piece").toArrow().to_pydict().values()):
+        runs[item].append(Run(*run))
+    return runs

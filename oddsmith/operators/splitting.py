@@ -11,8 +11,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.functions import draws
-from oddsmith.operators.quantiles import sorted_values
+from oddsmith.functions import draws, sql
+from oddsmith.operators.quantiles import SortedValues, sorted_values
+
+EACH_CLASS = ("is_bad = 0", "is_bad = 1")
+ALL_ROWS = ("true",)
 
 
 def even_sizes(rows: int, parts: int) -> list[int]:
@@ -22,9 +25,8 @@ def even_sizes(rows: int, parts: int) -> list[int]:
 
 def consecutive_folds(df: DataFrame, key: str, folds: int, stratified: bool = False) -> Column:
     """The row's fold, from 1, when the rows or each class are cut into runs of a unique numeric ``key``."""
-    fractions = [fold / folds for fold in range(1, folds)]
-    group = F.col("is_bad") if stratified else F.lit(0)
-    return _part_number(df, group, F.col(key), fractions, lambda _, rows: even_sizes(rows, folds)) + 1
+    groups = EACH_CLASS if stratified else ALL_ROWS
+    return _part_number(df, groups, F.col(sql.quote(key)), lambda _, rows: even_sizes(rows, folds)) + 1
 
 
 def split_rows(df: DataFrame, key: str, test_share: float = 0.2, folds: int = 1, seed: int = 0) -> DataFrame:
@@ -39,28 +41,29 @@ def split_rows(df: DataFrame, key: str, test_share: float = 0.2, folds: int = 1,
         # The classes put their spare rows at opposite ends, which keeps the folds' totals even too.
         return [held_out, *even_sizes(rows - held_out, folds)[:: -1 if label else 1]]
 
-    fractions = [test_share + (1 - test_share) * fold / folds for fold in range(folds)]
-    part = _part_number(df, F.col("is_bad"), draws.lot(seed, "split", key), fractions, sizes)
-    folded = df.withColumn("fold", F.nullif(part, F.lit(0)))
-    return folded.withColumn("split", F.expr("if(fold IS NULL, 'test', 'train')"))
+    part = _part_number(df, EACH_CLASS, draws.lot(seed, "split", sql.quote(key)), sizes)
+    parted = df.withColumn("fold", part)
+    return parted.withColumns({"split": F.expr("if(fold = 0, 'test', 'train')"), "fold": F.expr("nullif(fold, 0)")})
+
+
+def draw_distinct(df: DataFrame, key: str, wanted: int, seed: int = 0) -> Column:
+    """A condition that holds for exactly ``wanted`` random rows of ``df``, or for all if there are fewer."""
+    lots = draws.lot(seed, "distinct draw", sql.quote(key))
+    return _part_number(df, ALL_ROWS, lots, lambda _, rows: [wanted, rows]) == 0
 
 
-def draw_distinct(df: DataFrame, key: str, wanted: int, rows: int, seed: int = 0) -> Column:
-    """A condition that holds for exactly ``wanted`` random rows out of the ``rows`` that ``df`` has."""
-    lots = draws.lot(seed, "distinct draw", key)
-    return _part_number(df, F.lit(0), lots, [wanted / max(rows, 1)], lambda _, n: [wanted, n - wanted]) == 0
+def _part_number(df: DataFrame, groups: Sequence[str], order: Column, sizes: Callable[[int, int], list[int]]) -> Column:
+    """The row's part, from 0, when each group is cut along ``order``; ``sizes`` gets a group's index and rows."""
 
+    def starts(group: int, column: SortedValues) -> list[int]:
+        return [start for start in accumulate(sizes(group, column.n)) if start < column.n]
 
-def _part_number(
-    df: DataFrame, group: Column, order: Column, fractions: Sequence[float], sizes: Callable[[int, int], list[int]]
-) -> Column:
-    """The row's part, from 0, when each group is cut along ``order`` into parts of the given sizes."""
-    values = df.select(group.alias("feature"), order.alias("value"))
+    values = [f"if({condition}, _order, NULL)" for condition in groups]
+    found = sorted_values(df.withColumn("_order", order), values, lambda i, own: map(own.run_at, starts(i, own)))
     part = F.lit(None).cast("int")
-    for label, found in sorted_values(values, fractions, reach=len(fractions) + 2).items():
-        starts = [start for start in accumulate(sizes(label, found.n)) if start < found.n]
+    for group, column in enumerate(found):
         own = F.lit(0)
-        for number, start in enumerate(starts, 1):
-            own = F.when(order >= found.at(start), number).otherwise(own)
-        part = F.when(group == label, own).otherwise(part)
+        for number, start in enumerate(starts(group, column), 1):
+            own = F.when(order >= column.at(start), number).otherwise(own)
+        part = F.when(F.expr(groups[group]), own).otherwise(part)
     return part

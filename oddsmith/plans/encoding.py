@@ -26,7 +26,7 @@ from oddsmith.sources.columns import (
     NUMERIC_FEATURES,
 )
 from oddsmith.sources.runs import Run
-from oddsmith.sources.tables import read_table
+from oddsmith.sources.tables import read_table, spread
 
 # Hand-made ranks of the codes that have a natural order; 'NA' is for a missing code.
 CODE_RANKS = {
@@ -98,7 +98,7 @@ def standardized_model_inputs(spark: SparkSession, data_dir: str, output_dir: st
 def dummy_encode_loans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Expand the loan categories into 0/1 indicators. Writes the ``wide_table`` of measures and indicator columns."""
     loans = read_table(spark, data_dir, "loan_book").select("loan_id", *LOAN_MEASURES, *LOAN_CATEGORIES)
-    dummies = OneHot.fit(loans, LOAN_CATEGORIES, null_is_level=False)
+    dummies, loans = OneHot.fit(loans, LOAN_CATEGORIES, null_is_level=False), spread(loans, "loan_id")
     Run(spark, "dummy_encode_loans", output_dir).save("wide_table", dummies.widen(loans))
     return loans.select("loan_id", dummies.vector(loans).alias("indicators"), dummies.active_names(loans).alias("active"))
 
@@ -129,7 +129,7 @@ def code_information_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def crossed_bin_woe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross fifteen binned credit features pairwise, and measure the evidence in each cross."""
     crosses = Crosses(saved_bins(spark, data_dir, CREDIT_MODEL), CROSSED_FEATURES)
-    return crosses.fit_woe(labelled_applications(spark, data_dir))
+    return crosses.fit_woe(spread(labelled_applications(spark, data_dir), "app_id"))
 
 
 def sparse_record_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -137,7 +137,8 @@ def sparse_record_vectors(spark: SparkSession, data_dir: str, output_dir: str |
     applications = read_table(spark, data_dir, "credit_apps")
     learned = encoding.fit_dimensions(applications, NUMERIC_FEATURES, CODED_FEATURES)
     dimensions = Run(spark, "sparse_record_vectors", output_dir).save("dimensions", learned)
-    return encoding.sparse_vectors(applications, dimensions, CODED_FEATURES).select("app_id", "n_dims", "indices", "entries")
+    vectors = encoding.sparse_vectors(spread(applications, "app_id"), dimensions, CODED_FEATURES)
+    return vectors.select("app_id", "n_dims", "indices", "entries")
 
 
 def principal_components(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from oddsmith.operators.frames import local_table
 from oddsmith.operators.moments import correlations
 from oddsmith.plans.inputs import labelled_applications
 from oddsmith.plans.intake import first_clean_entries
-from oddsmith.session import concurrently, cut_lineage
+from oddsmith.session import cut_lineage
 from oddsmith.sources.columns import (
     BAD_STATUSES,
     CODED_FEATURES,
@@ -19,7 +19,7 @@ from oddsmith.sources.columns import (
     NUMERIC_FEATURES,
 )
 from oddsmith.sources.runs import Run
-from oddsmith.sources.tables import read_table
+from oddsmith.sources.tables import read_table, spread
 
 
 def explore_credit_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,16 +30,13 @@ def explore_credit_orders(spark: SparkSession, data_dir: str, output_dir: str |
     """
     run = Run(spark, "explore_credit_orders", output_dir)
     orders = run.save("orders", first_clean_entries(read_table(spark, data_dir, "credit_orders")))
-    overview, *_ = concurrently(
-        spark,
-        [
-            lambda: run.save("overview", profiling.overview(orders, NUMERIC_FEATURES, CODED_FEATURES)),
-            lambda: run.save("box_stats", profiling.box_stats(orders, NUMERIC_FEATURES)),
-            lambda: run.save("histograms", profiling.class_histograms(orders, NUMERIC_FEATURES)),
-            lambda: run.save("levels", profiling.level_profile(orders, CODED_FEATURES)),
-        ],
+    saved = run.save_all(
+        overview=profiling.overview(orders, NUMERIC_FEATURES, CODED_FEATURES),
+        box_stats=lambda: profiling.box_stats(orders, NUMERIC_FEATURES),
+        histograms=lambda: profiling.class_histograms(orders, NUMERIC_FEATURES),
+        levels=lambda: profiling.level_profile(orders, CODED_FEATURES),
     )
-    return overview
+    return saved["overview"]
 
 
 def infer_feature_roles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,7 +45,7 @@ def infer_feature_roles(spark: SparkSession, data_dir: str, output_dir: str | No
     Writes the ``roles`` and a ``histogram`` of the counts.
     """
     run = Run(spark, "infer_feature_roles", output_dir)
-    loans = read_table(spark, data_dir, "loan_book", spread=True).drop("loan_id", "loan_status")
+    loans = spread(read_table(spark, data_dir, "loan_book"), "loan_id").drop("loan_id", "loan_status")
     roles = run.save("roles", profiling.cardinality_profile(loans, loans.columns))
     run.save("histogram", profiling.histogram(roles, "distinct_values", buckets=10))
     return roles.withColumnRenamed("feature", "column_name")
@@ -56,13 +53,14 @@ def infer_feature_roles(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every numeric loan column exactly, quartiles included."""
-    loans = read_table(spark, data_dir, "loan_book", spread=True)
-    return profiling.describe(loans, _double_columns(loans)).withColumnRenamed("feature", "column_name")
+    loans = read_table(spark, data_dir, "loan_book")
+    numbers = spread(loans.select("loan_id", *_double_columns(loans)), "loan_id", reused=True)
+    return profiling.describe(numbers, _double_columns(loans)).withColumnRenamed("feature", "column_name")
 
 
 def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every numeric loan column in a single scan, with approximate percentiles and distinct counts."""
-    loans = read_table(spark, data_dir, "loan_book", spread=True)
+    loans = spread(read_table(spark, data_dir, "loan_book"), "loan_id")
     return profiling.sketch_profile(loans, _double_columns(loans)).withColumnRenamed("feature", "column_name")
 
 

@@ -9,8 +9,15 @@ from oddsmith.operators.bins import Bins
 from oddsmith.operators.cleaning import label_outcomes
 from oddsmith.operators.monitoring import Bands
 from oddsmith.operators.scorecard import Scorecard
-from oddsmith.sources.columns import BAD_STATUSES, BAD_TARGET, CREDIT_FEATURES, GOOD_STATUSES, GOOD_TARGET
-from oddsmith.sources.tables import read_table
+from oddsmith.sources.columns import (
+    BAD_STATUSES,
+    BAD_TARGET,
+    CREDIT_FEATURES,
+    GOOD_STATUSES,
+    GOOD_TARGET,
+    LOAN_MEASURES,
+)
+from oddsmith.sources.tables import read_table, spread
 
 CREDIT_MODEL, LOAN_MODEL = "credit", "loan"
 
@@ -24,14 +31,19 @@ def label_targets(df: DataFrame, keep_others: bool = False) -> DataFrame:
     return label_outcomes(df, "target", [GOOD_TARGET], [BAD_TARGET], keep_others)
 
 
-def labelled_applications(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def labelled_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past applications with a known outcome."""
-    return label_targets(read_table(spark, data_dir, "credit_apps", spread))
+    return label_targets(read_table(spark, data_dir, "credit_apps"))
 
 
-def labelled_loans(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def labelled_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans whose status is clearly good or bad."""
-    return label_outcomes(read_table(spark, data_dir, "loan_book", spread), "loan_status", GOOD_STATUSES, BAD_STATUSES)
+    return label_outcomes(read_table(spark, data_dir, "loan_book"), "loan_status", GOOD_STATUSES, BAD_STATUSES)
+
+
+def labelled_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures of the labelled loans, for jobs that scan them several times."""
+    return spread(labelled_loans(spark, data_dir).select("loan_id", "is_bad", *LOAN_MEASURES), "loan_id", reused=True)
 
 
 def live_requests(spark: SparkSession, data_dir: str, columns: Sequence[str] = CREDIT_FEATURES) -> DataFrame:

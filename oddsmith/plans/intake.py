@@ -21,7 +21,7 @@ from oddsmith.sources.columns import (
     RATING_COLUMNS,
 )
 from oddsmith.sources.runs import Run
-from oddsmith.sources.tables import read_table
+from oddsmith.sources.tables import read_table, spread
 from oddsmith.sources.text_files import CsvExport, parse_records
 
 # Stands in for an annual income of zero, so that the repayment burden can be computed.
@@ -59,13 +59,13 @@ def ingest_credit_file(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each column's type from all records of the loan export files, since one odd field can change it."""
-    return CsvExport(read_table(spark, data_dir, "loan_file_lines", spread=True)).column_types()
+    return CsvExport(spread(read_table(spark, data_dir, "loan_file_lines"), "line_id")).column_types()
 
 
 def ingest_loan_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the records of the loan export files with inferred types. Writes ``column_types`` and ``loans``."""
     run = Run(spark, "ingest_loan_export", output_dir)
-    export = CsvExport(read_table(spark, data_dir, "loan_file_lines", spread=True))
+    export = CsvExport(spread(read_table(spark, data_dir, "loan_file_lines"), "line_id"))
     return run.save("loans", export.typed_records(run.save("column_types", export.column_types())))
 
 
@@ -92,7 +92,6 @@ def clean_credit_orders(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def screen_columns(loans: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each of ``columns`` the first reason that keeps it out of a model, or the verdict 'kept'."""
-    cleaning.require_columns(loans, [*AFTER_LENDING_COLUMNS, *RATING_COLUMNS, *LOAN_FREE_TEXTS])
     counts = census(loans, columns)
     tests = {
         "after_lending": AFTER_LENDING_COLUMNS,
@@ -107,7 +106,8 @@ def screen_columns(loans: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def screen_loan_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decide which loan columns may enter a model. Writes the labelled ``loans`` with those that may."""
-    loans = labelled_loans(spark, data_dir)
+    loans = spread(labelled_loans(spark, data_dir), "loan_id", reused=True)
+    cleaning.require_columns(loans, [*AFTER_LENDING_COLUMNS, *RATING_COLUMNS, *LOAN_FREE_TEXTS])
     verdicts = screen_columns(loans, [column for column in loans.columns if column not in ("loan_id", "is_bad")])
     screened = cleaning.drop_listed(loans, selection.features_where(verdicts, "verdict != 'kept'"))
     Run(spark, "screen_loan_columns", output_dir).save_all(loans=screened, verdicts=verdicts)
@@ -141,7 +141,8 @@ def prepare_loan_features(spark: SparkSession, data_dir: str, output_dir: str |
 
     Writes the ``modelling_table``, which also holds the measures and categories.
     """
-    table = derive_features(labelled_loans(spark, data_dir)).select("loan_id", "is_bad", *MODELLING_FEATURES)
+    loans = spread(labelled_loans(spark, data_dir), "loan_id")
+    table = derive_features(loans).select("loan_id", "is_bad", *MODELLING_FEATURES)
     saved = Run(spark, "prepare_loan_features", output_dir).save("modelling_table", table)
     return saved.select("loan_id", "is_bad", *DERIVED_FEATURES)
 

@@ -19,6 +19,7 @@ from oddsmith.plans.inputs import LOAN_MODEL, fully_encoded, labelled_applicatio
 from oddsmith.session import concurrently, cut_lineage
 from oddsmith.sources.columns import NUMERIC_FEATURES
 from oddsmith.sources.runs import Run
+from oddsmith.sources.tables import spread
 
 BORDERLINE_KINDS = (1, 2)
 NEIGHBOUR_RECALL = 0.95
@@ -120,7 +121,7 @@ def partial_smote_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find about 95% of each encoded loan's five nearest loans, for resampling where exact search is too costly."""
-    points = cut_lineage(_loan_points(spark, data_dir))
+    points = _loan_points(spark, data_dir)
     found = find_neighbours(points, points, k=5, recall=NEIGHBOUR_RECALL)
     return found.selectExpr("id AS loan_id", "neighbour_no", "neighbour_id", "distance")
 
@@ -143,7 +144,7 @@ def resampling_study(spark: SparkSession, data_dir: str, output_dir: str | None
                 "original": rows,
                 "random_under": sampling.repeat_rows(sampling.undersample(rows, "app_id")),
                 "random_over": sampling.repeat_rows(sampling.oversample(rows, "app_id")),
-                "easy_ensemble": sampling.easy_ensemble(rows, "app_id"),
+                "easy_ensemble": sampling.easy_ensemble(rows, "app_id").withColumnRenamed("slot", "copy_no"),
             },
         ],
     )
@@ -186,16 +187,17 @@ def _neighbour_samples(rows: DataFrame) -> dict[str, DataFrame]:
 
 def _complete_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labelled_applications(spark, data_dir).select("app_id", "is_bad", *NUMERIC_FEATURES)
-    return drop_incomplete_rows(rows, NUMERIC_FEATURES)
+    return spread(drop_incomplete_rows(rows, NUMERIC_FEATURES), "app_id", reused=True)
 
 
 def _sampler(spark: SparkSession, data_dir: str) -> NeighbourSampler:
-    return NeighbourSampler(as_points(labelled_applications(spark, data_dir), "app_id", NUMERIC_FEATURES))
+    return NeighbourSampler(as_points(_complete_applications(spark, data_dir), "app_id", NUMERIC_FEATURES))
 
 
 def _loan_points(spark: SparkSession, data_dir: str) -> DataFrame:
     bins = saved_bins(spark, data_dir, LOAN_MODEL)
-    return as_points(fully_encoded(labelled_loans(spark, data_dir, spread=True), bins), "loan_id", bins.features)
+    loans = spread(labelled_loans(spark, data_dir), "loan_id")
+    return cut_lineage(as_points(fully_encoded(loans, bins), "loan_id", bins.features))
 
 
 def _deliver_sample(run: Run, copies: DataFrame) -> DataFrame:

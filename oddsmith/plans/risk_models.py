@@ -152,7 +152,7 @@ def random_forest_model(
 ) -> DataFrame:
     """A random forest, tuned by F1. Also writes the ranked ``importances`` of its inputs."""
     run, inputs = _start(spark, data_dir, "random_forest_model", output_dir)
-    stages = [grid(trees=[50], depth=[5], bad_weight=BAD_WEIGHTS), grid(depth=FOREST_AXES["depth"]), grid(trees=[100])]
+    stages = [grid(trees=[50], depth=[4], bad_weight=BAD_WEIGHTS), grid(trees=(50, 100), depth=FOREST_AXES["depth"])]
     with inputs.training_blocks() as blocks:
         tuned = tune(blocks, forest.random_forest(inputs.cut_points()), [grid(**FOREST_AXES)] if exhaustive else stages)
     importances = rank_importances(spark, dict(zip(inputs.names, tuned.model.importances().tolist())))

@@ -19,9 +19,9 @@ from oddsmith.operators.split_search import INFORMATION_VALUE, BinningRule
 from oddsmith.operators.splitting import split_rows
 from oddsmith.plans.encoding import STANDARD_SCORES, standard_scores
 from oddsmith.plans.inputs import labelled_applications
-from oddsmith.session import concurrently
 from oddsmith.sources.columns import CREDIT_FEATURES
 from oddsmith.sources.runs import Run
+from oddsmith.sources.tables import spread
 
 TRAIN, TEST = "split = 'train'", "split = 'test'"
 ROW_COLUMNS = ("app_id", "split", "is_bad")
@@ -41,7 +41,7 @@ class ModelInputs:
         return RowBlocks.of(self.rows.where(TRAIN), self.names, "is_bad", "fold", "app_id")
 
     def cut_points(self) -> CutPoints:
-        return CutPoints.sketch(self.rows.where(TRAIN), self.names)
+        return CutPoints.of(self.rows.where(TRAIN), self.names)
 
     def predict(self, outputs: Callable[[np.ndarray], Mapping[str, np.ndarray]], ddl: str) -> DataFrame:
         return with_predictions(self.rows, self.names, outputs, ddl)
@@ -52,7 +52,7 @@ class ModelInputs:
 
 def split_applications(spark: SparkSession, data_dir: str, folds: int = TUNING_FOLDS) -> DataFrame:
     """The labelled applications with a test fifth of each class, and folds for the others."""
-    return split_rows(labelled_applications(spark, data_dir, spread=True), "app_id", folds=folds)
+    return spread(split_rows(labelled_applications(spark, data_dir), "app_id", folds=folds), "app_id", reused=True)
 
 
 def fit_woe_bins(
@@ -79,16 +79,11 @@ def standardized_inputs(run: Run, applications: DataFrame) -> ModelInputs:
     return ModelInputs(scores, STANDARD_SCORES)
 
 
-def report_quality(run: Run, predictions: DataFrame, risk: str = "p_bad", **reports: DataFrame) -> None:
-    """Write ``test_confusion`` (with recall, precision and accuracy), ``test_power`` (AUC, Gini, KS) and ``reports``."""
+def quality_reports(predictions: DataFrame, risk: str = "p_bad") -> dict:
+    """For :meth:`Run.save_all`: ``test_confusion`` with recall, precision and accuracy, and ``test_power``
+    with AUC, Gini and KS. Test rows without a prediction are left out."""
     test = predictions.where(TEST)
-    concurrently(
-        run.spark,
-        [
-            lambda: run.save("test_power", Ranking.of(test, risk).power()),
-            lambda: run.save_all(test_confusion=confusion(test, F.col("predicted") == 1), **reports),
-        ],
-    )
+    return {"test_confusion": confusion(test, F.col("predicted") == 1), "test_power": lambda: Ranking.of(test, risk).power()}
 
 
 def deliver(
@@ -109,5 +104,5 @@ def deliver(
         predictions = predictions.withColumns({name: F.lit(value) for name, value in tuned.settings.items()})
         reports["search"] = tuned.to_table(run.spark)
     saved = run.save("predictions", predictions)
-    report_quality(run, saved, risk, **reports)
+    run.save_all(**quality_reports(saved, risk), **reports)
     return saved

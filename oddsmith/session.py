@@ -1,9 +1,15 @@
 """The Spark session, and the few things every job needs from it."""
 
+import io
 import tempfile
+import threading
+import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -29,10 +35,13 @@ STARTUP_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Iterative fits run hundreds of short Python tasks, and each waits about 40 ms on a TCP socket.
+    # Iterative fits run hundreds of short Python tasks, which start faster without TCP.
     "spark.python.unix.domain.socket.enabled": "true",
 }
 
+_shipping = threading.Lock()
+_shipped_to = weakref.WeakSet()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; ``settings`` override them."""
@@ -65,6 +74,33 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects for a location, on any storage that Spark can read."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, by way of a zip file in the shared folder.
+
+    There is nothing to do if it was itself loaded from a zip file, as with ``--py-files``.
+    """
+    package = Path(__file__).parent
+    with _shipping:
+        if spark.sparkContext in _shipped_to or not package.is_dir():
+            return
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as sources:
+            for source in package.rglob("*.py"):
+                sources.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        path = f"{shared_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
+        file_system, location = hadoop_path(spark, path)
+        with closing(file_system.create(location)) as stream:
+            stream.write(archive.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _shipped_to.add(spark.sparkContext)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, so that it survives the loss of any executor."""
     shared_folder(df.sparkSession)

@@ -7,12 +7,13 @@ last good one, and the maps and cards behind an earlier score stay available for
 
 import logging
 import uuid
+from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.session import concurrently, shared_folder
+from oddsmith.session import concurrently, hadoop_path, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +33,16 @@ class Run:
         table.write.parquet(path)
         return self.spark.read.schema(table.schema).parquet(path)
 
-    def save_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
-        """Write several tables side by side and return them as read back."""
-        saves = [partial(self.save, name, table) for name, table in tables.items()]
-        return dict(zip(tables, concurrently(self.spark, saves)))
+    def save_all(self, **tables: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        """Write several tables side by side and return them as read back.
+
+        Pass a function for a table that takes Spark jobs to build, and those run side by side too.
+        """
+
+        def build_and_save(name: str) -> DataFrame:
+            return self.save(name, tables[name]() if callable(tables[name]) else tables[name])
+
+        return dict(zip(tables, concurrently(self.spark, [partial(build_and_save, name) for name in tables])))
 
 
 def load_latest(spark: SparkSession, job: str, name: str, output_dir: str | None = None) -> DataFrame:
@@ -49,9 +56,8 @@ def load_latest(spark: SparkSession, job: str, name: str, output_dir: str | None
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in matches or ()]
+    file_system, location = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
 def _job_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.session import apply_defaults
+from oddsmith.session import apply_defaults, cut_lineage
 from oddsmith.sources import columns
 
 
@@ -45,28 +45,23 @@ SCHEMAS = {
     "model_terms": "term_id bigint, model_name string, term string, coef double",
 }
 
-# The tables with a column in which no value stands twice.
-UNIQUE_KEYS = {
-    "credit_apps": "app_id",
-    "bureau_reports": "report_id",
-    "credit_file_lines": "line_id",
-    "loan_file_lines": "line_id",
-    "loan_book": "loan_id",
-}
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with its declared schema."""
+    apply_defaults(spark)
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table with its declared schema.
+def spread(rows: DataFrame, key: str, reused: bool = False) -> DataFrame:
+    """Deal out the rows of a table by a unique ``key`` if it is too small to give every core a split.
 
-    ``spread`` is for jobs that work hard on every row: a table too small to give each core a split of
-    its own is dealt out by its unique key. Larger tables are never shuffled for this.
+    This is for jobs that work hard on each row. If they scan the rows again and again, ``reused`` keeps
+    the dealt-out copy. A larger table is returned as it is, and is neither shuffled nor copied.
     """
-    apply_defaults(spark)
-    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if spread and len(table.inputFiles()) < cores and table.rdd.getNumPartitions() <= cores:
-        return table.repartition(cores, UNIQUE_KEYS[name])
-    return table
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) >= cores or rows.select(key).rdd.getNumPartitions() > cores:
+        return rows
+    return cut_lineage(rows.repartition(cores, key)) if reused else rows.repartition(cores, key)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:

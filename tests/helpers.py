@@ -96,3 +96,21 @@ def brute_neighbours(queries: dict, targets: dict, k: int, farthest: bool = Fals
 def within_chance(count: float, draws: int, share: float) -> bool:
     """Whether a count lies within five standard deviations of its binomial expectation."""
     return abs(count - draws * share) <= 5 * math.sqrt(draws * share * (1 - share))
+
+
+def bin_values(values: pd.Series, bins: pd.DataFrame, column: str) -> pd.Series:
+    """The ``column`` of each value's bin, given the saved bins of its feature."""
+    found = pd.Series(np.nan, index=values.index)
+    for item in bins.itertuples():
+        if item.kind == "range":
+            found[(values > item.bin_low) & (values <= item.bin_up)] = getattr(item, column)
+        elif item.kind == "levels":
+            members = item.members if values.dtype == object else [float(member) for member in item.members]
+            found[values.isin(members)] = getattr(item, column)
+    return found.fillna(bins[bins.kind == "missing"][column].max())
+
+
+def encoded(db, rows: pd.DataFrame, model: str, column: str = "woe") -> pd.DataFrame:
+    """The rows that a saved model can bin completely, with one column of bin values per feature."""
+    bins = db.sql(f"SELECT * FROM model_bins WHERE model_name = '{model}'").to_arrow_table().to_pandas()
+    return pd.DataFrame({name: bin_values(rows[name], own, column) for name, own in bins.groupby("feature")}).dropna()
