@@ -3,9 +3,11 @@
 import os
 from functools import cache
 
+import numpy as np
 import pandas as pd
 import pytest
 
+from oddsmith.operators.frames import local_table
 from oddsmith.session import SHARED_FOLDER_SETTING, build_session
 from oddsmith.sources.runs import load_latest
 from tests.helpers import database
@@ -72,3 +74,14 @@ def run_job(spark, data_dir, tmp_path_factory):
         return result, lambda table: load_latest(spark, job.__name__, table, output_dir).toArrow().to_pandas()
 
     return run
+
+
+@pytest.fixture(scope="session")
+def table(spark):
+    """Build a small DataFrame, in a few partitions, from a schema and rows."""
+
+    def build(ddl, rows, partitions=3):
+        plain = [[value.item() if isinstance(value, np.generic) else value for value in row] for row in rows]
+        return local_table(spark, plain, ddl).coalesce(partitions)
+
+    return build

@@ -114,3 +114,16 @@ def encoded(db, rows: pd.DataFrame, model: str, column: str = "woe") -> pd.DataF
     """The rows that a saved model can bin completely, with one column of bin values per feature."""
     bins = db.sql(f"SELECT * FROM model_bins WHERE model_name = '{model}'").to_arrow_table().to_pandas()
     return pd.DataFrame({name: bin_values(rows[name], own, column) for name, own in bins.groupby("feature")}).dropna()
+
+
+def labelled_levels(counts: dict) -> list[tuple]:
+    """(level, is_bad) rows from a map of level to (good, bad)."""
+    return [(level, label) for level, pair in counts.items() for label in (0, 1) for _ in range(pair[label])]
+
+
+def physical_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+# Three bins whose figures are easy to work out by hand.
+THREE_BINS = {1: (40, 5), 2: (20, 10), 3: (10, 15)}
