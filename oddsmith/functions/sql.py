@@ -5,7 +5,7 @@ the JVM per column, where the Column API takes several per comparison.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from numbers import Integral
 
 from pyspark.sql import DataFrame
@@ -41,6 +41,14 @@ def case(branches: Iterable[tuple[str, object]], otherwise: object, dtype: str)
     return f"CAST({body} AS {dtype})"
 
 
+def translate(level: str, values: Mapping[str | None, object], dtype: str) -> str:
+    """The value listed for the text that the SQL ``level`` gives; null can be listed too, and the rest give null."""
+    texts = {text: value for text, value in values.items() if text is not None}
+    keys, items = (array(map(literal, side)) for side in (texts, texts.values()))
+    found = f"try_element_at(map_from_arrays({keys}, {items}), {level})" if texts else "NULL"
+    return f"CAST(if({level} IS NULL, {literal(values.get(None))}, {found}) AS {dtype})"
+
+
 def is_numeric(df: DataFrame, column: str) -> bool:
     return isinstance(df.schema[column].dataType, NumericType)
 

@@ -9,10 +9,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.functions import sql
 from oddsmith.models.search import Trial, Tuned, grid, tune
 from oddsmith.operators.blocks import Block, RowBlocks
+from oddsmith.operators.frames import local_table
 from oddsmith.operators.scorecard import INTERCEPT
 
 # The penalties and class weights among which a scorecard's logistic model is tuned.
@@ -58,6 +60,9 @@ class LinearModel:
         """The weights by input name, and the intercept."""
         return dict(zip(names, self.weights.tolist(), strict=True)) | {INTERCEPT: self.intercept}
 
+    def to_table(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
+        return local_table(spark, self.terms(names).items(), "term string, coef double")
+
     def margin_sql(self, inputs: Sequence[str]) -> str:
         """The margin as a SQL expression; null if an input is."""
         terms = [f"{sql.literal(w)} * {sql.quote(name)}" for name, w in zip(inputs, self.weights, strict=True)]

@@ -27,14 +27,17 @@ NODE = np.dtype(
 )
 
 
+@dataclass(eq=False)
 class CutPoints:
     """The rising thresholds of each input. Cell 0 holds missing values, so they sort below all others."""
 
-    def __init__(self, thresholds: Sequence[Sequence[float]]):
-        if any(len(own) > MAX_CUTS for own in thresholds):
+    thresholds: Sequence[Sequence[float]]
+
+    def __post_init__(self):
+        if any(len(own) > MAX_CUTS for own in self.thresholds):
             raise ValueError(f"an input may have at most {MAX_CUTS} thresholds")
-        self.thresholds = [np.asarray(own, dtype=float) for own in thresholds]
-        cells = [len(own) + 2 for own in thresholds]
+        # In a histogram the cells of all inputs lie side by side.
+        cells = [len(own) + 2 for own in self.thresholds]
         self.starts = np.cumsum([0, *cells])
         self.input_of = np.repeat(np.arange(len(cells)), cells)
 

@@ -15,7 +15,7 @@ RANGE, LEVELS, MISSING = "range", "levels", "missing"
 MAX_BINS = 20_000
 BIN_COLUMNS = (
     "feature string, bin_no int, kind string, bin_low double, bin_up double, members array<string>, "
-    "good bigint, bad bigint, woe double"
+    "good bigint, bad bigint, woe double, total bigint, label string"
 )
 
 
@@ -42,6 +42,10 @@ class Bin:
             return f"({self.bin_low:.10g}, {self.bin_up:.10g}]"
         return "{" + ", ".join(self.members) + "}" if self.kind == LEVELS else "missing or unlisted"
 
+    def as_row(self) -> tuple:
+        """The values of :data:`BIN_COLUMNS`."""
+        return *astuple(self), None if self.good is None else self.good + self.bad, self.label
+
 
 class Bins:
     """The bins of several features."""
@@ -60,8 +64,8 @@ class Bins:
         return cls(Bin(**row.asDict() | {"members": tuple(row.members)}) for row in rows)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per bin, with its ``total`` of training rows."""
-        return local_table(spark, map(astuple, self), BIN_COLUMNS).selectExpr("*", "good + bad AS total")
+        """One row per bin, with its ``total`` of training rows and a readable ``label``."""
+        return local_table(spark, [item.as_row() for item in self], BIN_COLUMNS)
 
     def __iter__(self) -> Iterator[Bin]:
         return (item for own in self._by_feature.values() for item in own)

@@ -106,8 +106,18 @@ class RowBlocks:
         self, summarise: Callable[[Block], Iterator[tuple[int, np.ndarray]]], finish: Callable[[int, np.ndarray], Any]
     ) -> dict[int, Any]:
         """One pass for sums too large to collect: executors add them up and ``finish`` each into a small result."""
-        sums = self._rdd.flatMap(lambda fields: summarise(_open(fields))).reduceByKey(_add)
-        return sums.map(lambda pair: (pair[0], finish(*pair))).collectAsMap()
+        sums = self._rdd.flatMap(lambda fields: summarise(_open(fields)))
+        while sums.getNumPartitions() > MERGE_FAN_IN:
+            sums = _merge_partitions(sums)
+        finished = sums.reduceByKey(_add, min(self._rdd.getNumPartitions(), MERGE_FAN_IN))
+        return finished.map(lambda pair: (pair[0], finish(*pair))).collectAsMap()
+
+
+def _merge_partitions(sums: RDD) -> RDD:
+    """One level of a tree reduction by key, so that no task has to fetch from all the others."""
+    groups = math.ceil(sums.getNumPartitions() / MERGE_FAN_IN)
+    grouped = sums.mapPartitionsWithIndex(lambda i, pairs: (((i % groups, key), own) for key, own in pairs))
+    return grouped.reduceByKey(_add, groups, lambda key: key[0]).map(lambda pair: (pair[0][1], pair[1]))
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from oddsmith.functions import sql
 from oddsmith.functions.evidence import evidence_columns
 from oddsmith.operators.cleaning import TEXT_MARKER
-from oddsmith.operators.frames import class_totals, collect_within, local_table, look_up, with_sql
+from oddsmith.operators.frames import class_totals, collect_within, local_table, with_sql
+from oddsmith.operators.joins import join_lookup, look_up
 from oddsmith.operators.ordering import row_numbers
 from oddsmith.operators.profiling import level_counts, value_counts
 
-MAX_INDICATORS = 5_000
+MAX_INDICATORS = 20_000
 
 
 def fit_woe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -92,38 +93,53 @@ class OneHot:
         rows = [(position, *indicator) for position, indicator in enumerate(self.indicators)]
         return local_table(spark, rows, "position int, feature string, level string, name string, column string")
 
-    def _tests(self, df: DataFrame, feature: str | None = None) -> list[str]:
-        own = [i for i in self.indicators if feature in (None, i.feature)]
-        return [f"{sql.as_level(df, i.feature)} <=> {sql.literal(i.level)}" for i in own]
+    def _levels(self, feature: str) -> list[str | None]:
+        return [indicator.level for indicator in self.indicators if indicator.feature == feature]
+
+    def _place(self, df: DataFrame, feature: str) -> str:
+        """SQL for the number, from 1, of the row's level among those of its feature."""
+        return sql.translate(sql.as_level(df, feature), {own: i for i, own in enumerate(self._levels(feature), 1)}, "int")
 
     def widen(self, df: DataFrame) -> DataFrame:
         """Replace the features with one 0/1 column per indicator."""
         others = [sql.quote(column) for column in df.columns if column not in self.features]
-        named = [f"int({test}) AS {sql.quote(i.column)}" for test, i in zip(self._tests(df), self.indicators)]
+        named = [
+            f"int({sql.as_level(df, feature)} <=> {sql.literal(level)}) AS {sql.quote(column)}"
+            for feature, level, _, column in self.indicators
+        ]
         return df.selectExpr(*others, *named)
 
     def vector(self, df: DataFrame) -> Column:
         """All indicators of a row as one array."""
-        return F.expr(f"CAST({sql.array(f'int({test})' for test in self._tests(df))} AS array<int>)")
+
+        def part(feature: str) -> str:
+            # A window on a row of zeros with a 1 in the middle, moved so that the 1 is at the level's place.
+            size = len(self._levels(feature))
+            ruler = f"concat(array_repeat(0, {size}), array(1), array_repeat(0, {size}))"
+            return f"slice({ruler}, {size + 2} - coalesce({self._place(df, feature)}, 0), {size})"
+
+        return F.expr(f"concat({', '.join(map(part, self.features))})")
 
     def active_names(self, df: DataFrame) -> Column:
         """The names of the row's indicators that are 1."""
-        names = {f: [i.name for i in self.indicators if i.feature == f] for f in self.features}
-        found = [sql.case(zip(self._tests(df, f), names[f]), None, "string") for f in self.features]
+        names = {f: {i.level: i.name for i in self.indicators if i.feature == f} for f in self.features}
+        found = [sql.translate(sql.as_level(df, feature), own, "string") for feature, own in names.items()]
         return F.expr(f"array_except({sql.array(found)}, array(string(NULL)))")
 
     def status(self, df: DataFrame) -> Column:
         """'new_null' or 'unseen' if the vocabulary lacks one of the row's values, else 'ok'."""
-        with_null = {indicator.feature for indicator in self.indicators if indicator.level is None}
-        nulls = [(f"{sql.present(df, f)} IS NULL", "new_null") for f in self.features if f not in with_null]
-        unseen = [(f"NOT ({' OR '.join(self._tests(df, f)) or 'false'})", "unseen") for f in self.features]
+        nulls = [(f"{sql.present(df, f)} IS NULL", "new_null") for f in self.features if None not in self._levels(f)]
+        unseen = [(f"{self._place(df, feature)} IS NULL", "unseen") for feature in self.features]
         return F.expr(sql.case(nulls + unseen, "ok", "string"))
 
     def decode(self, vector: str) -> Column:
         """The features' levels, read back from an array of indicators."""
-        tests = [(i, f"{sql.quote(vector)}[{position}] = 1") for position, i in enumerate(self.indicators)]
-        levels = [sql.case([(t, i.level) for i, t in tests if i.feature == f], None, "string") for f in self.features]
-        return F.expr(f"if({sql.quote(vector)} IS NULL, NULL, {sql.array(levels)})")
+        decoded, start = [], 1
+        for levels in map(self._levels, self.features):
+            place = f"int(array_position(slice({sql.quote(vector)}, {start}, {len(levels)}), 1))"
+            decoded.append(f"string(get({sql.array(map(sql.literal, levels))}, {place} - 1))")
+            start += len(levels)
+        return F.expr(f"if({sql.quote(vector)} IS NULL, NULL, {sql.array(decoded)})")
 
 
 def fit_labels(df: DataFrame, column: str) -> DataFrame:
@@ -134,25 +150,22 @@ def fit_labels(df: DataFrame, column: str) -> DataFrame:
 
 def label_encode(df: DataFrame, column: str, vocabulary: DataFrame, name: str = "code") -> DataFrame:
     """Add the code of ``column``. Null stays null, and a value that the vocabulary lacks fails the job."""
-    value = F.expr(sql.present(df, column))
-    joined = df.join(vocabulary.selectExpr("level AS _level", "code AS _code"), value == F.col("_level"), "left")
-    refusal = F.raise_error(F.concat(F.lit(f"the vocabulary of {column} lacks "), value.cast("string")))
-    code = F.when(value.isNotNull(), F.coalesce("_code", refusal))
-    return joined.withColumn(name, code).drop("_level", "_code")
+    rows = with_sql(df, {"_level": sql.present(df, column)})
+    joined = join_lookup(rows, vocabulary.selectExpr("level AS _level", "code AS _code"), ["_level"], "left")
+    refusal = F.raise_error(F.concat(F.lit(f"the vocabulary of {column} lacks "), F.col("_level").cast("string")))
+    return joined.withColumn(name, F.when(F.isnotnull("_level"), F.coalesce("_code", refusal))).drop("_level", "_code")
 
 
 def label_decode(df: DataFrame, code: str, vocabulary: DataFrame, name: str) -> DataFrame:
     """Add the level that the vocabulary lists under ``code``."""
-    entries = vocabulary.select(F.col("code").alias("_code"), F.col("level").alias(name))
-    return df.join(entries, F.col(sql.quote(code)) == F.col("_code"), "left").drop("_code")
+    return join_lookup(df, vocabulary.select("code", "level").toDF(code, name), [code], "left")
 
 
 def ordinal_encode(df: DataFrame, ranks: Mapping[str, Mapping[str, int]]) -> DataFrame:
     """Add ``<column>_rank`` from hand-made maps. Null takes the entry 'NA'; other unlisted levels give null."""
 
     def rank(column: str) -> str:
-        level = f"coalesce({sql.as_level(df, column)}, {sql.literal(TEXT_MARKER)})"
-        return sql.case([(f"{level} = {sql.literal(key)}", value) for key, value in ranks[column].items()], None, "int")
+        return sql.translate(sql.as_level(df, column), {None: ranks[column].get(TEXT_MARKER), **ranks[column]}, "int")
 
     return with_sql(df, {f"{column}_rank": rank(column) for column in ranks})
 

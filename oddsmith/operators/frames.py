@@ -1,4 +1,4 @@
-"""Reshaping and lookup helpers that the other operators share."""
+"""Helpers for small fitted tables and for treating many columns at once, which the other operators share."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
@@ -11,9 +11,6 @@ from pyspark.sql.types import StructType
 from oddsmith.functions import sql
 from oddsmith.functions.evidence import CLASS_COUNTS, ClassTotals
 
-BROADCAST_ROWS = 100_000
-INLINE_LEVELS = 512
-
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few fitted rows. Going through Arrow keeps them in the plan, with no Python tasks."""
@@ -64,46 +61,6 @@ def by_feature_no(constants: Iterable) -> str:
     return f"{sql.array(map(sql.literal, constants))}[feature_no]"
 
 
-def attach(df: DataFrame, facts: DataFrame, on: Sequence[str], max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join per-group ``facts`` to the rows of their group; null keys match each other.
-
-    The facts are broadcast if there are at most ``max_rows``. Beyond that it is a shuffle join, whose
-    hot keys adaptive execution splits. Without keys there is one row of facts, which become constants.
-    """
-    if not on:
-        row = facts.first()
-        return df.withColumns({f.name: F.lit(row[f.name]).cast(f.dataType) for f in facts.schema})
-    keys = {column: f"_key_{i}" for i, column in enumerate(on)}
-    facts = facts.withColumnsRenamed(keys)
-    head = facts.limit(max_rows + 1).toArrow()
-    if head.num_rows <= max_rows:
-        facts = F.broadcast(df.sparkSession.createDataFrame(head, facts.schema))
-    same_group = " AND ".join(f"{sql.quote(column)} <=> {key}" for column, key in keys.items())
-    return df.join(facts, F.expr(same_group)).drop(*keys.values())
-
-
-def look_up(df: DataFrame, table: DataFrame, columns: Sequence[str], value: str) -> DataFrame:
-    """Add ``<column>_<value>`` from a fitted table of ``feature``, ``level`` and ``value``.
-
-    Null is a level like any other, and a level that the table lacks gives null. A short table is
-    written into the plan, so nothing is joined; a long one is joined column by column.
-    """
-    table = table.where(F.col("feature").isin(*columns)).select("feature", "level", value)
-    entries = collect_within(table, INLINE_LEVELS)
-    if entries is None:
-        for column in columns:
-            own = table.where(F.col("feature") == column).select("level", value).toDF("_level", f"{column}_{value}")
-            df = df.join(own, F.expr(f"{sql.as_level(df, column)} <=> _level"), "left").drop("_level")
-        return df
-
-    def inline(column: str) -> str:
-        level = sql.as_level(df, column)
-        branches = [(f"{level} <=> {sql.literal(e.level)}", e[value]) for e in entries if e.feature == column]
-        return sql.case(branches, None, table.schema[value].dataType.simpleString())
-
-    return with_sql(df, {f"{column}_{value}": inline(column) for column in columns})
-
-
 def count_edges(df: DataFrame, passed: Callable[[str], str], edges: int, name: str) -> DataFrame:
     """Add the number of rising edges that each row has passed, found by bisection.
 

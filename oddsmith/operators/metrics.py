@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from oddsmith.functions import sql
 from oddsmith.functions.evidence import CLASS_COUNTS
-from oddsmith.operators.frames import attach, count_edges
+from oddsmith.operators.frames import count_edges
+from oddsmith.operators.joins import attach
 from oddsmith.operators.ordering import running_sums
 
 CURVE_POINTS = 1002

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsmith.operators.frames import attach
+from oddsmith.operators.joins import attach
 from oddsmith.session import cut_lineage
 
 

@@ -10,7 +10,8 @@ from pyspark.sql.types import IntegralType
 
 from oddsmith.functions import sql
 from oddsmith.functions.evidence import CLASS_COUNTS
-from oddsmith.operators.frames import attach, by_feature_no, count_edges, long_form, per_feature
+from oddsmith.operators.frames import by_feature_no, count_edges, long_form, per_feature
+from oddsmith.operators.joins import attach
 from oddsmith.operators.quantiles import quantiles
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}

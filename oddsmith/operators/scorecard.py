@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,10 +62,10 @@ class Scorecard:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per bin with its bounds or members and its points: all that scoring needs."""
         rows = [
-            (*astuple(b), b.label, self.terms[b.feature], self.terms[INTERCEPT], self._points_of(b), self.base_points)
+            (*b.as_row(), self.terms[b.feature], self.terms[INTERCEPT], self._points_of(b), self.base_points)
             for b in self.bins
         ]
-        ddl = f"{BIN_COLUMNS}, label string, coef double, intercept double, points int, base_points int"
+        ddl = f"{BIN_COLUMNS}, coef double, intercept double, points int, base_points int"
         return local_table(spark, rows, ddl)
 
     def _points_of(self, item: Bin) -> int:

@@ -77,7 +77,7 @@ def standard_scores(run: Run, fit_rows: DataFrame, rows: DataFrame, keep: Sequen
     """``keep`` and the :data:`STANDARD_SCORES` of ``rows``, with everything learned from ``fit_rows`` alone.
 
     Codes become their weight of evidence, or null if unseen; missing numbers become the mean. Writes
-    the ``woe_maps`` and the ``scales``, and encodes with their saved copies.
+    the ``scales`` and the ``woe_maps``, and encodes with the saved copy of the maps.
     """
     maps = run.save("woe_maps", encoding.fit_woe(fit_rows, CODED_FEATURES))
     fit_rows, rows = (encoding.woe_encode(df, maps, CODED_FEATURES, on_new_null="keep") for df in (fit_rows, rows))

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.operators import metrics
+from oddsmith.operators.joins import join_lookup
 from oddsmith.operators.profiling import histogram
 from oddsmith.plans.inputs import labelled_applications
+from oddsmith.session import cut_lineage
 from oddsmith.sources.tables import read_table
 
 
@@ -31,17 +33,19 @@ def auc_gini_ks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_auc_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each bureau's AUC and KS without sorting, with a ROC curve short enough to plot."""
-    return metrics.short_roc(_reports_with_outcome(spark, data_dir), "p_bad", ["bureau"])
+    return metrics.short_roc(cut_lineage(_reports_with_outcome(spark, data_dir)), "p_bad", ["bureau"])
 
 
 def probability_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each bureau's probabilities are distributed among good and among bad applications."""
-    return histogram(_reports_with_outcome(spark, data_dir), "p_bad", ["bureau", "is_bad"], buckets=100).drop("bucket_up")
+    reports = cut_lineage(_reports_with_outcome(spark, data_dir))
+    return histogram(reports, "p_bad", ["bureau", "is_bad"], buckets=100).drop("bucket_up")
 
 
 def _reports_with_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = read_table(spark, data_dir, "bureau_reports").where("p_bad IS NOT NULL AND NOT isnan(p_bad)")
-    return reports.join(labelled_applications(spark, data_dir), "app_id").select("bureau", "p_bad", "is_bad")
+    outcomes = labelled_applications(spark, data_dir).select("app_id", "is_bad")
+    return join_lookup(reports, outcomes, ["app_id"]).select("bureau", "p_bad", "is_bad")
 
 
 def _ranking(spark: SparkSession, data_dir: str) -> metrics.Ranking:

@@ -10,12 +10,11 @@ spread-out points. ``exhaustive`` tries every combination instead.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.models import boosting, ensembles, forest, kernel
-from oddsmith.models.factorization import FactorizationMachine
+from oddsmith.models import boosting, ensembles, factorization, forest, kernel
 from oddsmith.models.linear import BAD_WEIGHTS, fit_linear_svm, tune_logistic
 from oddsmith.models.network import fit_network
 from oddsmith.models.prediction import with_predictions
-from oddsmith.models.search import grid, tune
+from oddsmith.models.search import Tuned, grid, tune
 from oddsmith.operators.blocks import RowBlocks
 from oddsmith.operators.cleaning import drop_incomplete_rows
 from oddsmith.operators.encoding import OneHot
@@ -92,7 +91,8 @@ def leaf_feature_model(spark: SparkSession, data_dir: str, output_dir: str | Non
     inputs = binned_inputs(applications, fit_credit_bins(run, applications))
     with inputs.training_blocks() as blocks:
         model = ensembles.fit_leaf_model(blocks, inputs.cut_points())
-    return deliver(run, inputs.predict(model.predict, "leaves array<int>, p_bad double"), model.top, details=["leaves"])
+    scored = inputs.predict(model.predict, "leaves array<int>, p_bad double")
+    return deliver(run, scored, model, model.top, details=["leaves"])
 
 
 def factorization_machine_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,10 +100,12 @@ def factorization_machine_model(spark: SparkSession, data_dir: str, output_dir:
     run, applications = Run(spark, "factorization_machine_model", output_dir), split_applications(spark, data_dir)
     scaler = Standardizer.fit(applications.where(TRAIN), NUMERIC_FEATURES)
     codes = OneHot.fit(applications.where(TRAIN), CODED_FEATURES, null_is_level=False)
-    rows = codes.widen(with_sql(applications, {f: scaler.standard_score(applications, f) for f in NUMERIC_FEATURES}))
-    names = [*NUMERIC_FEATURES, *(indicator.column for indicator in codes.indicators)]
-    scored = FactorizationMachine.fit(rows.where(TRAIN), names).predict(rows)
-    return deliver(run, scored, bad_if="p_bad >= 0.5", scales=scaler.to_table(spark), vocabulary=codes.to_table(spark))
+    numbers = F.array(*(F.expr(scaler.standard_score(applications, feature)) for feature in NUMERIC_FEATURES))
+    record = F.concat(numbers, codes.vector(applications))
+    model = factorization.fit_factorization_machine(applications.where(TRAIN), record)
+    scored = factorization.with_probability(applications, record, model)
+    fitted = {"scales": scaler.to_table(spark), "vocabulary": codes.to_table(spark)}
+    return deliver(run, scored, model, bad_if="p_bad >= 0.5", **fitted)
 
 
 def decision_tree_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,7 +113,7 @@ def decision_tree_model(spark: SparkSession, data_dir: str, output_dir: str | No
     run, inputs = _start(spark, data_dir, "decision_tree_model", output_dir)
     with inputs.training_blocks() as blocks:
         tuned = tune(blocks, forest.ForestLearner(inputs.cut_points()), [grid(depth=range(2, 10), bad_weight=BAD_WEIGHTS)])
-    return deliver(run, inputs.with_probability(tuned.model), tuned)
+    return _deliver_tuned(run, inputs, tuned)
 
 
 def neural_network_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -119,7 +121,7 @@ def neural_network_model(spark: SparkSession, data_dir: str, output_dir: str | N
     run, inputs = _start(spark, data_dir, "neural_network_model", output_dir)
     with inputs.training_blocks() as blocks:
         network = fit_network(blocks)
-    return deliver(run, inputs.with_probability(network))
+    return deliver(run, inputs.with_probability(network), network)
 
 
 def linear_svm_model(
@@ -131,7 +133,7 @@ def linear_svm_model(
     with inputs.training_blocks() as blocks:
         tuned = tune(blocks, fit_linear_svm, [candidates], "auc")
     scored = with_sql(inputs.rows, {"margin": tuned.model.margin_sql(inputs.names)})
-    return deliver(run, scored, tuned, risk="margin", bad_if="margin > 0")
+    return deliver(run, scored, tuned.model, tuned, risk="margin", bad_if="margin > 0")
 
 
 def kernel_svm_model(
@@ -144,7 +146,7 @@ def kernel_svm_model(
         tuned = tune(blocks, kernel.fit_kernel_svm, [grid(**KERNEL_AXES)] if exhaustive else stages, "auc")
         svm = kernel.calibrate(blocks, tuned.model)
     scored = inputs.predict(lambda x: {"margin": svm.margin(x), "p_bad": svm.probability(x)}, "margin double, p_bad double")
-    return deliver(run, scored, tuned, bad_if="margin > 0", details=["margin"])
+    return deliver(run, scored, svm, tuned, bad_if="margin > 0", details=["margin"])
 
 
 def random_forest_model(
@@ -156,7 +158,7 @@ def random_forest_model(
     with inputs.training_blocks() as blocks:
         tuned = tune(blocks, forest.random_forest(inputs.cut_points()), [grid(**FOREST_AXES)] if exhaustive else stages)
     importances = rank_importances(spark, dict(zip(inputs.names, tuned.model.importances().tolist())))
-    return deliver(run, inputs.with_probability(tuned.model), tuned, importances=importances)
+    return _deliver_tuned(run, inputs, tuned, importances=importances)
 
 
 def adaboost_model(spark: SparkSession, data_dir: str, output_dir: str | None = None, exhaustive: bool = False) -> DataFrame:
@@ -170,7 +172,7 @@ def adaboost_model(spark: SparkSession, data_dir: str, output_dir: str | None =
     on_test = tuned.model.staged_accuracy(RowBlocks.of(test, inputs.names, "is_bad"))
     rows = [(number, *pair) for number, pair in enumerate(zip(on_train, on_test), 1)]
     staged = local_table(spark, rows, "rounds int, train_accuracy double, test_accuracy double")
-    return deliver(run, inputs.with_probability(tuned.model), tuned.renamed(trees="rounds"), staged_accuracy=staged)
+    return _deliver_tuned(run, inputs, tuned.renamed(trees="rounds"), staged_accuracy=staged)
 
 
 def gradient_boosting_model(
@@ -181,7 +183,7 @@ def gradient_boosting_model(
     candidates = grid(**GRADIENT_AXES | ({} if exhaustive else {"rate": (0.21, 0.41)}))
     with inputs.training_blocks() as blocks:
         tuned = tune(blocks, boosting.gradient_boosting(inputs.cut_points()), [candidates])
-    return deliver(run, inputs.with_probability(tuned.model), tuned.renamed(trees="max_trees"))
+    return _deliver_tuned(run, inputs, tuned.renamed(trees="max_trees"))
 
 
 def second_order_boosting_model(
@@ -194,7 +196,7 @@ def second_order_boosting_model(
     with inputs.training_blocks() as blocks:
         learner = boosting.second_order_boosting(inputs.cut_points(), trees=SECOND_ORDER_TREES)
         tuned = tune(blocks, learner, [grid(**SECOND_ORDER_AXES) if exhaustive else spread_out])
-    return deliver(run, inputs.with_probability(tuned.model), tuned)
+    return _deliver_tuned(run, inputs, tuned)
 
 
 def blended_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -205,7 +207,7 @@ def blended_model(spark: SparkSession, data_dir: str, output_dir: str | None = N
         blend = ensembles.fit_blend(spark, blocks, inputs.cut_points(), member_fold=1, weight_fold=2)
     scored = inputs.predict(blend.predict, "member_p array<double>, p_bad double")
     weighted = scored.withColumn("weights", F.lit(blend.weights.tolist()))
-    return deliver(run, weighted, bad_if="p_bad >= 0.5", details=["member_p", "weights"])
+    return deliver(run, weighted, blend, bad_if="p_bad >= 0.5", details=["member_p", "weights"])
 
 
 def stacked_model(
@@ -223,7 +225,7 @@ def stacked_model(
     scored = with_predictions(
         rows, ["member_fold", *inputs.names], lambda x: stack.predict(x[:, 1:], x[:, 0]), "member_p array<double>, p_bad double"
     )
-    return deliver(run, scored, details=["fold", "member_p"], search=stack.top.to_table(spark))
+    return deliver(run, scored, stack, details=["fold", "member_p"], search=stack.top.to_table(spark))
 
 
 def _start(spark: SparkSession, data_dir: str, job: str, output_dir: str | None) -> tuple[Run, ModelInputs]:
@@ -234,4 +236,9 @@ def _start(spark: SparkSession, data_dir: str, job: str, output_dir: str | None)
 def _deliver_logistic(run: Run, inputs: ModelInputs) -> DataFrame:
     with inputs.training_blocks() as blocks:
         tuned = tune_logistic(blocks)
-    return deliver(run, with_sql(inputs.rows, {"p_bad": tuned.model.probability_sql(inputs.names)}), tuned)
+    scored = with_sql(inputs.rows, {"p_bad": tuned.model.probability_sql(inputs.names)})
+    return deliver(run, scored, tuned.model, tuned, weights=tuned.model.to_table(run.spark, inputs.names))
+
+
+def _deliver_tuned(run: Run, inputs: ModelInputs, tuned: Tuned, **reports: DataFrame) -> DataFrame:
+    return deliver(run, inputs.with_probability(tuned.model), tuned.model, tuned, **reports)

@@ -4,11 +4,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.models.prediction import with_predictions
 from oddsmith.models.search import TUNING_FOLDS, Model, Tuned
+from oddsmith.models.storage import model_to_table
 from oddsmith.models.trees import CutPoints
 from oddsmith.operators.binning import bin_features
 from oddsmith.operators.bins import Bins
@@ -89,6 +91,7 @@ def quality_reports(predictions: DataFrame, risk: str = "p_bad") -> dict:
 def deliver(
     run: Run,
     scored: DataFrame,
+    model: object,
     tuned: Tuned | None = None,
     risk: str = "p_bad",
     bad_if: str = "p_bad > 0.5",
@@ -97,12 +100,16 @@ def deliver(
 ) -> DataFrame:
     """Write and return the ``predictions``, with the chosen settings on every row.
 
-    Also writes the quality on the test rows, the scores of the ``search``, and any further ``reports``.
+    Also writes the ``model``, its :func:`quality_reports`, the scores of the ``search``, and further ``reports``.
     """
     predictions = scored.selectExpr(*ROW_COLUMNS, risk, f"int({bad_if}) AS predicted", *details)
     if tuned:
         predictions = predictions.withColumns({name: F.lit(value) for name, value in tuned.settings.items()})
         reports["search"] = tuned.to_table(run.spark)
+    if isinstance(model, MLWritable):
+        model.save(f"{run.folder}/model")
+    else:
+        reports["model"] = model_to_table(run.spark, model)
     saved = run.save("predictions", predictions)
     run.save_all(**quality_reports(saved, risk), **reports)
     return saved

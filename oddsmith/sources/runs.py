@@ -30,7 +30,7 @@ class Run:
     def save(self, name: str, table: DataFrame) -> DataFrame:
         """Write a table as Parquet and return it as read back."""
         path = f"{self.folder}/{name}"
-        table.write.parquet(path)
+        (table.coalesce(1) if table.isLocal() else table).write.parquet(path)
         return self.spark.read.schema(table.schema).parquet(path)
 
     def save_all(self, **tables: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:

@@ -4,7 +4,7 @@ The parsers take a table of lines (``file_name``, ``line_no``, ``raw_line``), ei
 already stored or the one that :func:`read_lines` makes from files.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -37,7 +37,7 @@ def parse_records(lines: DataFrame, feature_types: Mapping[str, str]) -> DataFra
     Blank lines give no row. The others keep their columns and gain ``problem``, the features and
     ``is_bad``. ``problem`` is 'field_count', 'number', 'target' or null; with one, the rest is null.
     """
-    fields = lines.withColumn("_fields", text.split_on_blanks(F.col("raw_line")))
+    fields = _with_fields(lines, text.split_on_blanks, "size(_fields) > 0")
     texts = {name: F.expr(f"nullif(get(_fields, {i}), '{NO_VALUE}')") for i, name in enumerate(feature_types)}
     values = {name: _typed(texts[name], dtype) for name, dtype in feature_types.items()}
     target = F.expr(f"get(_fields, {len(feature_types)})")
@@ -50,11 +50,21 @@ def parse_records(lines: DataFrame, feature_types: Mapping[str, str]) -> DataFra
         .when(unreadable, "number")
         .when(F.isnull("is_bad"), "target")
     )
-    judged = fields.where(F.col("raw_line").rlike(r"[^ \t]")).withColumns(values).withColumn("problem", problem)
+    judged = fields.withColumns(values).withColumn("problem", problem)
     accepted = [f"if(problem IS NULL, {name}, NULL) AS {name}" for name in map(sql.quote, values)]
     return judged.selectExpr(*map(sql.quote, lines.columns), "problem", *accepted)
 
 
+def _with_fields(lines: DataFrame, split: Callable[[Column], Column], condition: str) -> DataFrame:
+    """Add ``_fields`` and keep the lines that meet a SQL condition on them.
+
+    This explodes a list of one or no records. Spark would answer a filter, here or further on, by
+    splitting the line again for every field that the filter mentions.
+    """
+    record = F.expr(f"explode(if({condition}, array(_fields), NULL))")
+    return lines.withColumn("_fields", split(F.col("raw_line"))).withColumn("_fields", record)
+
+
 def _typed(field: Column, dtype: str) -> Column:
     if dtype == "string":
         return field
@@ -68,15 +78,12 @@ class CsvExport:
     """
 
     def __init__(self, lines: DataFrame, header_line: int = 2):
-        split = lines.withColumn("fields", text.split_on_commas(F.col("raw_line")))
-        header = split.where(F.col("line_no") == header_line).select("fields").first()
+        header = lines.where(F.col("line_no") == header_line).select(text.split_on_commas(F.col("raw_line"))).first()
         if header is None:
             raise ValueError(f"no file has a header on line {header_line}")
-        self.names: list[str] = header.fields
-        # Exploding a list of one or no records filters on the field count without splitting twice.
-        whole = f"explode(if(size(fields) = {len(self.names)}, array(fields), NULL)) AS fields"
-        body = split.where(F.col("line_no") > header_line)
-        self.records = body.selectExpr("file_name", "line_no", whole)
+        self.names: list[str] = header[0]
+        body = lines.where(F.col("line_no") > header_line)
+        self.records = _with_fields(body, text.split_on_commas, f"size(_fields) = {len(self.names)}")
 
     def column_types(self) -> DataFrame:
         """Each column's narrowest type over all records, with the counts that decide it.
@@ -85,7 +92,7 @@ class CsvExport:
         is a number, else 'string'.
         """
         spark = self.records.sparkSession
-        fields = self.records.selectExpr("posexplode(fields) AS (place, field)").selectExpr(
+        fields = self.records.selectExpr("posexplode(_fields) AS (place, field)").selectExpr(
             "place + 1 AS column_no",
             "field != '' AS is_filled",
             f"is_filled AND field RLIKE {sql.literal(text.LONG_INTEGER)} AS is_integer",
@@ -115,7 +122,7 @@ class CsvExport:
     def typed_records(self, column_types: DataFrame) -> DataFrame:
         """The records as a table with the given types. Empty fields are null."""
         typed = [
-            f"CAST(nullif(fields[{row.column_no - 1}], '') AS {row.inferred_type}) AS {sql.quote(row.column_name)}"
+            f"CAST(nullif(_fields[{row.column_no - 1}], '') AS {row.inferred_type}) AS {sql.quote(row.column_name)}"
             for row in sorted(column_types.collect(), key=lambda row: row.column_no)
         ]
         return self.records.selectExpr("file_name", "line_no", *typed)

@@ -28,8 +28,9 @@ class InsertOnceTable:
     key: str
 
     def read(self, periods: list | None = None) -> DataFrame:
-        stored = _read_parquet(self.spark, self.path, f"{self.ddl}, period date", "period=*")
-        return (stored if periods is None else stored.where(F.col("period").isin(periods))).drop("period")
+        """All rows, or those of some periods."""
+        wanted = "*" if periods is None else "{" + ",".join(map(str, periods)) + "}"
+        return _read_partitions(self.spark, self.path, f"period={wanted}", f"{self.ddl}, period date").drop("period")
 
     def insert(self, batch: DataFrame) -> list:
         """Append the rows whose key is new, and return the periods that the batch touches."""
@@ -49,7 +50,7 @@ class UpsertTable:
     key: str
 
     def read(self) -> DataFrame:
-        versions = _read_parquet(self.spark, self.path, f"{self.ddl}, batch bigint", "batch=*")
+        versions = _read_partitions(self.spark, self.path, "batch=*", f"{self.ddl}, batch bigint")
         return first_per_key(versions.withColumn("batch", -F.col("batch")), [self.key], "batch").drop("batch")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -57,7 +58,6 @@ class UpsertTable:
         rows.write.mode("append").parquet(f"{self.path}/batch={batch_id}")
 
 
-def _read_parquet(spark: SparkSession, path: str, ddl: str, partitions: str) -> DataFrame:
-    if matching_paths(spark, f"{path}/{partitions}"):
-        return spark.read.schema(ddl).parquet(path)
-    return local_table(spark, [], ddl)
+def _read_partitions(spark: SparkSession, path: str, pattern: str, ddl: str) -> DataFrame:
+    folders = matching_paths(spark, f"{path}/{pattern}")
+    return spark.read.schema(ddl).option("basePath", path).parquet(*folders) if folders else local_table(spark, [], ddl)

@@ -3,12 +3,10 @@
 import pytest
 
 from oddsmith.cli import JOBS
-from oddsmith.plans.sql import statements
+from oddsmith.statements import stated_jobs, statement
 from tests.helpers import assert_same_table
 
-STATEMENTS = statements()
 
-
-@pytest.mark.parametrize("job", STATEMENTS)
+@pytest.mark.parametrize("job", stated_jobs())
 def test_job_matches_its_statement(spark, data_dir, db, job):
-    assert_same_table(JOBS[job](spark, data_dir).toArrow(), db.sql(STATEMENTS[job]).to_arrow_table())
+    assert_same_table(JOBS[job](spark, data_dir).toArrow(), db.sql(statement(job)).to_arrow_table())

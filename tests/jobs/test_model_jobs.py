@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from oddsmith.models.storage import model_from_table
 from oddsmith.plans import risk_models, scorecards
 from oddsmith.sources.columns import CODED_FEATURES, CREDIT_FEATURES, LOAN_CATEGORIES, LOAN_MEASURES, NUMERIC_FEATURES
 from tests.helpers import auc, bin_values, plain_logistic_auc
@@ -65,6 +66,24 @@ def test_logistic_model_delivers_its_curves_and_the_winning_settings(run_job):
     assert len(written("test_density")) == 200
 
 
+@pytest.mark.parametrize(
+    "job", [risk_models.neural_network_model, risk_models.blended_model], ids=lambda job: job.__name__
+)
+def test_a_saved_model_repeats_its_predictions_from_the_saved_tables(spark, run_job, applications, job):
+    result, written = run_job(job)
+    columns, scales = [], written("scales").set_index("feature")
+    for feature in CREDIT_FEATURES:
+        maps, values = written("woe_maps").query("feature == @feature"), applications[feature]
+        if feature in CODED_FEATURES:
+            feature, values = f"{feature}_woe", values.map(dict(zip(maps.level, maps.woe)).get)
+        mean, deviation = scales.loc[feature]
+        columns.append(((values - mean) / deviation).fillna(0))
+    model, x = model_from_table(spark.createDataFrame(written("model"))), np.column_stack(columns)
+    again = model.predict(x)["p_bad"] if hasattr(model, "predict") else model.probability(x)
+    p_bad = result.sort_values("app_id").p_bad.to_numpy()
+    np.testing.assert_allclose(again[~np.isnan(p_bad)], p_bad[~np.isnan(p_bad)])
+
+
 def test_tree_probability_is_the_weighted_bad_share_of_its_leaf(run_job):
     result, _ = run_job(risk_models.decision_tree_model)
     assert result.p_bad.nunique() <= 2 ** result.depth[0]

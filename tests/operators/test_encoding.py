@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from oddsmith.operators import encoding, features, frames
+from oddsmith.operators import encoding, features, joins
 from oddsmith.operators.bins import RANGE, Bin, Bins
 from oddsmith.operators.encoding import OneHot
 from tests.helpers import THREE_BINS, labelled_levels, physical_plan, rows_of
@@ -15,7 +15,7 @@ NAN = float("nan")
 @pytest.fixture(params=["inline", "joined"])
 def lookup_path(request, monkeypatch):
     if request.param == "joined":
-        monkeypatch.setattr(frames, "INLINE_LEVELS", 1)
+        monkeypatch.setattr(joins, "INLINE_LEVELS", 1)
     return request.param
 
 

@@ -3,10 +3,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from oddsmith.operators.frames import attach
 from oddsmith.operators.ordering import row_numbers, running_sums, sorted_stretches
 from oddsmith.operators.quantiles import quantiles, sorted_values
-from tests.helpers import rows_of
 
 GROUPED = [(None if i % 11 == 0 else "hot" if i % 3 else f"g{i % 7}", i * 7919 % 1000, i % 5) for i in range(1000)]
 
@@ -30,13 +28,6 @@ def test_numbering_no_rows(table):
     assert row_numbers(table("k int", []), ["k"]).count() == 0
 
 
-@pytest.mark.parametrize("max_rows", [1, 10])
-def test_attach_is_the_same_with_and_without_broadcast(table, max_rows):
-    facts = table("g string, fact int", [("a", 1), (None, 2)])
-    joined = attach(table("g string", [("a",), ("a",), (None,)]), facts, ["g"], max_rows)
-    assert rows_of(joined) == [(None, 2), ("a", 1), ("a", 1)]
-
-
 def test_order_statistics_of_awkward_columns(table):
     random = np.random.default_rng(0)
     columns = [
