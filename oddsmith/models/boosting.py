@@ -24,6 +24,8 @@ from oddsmith.operators.blocks import Block, RowBlocks
 LOG_LOSS, SQUARED_ERROR, EXPONENTIAL = "log_loss", "squared_error", "exponential"
 ERROR_RATE = "error_rate"
 
+# Every fit that shares the passes keeps one margin per row in the cache.
+FITS_PER_PASS = 64
 # Finished trees are applied on the fly for a few passes, then added to the cached margins.
 PASSES_PER_UPDATE = 8
 UPDATES_PER_CHECKPOINT = 8
@@ -104,7 +106,10 @@ class BoostingLearner:
         # A shorter model is the beginning of a longer one, so trials that differ only in length share a fit.
         keys = [_Task(replace(learner, trees=0), trial.held_out) for learner, trial in zip(wanted, trials)]
         lengths = {task: max(w.trees for w, key in zip(wanted, keys) if key == task) for task in keys}
-        fits = dict(zip(lengths, _boost(blocks, self.cuts, lengths)))
+        tasks, fits = list(lengths), {}
+        for first in range(0, len(tasks), FITS_PER_PASS):
+            together = {task: lengths[task] for task in tasks[first : first + FITS_PER_PASS]}
+            fits.update(zip(together, _boost(blocks, self.cuts, together)))
         return [replace(fits[key], stages=fits[key].stages[: learner.trees]) for learner, key in zip(wanted, keys)]
 
 
@@ -188,12 +193,9 @@ class _Fit:
                 self.length = len(self.stages)
                 return
         rule = SplitRule(l2=learner.l2, min_child_weight=learner.min_child_weight, min_gain=trees.ROUNDING)
-        self.growing = [
-            own._replace(
-                tree=trees.split_leaves(own.tree, trees.leaves(own.tree), found, learner.cuts, rule), passes=own.passes + 1
-            )
-            for own, found in zip(self.growing, sums)
-        ]
+        for i, (own, found) in enumerate(zip(self.growing, sums)):
+            deeper = trees.split_leaves(own.tree, trees.leaves(own.tree), found, learner.cuts, rule)
+            self.growing[i] = own._replace(tree=deeper, passes=own.passes + 1)
         if self.growing[0].passes == learner.depth:
             tree = self.growing.pop(0).tree
             self.stages.append((tree, learner.rate * _leaf_values(learner, tree["sums"])))

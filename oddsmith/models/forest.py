@@ -120,7 +120,8 @@ def _grow(cells: RowBlocks, saplings: Sequence[_Sapling], depths: Sequence[int])
 
 def _histograms(work: dict[int, tuple], block: Block) -> Iterator[tuple[int, np.ndarray]]:
     for i, (sapling, tree, nodes) in work.items():
-        yield i, trees.histogram(tree, nodes, block.x, sapling.figures(block), sapling.learner.cuts, range(len(block.x)))
+        figures, all_inputs = sapling.figures(block), range(len(block.x))
+        yield i, trees.histogram(tree, nodes, block.x, figures, sapling.learner.cuts, all_inputs)
 
 
 def _split(work: dict[int, tuple], i: int, sums: np.ndarray) -> np.ndarray:

@@ -62,7 +62,9 @@ def calibrate(blocks: RowBlocks, model: KernelModel, held_out: int | None = None
     return replace(model, slope=max(float(curve.weights[0]), 0.0), shift=curve.intercept)
 
 
-def _fit_one_kernel(blocks: RowBlocks, trials: Sequence[Trial], landmarks: np.ndarray, gamma: float) -> list[KernelModel]:
+def _fit_one_kernel(
+    blocks: RowBlocks, trials: Sequence[Trial], landmarks: np.ndarray, gamma: float
+) -> list[KernelModel]:
     values, vectors = np.linalg.eigh(similarity(landmarks, landmarks, gamma))
     usable = values > SMALLEST_EIGENVALUE
     whitening = vectors[:, usable] / np.sqrt(values[usable])

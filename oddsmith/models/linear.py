@@ -7,6 +7,7 @@ by all trials, where MLlib's solver needs a few dozen passes for each one.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from oddsmith.operators.scorecard import INTERCEPT
 LOGISTIC_C = (0.01, 0.1, 0.2, 0.5, 1.0, 1.5, 2.0)
 BAD_WEIGHTS = (1, 2, 3)
 
+# Trials share a pass as long as their second derivatives together have at most this many entries.
+CURVATURE_CELLS = 2_000_000
 MAX_PASSES = 60
 # A step that promises less than this share of the objective is the last one.
 TOLERANCE = 1e-11
@@ -83,9 +86,13 @@ class _Newton:
         self.held_out = trial.held_out
         self.point, self.step = np.zeros((2, width + 1))
         self.objective = np.inf
+        self.passes = 0
         self.done = False
 
     def update(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
+        self.passes += 1
+        if self.passes > MAX_PASSES or not np.isfinite(loss):
+            raise ArithmeticError("the fit doesn't converge; are there missing or infinite inputs?")
         penalised = np.append(np.ones(len(self.point) - 1), 0)
         objective = self.c * loss + (penalised * self.point) @ self.point / 2
         if objective > self.objective * (1 + TOLERANCE):
@@ -101,17 +108,15 @@ class _Newton:
 def fit_linear(blocks: RowBlocks, trials: Sequence[Trial], loss: Loss) -> list[LinearModel]:
     """One model per trial; the settings are ``c`` and, optionally, ``bad_weight``."""
     fits = [_Newton(trial, blocks.width) for trial in trials]
-    for _ in range(MAX_PASSES):
-        running = [fit for fit in fits if not fit.done]
-        if not running:
-            return [LinearModel(fit.point[:-1], float(fit.point[-1])) for fit in fits]
+    per_pass = max(CURVATURE_CELLS // (blocks.width + 1) ** 2, 1)
+    while running := [fit for fit in fits if not fit.done][:per_pass]:
         points = [(fit.held_out, fit.bad_weight, fit.point) for fit in running]
-        for fit, sums in zip(running, blocks.total(lambda block: _derivatives(block, points, loss))):
+        for fit, sums in zip(running, blocks.total(partial(_derivatives, points, loss))):
             fit.update(*sums)
-    raise ArithmeticError(f"the fit didn't converge in {MAX_PASSES} passes; are there missing inputs?")
+    return [LinearModel(fit.point[:-1], float(fit.point[-1])) for fit in fits]
 
 
-def _derivatives(block: Block, points: Sequence[tuple], loss: Loss) -> list[tuple]:
+def _derivatives(points: Sequence[tuple], loss: Loss, block: Block) -> list[tuple]:
     design = np.column_stack([block.x, np.ones(len(block.y))])
     training = {fold: (design[block.fold != fold], block.y[block.fold != fold]) for fold in {p[0] for p in points}}
     sums = []

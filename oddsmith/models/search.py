@@ -61,7 +61,7 @@ class Tuned:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         names = ", ".join(f"{name} {'int' if isinstance(v, int) else 'double'}" for name, v in self.settings.items())
-        rows = [(*(tried[name] for name in self.settings), score, tried == self.settings) for tried, score in self.scores]
+        rows = [(*map(tried.get, self.settings), score, tried == self.settings) for tried, score in self.scores]
         return local_table(spark, rows, f"{names}, mean_{self.metric} double, best boolean")
 
 

@@ -124,7 +124,12 @@ def histogram(
 
 
 def split_leaves(
-    tree: np.ndarray, nodes: np.ndarray, sums: np.ndarray, cuts: CutPoints, rule: SplitRule, allowed: np.ndarray | None = None
+    tree: np.ndarray,
+    nodes: np.ndarray,
+    sums: np.ndarray,
+    cuts: CutPoints,
+    rule: SplitRule,
+    allowed: np.ndarray | None = None,
 ) -> np.ndarray:
     """The tree with each of ``nodes`` split at its best cut, given their :func:`histogram`.
 

@@ -25,7 +25,9 @@ def outcome_class(status: Column, good: Collection, bad: Collection, indetermina
     )
 
 
-def label_outcomes(df: DataFrame, status: str, good: Collection, bad: Collection, keep_others: bool = False) -> DataFrame:
+def label_outcomes(
+    df: DataFrame, status: str, good: Collection, bad: Collection, keep_others: bool = False
+) -> DataFrame:
     """Replace ``status`` with ``is_bad``. Rows that are neither good nor bad go, or stay with a null label."""
     column = F.col(sql.quote(status))
     rows = df if keep_others else df.where(column.isin(*good, *bad))
@@ -75,7 +77,9 @@ def drop_incomplete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.dropna("any", subset=[sql.quote(column) for column in columns])
 
 
-def fill_markers(df: DataFrame, columns: Sequence[str], number: int = NUMBER_MARKER, text: str = TEXT_MARKER) -> DataFrame:
+def fill_markers(
+    df: DataFrame, columns: Sequence[str], number: int = NUMBER_MARKER, text: str = TEXT_MARKER
+) -> DataFrame:
     """Replace missing values with a marker chosen by the column's type."""
     markers = {column: number if sql.is_numeric(df, column) else text for column in columns}
     return with_sql(df, {c: f"coalesce({sql.present(df, c)}, {sql.literal(m)})" for c, m in markers.items()})

@@ -98,7 +98,8 @@ class OneHot:
 
     def _place(self, df: DataFrame, feature: str) -> str:
         """SQL for the number, from 1, of the row's level among those of its feature."""
-        return sql.translate(sql.as_level(df, feature), {own: i for i, own in enumerate(self._levels(feature), 1)}, "int")
+        places = {level: place for place, level in enumerate(self._levels(feature), 1)}
+        return sql.translate(sql.as_level(df, feature), places, "int")
 
     def widen(self, df: DataFrame) -> DataFrame:
         """Replace the features with one 0/1 column per indicator."""
@@ -175,7 +176,8 @@ def fit_dimensions(df: DataFrame, numeric: Sequence[str], coded: Sequence[str])
     levels = _levels(df, coded).dropna()
     numbers = local_table(df.sparkSession, [(column, None) for column in numeric], "feature string, level string")
     named = levels.unionByName(numbers).withColumn("name", F.concat_ws("=", "feature", "level"))
-    return row_numbers(named, ["name", "feature"]).selectExpr("int(position - 1) AS dimension", "name", "feature", "level")
+    numbered = row_numbers(named, ["name", "feature"])
+    return numbered.selectExpr("int(position - 1) AS dimension", "name", "feature", "level")
 
 
 def sparse_vectors(df: DataFrame, dimensions: DataFrame, coded: Sequence[str]) -> DataFrame:

@@ -95,7 +95,8 @@ class Crosses:
         """
         levels, layouts = [], []
         for a, b in self.pairs:
-            layouts.append(f"struct({len(levels)}, {self.features.index(a)}, {len(self._bin_numbers[b])}, {self.features.index(b)})")
+            layout = len(levels), self.features.index(a), len(self._bin_numbers[b]), self.features.index(b)
+            layouts.append(f"struct{layout}")
             levels += self._levels(a, b)
         legend = local_table(
             df.sparkSession,
@@ -104,14 +105,15 @@ class Crosses:
         )
         places = self._with_places(df).selectExpr("is_bad", f"{sql.array(self._place_columns)} AS places")
         pairs = places.selectExpr("*", f"inline({sql.array(layouts)}) AS (first_code, a, stride, b)")
-        counts = pairs.groupBy(F.expr("first_code + places[a] * stride + places[b] AS code")).agg(*map(F.expr, CLASS_COUNTS))
+        code = F.expr("first_code + places[a] * stride + places[b] AS code")
+        counts = pairs.groupBy(code).agg(*map(F.expr, CLASS_COUNTS))
         weighted = counts.join(F.broadcast(legend), "code").withColumns(evidence_columns(class_totals(df)))
         pair_iv = F.sum("iv_part").over(Window.partitionBy("feature_a", "feature_b"))
         return weighted.select(*legend.columns[1:], "good", "bad", "woe", pair_iv.alias("pair_iv"))
 
     def encode(self, df: DataFrame, woe: DataFrame) -> DataFrame:
         """Add each pair's weight of evidence under :attr:`names`; null for a combination that the fit never saw."""
-        weights = {tuple(row[:4]): row.woe for row in woe.select("feature_a", "feature_b", "bin_a", "bin_b", "woe").collect()}
+        weights = {(row.feature_a, row.feature_b, row.bin_a, row.bin_b): row.woe for row in woe.collect()}
 
         def lookup(pair: tuple[str, str]) -> str:
             table = sql.array(sql.literal(weights.get(level)) for level in self._levels(*pair))
@@ -149,5 +151,8 @@ class PrincipalAxes:
     def project(self, df: DataFrame) -> DataFrame:
         """Add ``pc1``, ``pc2`` and so on."""
         centred = [f"({sql.quote(c)} - {sql.literal(mean)})" for c, mean in zip(self.columns, self.means)]
-        sums = [" + ".join(f"{sql.literal(weight)} * {value}" for weight, value in zip(axis, centred)) for axis in self.axes]
-        return with_sql(df, {f"pc{i}": component for i, component in enumerate(sums, 1)})
+
+        def along(axis: np.ndarray) -> str:
+            return " + ".join(f"{sql.literal(weight)} * {value}" for weight, value in zip(axis, centred))
+
+        return with_sql(df, {f"pc{i}": along(axis) for i, axis in enumerate(self.axes, 1)})

@@ -50,10 +50,13 @@ def per_feature(
     return grouped.selectExpr(f"{by_feature_no(columns)} AS feature", "* EXCEPT (feature_no)")
 
 
-def long_form(df: DataFrame, columns: Sequence[str], read: Callable[[DataFrame, str], str] = sql.as_number) -> DataFrame:
+def long_form(
+    df: DataFrame, columns: Sequence[str], read: Callable[[DataFrame, str], str] = sql.as_number
+) -> DataFrame:
     """Each row once per column, with the column's index ``feature_no`` and its ``value``."""
-    packed = df.selectExpr("*", f"{sql.array(read(df, column) for column in columns)} AS _values")
-    return packed.drop("feature_no", "value").selectExpr("* EXCEPT (_values)", "posexplode(_values) AS (feature_no, value)")
+    values = sql.array(read(df, column) for column in columns)
+    packed = df.selectExpr("*", f"{values} AS _values").drop("feature_no", "value")
+    return packed.selectExpr("* EXCEPT (_values)", "posexplode(_values) AS (feature_no, value)")
 
 
 def by_feature_no(constants: Iterable) -> str:

@@ -124,7 +124,9 @@ def short_roc(df: DataFrame, risk: str, by: Sequence[str] = (), points: int = CU
     cuts = estimates.groupBy(*by).agg(F.expr(f"sort_array(array_union({good}, {bad})) AS cuts"))
     with_cuts = attach(estimates, cuts, by, BROADCAST_CURVES)
     placed = count_edges(with_cuts, lambda i: f"try_element_at(cuts, {i}) < risk", 2 * per_class, "passed")
-    steps = placed.groupBy(*by, F.expr("2 * passed + int(get(cuts, passed) <=> risk) AS threshold")).agg(*map(F.expr, CLASS_COUNTS))
+    # Odd steps are the cuts themselves, and even steps the gaps between them.
+    step = F.expr("2 * passed + int(get(cuts, passed) <=> risk) AS threshold")
+    steps = placed.groupBy(*by, step).agg(*map(F.expr, CLASS_COUNTS))
     rates = [
         F.expr(f"array_prepend(sort_array(collect_list(try_divide(cum_{c}, all_{c}))), 0D) AS {rate}")
         for rate, c in (("fpr", "good"), ("tpr", "bad"))

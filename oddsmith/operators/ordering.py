@@ -19,7 +19,8 @@ def sorted_stretches(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     Spark samples the range boundaries anew on every evaluation, so the result is checkpointed.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    return cut_lineage(ranged.selectExpr("*", "spark_partition_id() AS _stretch", "monotonically_increasing_id() AS _place"))
+    places = {"_stretch": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return cut_lineage(ranged.withColumns(places))
 
 
 def row_numbers(

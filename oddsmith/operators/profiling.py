@@ -72,7 +72,9 @@ def split_by_role(
     return continuous, [column for column in columns if column not in continuous]
 
 
-def value_counts(df: DataFrame, columns: Sequence[str], read: Callable[[DataFrame, str], str] = sql.as_level) -> DataFrame:
+def value_counts(
+    df: DataFrame, columns: Sequence[str], read: Callable[[DataFrame, str], str] = sql.as_level
+) -> DataFrame:
     """The ``rows`` per ``feature`` and distinct ``value``, null included."""
     return per_feature(df, columns, ["count(*) AS rows"], ["value"], read)
 

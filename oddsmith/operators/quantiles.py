@@ -105,7 +105,9 @@ def _subdivide(df: DataFrame, runs: Sequence[tuple[str, Run]], few_rows: int) ->
     def own(constants: Iterable[float]) -> str:
         return f"{sql.array(map(sql.literal, constants))}[item]"
 
-    inside = [f"if({v} BETWEEN {sql.literal(run.smallest)} AND {sql.literal(run.largest)}, {v}, NULL)" for v, run in runs]
+    inside = [
+        f"if({v} BETWEEN {sql.literal(run.smallest)} AND {sql.literal(run.largest)}, {v}, NULL)" for v, run in runs
+    ]
     start, length = own(run.smallest for _, run in runs), own(run.largest - run.smallest for _, run in runs)
     pieces = own(float(SUBDIVISIONS if run.rows > few_rows else 2**52) for _, run in runs)
     return _scan(df, inside, f"bigint((value - {start}) / {length} * {pieces})")

@@ -70,7 +70,8 @@ def woe_encode_applications(spark: SparkSession, data_dir: str, output_dir: str
     run.save_all(information_values=encoding.information_values(maps), left_out=surprises.where("size(new_nulls) > 0"))
     weights = [f"{feature}_woe" for feature in UNORDERED_CODES]
     usable = " AND ".join(f"{weight} IS NOT NULL" for weight in weights)
-    return encoding.woe_encode(requests, maps, UNORDERED_CODES).selectExpr("request_id", *weights, f"{usable} AS usable")
+    encoded = encoding.woe_encode(requests, maps, UNORDERED_CODES)
+    return encoded.selectExpr("request_id", *weights, f"{usable} AS usable")
 
 
 def standard_scores(run: Run, fit_rows: DataFrame, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -100,13 +101,16 @@ def dummy_encode_loans(spark: SparkSession, data_dir: str, output_dir: str | Non
     loans = read_table(spark, data_dir, "loan_book").select("loan_id", *LOAN_MEASURES, *LOAN_CATEGORIES)
     dummies, loans = OneHot.fit(loans, LOAN_CATEGORIES, null_is_level=False), spread(loans, "loan_id")
     Run(spark, "dummy_encode_loans", output_dir).save("wide_table", dummies.widen(loans))
-    return loans.select("loan_id", dummies.vector(loans).alias("indicators"), dummies.active_names(loans).alias("active"))
+    return loans.select(
+        "loan_id", dummies.vector(loans).alias("indicators"), dummies.active_names(loans).alias("active")
+    )
 
 
 def label_encode_titles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each of very many job titles a dense code and decode it again. Writes the ``vocabulary``."""
     loans = read_table(spark, data_dir, "loan_book").select("loan_id", "emp_title")
-    vocabulary = Run(spark, "label_encode_titles", output_dir).save("vocabulary", encoding.fit_labels(loans, "emp_title"))
+    learned = encoding.fit_labels(loans, "emp_title")
+    vocabulary = Run(spark, "label_encode_titles", output_dir).save("vocabulary", learned)
     coded = encoding.label_encode(loans, "emp_title", vocabulary).drop("emp_title")
     return encoding.label_decode(coded, "code", vocabulary, "decoded")
 

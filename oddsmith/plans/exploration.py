@@ -66,7 +66,8 @@ def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values of each loan column, and show how the missing shares spread over tenths."""
-    return profiling.missing_profile(read_table(spark, data_dir, "loan_book")).withColumnRenamed("feature", "column_name")
+    loans = read_table(spark, data_dir, "loan_book")
+    return profiling.missing_profile(loans).withColumnRenamed("feature", "column_name")
 
 
 def status_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,9 +33,8 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validation_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the applications, in id order, to five folds for stacking and three stratified folds for tuning."""
     rows = labelled_applications(spark, data_dir)
-    plain, stratified = concurrently(
-        spark, [lambda: consecutive_folds(rows, "app_id", 5), lambda: consecutive_folds(rows, "app_id", 3, stratified=True)]
-    )
+    cuts = [lambda: consecutive_folds(rows, "app_id", 5), lambda: consecutive_folds(rows, "app_id", 3, stratified=True)]
+    plain, stratified = concurrently(spark, cuts)
     return rows.select("app_id", "is_bad", plain.alias("fold"), stratified.alias("stratified_fold"))
 
 
@@ -90,10 +89,11 @@ def edited_neighbour_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smote_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Balance the classes with synthetic bad applications between neighbouring bad ones. Writes the ``balanced`` set."""
+    """Even out the classes with synthetic bad applications between neighbouring ones. Writes the ``balanced`` set."""
     sampler = _sampler(spark, data_dir)
     synthetic = cut_lineage(sampler.smote())
-    Run(spark, "smote_rows", output_dir).save("balanced", from_points(sampler.with_synthetic(synthetic), NUMERIC_FEATURES))
+    balanced = from_points(sampler.with_synthetic(synthetic), NUMERIC_FEATURES)
+    Run(spark, "smote_rows", output_dir).save("balanced", balanced)
     return from_points(synthetic, NUMERIC_FEATURES)
 
 
@@ -104,12 +104,11 @@ def borderline_smote_rows(spark: SparkSession, data_dir: str, output_dir: str |
     """
     sampler = _sampler(spark, data_dir)
     kinds = zip(BORDERLINE_KINDS, sampler.borderline_smote(BORDERLINE_KINDS))
-    synthetic = cut_lineage(reduce(DataFrame.unionByName, [rows.selectExpr(f"{kind} AS kind", "*") for kind, rows in kinds]))
-    balanced = {
-        f"balanced_kind_{kind}": from_points(sampler.with_synthetic(synthetic.where(f"kind = {kind}")), NUMERIC_FEATURES)
-        for kind in BORDERLINE_KINDS
-    }
-    Run(spark, "borderline_smote_rows", output_dir).save_all(**balanced)
+    tagged = [rows.selectExpr(f"{kind} AS kind", "*") for kind, rows in kinds]
+    synthetic = cut_lineage(reduce(DataFrame.unionByName, tagged))
+    balanced = {kind: sampler.with_synthetic(synthetic.where(F.col("kind") == kind)) for kind in BORDERLINE_KINDS}
+    tables = {f"balanced_kind_{kind}": from_points(points, NUMERIC_FEATURES) for kind, points in balanced.items()}
+    Run(spark, "borderline_smote_rows", output_dir).save_all(**tables)
     return from_points(synthetic, NUMERIC_FEATURES)
 
 
@@ -153,7 +152,7 @@ def resampling_study(spark: SparkSession, data_dir: str, output_dir: str | None
     projected = axes.project(together.fillna({"subset_no": 1, "copy_no": 1, "synthetic_no": 0}))
     columns = ("method", "subset_no", "app_id", "copy_no", "synthetic_no", "is_bad", "pc1", "pc2")
     projections = run.save("projections", projected.select(*columns))
-    spreads = [F.expr(f"{measure}({axis}) AS {axis}_{measure}") for axis in ("pc1", "pc2") for measure in ("mean", "std")]
+    spreads = [F.expr(f"{stat}({axis}) AS {axis}_{stat}") for axis in ("pc1", "pc2") for stat in ("mean", "std")]
     summary = projections.groupBy("method", "subset_no", "is_bad").agg(F.count("*").alias("n"), *spreads)
     run.save_all(summary=summary, axes=axes.to_table(spark))
     return projections

@@ -111,8 +111,9 @@ def factorization_machine_model(spark: SparkSession, data_dir: str, output_dir:
 def decision_tree_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One Gini tree, with its depth and class weight tuned by F1."""
     run, inputs = _start(spark, data_dir, "decision_tree_model", output_dir)
+    candidates = grid(depth=range(2, 10), bad_weight=BAD_WEIGHTS)
     with inputs.training_blocks() as blocks:
-        tuned = tune(blocks, forest.ForestLearner(inputs.cut_points()), [grid(depth=range(2, 10), bad_weight=BAD_WEIGHTS)])
+        tuned = tune(blocks, forest.ForestLearner(inputs.cut_points()), [candidates])
     return _deliver_tuned(run, inputs, tuned)
 
 
@@ -145,7 +146,9 @@ def kernel_svm_model(
     with inputs.training_blocks() as blocks:
         tuned = tune(blocks, kernel.fit_kernel_svm, [grid(**KERNEL_AXES)] if exhaustive else stages, "auc")
         svm = kernel.calibrate(blocks, tuned.model)
-    scored = inputs.predict(lambda x: {"margin": svm.margin(x), "p_bad": svm.probability(x)}, "margin double, p_bad double")
+    scored = inputs.predict(
+        lambda x: {"margin": svm.margin(x), "p_bad": svm.probability(x)}, "margin double, p_bad double"
+    )
     return deliver(run, scored, svm, tuned, bad_if="margin > 0", details=["margin"])
 
 
@@ -161,7 +164,9 @@ def random_forest_model(
     return _deliver_tuned(run, inputs, tuned, importances=importances)
 
 
-def adaboost_model(spark: SparkSession, data_dir: str, output_dir: str | None = None, exhaustive: bool = False) -> DataFrame:
+def adaboost_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, exhaustive: bool = False
+) -> DataFrame:
     """Real AdaBoost on one-split trees, tuned by accuracy. Also writes the ``staged_accuracy`` of both splits."""
     run, inputs = _start(spark, data_dir, "adaboost_model", output_dir)
     candidates = grid(**ADABOOST_AXES | ({} if exhaustive else {"trees": (50, 100)}))
@@ -223,7 +228,10 @@ def stacked_model(
         stack = ensembles.fit_stack(spark, blocks, inputs.cut_points(), STACK_FOLDS)
     rows = inputs.rows.withColumn("member_fold", F.coalesce("fold", F.lit(0 if average_folds else STACK_FOLDS)))
     scored = with_predictions(
-        rows, ["member_fold", *inputs.names], lambda x: stack.predict(x[:, 1:], x[:, 0]), "member_p array<double>, p_bad double"
+        rows,
+        ["member_fold", *inputs.names],
+        lambda x: stack.predict(x[:, 1:], fold=x[:, 0]),
+        "member_p array<double>, p_bad double",
     )
     return deliver(run, scored, stack, details=["fold", "member_p"], search=stack.top.to_table(spark))
 

@@ -30,7 +30,9 @@ def scorecard_points(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes the ``cards`` with each bin's bounds or members, so that they can score rows on their own.
     """
     models = read_table(spark, data_dir, "model_terms").select("model_name").distinct().collect()
-    cards = [saved_card(spark, data_dir, name).to_table(spark).withColumn("model_name", F.lit(name)) for (name,) in models]
+    cards = [
+        saved_card(spark, data_dir, name).to_table(spark).withColumn("model_name", F.lit(name)) for (name,) in models
+    ]
     saved = Run(spark, "scorecard_points", output_dir).save("cards", reduce(DataFrame.unionByName, cards))
     return saved.select("model_name", "feature", "bin_no", "label", "woe", "coef", "points", "base_points")
 
@@ -77,7 +79,8 @@ def feature_stability_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecard_power_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the loan card separates bad from good, with AUC and KS for every postal area."""
-    scored = saved_card(spark, data_dir, LOAN_MODEL).score(labelled_loans(spark, data_dir).where("zip_code IS NOT NULL"))
+    loans = labelled_loans(spark, data_dir).where("zip_code IS NOT NULL")
+    scored = saved_card(spark, data_dir, LOAN_MODEL).score(loans)
     ranking = Ranking.of(scored.withColumn("risk", -F.col("score")), "risk", ["zip_code"], few_values=True)
     power = ranking.power(F.expr("-sum(threshold * (good + bad)) / sum(good + bad) AS mean_score"))
     return power.select("zip_code", "good", "bad", "mean_score", "auc", "ks")

@@ -85,7 +85,10 @@ def quality_reports(predictions: DataFrame, risk: str = "p_bad") -> dict:
     """For :meth:`Run.save_all`: ``test_confusion`` with recall, precision and accuracy, and ``test_power``
     with AUC, Gini and KS. Test rows without a prediction are left out."""
     test = predictions.where(TEST)
-    return {"test_confusion": confusion(test, F.col("predicted") == 1), "test_power": lambda: Ranking.of(test, risk).power()}
+    return {
+        "test_confusion": confusion(test, F.col("predicted") == 1),
+        "test_power": lambda: Ranking.of(test, risk).power(),
+    }
 
 
 def deliver(

@@ -21,15 +21,19 @@ from oddsmith.streaming.sinks import InsertOnceTable, UpsertTable
 
 FILES_PER_BATCH = 1_000
 
+SCORE_COLUMNS = "request_id bigint, applied_at timestamp, score int, unbinned array<string>"
+REQUEST_COLUMNS = "request_id bigint, week_start date, score int"
+WEEK_COLUMNS = "week_start date, requests bigint, unscored bigint, psi double"
+
 
 def stream_score_applications(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Score online applications with the credit card as they arrive, and write each to ``scores`` exactly once."""
     folder = _folder(spark, "stream_score_applications", output_dir)
-    ddl = "request_id bigint, applied_at timestamp, score int, unbinned array<string>"
-    scores = InsertOnceTable(spark, f"{folder}/scores", ddl, "request_id")
-    scored = saved_card(spark, data_dir, CREDIT_MODEL).score(stream_table(spark, data_dir, "live_apps", files_per_batch))
+    scores = InsertOnceTable(spark, f"{folder}/scores", SCORE_COLUMNS, "request_id")
+    arriving = stream_table(spark, data_dir, "live_apps", files_per_batch)
+    scored = saved_card(spark, data_dir, CREDIT_MODEL).score(arriving)
     period = F.trunc(utc_date(F.col("applied_at")), "month").alias("period")
     stream = scored.select("request_id", "applied_at", "score", "unbinned", period)
     _drain(stream, folder, lambda batch, _: scores.insert(batch))
@@ -45,8 +49,8 @@ def stream_stability_monitor(
     late, that week's row in ``weeks`` is computed anew from it.
     """
     folder = _folder(spark, "stream_stability_monitor", output_dir)
-    requests = InsertOnceTable(spark, f"{folder}/requests", "request_id bigint, week_start date, score int", "request_id")
-    weeks = UpsertTable(spark, f"{folder}/weeks", "week_start date, requests bigint, unscored bigint, psi double", "week_start")
+    requests = InsertOnceTable(spark, f"{folder}/requests", REQUEST_COLUMNS, "request_id")
+    weeks = UpsertTable(spark, f"{folder}/weeks", WEEK_COLUMNS, "week_start")
     card = saved_card(spark, data_dir, CREDIT_MODEL)
     baseline = ScoreBaseline.of(card.score(read_table(spark, data_dir, "credit_apps")), CREDIT_BANDS)
 

@@ -54,7 +54,7 @@ class UpsertTable:
         return first_per_key(versions.withColumn("batch", -F.col("batch")), [self.key], "batch").drop("batch")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the current ones for their keys. A replay adds the same versions again, which changes nothing."""
+        """Make ``rows`` the current ones for their keys. A replay only adds the same versions again."""
         rows.write.mode("append").parquet(f"{self.path}/batch={batch_id}")
 
 

@@ -87,7 +87,9 @@ def test_smote(run_job, points):
     nearest = neighbour_ids(bad, bad, 5)
     ranks = pd.Series([nearest[base].index(other) for base, other in zip(result.base_id, result.neighbour_id)])
     assert all(within_chance((ranks == rank).sum(), len(result), 0.2) for rank in range(5))
-    assert all(within_chance(result.base_id.isin(own).sum(), len(result), 0.25) for own in np.array_split(sorted(bad), 4))
+    assert all(
+        within_chance(result.base_id.isin(own).sum(), len(result), 0.25) for own in np.array_split(sorted(bad), 4)
+    )
     assert_uniform(result.gap)
     assert_between_their_ends(result, bad)
     assert list(written("balanced").is_bad.value_counts()) == [len(good)] * 2
@@ -137,7 +139,9 @@ def test_approximate_neighbours_are_mostly_the_true_ones(spark, data_dir, db, lo
     true = [np.linalg.norm(coords[a] - coords[b]) for a, b in zip(result.loan_id, result.neighbour_id)]
     np.testing.assert_allclose(result.distance, true, atol=1e-12)
     probes = dict(list(coords.items())[:: max(len(coords) // 1000, 1)])
-    fifth = result.loan_id.map({own: found[-1][1] for own, found in brute_neighbours(probes, coords, 5).items()}).dropna()
+    fifth = result.loan_id.map(
+        {own: found[-1][1] for own, found in brute_neighbours(probes, coords, 5).items()}
+    ).dropna()
     assert (result.distance[fifth.index] <= fifth + 1e-9).mean() >= 0.92
 
 
@@ -147,7 +151,9 @@ def test_study_projects_every_sampler(run_job, points):
     assert not result.duplicated(["method", "subset_no", "app_id", "copy_no", "synthetic_no"]).any()
     sizes = written("summary").query("subset_no == 1").pivot(index="method", columns="is_bad", values="n")
     assert len(sizes) == 13 and list(sizes.loc["original"]) == [good, bad]
-    assert (sizes.loc[["random_under", "near_miss_1", "near_miss_2", "easy_ensemble", "balance_cascade"]] == bad).all(axis=None)
+    assert (
+        sizes.loc[["random_under", "near_miss_1", "near_miss_2", "easy_ensemble", "balance_cascade"]] == bad
+    ).all(axis=None)
     assert (sizes.loc[["random_over", "smote", "borderline_smote_1", "borderline_smote_2"]] == good).all(axis=None)
     assert sizes.loc[["tomek_links", "edited_neighbours"], 0].between(bad, good - 1).all()
     assert set(result[result.synthetic_no == 0].groupby("app_id").pc1.nunique()) == {1}

@@ -44,7 +44,9 @@ def test_pruning_of_correlated_features(spark, data_dir, db, loans):
         shares = pd.crosstab(bins[feature], loans.is_bad, normalize="columns").replace(0, 0.00001)
         ivs[feature] = ((shares[1] - shares[0]) * np.log(shares[1] / shares[0])).sum()
     dropped, turn = {}, 0
-    while circles := [own.index[own] for _, own in (x.drop(columns=list(dropped)).corr().abs() >= 0.8).items() if own.sum() > 1]:
+    while circles := [
+        own.index[own] for _, own in (x.drop(columns=list(dropped)).corr().abs() >= 0.8).items() if own.sum() > 1
+    ]:
         turn += 1
         for circle in circles:
             worth = pd.Series(ivs)[circle].round(9)
@@ -121,7 +123,9 @@ def test_tree_importance(spark, data_dir, credit):
 def test_logistic_grid_search(run_job, credit):
     names, x, y = credit
     result, written = run_job(selection.logistic_grid_search)
-    folds = [np.concatenate(parts) for parts in zip(*(np.array_split(np.flatnonzero(y == label), 3) for label in (0, 1)))]
+    folds = [
+        np.concatenate(parts) for parts in zip(*(np.array_split(np.flatnonzero(y == label), 3) for label in (0, 1)))
+    ]
     assert len(result) == 21
     for row in result.itertuples():
         scores = []

@@ -14,7 +14,9 @@ from oddsmith.sources.runs import load_latest
 def test_rerunning_the_credit_intake_loads_no_line_twice(spark, data_dir, tmp_path):
     for _ in range(2):
         result = intake.ingest_credit_file(spark, data_dir, str(tmp_path)).toPandas()
-    accepted, quarantine = (load_latest(spark, "ingest_credit_file", t, str(tmp_path)).toPandas() for t in ("accepted", "quarantine"))
+    accepted, quarantine = (
+        load_latest(spark, "ingest_credit_file", t, str(tmp_path)).toPandas() for t in ("accepted", "quarantine")
+    )
     assert sorted([*accepted.line_id, *quarantine.line_id]) == sorted(set(result.line_id))
     assert quarantine.notna().all(axis=None) and set(quarantine.problem) == {"field_count", "number", "target"}
 
@@ -77,6 +79,10 @@ def test_small_reports(run_job):
 
 def test_written_cards_score_on_their_own(spark, data_dir, run_job, tmp_path):
     scoring.scorecard_points(spark, data_dir, str(tmp_path))
-    card = Scorecard.from_table(load_latest(spark, "scorecard_points", "cards", str(tmp_path)).where("model_name = 'credit'"))
+    card = Scorecard.from_table(
+        load_latest(spark, "scorecard_points", "cards", str(tmp_path)).where("model_name = 'credit'")
+    )
     scores = card.score(live_requests(spark, data_dir)).select("request_id", "score").dropna()
-    assert dict(scores.collect()) == run_job(scoring.score_applications)[0].set_index("request_id").score.dropna().to_dict()
+    assert dict(scores.collect()) == run_job(
+        scoring.score_applications
+    )[0].set_index("request_id").score.dropna().to_dict()

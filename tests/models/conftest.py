@@ -27,6 +27,8 @@ def sample(table):
     x = np.column_stack([(4 * random.normal(size=(1500, 3))).round().clip(-9, 9) / 4, np.ones(1500)])
     y = (x[:, 0] + 2 * x[:, 1] * x[:, 2] + random.logistic(size=1500) > 1).astype(int)
     fold = np.arange(1500) % 3 + 1
-    rows = table("id int, is_bad int, fold int, a double, b double, c double, flat double", zip(range(1500), y, fold, *x.T))
+    rows = table(
+        "id int, is_bad int, fold int, a double, b double, c double, flat double", zip(range(1500), y, fold, *x.T)
+    )
     with RowBlocks.of(rows, INPUTS, "is_bad", "fold", "id") as blocks:
         yield Sample(x, y, fold, rows, blocks, CutPoints.of(rows, INPUTS))

@@ -21,7 +21,9 @@ def naive_leaves(x, rows, depth, merit) -> list[np.ndarray]:
 
 def test_cut_points(table):
     data = [(2019 + i % 3, 1e9 + i, None if i % 2 else 1.0, None) for i in range(640)]
-    cuts = trees.CutPoints.of(table("year int, far double, flag double, none double", data), ["year", "far", "flag", "none"])
+    cuts = trees.CutPoints.of(
+        table("year int, far double, flag double, none double", data), ["year", "far", "flag", "none"]
+    )
     cells = cuts.cells(np.array(data, dtype=float))
     assert [len(np.unique(own)) for own in cells] == [3, 32, 2, 1]
     assert np.bincount(cells[1]).max() <= 21
@@ -39,7 +41,9 @@ def test_decision_trees_of_every_depth_match_brute_force(sample, entropy):
     learner = forest.ForestLearner(sample.cuts, bad_weight=3, entropy=entropy)
     for depth, tree in zip((1, 4), learner(sample.blocks, [Trial({"depth": depth}, held_out=3) for depth in (1, 4)])):
         for rows in naive_leaves(sample.x, train, depth, merit):
-            np.testing.assert_allclose(tree.probability(sample.x[rows]), np.average(sample.y[rows], weights=weight[rows]))
+            np.testing.assert_allclose(
+                tree.probability(sample.x[rows]), np.average(sample.y[rows], weights=weight[rows])
+            )
 
 
 def test_forest_is_accurate_and_ignores_partitioning(sample):
@@ -53,13 +57,17 @@ def test_forest_is_accurate_and_ignores_partitioning(sample):
 
 
 def test_second_order_boosting_matches_brute_force(sample):
-    learner = boosting.BoostingLearner(sample.cuts, trees=6, depth=2, rate=0.3, l2=1, min_child_weight=0, bad_weight=2, overlap=False)
+    learner = boosting.BoostingLearner(
+        sample.cuts, trees=6, depth=2, rate=0.3, l2=1, min_child_weight=0, bad_weight=2, overlap=False
+    )
     (model,) = learner(sample.blocks, [Trial({})])
     weight = 1 + sample.y
     margin = np.full(len(weight), np.log(2 * sample.y.sum() / (1 - sample.y).sum()))
     for _ in range(6):
         pull, curvature = weight * (sample.y - sigmoid(margin)), weight * sigmoid(margin) * sigmoid(-margin)
-        for rows in naive_leaves(sample.x, np.arange(len(margin)), 2, lambda r: pull[r].sum() ** 2 / (curvature[r].sum() + 1)):
+        for rows in naive_leaves(
+            sample.x, np.arange(len(margin)), 2, lambda r: pull[r].sum() ** 2 / (curvature[r].sum() + 1)
+        ):
             margin[rows] += 0.3 * pull[rows].sum() / (curvature[rows].sum() + 1)
     np.testing.assert_allclose(model.margin(sample.x), margin, atol=1e-5)
 
@@ -71,7 +79,9 @@ def test_overlapping_trees_take_exact_steps_across_a_checkpoint(sample, monkeypa
     assert (len(short.stages), len(model.stages)) == (5, 25)
     margin = np.full(len(sample.y), model.start)
     for leaf in model.leaf_numbers(sample.x).T:
-        pull, curvature = np.bincount(leaf, sample.y - sigmoid(margin)), np.bincount(leaf, sigmoid(margin) * sigmoid(-margin))
+        pull, curvature = np.bincount(leaf, sample.y - sigmoid(margin)), np.bincount(
+            leaf, sigmoid(margin) * sigmoid(-margin)
+        )
         margin += 0.3 * (pull / (curvature + 1))[leaf]
     np.testing.assert_allclose(model.margin(sample.x), margin, atol=1e-5)
     assert auc(sample.y, margin) > 0.85
@@ -91,7 +101,10 @@ def test_adaboost_matches_brute_force(sample):
 
 def test_boosting_stops_early_and_splits_on_missing_values(table):
     random = np.random.default_rng(0)
-    rows = table("id int, x double, is_bad int", [(i, None if i % 2 else 1.0, int(random.random() < 0.2 + i % 2 / 2)) for i in range(600)])
+    rows = table(
+        "id int, x double, is_bad int",
+        [(i, None if i % 2 else 1.0, int(random.random() < 0.2 + i % 2 / 2)) for i in range(600)],
+    )
     learner = boosting.gradient_boosting(trees.CutPoints.of(rows, ["x"]), trees=300, depth=1, rate=0.5)
     (model,) = learner(RowBlocks.of(rows, ["x"], "is_bad", key="id"), [Trial({})])
     assert len(model.stages) < 30
@@ -101,7 +114,9 @@ def test_boosting_stops_early_and_splits_on_missing_values(table):
 def test_members_never_see_the_fold_that_they_leave_out(spark, sample, monkeypatch):
     monkeypatch.setitem(ensembles.MEMBER_FOREST, "trees", 3)
     monkeypatch.setitem(ensembles.MEMBER_BOOSTING, "trees", 3)
-    tampered = sample.blocks.map(lambda b: b._replace(x=b.x + (b.fold == 2)[:, None], y=np.where(b.fold == 2, 1 - b.y, b.y)))
+    tampered = sample.blocks.map(
+        lambda b: b._replace(x=b.x + (b.fold == 2)[:, None], y=np.where(b.fold == 2, 1 - b.y, b.y))
+    )
     honest, fooled = (ensembles.fit_members(spark, blocks, sample.cuts, [1, 2]) for blocks in (sample.blocks, tampered))
     before, after = (ensembles.out_of_fold(members, sample.x, sample.fold) for members in (honest, fooled))
     np.testing.assert_allclose(before[sample.fold == 2], after[sample.fold == 2])
@@ -114,7 +129,9 @@ def test_members_never_see_the_fold_that_they_leave_out(spark, sample, monkeypat
 def test_unpruned_trees_repeat_the_other_folds_verdict_on_a_known_point(table, subtree_rows):
     random = np.random.default_rng(0)
     data = [(i, *((3, 3) if i % 3 == 0 else random.integers(0, 12, 2)), random.integers(2)) for i in range(900)]
-    rows = table("id int, a int, b int, is_bad int", data).withColumn("fold", draws.position(3, 0, "verdict fold", "id"))
+    rows = table("id int, a int, b int, is_bad int", data).withColumn(
+        "fold", draws.position(3, 0, "verdict fold", "id")
+    )
     judged = unpruned.out_of_fold_verdicts(rows, "id", ["a", "b"], 900, subtree_rows=subtree_rows).toPandas()
     assert len(judged) == 900 and judged.predicted.notna().all()
     for _, same_point in judged.groupby(["a", "b"]):

@@ -17,7 +17,9 @@ def score(method, pieces):
     if 0 in (all_good, all_bad):
         return None
     if method == "chi_square":
-        cells = [(seen, Fraction(sum(piece) * whole, rows)) for piece in pieces for seen, whole in zip(piece, total(pieces))]
+        cells = [
+            (seen, Fraction(sum(piece) * whole, rows)) for piece in pieces for seen, whole in zip(piece, total(pieces))
+        ]
         return sum((seen - expected) ** 2 / expected for seen, expected in cells)
     if method == "iv":
         shares = [(bad / all_bad, good / all_good) for good, bad in pieces]
@@ -36,7 +38,10 @@ def search(cells, rule):
         options = []
         for age, (start, end) in enumerate(bins):
             if end - start > 1:
-                own = {c: score(rule.method, [total(cells[start:c]), total(cells[c:end])]) or 0 for c in range(start + 1, end)}
+                own = {
+                    c: score(rule.method, [total(cells[start:c]), total(cells[c:end])]) or 0
+                    for c in range(start + 1, end)
+                }
                 cut = max(own, key=own.get)
                 option = [*bins[:age], (cut, end), *bins[age + 1 :], (start, cut)]
                 options.append((score(rule.method, [total(cells[a:b]) for a, b in option]), cut, option))
@@ -75,7 +80,10 @@ def numeric_bins(values, is_bad, rule):
         groups = walk(slots, lambda good, bad: good + bad > rule.min_rows)
         cells = [total([item[1:] for item in group]) for group in groups]
         bounds = [None, *(edges[group[-1][0]] for group in groups[:-1]), None]
-        bins, found = search(cells, rule) if len(cells) > rule.min_bins else ([(i, i + 1) for i in range(len(cells))], [])
+        bins, found = search(cells, rule) if len(cells) > rule.min_bins else (
+            [(i, i + 1) for i in range(len(cells))],
+            [],
+        )
         rows = [(no, False, bounds[a], bounds[b], *total(cells[a:b])) for no, (a, b) in enumerate(sorted(bins), 1)]
         steps = [(step, bounds[cut], gain) for step, (cut, gain) in enumerate(found, 1)]
     if len(x) < len(values):

@@ -29,7 +29,10 @@ def test_partition_scores_by_hand():
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(st.integers(0, 12), st.integers(0, 6)).filter(any), min_size=2, max_size=14), st.sampled_from(METHODS))
+@given(
+    st.lists(st.tuples(st.integers(0, 12), st.integers(0, 6)).filter(any), min_size=2, max_size=14),
+    st.sampled_from(METHODS),
+)
 def test_search_agrees_with_brute_force_on_ties_and_one_class_cells(cells, method):
     rule = BinningRule(method, min_bins=3, max_bins=7, min_gain=0.05)
     marks = np.array([(i, *naive_binning.total(cells[:i])) for i in range(len(cells) + 1)])
@@ -86,11 +89,15 @@ def test_small_and_large_vocabularies_follow_the_same_rules(table, many_partitio
     assert_same_rows(rows_of(level_groups.bin_levels(rows, list(columns), rule)), expected)
 
     fitted = binning.bin_codes(rows, list(columns), rule)
-    listed = [(b.feature, m, b.bin_no, b.feature in fitted.dropped) for b in fitted.all_bins for m in b.members or [None]]
+    listed = [
+        (b.feature, m, b.bin_no, b.feature in fitted.dropped) for b in fitted.all_bins for m in b.members or [None]
+    ]
     assert_same_rows(listed, expected)
 
     groups = enumerate(naive_binning.level_groups(columns["title"], is_bad, min_rows), 1)
-    expected = [("title", item[0], no, *naive_binning.total([i[1:] for i in own])) for no, own in groups for item in own]
+    expected = [
+        ("title", item[0], no, *naive_binning.total([i[1:] for i in own])) for no, own in groups for item in own
+    ]
     assert_same_rows(rows_of(level_groups.group_levels(rows, ["title"], min_rows)), expected)
 
 
@@ -105,7 +112,14 @@ def test_values_find_their_bins_after_a_round_trip(spark, table):
     ]
     bins = Bins.from_table(Bins(saved).to_table(spark))
     assert set(bins) == set(saved)
-    data = [(10.0, "NA", -0.0), (10.5, "50%", 1e7), (20.0, "na", 1.0), (21.0, None, None), (NAN, "50", NAN), (None, "", 0.0)]
+    data = [
+        (10.0, "NA", -0.0),
+        (10.5, "50%", 1e7),
+        (20.0, "na", 1.0),
+        (21.0, None, None),
+        (NAN, "50", NAN),
+        (None, "", 0.0),
+    ]
     rows = table("id int, x double, `a.b_BIN` string, n double", [(i, *row) for i, row in enumerate(data)])
     numbers = [row[1:] for row in rows_of(bins.assign(rows, suffix=""))]
     assert numbers == [(1, 1, 1), (2, 1, 1), (2, 2, None), (3, 2, None), (None, 2, None), (None, 2, 1)]
@@ -113,9 +127,13 @@ def test_values_find_their_bins_after_a_round_trip(spark, table):
 
 
 def test_quality_is_null_where_a_class_is_lacking(table):
-    rows = table("x int, is_bad int", labelled_levels({1: (4, 0), 2: (2, 2), None: (0, 9)})).selectExpr("*", "x + 9 AS y")
+    rows = table(
+        "x int, is_bad int", labelled_levels({1: (4, 0), 2: (2, 2), None: (0, 9)})
+    ).selectExpr("*", "x + 9 AS y")
     bins = Bins([Bin("x", 1, RANGE, bin_up=1.0), Bin("x", 2, RANGE, 1.0), Bin("x", 3, MISSING), Bin("y", 1, MISSING)])
-    assert_same_rows(rows_of(binning.bin_quality(rows, bins)), [("x", 2, 8 / 3, None, None), ("y", 0, None, None, None)])
+    assert_same_rows(
+        rows_of(binning.bin_quality(rows, bins)), [("x", 2, 8 / 3, None, None), ("y", 0, None, None, None)]
+    )
 
 
 def test_more_features_take_no_more_spark_jobs(spark):

@@ -23,7 +23,9 @@ def test_dropping_an_unknown_column_is_refused(table):
 
 
 def test_first_row_of_a_key_is_kept_whole(table):
-    rows = table("k int, seq int, v string", [(1, 5, "late"), (1, 2, None), (1, 2, None), (None, 3, "x"), (None, 4, "y")])
+    rows = table(
+        "k int, seq int, v string", [(1, 5, "late"), (1, 2, None), (1, 2, None), (None, 3, "x"), (None, 4, "y")]
+    )
     assert rows_of(cleaning.first_per_key(rows, ["k"], "seq")) == [(None, 3, "x"), (1, 2, None)]
     assert rows_of(cleaning.duplicate_counts(rows, "k", "seq")) == [(5, 4, 2)]
 
@@ -32,7 +34,12 @@ def test_missing_values(table):
     rows = table("id int, `x.y` double, t string", [(1, NAN, None), (2, None, ""), (3, 4.0, None), (4, 8.0, "NA")])
     assert rows_of(cleaning.drop_empty_rows(rows, ["x.y", "t"]), "id") == [(2,), (3,), (4,)]
     assert rows_of(cleaning.drop_incomplete_rows(rows, ["x.y", "t"]), "id") == [(4,)]
-    assert rows_of(cleaning.fill_markers(rows, ["x.y", "t"])) == [(1, -7777, "NA"), (2, -7777, ""), (3, 4, "NA"), (4, 8, "NA")]
+    assert rows_of(cleaning.fill_markers(rows, ["x.y", "t"])) == [
+        (1, -7777, "NA"),
+        (2, -7777, ""),
+        (3, 4, "NA"),
+        (4, 8, "NA"),
+    ]
     assert [row[1] for row in rows_of(cleaning.fill_means(rows, ["x.y"], rows.where("id < 4")))] == [4, 4, 4, 8]
 
 
@@ -64,12 +71,19 @@ def test_describe_of_thin_columns(table):
         ("none", 0, 0, *[None] * 7),
     ]
     assert_same_rows(rows_of(profiling.describe(rows, rows.columns)), expected)
-    assert rows_of(profiling.sketch_profile(rows, rows.columns, [50])) == [("flat", 3, 1, 0.1), ("lone", 1, 1, 7), ("none", 0, 0, None)]
+    assert rows_of(profiling.sketch_profile(rows, rows.columns, [50])) == [
+        ("flat", 3, 1, 0.1),
+        ("lone", 1, 1, 7),
+        ("none", 0, 0, None),
+    ]
 
 
 def test_whiskers_never_lie_inside_the_box(table):
     rows = table("x int, none int", [(x, None) for x in (0, 100, 100, 100)])
-    assert rows_of(profiling.box_stats(rows, rows.columns)) == [("none", 0, *[None] * 5, 0, 0), ("x", 4, 75, 100, 100, 75, 100, 1, 0)]
+    assert rows_of(profiling.box_stats(rows, rows.columns)) == [
+        ("none", 0, *[None] * 5, 0, 0),
+        ("x", 4, 75, 100, 100, 75, 100, 1, 0),
+    ]
 
 
 def test_histogram_edges(table):

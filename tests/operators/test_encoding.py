@@ -21,7 +21,9 @@ def lookup_path(request, monkeypatch):
 
 def test_weights_of_evidence_by_hand(table):
     woe = encoding.fit_woe(table("x int, is_bad int", labelled_levels(THREE_BINS)), ["x"])
-    assert dict(woe.select("level", "woe").collect()) == pytest.approx({"1": -1.232144, "2": 0.154151, "3": 1.252763}, abs=1e-6)
+    assert dict(woe.select("level", "woe").collect()) == pytest.approx(
+        {"1": -1.232144, "2": 0.154151, "3": 1.252763}, abs=1e-6
+    )
     assert encoding.information_values(woe).first().iv == pytest.approx(0.953481, abs=1e-6)
 
 
@@ -32,7 +34,9 @@ def test_one_class_gives_no_weights(table):
 
 def test_new_levels_and_new_nulls(table, lookup_path):
     past = table("a string, b string, is_bad int", [("NA", "k", 0), ("NA", "k", 1), (None, "k", 1)])
-    woe, new = encoding.fit_woe(past, ["a", "b"]), table("id int, a string, b string", [(1, None, "k"), (2, "na", "k"), (3, "NA", None)])
+    woe, new = encoding.fit_woe(past, ["a", "b"]), table(
+        "id int, a string, b string", [(1, None, "k"), (2, "na", "k"), (3, "NA", None)]
+    )
     encoded = encoding.woe_encode(new, woe, ["a", "b"])
     assert rows_of(encoded, "id", "a_woe", "b_woe") == [(1, pytest.approx(np.log(0.5 / 0.00001)), 0), (2, None, 0)]
     assert ("Join" in physical_plan(encoded)) == (lookup_path == "joined")
@@ -78,7 +82,9 @@ def test_ordinal_ranks(table):
 
 
 def test_sparse_vectors_skip_nulls_and_zeros(table, lookup_path):
-    rows = table("id int, m double, c string, z string", [(1, 2.5, "y", "k"), (2, 0.0, "x", None), (3, NAN, None, None)])
+    rows = table(
+        "id int, m double, c string, z string", [(1, 2.5, "y", "k"), (2, 0.0, "x", None), (3, NAN, None, None)]
+    )
     dimensions = encoding.fit_dimensions(rows, ["m"], ["c", "z"])
     assert rows_of(dimensions, "dimension", "name") == list(enumerate(["c=x", "c=y", "m", "z=k"]))
     vectors = rows_of(encoding.sparse_vectors(rows, dimensions, ["c", "z"]), "id", "n_dims", "indices", "entries")
@@ -92,8 +98,12 @@ def test_months_round_half_to_even(table):
 
 
 def test_ratios_are_capped_and_never_infinite(table):
-    rows = table("id int, a double, b double", [(1, 1.0, 4.0), (2, 9.0, 1.0), (3, 1.0, 0.0), (4, NAN, 1.0), (5, 1.0, None)])
-    assert [r for _, r in rows_of(rows.select("id", features.ratio(rows.a, rows.b, cap=2)))] == [0.25, 2, None, None, None]
+    rows = table(
+        "id int, a double, b double", [(1, 1.0, 4.0), (2, 9.0, 1.0), (3, 1.0, 0.0), (4, NAN, 1.0), (5, 1.0, None)]
+    )
+    assert [
+        r for _, r in rows_of(rows.select("id", features.ratio(rows.a, rows.b, cap=2)))
+    ] == [0.25, 2, None, None, None]
 
 
 def test_standard_scores_use_only_the_fitted_rows(spark, table):
@@ -101,7 +111,11 @@ def test_standard_scores_use_only_the_fitted_rows(spark, table):
     scaler = features.Standardizer.from_table(features.Standardizer.fit(rows, rows.columns).to_table(spark))
     assert scaler.scales == {"x": (3, pytest.approx(2**0.5)), "flat": (0.1, 1)}
     new = table("x double, flat double", [(None, 0.1)])
-    scores = [scaler.standard_score(new, "x"), scaler.standard_score(new, "x", fill=False), scaler.standard_score(new, "flat")]
+    scores = [
+        scaler.standard_score(new, "x"),
+        scaler.standard_score(new, "x", fill=False),
+        scaler.standard_score(new, "flat"),
+    ]
     assert rows_of(new.selectExpr(*scores)) == [(0, None, 0)]
 
 

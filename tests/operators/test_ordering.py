@@ -12,8 +12,12 @@ GROUPED = [(None if i % 11 == 0 else "hot" if i % 3 else f"g{i % 7}", i * 7919 %
 @pytest.mark.parametrize("by", [[], ["g"]])
 def test_row_numbers_and_running_sums_cross_stretches(table, many_partitions, by):
     rows, frame = table("g string, k int, v int", GROUPED), pd.DataFrame(GROUPED, columns=["g", "k", "v"])
-    groups = frame.assign(whole=0).sort_values("k", ascending=False).set_index("k").groupby(by or "whole", dropna=False).v
-    assert dict(row_numbers(rows, [F.desc("k")], by).select("k", "position").collect()) == (groups.cumcount() + 1).to_dict()
+    groups = frame.assign(whole=0).sort_values("k", ascending=False).set_index("k").groupby(
+        by or "whole", dropna=False
+    ).v
+    assert dict(
+        row_numbers(rows, [F.desc("k")], by).select("k", "position").collect()
+    ) == (groups.cumcount() + 1).to_dict()
     summed = running_sums(rows, ["v"], [F.desc("k")], by).toPandas().set_index("k")
     assert summed.cum_v.to_dict() == groups.cumsum().to_dict()
     assert summed.all_v.to_dict() == groups.transform("sum").to_dict()

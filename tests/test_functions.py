@@ -47,12 +47,28 @@ def test_utc_date_ignores_the_session_zone(table):
 
 
 def test_literals_survive_the_sql_parser(spark):
-    values = ["it's", "a\\b\\", "50% \\%", "${env:HOME}", "`\n\u0000𠮷", "", 0.1, -5e-324, 1e22, -math.inf, -(2**63), True, None]
+    values = [
+        "it's",
+        "a\\b\\",
+        "50% \\%",
+        "${env:HOME}",
+        "`\n\u0000𠮷",
+        "",
+        0.1,
+        -5e-324,
+        1e22,
+        -math.inf,
+        -(2**63),
+        True,
+        None,
+    ]
     assert list(spark.range(1).selectExpr(*map(sql.literal, values)).first()) == values
 
 
 def test_draws_are_uniform_and_independent(spark):
-    rows = spark.range(20_000).select(draws.uniform(1, "a", "id").alias("u"), draws.position(4, 1, "b", "id").alias("p"))
+    rows = spark.range(20_000).select(
+        draws.uniform(1, "a", "id").alias("u"), draws.position(4, 1, "b", "id").alias("p")
+    )
     cells = rows.groupBy(F.floor(F.col("u") * 5), "p").count().collect()
     assert len(cells) == 20 and all(within_chance(cell["count"], 20_000, 1 / 20) for cell in cells)
 

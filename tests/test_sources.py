@@ -51,7 +51,11 @@ def test_export_is_read_with_inferred_types(spark, tmp_path):
         (4, "empty", 0, 0, 0, "double"),
     ]
     typed = export.typed_records(export.column_types())
-    assert rows_of(typed, *export.names) == [(1, 10.0, 'Smith, "Al"', None), (2, None, "NA", None), (3, 1000.0, "7", None)]
+    assert rows_of(typed, *export.names) == [
+        (1, 10.0, 'Smith, "Al"', None),
+        (2, None, "NA", None),
+        (3, 1000.0, "7", None),
+    ]
 
 
 def test_runs_never_touch_each_other(spark, tmp_path):
