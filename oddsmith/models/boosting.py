@@ -129,6 +129,8 @@ def second_order_boosting(cuts: CutPoints, **settings) -> BoostingLearner:
 
 
 class _Growing(NamedTuple):
+    """An unfinished tree, with the passes it has had and what selects its rows and inputs."""
+
     tree: np.ndarray
     passes: int
     salt: int
@@ -179,6 +181,7 @@ class _Fit:
         return len(self.stages) < self.length
 
     def plant(self) -> None:
+        """Start another tree, if more are wanted."""
         learner = self.task.learner
         if len(self.stages) + len(self.growing) < self.length and (learner.overlap or not self.growing):
             width = len(learner.cuts.thresholds)
@@ -186,6 +189,7 @@ class _Fit:
             self.growing.append(_Growing(trees.seedling(), 0, int(self.random.integers(2**63)), inputs.tolist()))
 
     def update(self, measure: float, sums: Sequence[np.ndarray]) -> None:
+        """Stop if patience has run out; else add a level to every growing tree, and finish the oldest if it is due."""
         learner = self.task.learner
         if learner.patience is not None and self.stages:
             self.best = min(self.best, (measure, len(self.stages)))
@@ -202,6 +206,7 @@ class _Fit:
 
 
 def _boost(blocks: RowBlocks, cuts: CutPoints, lengths: dict[_Task, int]) -> list[BoostedTrees]:
+    """Run fits side by side. The cached blocks hold the rows' cells and, as their state, one margin per fit."""
     fits = [_Fit(task, length) for task, length in lengths.items()]
     starts = _starting_margins(blocks, list(lengths))
 

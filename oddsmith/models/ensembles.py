@@ -120,6 +120,7 @@ class LeafModel:
 
 
 def fit_leaf_model(blocks: RowBlocks, cuts: CutPoints) -> LeafModel:
+    """Boost the small trees, then tune the logistic model on top of them."""
     (trees,) = gradient_boosting(cuts)(blocks, [Trial(LEAF_TREES)])
     width = _with_leaves(trees, np.zeros((1, blocks.width))).shape[1]
     return LeafModel(trees, tune_logistic(blocks.map(lambda b: b._replace(x=_with_leaves(trees, b.x)), width)))

@@ -23,6 +23,8 @@ POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in r
 
 @dataclass(frozen=True)
 class Forest:
+    """One or more classification trees."""
+
     cuts: CutPoints
     trees: list[np.ndarray]
 
@@ -79,11 +81,14 @@ def random_forest(cuts: CutPoints, **settings) -> ForestLearner:
 
 
 class _Sapling(NamedTuple):
+    """One tree to grow. Its ``number`` in the forest seeds its bootstrap sample and its choice of inputs."""
+
     learner: ForestLearner
     held_out: int | None
     number: int
 
     def figures(self, block: Block) -> np.ndarray:
+        """Each row's weighted label and weight."""
         weight = row_weights(block, self.held_out, self.learner.bad_weight)
         if self.learner.bootstrap:
             salt = int(np.random.default_rng([self.learner.seed, self.number]).integers(2**63))
@@ -98,6 +103,7 @@ class _Sapling(NamedTuple):
         return trees.split_leaves(tree, nodes, sums, cuts, SplitRule(self.learner.entropy), allowed)
 
     def open_nodes(self, tree: np.ndarray, level: int) -> np.ndarray:
+        """The nodes of a level that hold both classes and are heavy enough to split."""
         bad, weight = tree["sums"].real, tree["sums"].imag
         worth_it = (bad > 0) & (bad < weight) & (weight >= self.learner.min_split_weight)
         return np.flatnonzero((tree["level"] == level) & (worth_it | (level == 0)))

@@ -50,6 +50,8 @@ def squared_hinge(margin: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.nda
 
 @dataclass(frozen=True)
 class LinearModel:
+    """A linear function of the inputs; a positive margin means bad."""
+
     weights: np.ndarray
     intercept: float
 
@@ -90,6 +92,7 @@ class _Newton:
         self.done = False
 
     def update(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
+        """Take a Newton step from the sums at ``point``, or go half the way back if the last one overshot."""
         self.passes += 1
         if self.passes > MAX_PASSES or not np.isfinite(loss):
             raise ArithmeticError("the fit doesn't converge; are there missing or infinite inputs?")
@@ -130,10 +133,12 @@ def _derivatives(points: Sequence[tuple], loss: Loss, block: Block) -> list[tupl
 
 
 def fit_logistic(blocks: RowBlocks, trials: Sequence[Trial]) -> list[LinearModel]:
+    """L2 logistic regressions."""
     return fit_linear(blocks, trials, log_loss)
 
 
 def fit_linear_svm(blocks: RowBlocks, trials: Sequence[Trial]) -> list[LinearModel]:
+    """Linear support vector machines with the squared hinge loss."""
     return fit_linear(blocks, trials, squared_hinge)
 
 

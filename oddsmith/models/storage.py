@@ -32,6 +32,7 @@ def model_to_table(spark: SparkSession, model: object) -> DataFrame:
 
 
 def model_from_table(table: DataFrame) -> object:
+    """The model that :func:`model_to_table` stored."""
     return json.loads(table.first().parameters, object_hook=_decode)
 
 

@@ -74,6 +74,7 @@ class SplitRule:
     min_gain: float = -np.inf
 
     def merit(self, sums: np.ndarray) -> np.ndarray:
+        """What a node is worth as a leaf; a split gains its children's merits less its own."""
         pull, weight = sums.real, np.maximum(sums.imag, ROUNDING)
         if not self.entropy:
             return pull * pull / (weight + self.l2)

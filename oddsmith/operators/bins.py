@@ -1,7 +1,7 @@
 """Fitted bins: how they are stored, and how raw values are mapped to them without a join."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import astuple, dataclass, fields, replace
 from typing import Self
 
@@ -36,8 +36,13 @@ class Bin:
     bad: int | None = None
     woe: float | None = None
 
+    @classmethod
+    def from_fields(cls, stored: Mapping) -> Self:
+        return cls(**{**stored, "members": tuple(stored["members"])})
+
     @property
     def label(self) -> str:
+        """The bin as it is printed on a card."""
         if self.kind == RANGE:
             return f"({self.bin_low:.10g}, {self.bin_up:.10g}]"
         return "{" + ", ".join(self.members) + "}" if self.kind == LEVELS else "missing or unlisted"
@@ -61,7 +66,7 @@ class Bins:
         rows = collect_within(table.select(*(f.name for f in fields(Bin) if f.name in table.columns)), MAX_BINS)
         if rows is None:
             raise ValueError(f"a model may have at most {MAX_BINS} bins")
-        return cls(Bin(**row.asDict() | {"members": tuple(row.members)}) for row in rows)
+        return cls(Bin.from_fields(row.asDict()) for row in rows)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per bin, with its ``total`` of training rows and a readable ``label``."""

@@ -25,7 +25,10 @@ MERGE_FAN_IN = 32
 
 
 class Block(NamedTuple):
-    """Some rows: inputs ``x`` (NaN if missing), label ``y``, ``fold``, and a random 64-bit ``lot`` each."""
+    """Some rows: inputs ``x`` (NaN if missing), label ``y``, ``fold``, and a random 64-bit ``lot`` each.
+
+    A fit may keep per-row ``state`` here between passes.
+    """
 
     x: np.ndarray
     y: np.ndarray
@@ -89,7 +92,9 @@ class RowBlocks:
         """One pass: the merged summaries of all blocks, or None if there are no rows."""
 
         def combine(left, right):
-            return right if left is None else left if right is None else merge(left, right)
+            if left is None or right is None:
+                return right if left is None else left
+            return merge(left, right)
 
         depth = math.ceil(math.log(max(self._rdd.getNumPartitions(), 2), MERGE_FAN_IN))
         summaries = self._rdd.map(lambda fields: summarise(_open(fields)))

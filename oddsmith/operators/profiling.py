@@ -28,6 +28,8 @@ MAX_CATEGORY_VALUES = 10
 
 
 class ColumnCensus(NamedTuple):
+    """A column's rows, missing values and distinct other values; the last is an estimate if it is large."""
+
     rows: int
     missing: int
     distinct: int

@@ -45,6 +45,7 @@ class SortedValues:
         return self.runs[bisect_right(self._ends, rank)]
 
     def at(self, rank: int) -> float:
+        """The value at a rank whose run was asked for."""
         smallest, largest, _ = self.run_at(rank)
         if smallest != largest:
             raise ValueError(f"rank {rank} was not asked for")

@@ -40,6 +40,8 @@ class BinningRule:
 
 
 class Mark(NamedTuple):
+    """The end of a cell, with the number of cells and of good and bad rows up to there."""
+
     cells: int
     good: int
     bad: int

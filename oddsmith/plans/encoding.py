@@ -40,6 +40,7 @@ UNORDERED_CODES = tuple(feature for feature in CODED_FEATURES if feature not in
 UNCROSSED_FEATURES = ("duration", "other_debtors", "inst_plans", "telephone", "foreign_worker")
 CROSSED_FEATURES = tuple(feature for feature in CREDIT_FEATURES if feature not in UNCROSSED_FEATURES)
 STANDARD_SCORES = tuple(f"{feature}_z" for feature in CREDIT_FEATURES)
+_UNSCALED_INPUTS = tuple(f"{feature}_woe" if feature in CODED_FEATURES else feature for feature in CREDIT_FEATURES)
 
 
 def onehot_encode_applications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,26 +75,29 @@ def woe_encode_applications(spark: SparkSession, data_dir: str, output_dir: str
     return encoded.selectExpr("request_id", *weights, f"{usable} AS usable")
 
 
-def standard_scores(run: Run, fit_rows: DataFrame, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``keep`` and the :data:`STANDARD_SCORES` of ``rows``, with everything learned from ``fit_rows`` alone.
-
-    Codes become their weight of evidence, or null if unseen; missing numbers become the mean. Writes
-    the ``scales`` and the ``woe_maps``, and encodes with the saved copy of the maps.
-    """
+def fit_standard_scores(run: Run, fit_rows: DataFrame) -> tuple[DataFrame, Standardizer]:
+    """Learn and write the ``woe_maps`` and the ``scales`` that :func:`standard_scores` needs."""
     maps = run.save("woe_maps", encoding.fit_woe(fit_rows, CODED_FEATURES))
-    fit_rows, rows = (encoding.woe_encode(df, maps, CODED_FEATURES, on_new_null="keep") for df in (fit_rows, rows))
-    columns = [f"{feature}_woe" if feature in CODED_FEATURES else feature for feature in CREDIT_FEATURES]
-    scaler = Standardizer.fit(fit_rows, columns)
+    scaler = Standardizer.fit(encoding.woe_encode(fit_rows, maps, CODED_FEATURES, "keep"), _UNSCALED_INPUTS)
     run.save("scales", scaler.to_table(run.spark))
-    scores = [scaler.standard_score(rows, column, fill=column in NUMERIC_FEATURES) for column in columns]
-    return rows.selectExpr(*keep, *(f"{score} AS {name}" for score, name in zip(scores, STANDARD_SCORES)))
+    return maps, scaler
+
+
+def standard_scores(rows: DataFrame, maps: DataFrame, scaler: Standardizer, keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep`` and the :data:`STANDARD_SCORES` of credit records.
+
+    Codes become their weight of evidence, or null if the fit never saw them; missing numbers become the mean.
+    """
+    encoded = encoding.woe_encode(rows, maps, CODED_FEATURES, "keep")
+    scores = [scaler.standard_score(encoded, column, fill=column in NUMERIC_FEATURES) for column in _UNSCALED_INPUTS]
+    return encoded.selectExpr(*keep, *(f"{score} AS {name}" for score, name in zip(scores, STANDARD_SCORES)))
 
 
 def standardized_model_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the input matrix of the machine-learning models for past and new applications, fitted on the past ones."""
     past = labelled_applications(spark, data_dir)
-    rows = past_and_live(past, live_requests(spark, data_dir))
-    return standard_scores(Run(spark, "standardized_model_inputs", output_dir), past, rows, ["origin", "row_id"])
+    maps, scaler = fit_standard_scores(Run(spark, "standardized_model_inputs", output_dir), past)
+    return standard_scores(past_and_live(past, live_requests(spark, data_dir)), maps, scaler, ["origin", "row_id"])
 
 
 def dummy_encode_loans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

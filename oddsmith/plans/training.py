@@ -19,7 +19,7 @@ from oddsmith.operators.metrics import Ranking, confusion
 from oddsmith.operators.profiling import split_by_role
 from oddsmith.operators.split_search import INFORMATION_VALUE, BinningRule
 from oddsmith.operators.splitting import split_rows
-from oddsmith.plans.encoding import STANDARD_SCORES, standard_scores
+from oddsmith.plans.encoding import STANDARD_SCORES, fit_standard_scores, standard_scores
 from oddsmith.plans.inputs import labelled_applications
 from oddsmith.sources.columns import CREDIT_FEATURES
 from oddsmith.sources.runs import Run
@@ -43,9 +43,11 @@ class ModelInputs:
         return RowBlocks.of(self.rows.where(TRAIN), self.names, "is_bad", "fold", "app_id")
 
     def cut_points(self) -> CutPoints:
+        """The thresholds that trees may split on, from the training rows."""
         return CutPoints.of(self.rows.where(TRAIN), self.names)
 
     def predict(self, outputs: Callable[[np.ndarray], Mapping[str, np.ndarray]], ddl: str) -> DataFrame:
+        """All rows, with the columns that ``outputs`` computes from their inputs."""
         return with_predictions(self.rows, self.names, outputs, ddl)
 
     def with_probability(self, model: Model) -> DataFrame:
@@ -77,8 +79,8 @@ def binned_inputs(applications: DataFrame, bins: Bins) -> ModelInputs:
 
 def standardized_inputs(run: Run, applications: DataFrame) -> ModelInputs:
     """The inputs of the machine-learning models: weights of evidence and numbers, all standardised."""
-    scores = standard_scores(run, applications.where(TRAIN), applications, [*ROW_COLUMNS, "fold"])
-    return ModelInputs(scores, STANDARD_SCORES)
+    maps, scaler = fit_standard_scores(run, applications.where(TRAIN))
+    return ModelInputs(standard_scores(applications, maps, scaler, [*ROW_COLUMNS, "fold"]), STANDARD_SCORES)
 
 
 def quality_reports(predictions: DataFrame, risk: str = "p_bad") -> dict:

@@ -35,9 +35,10 @@ STARTUP_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Iterative fits run hundreds of short Python tasks, which start faster without TCP.
-    "spark.python.unix.domain.socket.enabled": "true",
 }
+# Iterative fits run hundreds of short Python tasks, which start faster without TCP. A cluster's working
+# folders may have paths too long for a Unix socket, so there this is left to the user.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 _shipping = threading.Lock()
 _shipped_to = weakref.WeakSet()
@@ -45,8 +46,10 @@ _shipped_to = weakref.WeakSet()
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; ``settings`` override them."""
-    builder = SparkSession.builder.appName("oddsmith").config(map={**STARTUP_DEFAULTS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("oddsmith").config(map=STARTUP_DEFAULTS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_DEFAULTS if _is_local(master) else {})
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
     apply_defaults(spark)
     return spark
 
@@ -66,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not _is_local(context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="oddsmith-")
     if context.getCheckpointDir() is None:
@@ -122,3 +125,7 @@ def concurrently(spark: SparkSession, calls: Iterable[Callable[[], Any]]) -> lis
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
         return [future.result() for future in futures]
+
+
+def _is_local(master: str) -> bool:
+    return master == "local" or master.startswith("local[")

@@ -32,11 +32,16 @@ def stream_score_applications(
     """Score online applications with the credit card as they arrive, and write each to ``scores`` exactly once."""
     folder = _folder(spark, "stream_score_applications", output_dir)
     scores = InsertOnceTable(spark, f"{folder}/scores", SCORE_COLUMNS, "request_id")
+
+    def store(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            scores.insert(batch)
+
     arriving = stream_table(spark, data_dir, "live_apps", files_per_batch)
     scored = saved_card(spark, data_dir, CREDIT_MODEL).score(arriving)
     period = F.trunc(utc_date(F.col("applied_at")), "month").alias("period")
     stream = scored.select("request_id", "applied_at", "score", "unbinned", period)
-    _drain(stream, folder, lambda batch, _: scores.insert(batch))
+    _drain(stream, folder, store)
     return scores.read()
 
 

@@ -64,9 +64,13 @@ def loans(db) -> pd.DataFrame:
 
 
 @pytest.fixture(scope="session")
-def run_job(spark, data_dir, tmp_path_factory):
+def output_dir(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("outputs"))
+
+
+@pytest.fixture(scope="session")
+def run_job(spark, data_dir, output_dir):
     """Run a job that writes tables, once; gives its result and a function that reads what it wrote."""
-    output_dir = str(tmp_path_factory.mktemp("outputs"))
 
     @cache
     def run(job):

@@ -1,12 +1,22 @@
-"""Every job that has a SQL statement returns what DuckDB makes of that statement."""
+"""Every job that has a SQL statement returns what DuckDB makes of it, and by a plan that can scale."""
+
+import re
 
 import pytest
 
 from oddsmith.cli import JOBS
 from oddsmith.statements import stated_jobs, statement
-from tests.helpers import assert_same_table
+from tests.helpers import assert_same_table, physical_plan
 
 
 @pytest.mark.parametrize("job", stated_jobs())
 def test_job_matches_its_statement(spark, data_dir, db, job):
-    assert_same_table(JOBS[job](spark, data_dir).toArrow(), db.sql(statement(job)).to_arrow_table())
+    result = JOBS[job](spark, data_dir)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(result))
+    assert_same_table(result.toArrow(), db.sql(statement(job)).to_arrow_table())
+
+
+def test_the_label_filter_and_the_choice_of_columns_reach_the_scan(spark, data_dir):
+    plan = physical_plan(JOBS["stratified_split"](spark, data_dir))
+    assert "PushedFilters: [In(target, [1,2])]" in plan and "ReadSchema: struct<app_id:bigint,target:int>" in plan
+    assert "Exchange" not in plan

@@ -6,8 +6,13 @@ import numpy as np
 import pytest
 
 from oddsmith.models.storage import model_from_table
+from oddsmith.operators.features import Standardizer
 from oddsmith.plans import risk_models, scorecards
+from oddsmith.plans.encoding import STANDARD_SCORES, standard_scores
+from oddsmith.plans.inputs import labelled_applications
+from oddsmith.plans.training import ModelInputs
 from oddsmith.sources.columns import CODED_FEATURES, CREDIT_FEATURES, LOAN_CATEGORIES, LOAN_MEASURES, NUMERIC_FEATURES
+from oddsmith.sources.runs import load_latest
 from tests.helpers import auc, bin_values, plain_logistic_auc
 
 # How far each model's test AUC may trail that of a plain logistic regression.
@@ -27,6 +32,12 @@ ALLOWED_SHORTFALL = {
     risk_models.blended_model: 0.07,
     risk_models.stacked_model: 0.04,
 }
+STORED_KINDS = (
+    risk_models.neural_network_model,
+    risk_models.kernel_svm_model,
+    risk_models.random_forest_model,
+    risk_models.gradient_boosting_model,
+)
 FACTOR = 20 / math.log(2)
 
 
@@ -66,22 +77,15 @@ def test_logistic_model_delivers_its_curves_and_the_winning_settings(run_job):
     assert len(written("test_density")) == 200
 
 
-@pytest.mark.parametrize(
-    "job", [risk_models.neural_network_model, risk_models.blended_model], ids=lambda job: job.__name__
-)
-def test_a_saved_model_repeats_its_predictions_from_the_saved_tables(spark, run_job, applications, job):
-    result, written = run_job(job)
-    columns, scales = [], written("scales").set_index("feature")
-    for feature in CREDIT_FEATURES:
-        maps, values = written("woe_maps").query("feature == @feature"), applications[feature]
-        if feature in CODED_FEATURES:
-            feature, values = f"{feature}_woe", values.map(dict(zip(maps.level, maps.woe)).get)
-        mean, deviation = scales.loc[feature]
-        columns.append(((values - mean) / deviation).fillna(0))
-    model, x = model_from_table(spark.createDataFrame(written("model"))), np.column_stack(columns)
-    again = model.predict(x)["p_bad"] if hasattr(model, "predict") else model.probability(x)
-    p_bad = result.sort_values("app_id").p_bad.to_numpy()
-    np.testing.assert_allclose(again[~np.isnan(p_bad)], p_bad[~np.isnan(p_bad)])
+@pytest.mark.parametrize("job", STORED_KINDS, ids=lambda job: job.__name__)
+def test_saved_tables_are_enough_to_predict_again(spark, data_dir, output_dir, run_job, job):
+    result, _ = run_job(job)
+    maps, scales, model = (
+        load_latest(spark, job.__name__, name, output_dir) for name in ("woe_maps", "scales", "model")
+    )
+    rows = standard_scores(labelled_applications(spark, data_dir), maps, Standardizer.from_table(scales), ["app_id"])
+    again = ModelInputs(rows, STANDARD_SCORES).with_probability(model_from_table(model)).toArrow().to_pandas()
+    np.testing.assert_array_equal(again.sort_values("app_id").p_bad, result.sort_values("app_id").p_bad)
 
 
 def test_tree_probability_is_the_weighted_bad_share_of_its_leaf(run_job):

@@ -87,6 +87,24 @@ def test_overlapping_trees_take_exact_steps_across_a_checkpoint(sample, monkeypa
     assert auc(sample.y, margin) > 0.85
 
 
+def test_boosting_survives_the_loss_of_all_cached_blocks(spark, sample, monkeypatch):
+    monkeypatch.setattr(boosting, "PASSES_PER_UPDATE", 2)
+    monkeypatch.setattr(boosting, "UPDATES_PER_CHECKPOINT", 2)
+    learner = boosting.second_order_boosting(sample.cuts, trees=8, depth=2)
+    (undisturbed,) = learner(sample.blocks, [Trial({})])
+    others = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def lose_the_cache_first(blocks, summarise, total=RowBlocks.total):
+        for number, rdd in spark.sparkContext._jsc.getPersistentRDDs().items():
+            if number not in others:
+                rdd.unpersist(True)
+        return total(blocks, summarise)
+
+    monkeypatch.setattr(RowBlocks, "total", lose_the_cache_first)
+    (disturbed,) = learner(sample.blocks, [Trial({})])
+    np.testing.assert_array_equal(disturbed.margin(sample.x), undisturbed.margin(sample.x))
+
+
 def test_adaboost_matches_brute_force(sample):
     (model,) = boosting.adaboost(sample.cuts, trees=10, rate=0.5)(sample.blocks, [Trial({})])
     y, weight, votes, accuracy = sample.y, np.ones(len(sample.y)), np.zeros(len(sample.y)), []
