@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsmith.session import apply_defaults, cut_lineage
 from oddsmith.sources import columns
 
+MIN_TASK_ROWS = 1_500
+
 
 def _typed(names: Iterable[str], dtype: str) -> str:
     return ", ".join(f"{name} {dtype}" for name in names)
@@ -61,7 +63,9 @@ def spread(rows: DataFrame, key: str, reused: bool = False) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if len(rows.inputFiles()) >= cores or rows.select(key).rdd.getNumPartitions() > cores:
         return rows
-    return cut_lineage(rows.repartition(cores, key)) if reused else rows.repartition(cores, key)
+    tasks = min(rows.count() // MIN_TASK_ROWS, cores)
+    dealt = rows.repartition(tasks, key) if tasks > 1 else rows
+    return cut_lineage(dealt) if reused else dealt
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
