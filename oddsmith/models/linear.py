@@ -8,6 +8,7 @@ by all trials, where MLlib's solver needs a few dozen passes for each one.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ BAD_WEIGHTS = (1, 2, 3)
 
 # Trials share a pass as long as their second derivatives together have at most this many entries.
 CURVATURE_CELLS = 2_000_000
+# Two trials are close if their margins differ by this mean square.
+CLOSE = 1e-3
 MAX_PASSES = 60
 # A step that promises less than this share of the objective is the last one.
 TOLERANCE = 1e-11
@@ -80,56 +83,81 @@ class LinearModel:
         return f"1 / (1 + exp(-({self.margin_sql(inputs)})))"
 
 
+class _Point(NamedTuple):
+    """Where a trial stands: its weights, followed by its intercept."""
+
+    held_out: int | None
+    bad_weight: float
+    values: np.ndarray
+
+
 class _Newton:
-    """The iteration of one trial. ``point`` holds the weights and then the intercept."""
+    """The iteration of one trial."""
 
     def __init__(self, trial: Trial, width: int):
-        self.c, self.bad_weight = trial.settings["c"], trial.settings.get("bad_weight", 1)
-        self.held_out = trial.held_out
-        self.point, self.step = np.zeros((2, width + 1))
+        self.c = trial.settings["c"]
+        self.point = _Point(trial.held_out, trial.settings.get("bad_weight", 1), np.zeros(width + 1))
+        self.step, self.curvature = np.zeros(width + 1), np.zeros((width + 1, width + 1))
         self.objective = np.inf
         self.passes = 0
         self.done = False
 
+    def is_close_to(self, other: Self) -> bool:
+        """Whether both weigh the same rows and give them nearly the same margins, so that one curvature serves both."""
+        gap = self.point.values - other.point.values
+        return self.point[:2] == other.point[:2] and gap @ self.curvature @ gap <= CLOSE * self.curvature[-1, -1]
+
     def update(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
         """Take a Newton step from the sums at ``point``, or go half the way back if the last one overshot."""
         self.passes += 1
         if self.passes > MAX_PASSES or not np.isfinite(loss):
             raise ArithmeticError("the fit doesn't converge; are there missing or infinite inputs?")
-        penalised = np.append(np.ones(len(self.point) - 1), 0)
-        objective = self.c * loss + (penalised * self.point) @ self.point / 2
+        values = self.point.values
+        penalised = np.append(np.ones(len(values) - 1), 0)
+        objective = self.c * loss + (penalised * values) @ values / 2
         if objective > self.objective * (1 + TOLERANCE):
             self.step = self.step / 2
-            self.point = self.point + self.step
+            self.point = self.point._replace(values=values + self.step)
             return
-        gradient = self.c * gradient + penalised * self.point
+        gradient = self.c * gradient + penalised * values
         self.step = np.linalg.solve(self.c * curvature + np.diag(penalised + 1e-12), gradient)
-        self.point, self.objective = self.point - self.step, objective
+        self.point = self.point._replace(values=values - self.step)
+        self.objective, self.curvature = objective, curvature
         self.done = gradient @ self.step <= TOLERANCE * max(objective, 1)
 
 
 def fit_linear(blocks: RowBlocks, trials: Sequence[Trial], loss: Loss) -> list[LinearModel]:
-    """One model per trial; the settings are ``c`` and, optionally, ``bad_weight``."""
+    """One model per trial; the settings are ``c`` and, optionally, ``bad_weight``.
+
+    With many rows ``c`` hardly moves the weights, so trials borrow the costly curvature from a close
+    one. Their gradients are always their own, and so is the optimum that they reach.
+    """
     fits = [_Newton(trial, blocks.width) for trial in trials]
     per_pass = max(CURVATURE_CELLS // (blocks.width + 1) ** 2, 1)
     while running := [fit for fit in fits if not fit.done][:per_pass]:
-        points = [(fit.held_out, fit.bad_weight, fit.point) for fit in running]
-        for fit, sums in zip(running, blocks.total(partial(_derivatives, points, loss))):
-            fit.update(*sums)
-    return [LinearModel(fit.point[:-1], float(fit.point[-1])) for fit in fits]
-
-
-def _derivatives(points: Sequence[tuple], loss: Loss, block: Block) -> list[tuple]:
-    design = np.column_stack([block.x, np.ones(len(block.y))])
-    training = {fold: (design[block.fold != fold], block.y[block.fold != fold]) for fold in {p[0] for p in points}}
-    sums = []
-    for held_out, bad_weight, point in points:
-        x, y = training[held_out]
-        weight = 1 + (bad_weight - 1) * y
-        value, slope, curvature = loss(x @ point, y)
-        scaled = x * np.sqrt(weight * curvature)[:, None]
-        sums.append((weight @ value, (weight * slope) @ x, scaled.T @ scaled))
-    return sums
+        lender_of = {}
+        for fit in running:
+            lender_of[fit] = next((other for other in dict.fromkeys(lender_of.values()) if fit.is_close_to(other)), fit)
+        wanted = [(fit.point, lender_of[fit] is fit) for fit in running]
+        sums = dict(zip(running, blocks.total(partial(_derivatives, wanted, loss))))
+        for fit, (value, gradient, _) in sums.items():
+            fit.update(value, gradient, sums[lender_of[fit]][2])
+    return [LinearModel(fit.point.values[:-1], float(fit.point.values[-1])) for fit in fits]
+
+
+def _derivatives(wanted: Sequence[tuple[_Point, bool]], loss: Loss, block: Block) -> list[tuple]:
+    """The summed loss and its gradient at each point, and its curvature where that is wanted."""
+    design, sums = np.column_stack([block.x, np.ones(len(block.y))]), {}
+    for fold in {point.held_out for point, _ in wanted}:
+        x, y = design[block.fold != fold], block.y[block.fold != fold]
+        own = [i for i, (point, _) in enumerate(wanted) if point.held_out == fold]
+        _, bad_weights, values = zip(*(wanted[i][0] for i in own))
+        weights = 1 + np.outer(np.subtract(bad_weights, 1), y)
+        losses, slopes, bends = (weights * part for part in loss(np.array(values) @ x.T, y))
+        for i, total, gradient, bend in zip(own, losses.sum(axis=1), slopes @ x, bends):
+            scaled = x * np.sqrt(bend)[:, None] if wanted[i][1] else np.zeros(0)
+            sums[i] = total, gradient, scaled.T @ scaled
+    return [sums[i] for i in range(len(wanted))]
 
 
 def fit_logistic(blocks: RowBlocks, trials: Sequence[Trial]) -> list[LinearModel]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from oddsmith.functions import sql
 from oddsmith.functions.evidence import CLASS_COUNTS, evidence_columns
 from oddsmith.operators.bins import Bins
-from oddsmith.operators.frames import class_totals, local_table, with_sql
+from oddsmith.operators.frames import class_totals, local_table, per_feature, with_sql
 from oddsmith.operators.moments import moments
 
 DAYS_PER_MONTH = 30
@@ -39,12 +39,13 @@ class Standardizer:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Self:
         """Take each column's mean and its deviation after filling; a deviation of zero counts as 1."""
-        values = [sql.as_number(df, column) for column in columns]
         # Averaging a constant column may miss the constant by a rounding error.
-        means = sql.array(f"if(min({v}) = max({v}), min({v}), avg({v}))" for v in values)
-        deviations = sql.array(f"sqrt(try_divide(var_pop({v}) * count({v}), count(*)))" for v in values)
-        found = df.selectExpr(means, deviations).first()
-        return cls({column: (mean or 0.0, deviation or 1.0) for column, mean, deviation in zip(columns, *found)})
+        statistics = [
+            "if(min(value) = max(value), min(value), avg(value))",
+            "stddev_pop(value) * sqrt(count(value) / count(*))",
+        ]
+        found = per_feature(df, columns, statistics).collect()
+        return cls({column: (mean or 0.0, deviation or 1.0) for column, mean, deviation in found})
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:

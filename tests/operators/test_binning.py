@@ -86,7 +86,7 @@ def test_small_and_large_vocabularies_follow_the_same_rules(table, many_partitio
     }
     rows = table("is_bad int, " + ", ".join(f"{name} string" for name in columns), zip(is_bad, *columns.values()))
     expected = [(name, *row) for name, own in columns.items() for row in naive_binning.level_bins(own, is_bad, rule)]
-    assert_same_rows(rows_of(level_groups.bin_levels(rows, list(columns), rule)), expected)
+    assert_same_rows(rows_of(level_groups.bin_levels(rows, list(columns), rule).drop("total")), expected)
 
     fitted = binning.bin_codes(rows, list(columns), rule)
     listed = [

@@ -1,11 +1,19 @@
-"""The README's example for a table of one's own must keep working."""
+"""The documentation must stay true."""
 
 import re
 from pathlib import Path
 
+from oddsmith.cli import JOBS
+
+ROOT = Path(__file__).parents[1]
+
+
+def test_every_job_is_listed():
+    assert re.findall(r"^\| `(\w+)`", (ROOT / "docs" / "jobs.md").read_text("utf-8"), re.MULTILINE) == list(JOBS)
+
 
 def test_operator_example(spark):
-    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    readme = (ROOT / "README.md").read_text("utf-8")
     (example,) = (code for code in re.findall(r"```python\n(.*?)```", readme, re.DOTALL) if "split_rows" in code)
     loans = spark.range(3_000).selectExpr(
         "id",
