@@ -66,11 +66,13 @@ def test_runs_never_touch_each_other(spark, tmp_path):
         load_latest(spark, "job", "other", str(tmp_path))
 
 
-def test_only_small_tables_are_spread(spark, tmp_path):
+def test_a_table_is_spread_only_if_it_has_few_splits_and_enough_rows(spark, tmp_path):
     run, cores = Run(spark, "job", str(tmp_path)), spark.sparkContext.defaultParallelism
-    small, large = (run.save(f"in_{files}_files", spark.range(0, 1000, 1, files)) for files in (1, 2 * cores))
+    tiny = run.save("tiny", spark.range(0, 1_000, 1, 1))
+    small = run.save("small", spark.range(0, 10_000 * cores, 1, 1))
+    large = run.save("large", spark.range(0, 10_000 * cores, 1, 2 * cores))
     assert spread(small, "id").rdd.getNumPartitions() == cores
-    assert spread(large, "id") is large
+    assert spread(tiny, "id") is tiny and spread(large, "id") is large
 
 
 def test_a_cluster_must_name_its_shared_folder():
