@@ -34,6 +34,12 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def doubles(values: Iterable[float | None]) -> str:
+    """A long array of numbers, written as one text so that Spark has a single constant to analyse."""
+    listed = ",".join("" if value is None else repr(float(value)) for value in values)
+    return f"try_cast(split('{listed}', ',') AS array<double>)"
+
+
 def case(branches: Iterable[tuple[str, object]], otherwise: object, dtype: str) -> str:
     """The constant of the first branch whose SQL condition holds, cast to ``dtype``."""
     whens = " ".join(f"WHEN {condition} THEN {literal(value)}" for condition, value in branches)

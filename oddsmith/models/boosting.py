@@ -32,14 +32,17 @@ UPDATES_PER_CHECKPOINT = 8
 # Keeps the vote of a one-class AdaBoost leaf finite (Schapire and Singer, 1999).
 VOTE_SMOOTHING = 0.5
 
+# A finished tree, and the amount that each of its leaves adds to the margin.
+Stage = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A starting margin, and trees that each come with the amount that every leaf adds to it."""
+    """A starting margin and the stages that add to it. For classifiers the margin is the log odds of bad."""
 
     cuts: CutPoints
     start: float
-    stages: list[tuple[np.ndarray, np.ndarray]]
+    stages: list[Stage]
 
     def margin(self, x: np.ndarray) -> np.ndarray:
         return _add_stages(np.full(len(x), self.start), self.stages, self.cuts.cells(x))
@@ -171,15 +174,20 @@ class _Fit:
     def __init__(self, task: _Task, length: int):
         self.task, self.length = task, length
         self.random = np.random.default_rng([task.learner.seed, 1])
-        self.stages: list[tuple[np.ndarray, np.ndarray]] = []
+        self.stages: list[Stage] = []
         self.growing: list[_Growing] = []
-        self.applied = 0
+        self.recent: list[Stage] = []
         self.best = (np.inf, 0)
 
     @property
     def running(self) -> bool:
         return len(self.stages) < self.length
 
+    def hand_over(self) -> list[Stage]:
+        """Give up the finished trees that the cached margins don't include yet."""
+        recent, self.recent = self.recent, []
+        return recent
+
     def plant(self) -> None:
         """Start another tree, if more are wanted."""
         learner = self.task.learner
@@ -203,6 +211,7 @@ class _Fit:
         if self.growing[0].passes == learner.depth:
             tree = self.growing.pop(0).tree
             self.stages.append((tree, learner.rate * _leaf_values(learner, tree["sums"])))
+            self.recent.append(self.stages[-1])
 
 
 def _boost(blocks: RowBlocks, cuts: CutPoints, lengths: dict[_Task, int]) -> list[BoostedTrees]:
@@ -213,23 +222,22 @@ def _boost(blocks: RowBlocks, cuts: CutPoints, lengths: dict[_Task, int]) -> lis
     def prepare(block: Block) -> Block:
         return block._replace(x=cuts.cells(block.x), state=np.outer(starts, np.ones(len(block.y))).astype(np.float32))
 
-    rows, stale, passes = blocks.map(prepare).persist(), None, 0
-    while running := {i: fit for i, fit in enumerate(fits) if fit.running}:
-        passes += 1
-        if passes % PASSES_PER_UPDATE == 0:
-            update = partial(_update_margins, {i: fit.stages[fit.applied :] for i, fit in running.items()})
-            stale, rows = rows, rows.map(update).persist(passes % (PASSES_PER_UPDATE * UPDATES_PER_CHECKPOINT) == 0)
+    rows, passes = blocks.map(prepare).persist(), 0
+    try:
+        while running := {i: fit for i, fit in enumerate(fits) if fit.running}:
+            passes, earlier = passes + 1, rows
+            if passes % PASSES_PER_UPDATE == 0:
+                update = partial(_update_margins, {i: fit.hand_over() for i, fit in running.items()})
+                rows = rows.map(update).persist(checkpoint=passes % (PASSES_PER_UPDATE * UPDATES_PER_CHECKPOINT) == 0)
             for fit in running.values():
-                fit.applied = len(fit.stages)
-        for fit in running.values():
-            fit.plant()
-        orders = [(i, fit.task, fit.stages[fit.applied :], fit.growing) for i, fit in running.items()]
-        for fit, sums in zip(running.values(), rows.total(partial(_tally, orders))):
-            fit.update(*sums)
-        if stale:
-            stale.unpersist()
-            stale = None
-    rows.unpersist()
+                fit.plant()
+            orders = [(i, fit.task, fit.recent, fit.growing) for i, fit in running.items()]
+            for fit, sums in zip(running.values(), rows.total(partial(_tally, orders))):
+                fit.update(*sums)
+            if earlier is not rows:
+                earlier.unpersist()
+    finally:
+        rows.unpersist()
     return [BoostedTrees(cuts, start, fit.stages) for start, fit in zip(starts, fits)]
 
 
@@ -250,14 +258,14 @@ def _tally(orders: Sequence[tuple], block: Block) -> list[tuple]:
     ]
 
 
-def _update_margins(recent: dict[int, list], block: Block) -> Block:
+def _update_margins(recent: dict[int, list[Stage]], block: Block) -> Block:
     margins = block.state.copy()
     for i, stages in recent.items():
         _add_stages(margins[i], stages, block.x)
     return block._replace(state=margins)
 
 
-def _add_stages(margin: np.ndarray, stages: Sequence[tuple], cells: np.ndarray) -> np.ndarray:
+def _add_stages(margin: np.ndarray, stages: Sequence[Stage], cells: np.ndarray) -> np.ndarray:
     for tree, values in stages:
         margin += values.take(trees.descend(tree, cells))
     return margin

@@ -117,8 +117,7 @@ class Crosses:
         weights = {(row.feature_a, row.feature_b, row.bin_a, row.bin_b): row.woe for row in woe.collect()}
 
         def lookup(pair: tuple[str, str]) -> str:
-            table = sql.array(sql.literal(weights.get(level)) for level in self._levels(*pair))
-            return f"double(get({table}, {self._level_index(*pair)}))"
+            return f"get({sql.doubles(map(weights.get, self._levels(*pair)))}, {self._level_index(*pair)})"
 
         crossed = [f"{lookup(pair)} AS {sql.quote(name)}" for pair, name in zip(self.pairs, self.names)]
         return self._with_places(df).selectExpr(*map(sql.quote, df.columns), *crossed)

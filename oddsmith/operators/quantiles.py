@@ -20,8 +20,6 @@ from oddsmith.functions import sql
 # The sixteenth root is nearly as flat as a logarithm, at a fraction of the cost.
 COARSE_RANGE = "bigint(signum(value) * least(512 * sqrt(sqrt(sqrt(sqrt(abs(double(value)))))), 50000))"
 SUBDIVISIONS = 1_024
-# A range with at most this many rows is subdivided as finely as a double allows.
-FEW_ROWS = 4_096
 
 
 class Run(NamedTuple):
@@ -72,7 +70,7 @@ class SortedValues:
 
 
 def sorted_values(
-    df: DataFrame, values: Sequence[str], wanted: Callable[[int, SortedValues], Iterable[Run]], few_rows: int = FEW_ROWS
+    df: DataFrame, values: Sequence[str], wanted: Callable[[int, SortedValues], Iterable[Run]]
 ) -> list[SortedValues]:
     """Summarise numeric SQL expressions of one type, none of which may be NaN or infinite.
 
@@ -85,7 +83,7 @@ def sorted_values(
         mixed = sorted((i, run) for i, run in asked if run.smallest < run.largest)
         if not mixed:
             return columns
-        pieces = dict(zip(mixed, _subdivide(df, [(values[i], run) for i, run in mixed], few_rows)))
+        pieces = dict(zip(mixed, _subdivide(df, [(values[i], run) for i, run in mixed])))
         columns = [
             SortedValues(piece for run in column.runs for piece in pieces.get((i, run), [run]))
             for i, column in enumerate(columns)
@@ -102,7 +100,9 @@ def quantiles(df: DataFrame, columns: Sequence[str], fractions: Sequence[float])
     return {column: [own.quantile(fraction) for fraction in fractions] for column, own in zip(columns, found)}
 
 
-def _subdivide(df: DataFrame, runs: Sequence[tuple[str, Run]], few_rows: int) -> list[list[Run]]:
+def _subdivide(df: DataFrame, runs: Sequence[tuple[str, Run]]) -> list[list[Run]]:
+    """Cut each run into at most :data:`SUBDIVISIONS`: by equal widths or, if it has few rows, by value."""
+
     def own(constants: Iterable[float]) -> str:
         return f"{sql.array(map(sql.literal, constants))}[item]"
 
@@ -110,7 +110,7 @@ def _subdivide(df: DataFrame, runs: Sequence[tuple[str, Run]], few_rows: int) ->
         f"if({v} BETWEEN {sql.literal(run.smallest)} AND {sql.literal(run.largest)}, {v}, NULL)" for v, run in runs
     ]
     start, length = own(run.smallest for _, run in runs), own(run.largest - run.smallest for _, run in runs)
-    pieces = own(float(SUBDIVISIONS if run.rows > few_rows else 2**52) for _, run in runs)
+    pieces = own(float(SUBDIVISIONS if run.rows > SUBDIVISIONS else 2**52) for _, run in runs)
     return _scan(df, inside, f"bigint((value - {start}) / {length} * {pieces})")
 
 

@@ -87,6 +87,15 @@ def test_overlapping_trees_take_exact_steps_across_a_checkpoint(sample, monkeypa
     assert auc(sample.y, margin) > 0.85
 
 
+def test_fits_give_the_same_alone_as_side_by_side(sample, monkeypatch):
+    learner = boosting.second_order_boosting(sample.cuts, trees=3)
+    trials = [Trial({"depth": 1}, held_out=1), Trial({"depth": 2, "bad_weight": 3})]
+    together = learner(sample.blocks, trials)
+    monkeypatch.setattr(boosting, "FITS_PER_PASS", 1)
+    for shared, alone in zip(together, learner(sample.blocks, trials)):
+        np.testing.assert_array_equal(shared.margin(sample.x), alone.margin(sample.x))
+
+
 def test_boosting_survives_the_loss_of_all_cached_blocks(spark, sample, monkeypatch):
     monkeypatch.setattr(boosting, "PASSES_PER_UPDATE", 2)
     monkeypatch.setattr(boosting, "UPDATES_PER_CHECKPOINT", 2)

@@ -32,7 +32,8 @@ def test_numbering_no_rows(table):
     assert row_numbers(table("k int", []), ["k"]).count() == 0
 
 
-def test_order_statistics_of_awkward_columns(table):
+def test_order_statistics_of_awkward_columns(table, monkeypatch):
+    monkeypatch.setattr("oddsmith.operators.quantiles.SUBDIVISIONS", 10)
     random = np.random.default_rng(0)
     columns = [
         random.normal(size=3000),
@@ -42,7 +43,7 @@ def test_order_statistics_of_awkward_columns(table):
     ]
     ranks = [0, 1, 150, 1499, 2850, 2999]
     rows = table("a double, b double, c double, d double", zip(*columns))
-    found = sorted_values(rows, list("abcd"), lambda _, own: map(own.run_at, ranks), few_rows=10)
+    found = sorted_values(rows, list("abcd"), lambda _, own: map(own.run_at, ranks))
     for column, own in zip(map(np.sort, columns), found):
         for rank in ranks:
             assert own.at(rank) == column[rank]
