@@ -17,6 +17,8 @@ from oddsmith.operators.moments import moments
 
 DAYS_PER_MONTH = 30
 NO_BIN = 0
+# The crossed levels are broadcast and written into plans.
+MAX_CROSSED_LEVELS = 200_000
 
 
 def months_elapsed(start: Column, end: Column) -> Column:
@@ -63,7 +65,11 @@ class Standardizer:
 
 
 class Crosses:
-    """All pairs of some binned features; each combination of two bins is a level of its pair."""
+    """All pairs of some binned features; each combination of two bins is a level of its pair.
+
+    A value without a bin counts as bin 0. A bin's *place* is its index among those of its feature, so
+    two places give the index of a level by arithmetic, and no texts are joined or compared.
+    """
 
     def __init__(self, bins: Bins, features: Sequence[str]):
         self.bins = bins
@@ -71,9 +77,12 @@ class Crosses:
         self.pairs = list(combinations(self.features, 2))
         self._bin_numbers = {f: [NO_BIN, *(item.bin_no for item in bins[f])] for f in self.features}
         self._place_columns = [f"_place_{i}" for i in range(len(self.features))]
+        if sum(len(self._bin_numbers[a]) * len(self._bin_numbers[b]) for a, b in self.pairs) > MAX_CROSSED_LEVELS:
+            raise ValueError(f"crossing these features gives more than {MAX_CROSSED_LEVELS} levels")
 
     @property
     def names(self) -> list[str]:
+        """The columns that :meth:`encode` adds."""
         return [f"{a}_x_{b}_woe" for a, b in self.pairs]
 
     def _levels(self, a: str, b: str) -> list[tuple]:
@@ -97,7 +106,7 @@ class Crosses:
         levels, layouts = [], []
         for a, b in self.pairs:
             layout = len(levels), self.features.index(a), len(self._bin_numbers[b]), self.features.index(b)
-            layouts.append(f"struct{layout}")
+            layouts.append(f"struct({', '.join(map(str, layout))})")
             levels += self._levels(a, b)
         legend = local_table(
             df.sparkSession,

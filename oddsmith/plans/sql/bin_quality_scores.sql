@@ -7,7 +7,8 @@ WITH counts AS (
     WINDOW own AS (PARTITION BY feature)
 )
 SELECT feature, count(n)::INT AS bins,
-       sum((g - n * all_g / all_n) ** 2 / (n * all_g / all_n) + (b - n * all_b / all_n) ** 2 / (n * all_b / all_n)) AS chi_square,
+       sum((g - n * all_g / all_n) ** 2 / (n * all_g / all_n) + (b - n * all_b / all_n) ** 2 / (n * all_b / all_n))
+           AS chi_square,
        if(min(g * b) > 0, sum((b / all_b - g / all_g) * ln(nullif(b, 0) / all_b / (nullif(g, 0) / all_g))), NULL) AS iv,
        if(min(g * b) > 0,
           1 - sum(g * ln(nullif(g, 0) / n) + b * ln(nullif(b, 0) / n))

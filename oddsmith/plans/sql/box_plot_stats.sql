@@ -8,7 +8,8 @@ WITH numbers AS (
     GROUP BY feature
 )
 SELECT feature, count(x) AS n, q1, median, q3,
-       least(min(x) FILTER (x >= low_fence), q1) AS whisker_low, greatest(max(x) FILTER (x <= up_fence), q3) AS whisker_up,
+       least(min(x) FILTER (x >= low_fence), q1) AS whisker_low,
+       greatest(max(x) FILTER (x <= up_fence), q3) AS whisker_up,
        count(*) FILTER (x < low_fence) AS outliers_low, count(*) FILTER (x > up_fence) AS outliers_up
 FROM numbers JOIN boxes USING (feature)
 GROUP BY feature, q1, median, q3

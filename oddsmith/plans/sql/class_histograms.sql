@@ -6,7 +6,8 @@ WITH numbers AS (
     FROM numbers
     GROUP BY feature, is_bad
 )
-SELECT feature, is_bad, bucket, lo + (bucket - 1) * (hi - lo) / 20 AS bucket_low, lo + bucket * (hi - lo) / 20 AS bucket_up,
+SELECT feature, is_bad, bucket, lo + (bucket - 1) * (hi - lo) / 20 AS bucket_low,
+       lo + bucket * (hi - lo) / 20 AS bucket_up,
        count(*) FILTER (20 * (x - lo) >= (bucket - 1) * (hi - lo)
                         AND (20 * (x - lo) < bucket * (hi - lo) OR bucket = 20)) AS n
 FROM buckets JOIN numbers USING (feature, is_bad)

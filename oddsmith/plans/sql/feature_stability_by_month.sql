@@ -9,7 +9,8 @@ WITH binned AS MATERIALIZED (
     GROUP BY ALL
 ), actual AS (
     SELECT date_trunc('month', make_timestamp(epoch_us(applied_at)))::DATE AS month_start, feature, bin_no,
-           count(*) AS requests, count(*) - count(own) AS unbinned, greatest(count(*) FILTER (own = bin_no), 1) / count(*) AS a
+           count(*) AS requests, count(*) - count(own) AS unbinned,
+           greatest(count(*) FILTER (own = bin_no), 1) / count(*) AS a
     FROM binned JOIN bins USING (feature) JOIN $live_requests ON request_id = row_id
     WHERE origin = 'live'
     GROUP BY ALL

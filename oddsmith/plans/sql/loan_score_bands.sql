@@ -1,7 +1,8 @@
 WITH loans AS (
     SELECT is_bad, if(score >= 900, 899, score) AS score FROM $scores WHERE origin = 'loan' AND is_bad IS NOT NULL
 ), tests AS (
-    SELECT range::INT AS band_low, is_bad, score >= 300 AND score < range + 50 AS so_far, so_far AND score >= range AS inside
+    SELECT range::INT AS band_low, is_bad, score >= 300 AND score < range + 50 AS so_far,
+           so_far AND score >= range AS inside
     FROM loans, range(300, 900, 50)
 )
 SELECT band_low, count(*) FILTER (inside AND is_bad = 0) AS good, count(*) FILTER (inside AND is_bad = 1) AS bad,

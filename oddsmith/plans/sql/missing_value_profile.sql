@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT feature AS column_name, count(*) - count(level) AS missing, count(*) AS loans FROM $loan_values GROUP BY feature
+    SELECT feature AS column_name, count(*) - count(level) AS missing,
+           count(*) AS loans FROM $loan_values GROUP BY feature
     UNION ALL
     SELECT 'loan_id', 0, count(*) FROM loan_book
 ), shares AS (

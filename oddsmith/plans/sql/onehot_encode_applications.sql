@@ -9,7 +9,8 @@ WITH vocabulary AS (
     FROM $live_requests UNPIVOT INCLUDE NULLS (own FOR feature IN $unordered_codes)
     JOIN vocabulary USING (feature)
 )
-SELECT request_id, CASE WHEN bool_or(new_null) THEN 'new_null' WHEN sum(hit::INT) < 9 THEN 'unseen' ELSE 'ok' END AS status,
+SELECT request_id, CASE WHEN bool_or(new_null) THEN 'new_null' WHEN sum(hit::INT) < 9 THEN 'unseen' ELSE 'ok' END
+           AS status,
        if(status = 'ok', list(hit::INT ORDER BY place, level NULLS LAST), NULL) AS indicators,
        if(status = 'ok', list(level ORDER BY place) FILTER (hit), NULL) AS decoded
 FROM tests

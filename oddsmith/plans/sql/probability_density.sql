@@ -7,7 +7,8 @@ WITH ranges AS (
     SELECT *, lo + (bucket - 1) * width AS bucket_low FROM (SELECT *, unnest(range(1, 101))::INT AS bucket FROM ranges)
 ), counts AS (
     SELECT r.bureau, r.is_bad, bucket, count(*) AS found
-    FROM $judged_reports AS r ASOF JOIN buckets AS b ON r.bureau = b.bureau AND r.is_bad = b.is_bad AND p_bad >= bucket_low
+    FROM $judged_reports AS r ASOF JOIN buckets
+        AS b ON r.bureau = b.bureau AND r.is_bad = b.is_bad AND p_bad >= bucket_low
     GROUP BY ALL
 )
 SELECT bureau, is_bad, bucket, bucket_low, coalesce(found, 0) AS n, n / (reports * width) AS density

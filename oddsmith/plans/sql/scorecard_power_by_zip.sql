@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT zip_code, score, sum(1 - is_bad) AS g, sum(is_bad) AS b, sum(g) OVER lower AS cum_g, sum(b) OVER lower AS cum_b,
+    SELECT zip_code, score, sum(1 - is_bad) AS g, sum(is_bad) AS b, sum(g) OVER lower AS cum_g,
+           sum(b) OVER lower AS cum_b,
            nullif(sum(g) OVER own, 0) AS all_g, nullif(sum(b) OVER own, 0) AS all_b
     FROM $scores JOIN loan_book ON loan_id = row_id
     WHERE origin = 'loan' AND is_bad IS NOT NULL AND score IS NOT NULL AND zip_code IS NOT NULL

@@ -7,7 +7,8 @@ WITH shares AS (
     GROUP BY feature, bin_no
     WINDOW own AS (PARTITION BY feature)
 )
-SELECT feature, sum((b - g) * ln(b / g)) AS iv, (row_number() OVER (ORDER BY round(iv, 9) DESC, feature))::INT AS iv_rank,
+SELECT feature, sum((b - g) * ln(b / g)) AS iv,
+       (row_number() OVER (ORDER BY round(iv, 9) DESC, feature))::INT AS iv_rank,
        iv >= 0.01 AND iv < 5 AS kept
 FROM shares
 GROUP BY feature

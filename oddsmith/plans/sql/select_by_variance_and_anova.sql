@@ -6,7 +6,8 @@ WITH encoded AS (
     SELECT feature, var_pop(woe) AS variance,
            sum((class_mean - mean) ** 2) / (nullif(sum((woe - class_mean) ** 2), 0) / (count(*) - 2)) AS f_score
     FROM (
-        SELECT *, avg(woe) OVER (PARTITION BY feature) AS mean, avg(woe) OVER (PARTITION BY feature, is_bad) AS class_mean
+        SELECT *, avg(woe) OVER (PARTITION BY feature) AS mean,
+               avg(woe) OVER (PARTITION BY feature, is_bad) AS class_mean
         FROM encoded
     )
     GROUP BY feature
