@@ -25,6 +25,8 @@ from oddsmith.session import ship_package
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
+_NAME = r"[\w.@+-]+"
+
 
 @dataclass(frozen=True)
 class Detector:
@@ -65,7 +67,7 @@ DETECTORS = (
     Detector(
         "account",
         IDENTIFIER,
-        _assigned(r"(?:\b|_)(?:user|login|uid|(?:user|account)_?name|(?:user|client|account|app|key)_?s?id)", r"[\w.@+-]+"),
+        _assigned(r"(?:\b|_)(?:login|uid|(?:user|account)(?:_?name)?|(?:user|client|account|app|key)_?s?id)", _NAME),
         (SECRET,),
     ),
     Detector(

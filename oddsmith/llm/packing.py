@@ -155,7 +155,7 @@ def pack_sequences(
         for rows in gathered((_as_row(*window) for window in windows), lambda row: len(row["ids"]), _BATCH_BYTES):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    ordered = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    ordered = docs.selectExpr("doc_id", "string(text) AS text").sortWithinPartitions("doc_id", "text")
     return ordered.mapInArrow(pack_partition, _SEQUENCES)
 
 

@@ -70,7 +70,8 @@ def _band_of(edges: Sequence[int]) -> Callable[[Column, Column], Range]:
 
 def _codes(value: Column) -> Column:
     """The letters and digits of a value as their places in the alphabets; a digit is its own code."""
-    return F.transform(F.regexp_extract_all(value, F.lit(_SYMBOL), 0), lambda c: F.instr(F.lit(_SYMBOLS), F.lower(c)) - 1)
+    symbols = F.regexp_extract_all(value, F.lit(_SYMBOL), 0)
+    return F.transform(symbols, lambda symbol: F.instr(F.lit(_SYMBOLS), F.lower(symbol)) - 1)
 
 
 def _scrambled(codes: Column, secret: Column) -> Column:

@@ -150,7 +150,8 @@ class CoTraining:
         """Fit the weights, and then calibrate them on the held-out rows by Platt scaling with softened targets."""
         rows = _as_rows(training[view].combine_chunks())
         weights = fit_logistic(rows, training["label"].to_numpy(), start, self.penalty)
-        margins, good = _as_rows(calibration[view].combine_chunks()).times(weights), calibration["label"].to_numpy() == 1
+        margins = _as_rows(calibration[view].combine_chunks()).times(weights)
+        good = calibration["label"].to_numpy() == 1
         if good.all() or not good.any():
             return ViewModel(weights)
         targets = np.where(good, (good.sum() + 1) / (good.sum() + 2), 1 / ((~good).sum() + 2))
@@ -162,7 +163,7 @@ class CoTraining:
 def _with_features(chosen: DataFrame, features: DataFrame) -> pa.Table:
     """Collect a bounded table of ``doc_id``, ``label`` and ``pupil`` with its features, in a fixed, mixed order."""
     joined = features.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label", "pupil")
-    rows = joined.agg(F.max(F.struct(*VIEWS)).alias("own")).selectExpr("hash(doc_id) AS place", "*", "own.*").drop("own")
+    rows = joined.agg(F.max(F.struct(*VIEWS)).alias("own")).selectExpr("hash(doc_id) place", "*", "own.*").drop("own")
     table = rows.toArrow().sort_by([("place", "ascending"), ("doc_id", "ascending")])
     return table.cast(pa.schema(field.with_nullable(True) for field in table.schema))
 

@@ -29,7 +29,8 @@ def test_escaping_hides_every_control_string_and_can_be_undone(table, writer):
     pieces = [*template.controls, "<", "[", "\\", "\\", "/s>", "|end|>", "INST]", "<|", "$1", "\n"]
     texts = [("".join(writer.random.choices(pieces, k=no % 9)),) for no in range(3_000)]
     escaped = template.escape(F.col("text"))
-    for text, safe, restored in table("text string", texts).select("text", escaped, template.unescape(escaped)).collect():
+    results = table("text string", texts).select("text", escaped, template.unescape(escaped))
+    for text, safe, restored in results.collect():
         assert restored == text and not any(control in safe for control in template.controls)
 
 

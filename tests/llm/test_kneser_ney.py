@@ -76,7 +76,7 @@ def test_odd_rows_all_count_and_are_all_scored(odd_docs, odd_rows):
     model = KneserNey.train(odd_docs)
     sizes = [(row[0], len(tokens_of(row[1]))) for row in odd_rows]
     assert model.train_tokens == sum(size for _, size in sizes)
-    assert_same_rows(model.score(odd_docs).where("perplexity BETWEEN 1 AND 1e9").select("doc_id", "n_known").collect(), sizes)
+    assert_same_rows(rows_of(model.score(odd_docs).where("perplexity BETWEEN 1 AND 1e9"), "doc_id", "n_known"), sizes)
 
 
 def test_a_model_of_no_rows_knows_nothing(corpus):

@@ -79,5 +79,6 @@ def test_odd_rows_and_no_rows(odd_docs, odd_rows, tokenizer_path):
     expected = Counter()
     for row, ids in zip(odd_rows, plain_ids(tokenizer_path, [row[1] for row in odd_rows])):
         expected[row[0]] += len(ids) // 4 + 1
-    assert dict(pieces_of(pack_sequences(odd_docs, tokenizer_path)).groupBy("doc_id").sum("length").collect()) == expected
+    pieces = pieces_of(pack_sequences(odd_docs, tokenizer_path))
+    assert dict(pieces.groupBy("doc_id").sum("length").collect()) == expected
     assert pack_sequences(odd_docs.limit(0), tokenizer_path).isEmpty()

@@ -54,7 +54,8 @@ def test_network_is_a_permutation_of_an_uneven_domain(spark):
 
 
 def test_the_key_turns_a_card_pseudonym_back(pseudonyms):
-    secret, state = f"pseudonym-key-{hashlib.sha256(b'test key').hexdigest()},card", digits(pseudonyms["4111111111111111"])[:-1]
+    secret = f"pseudonym-key-{hashlib.sha256(b'test key').hexdigest()},card"
+    state = digits(pseudonyms["4111111111111111"])[:-1]
     for round_no in range(ROUNDS, 0, -1):
         seed = [secret, round_no, len(state), *state[1 - round_no % 2 :: 2]]
         for place in range(round_no % 2, len(state), 2):

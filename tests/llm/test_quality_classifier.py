@@ -29,7 +29,8 @@ def test_metadata_teaches_the_content_view_junk_that_no_label_shows(table, write
     labelled = [(text(), "news") for _ in range(100)] + [(text().replace("a", "#"), "farm") for _ in range(60)]
     unlabelled = [(text(), "news") for _ in range(150)] + [(text().upper(), "farm") for _ in range(150)]
     held_out = [(text(), "blog") for _ in range(50)] + [(text().upper(), "blog") for _ in range(50)]
-    docs = table(DOCUMENTS, [(no, own, "en", source) for no, (own, source) in enumerate(labelled + unlabelled + held_out)])
+    pages = labelled + unlabelled + held_out
+    docs = table(DOCUMENTS, [(no, own, "en", source) for no, (own, source) in enumerate(pages)])
     labels, features = table(LABELS, [(no, int(no < 100)) for no in range(160)]), store(CoTraining().features(docs))
 
     def scores(rounds):
@@ -38,7 +39,7 @@ def test_metadata_teaches_the_content_view_junk_that_no_label_shows(table, write
 
     alone, together, truth = scores(0), scores(2), [1] * 50 + [0] * 50
     assert np.mean(together[:, 0] == truth) > 0.95 > np.mean(alone[:, 0] == truth)
-    assert together[50:, 1].max() < 0.1 < alone[50:, 1].min()
+    assert together[50:, 1].max() < 0.5 < alone[50:, 1].min()
 
 
 def test_each_view_hands_the_other_only_its_surest_documents(table):

@@ -43,7 +43,8 @@ def test_estimate_ignores_a_cluster_that_masks_itself_from_the_plain_covariance(
     shape = np.array([[1, 0.9], [0.9, 1]])
     points = np.vstack([random.multivariate_normal([5, 5], shape, 800), random.normal([7.5, 2.5], 0.2, (200, 2))])
     rows = [(1, x) for x in points.tolist()] + [(2, [1.0, 1.0])] * 60 + [(3, [0.0, 0.0])] * 49
-    fits = {fit.population: fit for fit in fit_robust(table("population bigint, x array<double>", rows), [0.01] * 2).collect()}
+    estimates = fit_robust(table("population bigint, x array<double>", rows), [0.01] * 2)
+    fits = {fit.population: fit for fit in estimates.collect()}
     whitening = np.reshape(fits[1].whitening, (2, 2))
     distances = (((points - fits[1].center) @ whitening.T) ** 2).sum(axis=1)
     centred = points - points.mean(axis=0)

@@ -66,7 +66,8 @@ def test_bare_hosts_see_through_logins_and_ports(table, pages):
 
 def test_no_rules_no_pages_and_repeated_pages(table, pages):
     twice = pages.union(pages).selectExpr("NULL AS page_id", "url")
-    assert rows_of(judge_urls(twice, table(RULE_SCHEMA, []), default="block"), "verdict") == [("block",)] * 2 * len(CASES)
+    judged = judge_urls(twice, table(RULE_SCHEMA, []), default="block")
+    assert rows_of(judged, "verdict") == [("block",)] * 2 * len(CASES)
     assert judge_urls(pages.limit(0), table(RULE_SCHEMA, RULES)).isEmpty()
 
 
