@@ -5,6 +5,7 @@ tables. All but the last return the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddsmith.llm.decontamination import Decontamination
 from oddsmith.llm.jaccard_join import JaccardJoin
@@ -33,7 +34,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with pseudonyms for the personal data in its text. A null text stays null."""
-    return pseudonymize(docs, pseudonym_key(spark))
+    rewritten = pseudonymize(docs, pseudonym_key(spark))
+    # The pseudonym of a date can have a longer or shorter month name.
+    return rewritten.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else rewritten
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
