@@ -1,18 +1,19 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions import sql
-from oddsmith.operators.frames import collect_within, with_sql
+from oddsmith.operators.frames import collect_within, local_table, with_sql
 
 BROADCAST_BYTES = 8 * 2**20
 BROADCAST_ROWS = 100_000
 INLINE_LEVELS = 512
-HOT_KEYS = 100
+# The limit of Spark's sketch of frequent items.
+MAX_HOT_KEYS = 100_000
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,15 +24,29 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     """
     if _estimated_bytes(table) <= BROADCAST_BYTES:
         return _join(rows, F.broadcast(table), on, how)
-    key_hash = f"xxhash64({', '.join(map(sql.quote, on))})"
-    total, commonest = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {HOT_KEYS})").first()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = {key: copies for key, size in commonest if (copies := math.ceil(2 * tasks * size / total)) > 1}
+    return _salted_join(rows, table, on, how, *_hot_keys(rows, [", ".join(map(sql.quote, on))]))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[dict[int, int]]:
+    """From one scan, for each SQL key: the hashes of its values that need several tasks, and how many."""
+    shares = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(shares, MAX_HOT_KEYS)
+    sketches = [f"approx_top_k(xxhash64({key}), {wanted}, {max(10 * wanted, 10_000)})" for key in keys]
+    total, *commonest = rows.selectExpr("count(*)", *sketches).first()
+    return [{key: math.ceil(shares * size / total) for key, size in own if shares * size > total} for own in commonest]
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: dict[int, int]) -> DataFrame:
     if not hot:
         return _join(rows, table, on, how)
-    copies = sql.case([(f"{key_hash} = {key}", own) for key, own in hot.items()], 1, "int")
-    salted = rows.selectExpr("*", f"spark_partition_id() % {copies} AS _salt")
-    copied = table.selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS _salt")
+    # At most MAX_HOT_KEYS rows.
+    copies = F.broadcast(local_table(rows.sparkSession, hot.items(), "_hash bigint, _copies int"))
+
+    def with_copies(side: DataFrame) -> DataFrame:
+        return side.withColumn("_hash", F.xxhash64(*map(sql.quote, on))).join(copies, "_hash", "left").drop("_hash")
+
+    salted = with_copies(rows).selectExpr("* EXCEPT (_copies)", "spark_partition_id() % coalesce(_copies, 1) AS _salt")
+    copied = with_copies(table).selectExpr("* EXCEPT (_copies)", "explode(sequence(0, nvl(_copies, 1) - 1)) AS _salt")
     return _join(salted, copied, [*on, "_salt"], how).drop("_salt")
 
 
@@ -59,10 +74,7 @@ def look_up(df: DataFrame, table: DataFrame, columns: Sequence[str], value: str)
     table = table.where(F.col("feature").isin(*columns)).select("feature", "level", value)
     entries = collect_within(table, INLINE_LEVELS)
     if entries is None:
-        for column in columns:
-            own = table.where(F.col("feature") == column).select("level", value).toDF("_level", f"{column}_{value}")
-            df = join_lookup(with_sql(df, {"_level": sql.as_level(df, column)}), own, ["_level"], "left").drop("_level")
-        return df
+        return join_levels(df, table, {column: f"{column}_{value}" for column in columns}, value)
 
     def inline(column: str) -> str:
         own = {entry.level: entry[value] for entry in entries if entry.feature == column}
@@ -71,6 +83,18 @@ def look_up(df: DataFrame, table: DataFrame, columns: Sequence[str], value: str)
     return with_sql(df, {f"{column}_{value}": inline(column) for column in columns})
 
 
+def join_levels(df: DataFrame, table: DataFrame, names: Mapping[str, str], value: str) -> DataFrame:
+    """The joins of :func:`look_up`. ``names`` maps each column to the name for its ``value``."""
+    small = _estimated_bytes(table) <= BROADCAST_BYTES
+    hot = [] if small else _hot_keys(df, [sql.as_level(df, column) for column in names])
+    for place, (column, name) in enumerate(names.items()):
+        own = table.where(F.col("feature") == column).select("level", value).toDF("_level", name)
+        rows, on = with_sql(df, {"_level": sql.as_level(df, column)}), ["_level"]
+        joined = _join(rows, F.broadcast(own), on, "left") if small else _salted_join(rows, own, on, "left", hot[place])
+        df = joined.drop("_level")
+    return df
+
+
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     keys = {column: f"_key_{i}" for i, column in enumerate(on)}
     same_key = " AND ".join(f"{sql.quote(column)} <=> {key}" for column, key in keys.items())
