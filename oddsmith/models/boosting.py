@@ -1,10 +1,12 @@
 """Boosted trees: gradient and second-order boosting (Chen and Guestrin, 2016) and real AdaBoost.
 
 MLlib's boosted trees have no curvature, no leaf penalty, no patience and no missing values, and train
-one model at a time. Here all trials advance together, and each pass finishes one tree of each. For
-that, consecutive trees overlap: while one gets its last level, the next ones get their upper levels.
-Those upper splits are thus chosen on gradients that are a few trees old, but last splits and all leaf
-values come from current ones.
+one model at a time. Here all trials advance together, one level of a tree per pass, and every split is
+chosen on the gradients that all earlier trees leave.
+
+The pass for a root is often saved. While a tree gets its last level, the next one's root is guessed.
+The histograms of the guessed halves add up to the root's own, so the following pass shows whether the
+guess is the true best split. If not, it has yielded the true one, and nothing is lost.
 """
 
 import math
@@ -17,7 +19,7 @@ import numpy as np
 
 from oddsmith.models import trees
 from oddsmith.models.linear import sigmoid
-from oddsmith.models.search import Trial, row_weights
+from oddsmith.models.search import Learner, Trial, row_weights
 from oddsmith.models.trees import CutPoints, SplitRule
 from oddsmith.operators.blocks import Block, RowBlocks
 
@@ -85,7 +87,6 @@ class BoostingLearner:
     Each tree sees a random ``row_share`` and ``input_share``. With ``patience``, a random
     ``validation_share`` of the rows is set aside, and the fit ends after that many trees without a new
     low in the ``watch`` measure: :data:`ERROR_RATE`, :data:`LOG_LOSS` or :data:`SQUARED_ERROR`.
-    Without ``overlap`` each tree is finished before the next starts, at ``depth`` times the passes.
     """
 
     cuts: CutPoints
@@ -101,7 +102,6 @@ class BoostingLearner:
     patience: int | None = None
     validation_share: float = 0.1
     watch: str = LOG_LOSS
-    overlap: bool = True
     seed: int = 0
 
     def __call__(self, blocks: RowBlocks, trials: Sequence[Trial]) -> list[BoostedTrees]:
@@ -115,6 +115,22 @@ class BoostingLearner:
             fits.update(zip(together, _boost(blocks, self.cuts, together)))
         return [replace(fits[key], stages=fits[key].stages[: learner.trees]) for learner, key in zip(wanted, keys)]
 
+    def weights(self, block: Block, held_out: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The training weight of each row, and the validation rows."""
+        weight = row_weights(block, held_out, self.bad_weight)
+        if self.patience is None:
+            return weight, np.empty(0, dtype=int)
+        salt = int(np.random.default_rng(self.seed).integers(2**63))
+        validation = np.flatnonzero((weight > 0) & (block.uniform(salt) < self.validation_share))
+        weight[validation] = 0
+        return weight, validation
+
+    def draws(self, tree_no: int) -> tuple[int, list[int]]:
+        """The salt of :meth:`Block.uniform` that selects a tree's rows, and the tree's inputs."""
+        random, width = np.random.default_rng([self.seed, 1, tree_no]), len(self.cuts.thresholds)
+        inputs = max(round(self.input_share * width), 1)
+        return int(random.integers(2**63)), random.permutation(width)[:inputs].tolist()
+
 
 def adaboost(cuts: CutPoints, **settings) -> BoostingLearner:
     """Real AdaBoost on one-split trees, known as SAMME.R (Friedman, Hastie and Tibshirani, 2000)."""
@@ -131,11 +147,24 @@ def second_order_boosting(cuts: CutPoints, **settings) -> BoostingLearner:
     return BoostingLearner(cuts, l2=1.0, row_share=0.8, input_share=0.8, **settings)
 
 
+def abridged(learner: BoostingLearner, trees_per_trial: int) -> Learner:
+    """A learner whose cross-validation trials grow fewer trees; a refit on all rows grows them all.
+
+    Each tree of a trial stands in for several, at the rate that those would compound to.
+    """
+
+    def shorten(trial: Trial) -> Trial:
+        rate = 1 - (1 - trial.settings.get("rate", learner.rate)) ** (learner.trees / trees_per_trial)
+        return trial._replace(settings={**trial.settings, "trees": trees_per_trial, "rate": rate})
+
+    return lambda blocks, trials: learner(blocks, [own if own.held_out is None else shorten(own) for own in trials])
+
+
 class _Growing(NamedTuple):
-    """An unfinished tree, with the passes it has had and what selects its rows and inputs."""
+    """An unfinished tree, with its number of final ``levels`` and what selects its rows and inputs."""
 
     tree: np.ndarray
-    passes: int
+    levels: int
     salt: int
     inputs: list[int]
 
@@ -146,26 +175,19 @@ class _Task(NamedTuple):
     learner: BoostingLearner
     held_out: int | None
 
-    def weights(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """The training weight of each row, and the validation rows."""
-        weight = row_weights(block, self.held_out, self.learner.bad_weight)
-        if self.learner.patience is None:
-            return weight, np.empty(0, dtype=int)
-        salt = int(np.random.default_rng(self.learner.seed).integers(2**63))
-        validation = np.flatnonzero((weight > 0) & (block.uniform(salt) < self.learner.validation_share))
-        weight[validation] = 0
-        return weight, validation
-
     def tally(self, block: Block, margin: np.ndarray, growing: Sequence[_Growing]) -> tuple[float, list[np.ndarray]]:
-        """The validation measure of the finished trees, and the histogram of each growing one."""
-        learner = self.learner
-        weight, validation = self.weights(block)
-        figures = weight * _pull_and_weight(learner.objective, margin, block.y)
-        sums = []
+        """The validation measure of the finished trees, the histogram of the growing one, and maybe that
+        from which the next one's root is guessed."""
+        learner, sums = self.learner, []
+        weight, validation = learner.weights(block, self.held_out)
+        measure = _measure(learner.watch, margin[validation], block.y[validation])
         for tree, _, salt, inputs in growing:
-            own = figures if learner.row_share == 1 else figures * (block.uniform(salt) < learner.row_share)
-            sums.append(trees.histogram(tree, trees.leaves(tree), block.x, own, learner.cuts, inputs))
-        return _measure(learner.watch, margin[validation], block.y[validation]), sums
+            if sums:
+                _add_stages(margin, [_stage(learner, growing[0].tree)], block.x)
+            drawn = weight if learner.row_share == 1 else weight * (block.uniform(salt) < learner.row_share)
+            figures = drawn * _pull_and_weight(learner.objective, margin, block.y)
+            sums.append(trees.histogram(tree, trees.leaves(tree), block.x, figures, learner.cuts, inputs))
+        return measure, sums
 
 
 class _Fit:
@@ -173,7 +195,6 @@ class _Fit:
 
     def __init__(self, task: _Task, length: int):
         self.task, self.length = task, length
-        self.random = np.random.default_rng([task.learner.seed, 1])
         self.stages: list[Stage] = []
         self.growing: list[_Growing] = []
         self.recent: list[Stage] = []
@@ -189,55 +210,69 @@ class _Fit:
         return recent
 
     def plant(self) -> None:
-        """Start another tree, if more are wanted."""
-        learner = self.task.learner
-        if len(self.stages) + len(self.growing) < self.length and (learner.overlap or not self.growing):
-            width = len(learner.cuts.thresholds)
-            inputs = self.random.permutation(width)[: max(round(learner.input_share * width), 1)]
-            self.growing.append(_Growing(trees.seedling(), 0, int(self.random.integers(2**63)), inputs.tolist()))
+        """See that a tree is growing and, if it is about to get its last level, that the next one waits."""
+        self.growing = self.growing or [self._seedling(len(self.stages))]
+        tree, levels, *_ = self.growing[0]
+        if len(self.stages) + 1 < self.length and 0 < max(levels, len(tree) > 1) == self.task.learner.depth - 1:
+            self.growing.append(self._seedling(len(self.stages) + 1))
+
+    def _seedling(self, number: int) -> _Growing:
+        return _Growing(trees.seedling(), 0, *self.task.learner.draws(number))
 
     def update(self, measure: float, sums: Sequence[np.ndarray]) -> None:
-        """Stop if patience has run out; else add a level to every growing tree, and finish the oldest if it is due."""
-        learner = self.task.learner
+        """Stop if patience has run out; else settle what the histograms allow, and finish the tree if it is due."""
+        learner, own = self.task.learner, self.growing[0]
         if learner.patience is not None and self.stages:
             self.best = min(self.best, (measure, len(self.stages)))
             if len(self.stages) - self.best[1] >= learner.patience:
                 self.length = len(self.stages)
                 return
         rule = SplitRule(l2=learner.l2, min_child_weight=learner.min_child_weight, min_gain=trees.ROUNDING)
-        for i, (own, found) in enumerate(zip(self.growing, sums)):
-            deeper = trees.split_leaves(own.tree, trees.leaves(own.tree), found, learner.cuts, rule)
-            self.growing[i] = own._replace(tree=deeper, passes=own.passes + 1)
-        if self.growing[0].passes == learner.depth:
-            tree = self.growing.pop(0).tree
-            self.stages.append((tree, learner.rate * _leaf_values(learner, tree["sums"])))
-            self.recent.append(self.stages[-1])
+
+        def deeper(tree: np.ndarray, found: np.ndarray) -> np.ndarray:
+            return trees.split_leaves(tree, trees.leaves(tree), found, learner.cuts, rule)
+
+        root = own.tree if own.levels else deeper(trees.seedling(), sums[0].sum(axis=0, keepdims=True))
+        if all(root[field][0] == own.tree[field][0] for field in ("input", "cut")):
+            tree, levels = deeper(own.tree, sums[0]), max(own.levels, 1) + 1
+        else:
+            tree, levels = root, 1
+        if tree["level"].max() == levels < learner.depth:
+            self.growing = [own._replace(tree=tree, levels=levels)]
+            return
+        self.stages.append(_stage(learner, tree))
+        self.recent.append(self.stages[-1])
+        self.growing = [then._replace(tree=deeper(then.tree, found)) for then, found in zip(self.growing[1:], sums[1:])]
+
+
+def _stage(learner: BoostingLearner, tree: np.ndarray) -> Stage:
+    return tree, learner.rate * _leaf_values(learner, tree["sums"])
 
 
 def _boost(blocks: RowBlocks, cuts: CutPoints, lengths: dict[_Task, int]) -> list[BoostedTrees]:
-    """Run fits side by side. The cached blocks hold the rows' cells and, as their state, one margin per fit."""
+    """Run fits side by side. The rows' cells are cached once, and beside them one margin per fit."""
     fits = [_Fit(task, length) for task, length in lengths.items()]
-    starts = _starting_margins(blocks, list(lengths))
-
-    def prepare(block: Block) -> Block:
-        return block._replace(x=cuts.cells(block.x), state=np.outer(starts, np.ones(len(block.y))).astype(np.float32))
-
-    rows, passes = blocks.map(prepare).persist(), 0
-    try:
-        while running := {i: fit for i, fit in enumerate(fits) if fit.running}:
-            passes, earlier = passes + 1, rows
-            if passes % PASSES_PER_UPDATE == 0:
-                update = partial(_update_margins, {i: fit.hand_over() for i, fit in running.items()})
-                rows = rows.map(update).persist(checkpoint=passes % (PASSES_PER_UPDATE * UPDATES_PER_CHECKPOINT) == 0)
-            for fit in running.values():
-                fit.plant()
-            orders = [(i, fit.task, fit.recent, fit.growing) for i, fit in running.items()]
-            for fit, sums in zip(running.values(), rows.total(partial(_tally, orders))):
-                fit.update(*sums)
-            if earlier is not rows:
-                earlier.unpersist()
-    finally:
-        rows.unpersist()
+    with blocks.map(lambda block: block._replace(x=cuts.cells(block.x))) as cells:
+        starts = _starting_margins(cells, list(lengths))
+        margins, passes = cells.map(lambda block: np.outer(starts, np.ones(len(block.y))).astype(np.float32)), 0
+        try:
+            while running := {i: fit for i, fit in enumerate(fits) if fit.running}:
+                earlier = margins
+                if passes % PASSES_PER_UPDATE == 0:
+                    update = partial(_updated_margins, {i: fit.hand_over() for i, fit in running.items()})
+                    due = (passes // PASSES_PER_UPDATE + 1) % UPDATES_PER_CHECKPOINT == 0
+                    margins = cells.with_state(margins).map(update).persist(checkpoint=due)
+                    rows = cells.with_state(margins)
+                for fit in running.values():
+                    fit.plant()
+                orders = [(i, fit.task, fit.recent, fit.growing) for i, fit in running.items()]
+                for fit, sums in zip(running.values(), rows.total(partial(_tally, orders))):
+                    fit.update(*sums)
+                passes += 1
+                if earlier is not margins:
+                    earlier.unpersist()
+        finally:
+            margins.unpersist()
     return [BoostedTrees(cuts, start, fit.stages) for start, fit in zip(starts, fits)]
 
 
@@ -247,7 +282,7 @@ def _starting_margins(blocks: RowBlocks, tasks: Sequence[_Task]) -> list[float]:
             return math.log(max(sums.real, 1) / max(sums.imag - sums.real, 1))
         return sums.real / max(sums.imag, 1) if objective == SQUARED_ERROR else 0.0
 
-    totals = blocks.total(lambda block: [task.weights(block)[0] @ (block.y + 1j) for task in tasks])
+    totals = blocks.total(lambda block: [own.weights(block, fold)[0] @ (block.y + 1j) for own, fold in tasks])
     return [start(task.learner.objective, sums) for task, sums in zip(tasks, totals)]
 
 
@@ -258,11 +293,11 @@ def _tally(orders: Sequence[tuple], block: Block) -> list[tuple]:
     ]
 
 
-def _update_margins(recent: dict[int, list[Stage]], block: Block) -> Block:
+def _updated_margins(recent: dict[int, list[Stage]], block: Block) -> np.ndarray:
     margins = block.state.copy()
     for i, stages in recent.items():
         _add_stages(margins[i], stages, block.x)
-    return block._replace(state=margins)
+    return margins
 
 
 def _add_stages(margin: np.ndarray, stages: Sequence[Stage], cells: np.ndarray) -> np.ndarray:

@@ -5,10 +5,9 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import SparkSession
 
 from oddsmith.models.boosting import BoostedTrees, gradient_boosting, second_order_boosting
-from oddsmith.models.forest import random_forest
+from oddsmith.models.forest import ForestLearner
 from oddsmith.models.kernel import KernelModel, calibrate, fit_kernel_svm
 from oddsmith.models.linear import fit_logistic, tune_logistic
 from oddsmith.models.search import TUNING_FOLDS, Model, Trial, Tuned
@@ -36,18 +35,18 @@ class Members:
         return np.column_stack([model.probability(x) for model in self.models])
 
 
-def fit_members(spark: SparkSession, blocks: RowBlocks, cuts: CutPoints, held_out: Sequence[int]) -> list[Members]:
-    """One set of members for each fold in ``held_out``, trained without that fold."""
+def fit_members(forest: ForestLearner, blocks: RowBlocks, cuts: CutPoints, held_out: Sequence[int]) -> list[Members]:
+    """One set of members per fold in ``held_out``, trained without it. ``forest`` has the rows of ``blocks``."""
 
     def svm(fold: int) -> KernelModel:
         return calibrate(blocks, fit_kernel_svm(blocks, [Trial(MEMBER_SVM, fold)])[0], fold)
 
     fits = [
-        partial(random_forest(cuts), blocks, [Trial(MEMBER_FOREST, fold) for fold in held_out]),
+        partial(forest, blocks, [Trial(MEMBER_FOREST, fold) for fold in held_out]),
         partial(second_order_boosting(cuts), blocks, [Trial(MEMBER_BOOSTING, fold) for fold in held_out]),
         *(partial(svm, fold) for fold in held_out),
     ]
-    forests, boosted, *svms = concurrently(spark, fits)
+    forests, boosted, *svms = concurrently(forest.rows.sparkSession, fits)
     return [Members(models) for models in zip(forests, boosted, svms)]
 
 
@@ -63,9 +62,9 @@ class Blend:
         return {"member_p": member_p, "p_bad": member_p @ self.weights}
 
 
-def fit_blend(spark: SparkSession, blocks: RowBlocks, cuts: CutPoints, member_fold: int, weight_fold: int) -> Blend:
+def fit_blend(forest: ForestLearner, blocks: RowBlocks, cuts: CutPoints, member_fold: int, weight_fold: int) -> Blend:
     """Train the members on one of two folds, and weigh them by a logistic regression on the other."""
-    (members,) = fit_members(spark, blocks, cuts, [weight_fold])
+    (members,) = fit_members(forest, blocks, cuts, [weight_fold])
     with blocks.map(lambda block: block._replace(x=members.probabilities(block.x)), MEMBERS) as opinions:
         (judge,) = fit_logistic(opinions, [Trial({"c": BLEND_C}, member_fold)])
     return Blend(members, judge.weights / judge.weights.sum())
@@ -96,9 +95,9 @@ class Stack:
         return {"member_p": member_p, "p_bad": self.top.model.probability(np.hstack([x, member_p]))}
 
 
-def fit_stack(spark: SparkSession, blocks: RowBlocks, cuts: CutPoints, folds: int) -> Stack:
+def fit_stack(forest: ForestLearner, blocks: RowBlocks, cuts: CutPoints, folds: int) -> Stack:
     """Train the members once per left-out fold, and the top model on their out-of-fold probabilities."""
-    members = fit_members(spark, blocks, cuts, range(1, folds + 1))
+    members = fit_members(forest, blocks, cuts, range(1, folds + 1))
 
     def extend(block: Block) -> Block:
         x = np.hstack([block.x, out_of_fold(members, block.x, block.fold)])

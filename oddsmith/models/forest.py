@@ -1,139 +1,119 @@
-"""Decision trees and random forests.
+"""Decision trees and random forests, trained by MLlib.
 
-All trees of all trials grow together, one level per pass. A shallower or smaller forest is a part of a
-deeper and larger one, so trials that differ only in ``depth`` and ``trees`` cost nothing extra.
+A shallower or smaller forest is a part of a deeper and larger one. So a search fits one model per fold
+and class weight, and reads all its other candidates from that model's table of nodes.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import Self
 
 import numpy as np
+from pyspark.ml import Model
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from oddsmith.models import trees
-from oddsmith.models.search import Trial, row_weights
-from oddsmith.models.trees import CutPoints, SplitRule
-from oddsmith.operators.blocks import Block, RowBlocks
+from oddsmith.functions import sql
+from oddsmith.models.prediction import VECTOR
+from oddsmith.models.search import Trial
+from oddsmith.operators.blocks import RowBlocks
+from oddsmith.session import concurrently, hadoop_path, shared_folder
 
-# In a bootstrap sample of many rows, the copies of one row follow a Poisson distribution with mean 1.
-POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(12)])
+MAX_BINS = 254
+# What a task may spend on the histograms of one pass; MLlib takes more passes for more nodes.
+HISTOGRAM_MEGABYTES = 48
+FOREST_LEAF_ROWS = 25
+
+# A row goes ``right`` if its ``input`` is above the ``threshold``. A leaf is its own ``left`` and ``right``.
+NODE = np.dtype([("input", np.intp), ("threshold", float), ("left", np.intp), ("right", np.intp), ("p_bad", float)])
 
 
 @dataclass(frozen=True)
 class Forest:
-    """One or more classification trees."""
+    """The top ``depth`` levels of one or more trees, as arrays for use inside tasks."""
 
-    cuts: CutPoints
     trees: list[np.ndarray]
+    depth: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, model: Model) -> Self:
+        """Read the node table of an MLlib tree or forest, which MLlib gives out only by saving it."""
+        folder = f"{shared_folder(spark)}/trees-{uuid.uuid4().hex}"
+        model.save(folder)
+        stored = spark.read.parquet(f"{folder}/data")
+        nodes = stored.selectExpr(["treeID", "nodeData.*"] if "treeID" in stored.columns else ["0 AS treeID", "*"])
+        table = nodes.selectExpr(
+            "treeID",
+            "id",
+            "greatest(split.featureIndex, 0) AS input",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+            "if(leftChild < 0, id, leftChild) AS left",
+            "if(rightChild < 0, id, rightChild) AS right",
+            "coalesce(try_divide(get(impurityStats, 1), impurityStats[0] + get(impurityStats, 1)), 0) AS p_bad",
+        ).toArrow()
+        file_system, made_here = hadoop_path(spark, folder)
+        file_system.delete(made_here, True)
+        table = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
+        records = np.rec.fromarrays([table[name].to_numpy() for name in NODE.names], NODE).view(NODE, np.ndarray)
+        return cls(np.split(records, np.flatnonzero(table["id"].to_numpy() == 0)[1:]), model.getMaxDepth())
 
     def probability(self, x: np.ndarray) -> np.ndarray:
         """The weighted bad share of the row's leaf, averaged over the trees."""
-        cells = self.cuts.cells(x)
-        return sum(_bad_shares(tree).take(trees.descend(tree, cells)) for tree in self.trees) / len(self.trees)
-
-    def importances(self) -> np.ndarray:
-        """Each input's share of the impurity that a tree's splits remove, averaged; all 0 without any gain."""
-        gains = [np.bincount(tree["input"], tree["gain"], len(self.cuts.thresholds)) for tree in self.trees]
-        shares = [own / own.sum() for own in gains if own.any()]
-        return np.mean(shares, axis=0) if shares else gains[0]
+        values, rows, total = x.ravel("F"), np.arange(len(x)), np.zeros(len(x))
+        for tree in self.trees:
+            at, starts = np.zeros(len(x), dtype=np.intp), tree["input"] * len(x)
+            for _ in range(self.depth):
+                at = np.where(values[starts[at] + rows] > tree["threshold"][at], tree["right"][at], tree["left"][at])
+            total += tree["p_bad"][at]
+        return total / len(self.trees)
 
 
 @dataclass(frozen=True)
 class ForestLearner:
-    """Fits forests; a trial's settings override the fields. The defaults give one plain Gini tree.
+    """Fits on labelled ``rows`` with a ``fold``. The settings are ``depth``, ``bad_weight`` and maybe ``trees``.
 
-    Each split chooses among a random ``input_share`` of the inputs, and nodes that weigh less than
-    ``min_split_weight`` stay leaves.
+    Without ``trees`` the model is one Gini tree. With them it is a forest of bootstrapped entropy trees
+    whose splits each see 80% of the inputs.
     """
 
-    cuts: CutPoints
-    trees: int = 1
-    depth: int = 5
-    bad_weight: float = 1
-    entropy: bool = False
-    bootstrap: bool = False
-    input_share: float = 1.0
-    min_split_weight: float = 0
+    rows: DataFrame
+    inputs: Sequence[str]
+    max_bins: int = MAX_BINS
     seed: int = 0
 
-    def __call__(self, blocks: RowBlocks, trials: Sequence[Trial]) -> list[Forest]:
-        wanted = [(replace(self, **trial.settings), trial.held_out) for trial in trials]
-        families = [(replace(learner, trees=0, depth=0), held_out) for learner, held_out in wanted]
-        depths: dict[_Sapling, int] = {}
-        for (learner, _), family in zip(wanted, families):
-            for number in range(learner.trees):
-                sapling = _Sapling(*family, number)
-                depths[sapling] = max(learner.depth, depths.get(sapling, 0))
-        cuts = self.cuts
-        with blocks.map(lambda block: block._replace(x=cuts.cells(block.x))) as cells:
-            grown = dict(zip(depths, _grow(cells, list(depths), list(depths.values()))))
+    def fit(self, trial: Trial) -> Model:
+        """The MLlib model of one trial."""
+        settings = trial.settings
+        train = self.rows if trial.held_out is None else self.rows.where(F.col("fold") != trial.held_out)
+        weighted = train.select(
+            F.col("is_bad").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
+            F.when(F.col("is_bad") == 1, settings["bad_weight"]).otherwise(1).alias("weight"),
+            array_to_vector(F.array(*map(sql.quote, self.inputs))).alias(VECTOR),
+        )
+        if "trees" in settings:
+            learner = RandomForestClassifier(numTrees=settings["trees"], minInstancesPerNode=FOREST_LEAF_ROWS)
+            learner.setImpurity("entropy").setFeatureSubsetStrategy("0.8")
+        else:
+            learner = DecisionTreeClassifier()
+        learner.setParams(featuresCol=VECTOR, weightCol="weight", maxDepth=settings["depth"], seed=self.seed)
+        return learner.setParams(maxBins=self.max_bins, maxMemoryInMB=HISTOGRAM_MEGABYTES).fit(weighted)
+
+    def __call__(self, _: RowBlocks, trials: Sequence[Trial]) -> list[Forest]:
+        """One model per trial, for a search whose blocks hold the same rows."""
+        families = [(trial.held_out, trial.settings["bad_weight"]) for trial in trials]
+
+        def grow_largest(family: tuple) -> Forest:
+            own = [trial.settings for trial, other in zip(trials, families) if other == family]
+            largest = {name: max(settings[name] for settings in own) for name in own[0]}
+            return Forest.of(self.rows.sparkSession, self.fit(Trial(largest, family[0])))
+
+        distinct = list(dict.fromkeys(families))
+        grown = dict(zip(distinct, concurrently(self.rows.sparkSession, [partial(grow_largest, f) for f in distinct])))
         return [
-            Forest(cuts, [trees.pruned(grown[_Sapling(*family, i)], learner.depth) for i in range(learner.trees)])
-            for (learner, _), family in zip(wanted, families)
+            Forest(grown[family].trees[: trial.settings.get("trees")], trial.settings["depth"])
+            for trial, family in zip(trials, families)
         ]
-
-
-def random_forest(cuts: CutPoints, **settings) -> ForestLearner:
-    """The forest used for risk models: bootstrapped entropy trees whose splits see 80% of the inputs."""
-    return ForestLearner(cuts, entropy=True, bootstrap=True, input_share=0.8, min_split_weight=50, **settings)
-
-
-class _Sapling(NamedTuple):
-    """One tree to grow. Its ``number`` in the forest seeds its bootstrap sample and its choice of inputs."""
-
-    learner: ForestLearner
-    held_out: int | None
-    number: int
-
-    def figures(self, block: Block) -> np.ndarray:
-        """Each row's weighted label and weight."""
-        weight = row_weights(block, self.held_out, self.learner.bad_weight)
-        if self.learner.bootstrap:
-            salt = int(np.random.default_rng([self.learner.seed, self.number]).integers(2**63))
-            weight *= np.searchsorted(POISSON_STEPS, block.uniform(salt))
-        return weight * (block.y + 1j)
-
-    def split(self, tree: np.ndarray, nodes: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        cuts = self.learner.cuts
-        random = np.random.default_rng([self.learner.seed, self.number, len(tree)])
-        places = random.random((len(nodes), len(cuts.thresholds))).argsort(axis=1)
-        allowed = places < max(round(self.learner.input_share * len(cuts.thresholds)), 1)
-        return trees.split_leaves(tree, nodes, sums, cuts, SplitRule(self.learner.entropy), allowed)
-
-    def open_nodes(self, tree: np.ndarray, level: int) -> np.ndarray:
-        """The nodes of a level that hold both classes and are heavy enough to split."""
-        bad, weight = tree["sums"].real, tree["sums"].imag
-        worth_it = (bad > 0) & (bad < weight) & (weight >= self.learner.min_split_weight)
-        return np.flatnonzero((tree["level"] == level) & (worth_it | (level == 0)))
-
-
-def _grow(cells: RowBlocks, saplings: Sequence[_Sapling], depths: Sequence[int]) -> list[np.ndarray]:
-    grown = [trees.seedling() for _ in saplings]
-    for level in range(max(depths)):
-        work = {
-            i: (sapling, grown[i], nodes)
-            for i, sapling in enumerate(saplings)
-            if level < depths[i] and len(nodes := sapling.open_nodes(grown[i], level))
-        }
-        if not work:
-            break
-        for i, tree in cells.total_by_key(partial(_histograms, work), partial(_split, work)).items():
-            grown[i] = tree
-    return grown
-
-
-def _histograms(work: dict[int, tuple], block: Block) -> Iterator[tuple[int, np.ndarray]]:
-    for i, (sapling, tree, nodes) in work.items():
-        figures, all_inputs = sapling.figures(block), range(len(block.x))
-        yield i, trees.histogram(tree, nodes, block.x, figures, sapling.learner.cuts, all_inputs)
-
-
-def _split(work: dict[int, tuple], i: int, sums: np.ndarray) -> np.ndarray:
-    sapling, tree, nodes = work[i]
-    return sapling.split(tree, nodes, sums)
-
-
-def _bad_shares(tree: np.ndarray) -> np.ndarray:
-    return tree["sums"].real / np.maximum(tree["sums"].imag, trees.ROUNDING)

@@ -10,8 +10,8 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 from oddsmith.models.linear import LinearModel, fit_linear_svm, fit_logistic, sigmoid
-from oddsmith.models.search import Trial
-from oddsmith.operators.blocks import Block, RowBlocks
+from oddsmith.models.search import Trial, random_rows
+from oddsmith.operators.blocks import RowBlocks
 
 LANDMARKS = 128
 SMALLEST_EIGENVALUE = 1e-9
@@ -47,7 +47,7 @@ def fit_kernel_svm(blocks: RowBlocks, trials: Sequence[Trial], landmarks: int =
     The landmarks are random rows. If all trials hold out the same fold, none comes from that fold.
     """
     held_out = {trial.held_out for trial in trials}
-    anchors = _random_rows(blocks, landmarks, held_out.pop() if len(held_out) == 1 else None)
+    anchors = random_rows(blocks, landmarks, held_out.pop() if len(held_out) == 1 else None)
     models = {}
     for gamma in {trial.settings["gamma"] for trial in trials}:
         own = [i for i, trial in enumerate(trials) if trial.settings["gamma"] == gamma]
@@ -73,14 +73,3 @@ def _fit_one_kernel(
         KernelModel(landmarks, gamma, LinearModel(whitening @ fitted.weights, fitted.intercept))
         for fitted in fit_linear_svm(mapped, trials)
     ]
-
-
-def _random_rows(blocks: RowBlocks, count: int, held_out: int | None) -> np.ndarray:
-    def lowest(lots: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        winners = np.argsort(lots)[:count]
-        return lots[winners], x[winners]
-
-    def of_block(block: Block) -> tuple[np.ndarray, np.ndarray]:
-        return lowest(block.lot[block.fold != held_out], block.x[block.fold != held_out])
-
-    return blocks.reduce(of_block, lambda a, b: lowest(*map(np.concatenate, zip(a, b))))[1]

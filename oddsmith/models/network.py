@@ -1,7 +1,8 @@
 """A feed-forward network with rectified units and an L2 penalty, neither of which MLlib's perceptron has."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +13,8 @@ from oddsmith.operators.blocks import Block, RowBlocks
 # Adam's decay rates for the mean and the square of the gradient (Kingma and Ba, 2015).
 MEAN_DECAY, SQUARE_DECAY = 0.9, 0.999
 PATIENCE = 10
+BATCH_ROWS = 200
+VALIDATION_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -46,32 +49,54 @@ def fit_network(
     hidden: Sequence[int] = (50, 50),
     l2: float = 0.01,
     max_passes: int = 300,
-    rate: float = 0.02,
-    tolerance: float = 1e-3,
+    rate: float = 0.003,
+    tolerance: float = 1e-4,
     seed: int = 0,
 ) -> Network:
-    """Minimise the mean log loss plus ``l2`` times half the squared weights, with one Adam step per pass.
+    """Train by Adam on batches of 200 rows, on their summed log loss plus ``l2`` times half the squared weights.
 
-    Training ends early when ten passes in a row fail to lower that objective by ``tolerance``.
+    In a pass every task steps through its own rows from the same start, and the results are averaged
+    (McDonald et al., 2010). A tenth of the rows, drawn by their keys, is set aside. Training ends when ten
+    passes in a row fail to lower their mean loss by ``tolerance``, and the best network is returned.
     """
     random = np.random.default_rng(seed)
     layers = [
         np.vstack([random.normal(0, np.sqrt(2 / (below + units)), (below, units)), np.zeros(units)])
         for below, units in pairwise([blocks.width, *hidden, 1])
     ]
-    means, squares = ([np.zeros_like(layer) for layer in layers] for _ in range(2))
-    best, best_pass = np.inf, 0
-    for step in range(1, max_passes + 1):
-        rows, loss, gradients = blocks.total(Network(layers).backpropagate)
-        objective = loss / rows + l2 / 2 * sum((layer[:-1] ** 2).sum() for layer in layers)
-        if objective < best - tolerance:
-            best, best_pass = objective, step
-        elif step - best_pass >= PATIENCE:
+    # Per layer, the weights lie on top of Adam's two running means.
+    state, steps = [np.stack([layer, 0 * layer, 0 * layer]) for layer in layers], 0.0
+    salt, best = int(random.integers(2**63)), (np.inf, 0, Network(layers))
+    for number in range(max_passes):
+        one_pass = partial(_local_pass, state, steps, l2, rate, salt, int(random.integers(2**63)))
+        checked, loss, rows, all_steps, states = blocks.total_by_task(one_pass)
+        if not checked or not rows:
+            raise ValueError("a network needs enough rows, with keys, to set a tenth of them aside")
+        if loss / checked < best[0] - tolerance:
+            best = loss / checked, number, Network([own[0] for own in state])
+        elif number - best[1] >= PATIENCE:
             break
-        for layer, summed, mean, square in zip(layers, gradients, means, squares):
-            gradient = summed / rows
-            gradient[:-1] += l2 * layer[:-1]
-            mean += (1 - MEAN_DECAY) * (gradient - mean)
-            square += (1 - SQUARE_DECAY) * (gradient**2 - square)
-            layer -= rate * mean / (1 - MEAN_DECAY**step) / (np.sqrt(square / (1 - SQUARE_DECAY**step)) + 1e-8)
-    return Network(layers)
+        state, steps = [own / rows for own in states], all_steps / rows
+    return best[2]
+
+
+def _local_pass(
+    start: list[np.ndarray], steps: float, l2: float, rate: float, salt: int, shuffle: int, blocks: Iterator[Block]
+) -> Iterator[tuple]:
+    """A task's validation rows and their loss at the start; its training rows, and times those its steps and state."""
+    state, checked, loss, rows = [own.copy() for own in start], 0, 0.0, 0
+    before, network = Network([own[0] for own in start]), Network([own[0] for own in state])
+    for block in blocks:
+        aside = block.uniform(salt) < VALIDATION_SHARE
+        loss += log_loss(before.activations(block.x[aside])[-1], block.y[aside])[0].sum()
+        order = np.flatnonzero(~aside)[np.argsort(block.uniform(shuffle)[~aside])]
+        checked, rows = checked + aside.sum(), rows + len(order)
+        for first in range(0, len(order), BATCH_ROWS):
+            batch, steps = order[first : first + BATCH_ROWS], steps + 1
+            _, _, gradients = network.backpropagate(block._replace(x=block.x[batch], y=block.y[batch]))
+            for (layer, mean, square), gradient in zip(state, gradients):
+                gradient[:-1] += l2 * layer[:-1]
+                mean += (1 - MEAN_DECAY) * (gradient - mean)
+                square += (1 - SQUARE_DECAY) * (gradient**2 - square)
+                layer -= rate * mean / (1 - MEAN_DECAY**steps) / (np.sqrt(square / (1 - SQUARE_DECAY**steps)) + 1e-8)
+    yield checked, loss, rows, rows * steps, [rows * own for own in state]

@@ -4,7 +4,9 @@ from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml import Transformer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions import sql
@@ -13,6 +15,8 @@ from oddsmith.session import ship_package
 # Matrix kernels sum the last few rows of a batch in another order than the rest. Padding batches to a
 # multiple of this size gives equal inputs equal predictions down to the last bit.
 BATCH_MULTIPLE = 192
+# The column from which MLlib models read their inputs.
+VECTOR = "_inputs"
 
 
 def with_predictions(
@@ -37,6 +41,12 @@ def with_predictions(
     return packed.select("*", "_outputs.*").drop("_outputs")
 
 
+def with_mllib_probability(df: DataFrame, vector: Column, model: Transformer) -> DataFrame:
+    """Add ``p_bad`` from an MLlib classifier, without leaving the JVM."""
+    scored = model.transform(df.withColumn(VECTOR, vector))
+    return scored.select(*map(sql.quote, df.columns), vector_to_array("probability")[1].alias("p_bad"))
+
+
 def _column(values: np.ndarray) -> pa.Array:
     if values.ndim == 1:
         return pa.array(values)

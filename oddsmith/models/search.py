@@ -42,6 +42,16 @@ def grid(**axes: Iterable) -> list[Settings]:
     return [dict(zip(axes, values)) for values in product(*axes.values())]
 
 
+def axis_by_axis(axes: Mapping[str, Iterable], start: Settings, *steps: Sequence[str]) -> list[list[Settings]]:
+    """Stages for :func:`tune` that each try every value of the axes in one of ``steps``.
+
+    Axes that are still to come stay at ``start``. So held-out scores decide what is skipped, and every
+    value of every axis can win.
+    """
+    first, *later = (grid(**{name: axes[name] for name in step}) for step in steps)
+    return [[{name: change.get(name, start.get(name)) for name in axes} for change in first], *later]
+
+
 @dataclass(frozen=True)
 class Tuned:
     """The best settings, their model refitted on all rows, and the mean held-out score of all that were tried."""
@@ -71,12 +81,13 @@ def tune(
     stages: Sequence[Sequence[Settings]],
     metric: str = "f1",
     folds: int = TUNING_FOLDS,
+    refit: Callable[[Trial], object] | None = None,
 ) -> Tuned:
     """Choose settings by cross-validation on the blocks' folds, then refit them on all rows.
 
     Each stage lists candidates, which inherit what they leave open from the best so far; one stage
     with a whole grid is an exhaustive search. Ties go to the earlier candidate. ``metric`` is 'f1' (of
-    the bad class), 'accuracy' or 'auc'.
+    the bad class), 'accuracy' or 'auc'. Only the winner is refitted, by ``refit`` or else by the learner.
     """
     scores: list[tuple[Settings, float]] = []
     best: Settings = {}
@@ -84,31 +95,49 @@ def tune(
         tried = [settings for settings, _ in scores]
         candidates = [settings for change in stage if (settings := {**best, **change}) not in tried]
         trials = [Trial(settings, fold) for settings in candidates for fold in range(1, folds + 1)]
-        # With a single stage the refits ride along, which halves the number of passes.
-        refits = [Trial(settings) for settings in candidates] if len(stages) == 1 else []
-        models = learner(blocks, trials + refits) if trials else []
-        means = held_out_scores(blocks, trials, models[: len(trials)], metric).reshape(-1, folds).mean(axis=1)
-        scores += zip(candidates, means.tolist())
-        best = max(scores, key=lambda entry: entry[1])[0]
-    final = models[len(trials) + candidates.index(best)] if refits else learner(blocks, [Trial(best)])[0]
-    return Tuned(best, final, scores, metric)
+        if trials:
+            means = held_out_scores(blocks, trials, learner(blocks, trials), metric).reshape(-1, folds).mean(axis=1)
+            scores += zip(candidates, means.tolist())
+            best = max(scores, key=lambda entry: entry[1])[0]
+    return Tuned(best, refit(Trial(best)) if refit else learner(blocks, [Trial(best)])[0], scores, metric)
 
 
 def held_out_scores(blocks: RowBlocks, trials: Sequence[Trial], models: Sequence[Model], metric: str) -> np.ndarray:
-    """Score every model on the fold that its trial held out, all in one pass."""
-    score, buckets = _METRICS[metric]
+    """Score every model on the fold that its trial held out, all in the same passes.
+
+    AUC is taken over buckets at the model's own quantiles, however close together its probabilities lie.
+    """
+    if metric == "auc":
+        probes = random_rows(blocks, AUC_BUCKETS)
+        edges = np.array([np.sort(model.probability(probes)) for model in models])
+    else:
+        edges = np.full((len(models), 1), 0.5)
+    buckets = edges.shape[1] + 1
 
     def tally(block: Block) -> np.ndarray:
         counts = np.zeros((len(models), 2, buckets))
         for fold in np.unique(block.fold):
             x, y = block.x[block.fold == fold], block.y[block.fold == fold].astype(int)
-            for own, trial, model in zip(counts, trials, models):
+            for own, own_edges, trial, model in zip(counts, edges, trials, models):
                 if trial.held_out == fold:
-                    bucket = np.clip(np.ceil(model.probability(x) * buckets) - 1, 0, buckets - 1).astype(int)
+                    bucket = np.searchsorted(own_edges, model.probability(x))
                     own += np.bincount(y * buckets + bucket, minlength=2 * buckets).reshape(2, buckets)
         return counts
 
-    return np.array([score(good, bad) for good, bad in blocks.total(tally)])
+    return np.array([_METRICS[metric](good, bad) for good, bad in blocks.total(tally)])
+
+
+def random_rows(blocks: RowBlocks, count: int, held_out: int | None = None) -> np.ndarray:
+    """The inputs of the ``count`` rows with the lowest lots outside the fold ``held_out``."""
+
+    def lowest(lots: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        winners = np.argsort(lots)[:count]
+        return lots[winners], x[winners]
+
+    def of_block(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        return lowest(block.lot[block.fold != held_out], block.x[block.fold != held_out])
+
+    return blocks.reduce(of_block, lambda a, b: lowest(*map(np.concatenate, zip(a, b))))[1]
 
 
 def _f1(good: np.ndarray, bad: np.ndarray) -> float:
@@ -123,4 +152,4 @@ def _auc(good: np.ndarray, bad: np.ndarray) -> float:
     return (bad * (good.cumsum() - good / 2)).sum() / max(good.sum() * bad.sum(), 1)
 
 
-_METRICS = {"f1": (_f1, 2), "accuracy": (_accuracy, 2), "auc": (_auc, AUC_BUCKETS)}
+_METRICS = {"f1": _f1, "accuracy": _accuracy, "auc": _auc}

@@ -1,21 +1,24 @@
-"""What forests and boosted models share: binary trees that are grown from histograms.
+"""Binary trees that are grown from histograms, for boosting and for importances that need exact ties.
 
-Every input is cut into a few dozen cells. To grow a level, each task sums two figures per node, input
+Every input is cut into up to 254 cells. To grow a level, each task sums two figures per node, input
 and cell: a row's *pull* (its weighted label or negative gradient) and its *weight*. They travel as the
 real and imaginary part of one complex number, which lets NumPy add both in a single sweep.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from oddsmith.functions import sql
+from oddsmith.operators.blocks import Block, RowBlocks
 from oddsmith.operators.quantiles import Run, SortedValues, sorted_values
 
-MAX_CUTS = 253
+MAX_CELLS = 254
+MAX_CUTS = MAX_CELLS - 1
 NO_CUT = 255
 ROUNDING = 1e-12
 
@@ -42,18 +45,16 @@ class CutPoints:
         self.input_of = np.repeat(np.arange(len(cells)), cells)
 
     @classmethod
-    def of(cls, df: DataFrame, inputs: Sequence[str], max_cells: int = 32) -> Self:
-        """Thresholds that give cells of similar size, or a cell to every value of an input that has few."""
+    def of(cls, df: DataFrame, inputs: Sequence[str], max_cells: int = MAX_CELLS) -> Self:
+        """A cell for every value of an input that has few. Otherwise a heavy value gets a cell of its
+        own, and the other cells divide the remaining rows evenly, however few those are."""
 
         def too_coarse(_: int, column: SortedValues) -> list[Run]:
-            return [run for run in column.runs if len(column.runs) <= max_cells or run.rows > column.n / max_cells]
+            share = _fair_share(np.array([run.rows for run in column.runs]), max_cells)
+            return [run for run in column.runs if len(column.runs) < max_cells or run.rows > 2 * share]
 
-        def thresholds(column: SortedValues) -> list[float]:
-            if len(column.runs) <= max_cells:
-                return [run.largest for run in column.runs[:-1]]
-            return sorted({column.run_at(column.n * i // max_cells).largest for i in range(1, max_cells)})
-
-        return cls([thresholds(own) for own in sorted_values(df, [sql.as_number(df, c) for c in inputs], too_coarse)])
+        found = sorted_values(df, [sql.as_number(df, name) for name in inputs], too_coarse, fineness=16)
+        return cls([[column.runs[end].largest for end in _cell_ends(column, max_cells)] for column in found])
 
     def cells(self, x: np.ndarray) -> np.ndarray:
         """The cell of every value, with one row per input."""
@@ -63,22 +64,38 @@ class CutPoints:
         return cells
 
 
+def _fair_share(rows: np.ndarray, cells: int) -> float:
+    """The rows per cell when a run that is larger than that uses up only one cell."""
+    falling = np.sort(rows)[::-1]
+    remaining = (falling.sum() - falling.cumsum() + falling)[:cells]
+    return float((remaining / (cells - np.arange(len(remaining)))).min())
+
+
+def _cell_ends(column: SortedValues, cells: int) -> Sequence[int]:
+    """The runs after which a cell ends, but for the last."""
+    rows = np.array([run.rows for run in column.runs])
+    if len(rows) <= cells:
+        return range(len(rows) - 1)
+    largest = np.argsort(-rows, kind="stable")[: cells // 4]
+    heavy = largest[rows[largest] > 2 * _fair_share(rows, cells)]
+    ends = {*(heavy - 1), *heavy} - {-1, len(rows) - 1}
+    rows[heavy], shares = 0, cells - len(ends)
+    filled = np.minimum(rows, _fair_share(rows, shares)).cumsum()
+    return sorted({*ends, *np.searchsorted(filled, filled[-1] * np.arange(1, shares) / shares)} - {len(rows) - 1})
+
+
 @dataclass(frozen=True)
 class SplitRule:
-    """How splits are judged. Without ``entropy`` the gain is the drop in squared error, which for 0/1
-    labels is Gini impurity and for gradients is the second-order gain with penalty ``l2``."""
+    """How splits are judged. The gain is the drop in squared error, which for 0/1 labels is Gini
+    impurity and for gradients is the second-order gain with penalty ``l2``."""
 
-    entropy: bool = False
     l2: float = 0.0
     min_child_weight: float = 0.0
     min_gain: float = -np.inf
 
     def merit(self, sums: np.ndarray) -> np.ndarray:
         """What a node is worth as a leaf; a split gains its children's merits less its own."""
-        pull, weight = sums.real, np.maximum(sums.imag, ROUNDING)
-        if not self.entropy:
-            return pull * pull / (weight + self.l2)
-        return sum(part * np.log(np.maximum(part / weight, ROUNDING)) for part in (pull, weight - pull))
+        return sums.real * sums.real / (np.maximum(sums.imag, ROUNDING) + self.l2)
 
 
 def seedling() -> np.ndarray:
@@ -90,14 +107,6 @@ def leaves(tree: np.ndarray) -> np.ndarray:
     return np.flatnonzero(tree["cut"] == NO_CUT)
 
 
-def pruned(tree: np.ndarray, depth: int) -> np.ndarray:
-    """The top ``depth`` levels of a tree that was grown level by level."""
-    top = tree[tree["level"] <= depth]
-    last = np.flatnonzero(top["level"] == depth)
-    top["left"][last], top["cut"][last], top["gain"][last] = last, NO_CUT, 0
-    return top
-
-
 def descend(tree: np.ndarray, cells: np.ndarray) -> np.ndarray:
     """The leaf of each row."""
     left, cut, count = tree["left"], tree["cut"], cells.shape[1]
@@ -124,17 +133,10 @@ def histogram(
     return sums.reshape(len(nodes), width)
 
 
-def split_leaves(
-    tree: np.ndarray,
-    nodes: np.ndarray,
-    sums: np.ndarray,
-    cuts: CutPoints,
-    rule: SplitRule,
-    allowed: np.ndarray | None = None,
-) -> np.ndarray:
+def split_leaves(tree: np.ndarray, nodes: np.ndarray, sums: np.ndarray, cuts: CutPoints, rule: SplitRule) -> np.ndarray:
     """The tree with each of ``nodes`` split at its best cut, given their :func:`histogram`.
 
-    ``allowed`` says per node which inputs it may use. Ties go to the first input and the lowest cut.
+    Ties go to the first input and the lowest cut.
     """
     running = sums.cumsum(axis=1)
     before = np.column_stack([np.zeros(len(nodes)), running[:, cuts.starts[1:] - 1]])
@@ -145,8 +147,6 @@ def split_leaves(
 
     lighter = np.minimum(left.imag, right.imag)
     possible = (lighter > 1e3 * ROUNDING * total.imag) & (lighter >= rule.min_child_weight)
-    if allowed is not None:
-        possible &= allowed[:, cuts.input_of]
     parent = rule.merit(total)
     gains = np.where(possible, rule.merit(left) + rule.merit(right) - parent, -np.inf)
     top = gains.max(axis=1, keepdims=True)
@@ -165,3 +165,18 @@ def split_leaves(
     children["level"] = np.repeat(tree["level"][parents] + 1, 2)
     children["left"], children["cut"] = np.arange(len(tree), len(grown)), NO_CUT
     return grown
+
+
+def gini_tree(blocks: RowBlocks, cuts: CutPoints, depth: int) -> np.ndarray:
+    """One classification tree, grown with a pass per level. Unlike MLlib's, it keeps splits that change no verdict."""
+
+    def tally(tree: np.ndarray, nodes: np.ndarray, block: Block) -> np.ndarray:
+        return histogram(tree, nodes, cuts.cells(block.x), block.y + 1j, cuts, range(len(cuts.thresholds)))
+
+    tree, nodes = seedling(), np.zeros(1, dtype=int)
+    for level in range(1, depth + 1):
+        if len(nodes):
+            tree = split_leaves(tree, nodes, blocks.total(partial(tally, tree, nodes)), cuts, SplitRule())
+            bad, rows = tree["sums"].real, tree["sums"].imag
+            nodes = np.flatnonzero((tree["level"] == level) & (bad > 0) & (bad < rows))
+    return tree

@@ -6,16 +6,15 @@ where the library uses RDDs. A DataFrame has no tree reduction, and planning a n
 several hundred passes would double the time that a pass takes.
 """
 
-import gc
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
-from functools import cache
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame
 
 from oddsmith.functions import sql
@@ -45,7 +44,8 @@ class RowBlocks:
     """The rows of a DataFrame in blocks. Inside a ``with`` statement they are cached."""
 
     def __init__(self, rdd: RDD, width: int):
-        self._rdd = rdd
+        # Blocks travel one by one, so that Spark can pair them with those of another RDD as they are.
+        self._rdd = rdd._reserialize(BatchedSerializer(CPickleSerializer(), 1))
         self.width = width
 
     @classmethod
@@ -86,62 +86,47 @@ class RowBlocks:
 
     def map(self, change: Callable[[Block], Block], width: int | None = None) -> Self:
         """Blocks that are changed on the fly; ``width`` is their number of inputs if that differs."""
-        return type(self)(self._rdd.map(lambda fields: change(_open(fields))), width or self.width)
+        return type(self)(self._rdd.map(change), width or self.width)
 
-    def reduce(self, summarise: Callable[[Block], Any], merge: Callable[[Any, Any], Any]) -> Any:
-        """One pass: the merged summaries of all blocks, or None if there are no rows."""
+    def with_state(self, states: Self) -> Self:
+        """These blocks, each with its ``state`` from arrays that :meth:`map` made of the same rows.
 
-        def combine(left, right):
-            if left is None or right is None:
-                return right if left is None else left
-            return merge(left, right)
+        That lets a fit cache its unchanging inputs once, and only its state again and again.
+        """
+        paired = self._rdd.zip(states._rdd)
+        return type(self)(paired.map(lambda pair: pair[0]._replace(state=pair[1])), self.width)
 
-        depth = math.ceil(math.log(max(self._rdd.getNumPartitions(), 2), MERGE_FAN_IN))
-        summaries = self._rdd.map(lambda fields: summarise(_open(fields)))
-        return summaries.treeAggregate(None, combine, combine, depth)
+    def reduce(self, summarise: Callable[[Block], Any], merge: Callable[[Any, Any], Any]) -> Any:
+        """One pass: the merged summaries of all blocks, or None if there are no rows."""
+        return _merged(self._rdd.map(summarise), merge)
 
     def total(self, summarise: Callable[[Block], Any]) -> Any:
         """One pass that adds up arrays, or equally shaped nested lists of arrays."""
-        total = self.reduce(summarise, _add)
+        return self.total_by_task(lambda blocks: map(summarise, blocks))
+
+    def total_by_task(self, summarise: Callable[[Iterator[Block]], Iterable]) -> Any:
+        """Like :meth:`total`, for a function that walks through all the blocks of a task."""
+        total = _merged(self._rdd.mapPartitions(summarise), _add)
         if total is None:
             raise ValueError("there are no rows to fit on")
         return total
 
-    def total_by_key(
-        self, summarise: Callable[[Block], Iterator[tuple[int, np.ndarray]]], finish: Callable[[int, np.ndarray], Any]
-    ) -> dict[int, Any]:
-        """One pass for sums too large to collect: executors add them up and ``finish`` each into a small result."""
-        sums = self._rdd.flatMap(lambda fields: summarise(_open(fields)))
-        while sums.getNumPartitions() > MERGE_FAN_IN:
-            sums = _merge_partitions(sums)
-        finished = sums.reduceByKey(_add, min(self._rdd.getNumPartitions(), MERGE_FAN_IN))
-        return finished.map(lambda pair: (pair[0], finish(*pair))).collectAsMap()
 
+def _merged(summaries: RDD, merge: Callable[[Any, Any], Any]) -> Any:
+    def combine(left, right):
+        if left is None or right is None:
+            return right if left is None else left
+        return merge(left, right)
 
-def _merge_partitions(sums: RDD) -> RDD:
-    """One level of a tree reduction by key, so that no task has to fetch from all the others."""
-    groups = math.ceil(sums.getNumPartitions() / MERGE_FAN_IN)
-    grouped = sums.mapPartitionsWithIndex(lambda i, pairs: (((i % groups, key), own) for key, own in pairs))
-    return grouped.reduceByKey(_add, groups, lambda key: key[0]).map(lambda pair: (pair[0][1], pair[1]))
+    depth = math.ceil(math.log(max(summaries.getNumPartitions(), 2), MERGE_FAN_IN))
+    return summaries.treeAggregate(None, combine, combine, depth)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         y, fold, lot, *inputs = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
         x = np.array(inputs).reshape(len(inputs), len(y)).T
-        yield pa.record_batch({"block": [pickle.dumps((x, y, fold, lot.view(np.uint64)))]})
-
-
-def _open(fields: tuple) -> Block:
-    _freeze_imports()
-    return Block(*fields)
-
-
-@cache
-def _freeze_imports() -> None:
-    """Exempt the loaded modules from the full garbage collection that follows every Python task, which
-    would otherwise take a third of a short pass."""
-    gc.freeze()
+        yield pa.record_batch({"block": [pickle.dumps(Block(x, y, fold, lot.view(np.uint64)))]})
 
 
 def _add(left, right):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from oddsmith.functions import sql
 
 # The sixteenth root is nearly as flat as a logarithm, at a fraction of the cost.
-COARSE_RANGE = "bigint(signum(value) * least(512 * sqrt(sqrt(sqrt(sqrt(abs(double(value)))))), 50000))"
+COARSE_RANGE = "signum(value) * least(512 * sqrt(sqrt(sqrt(sqrt(abs(double(value)))))), 50000)"
 SUBDIVISIONS = 1_024
 
 
@@ -70,14 +70,15 @@ class SortedValues:
 
 
 def sorted_values(
-    df: DataFrame, values: Sequence[str], wanted: Callable[[int, SortedValues], Iterable[Run]]
+    df: DataFrame, values: Sequence[str], wanted: Callable[[int, SortedValues], Iterable[Run]], fineness: int = 1
 ) -> list[SortedValues]:
     """Summarise numeric SQL expressions of one type, none of which may be NaN or infinite.
 
     ``wanted`` gets an expression's index and what is known of it so far, and names the runs that should
-    be split further. Scanning ends when all those hold a single value.
+    be split further. Scanning ends when all those hold a single value. The first scan's ranges are about
+    2% wide, divided by ``fineness``.
     """
-    columns = [SortedValues(runs) for runs in _scan(df, values, COARSE_RANGE)]
+    columns = [SortedValues(runs) for runs in _scan(df, values, f"bigint({fineness} * {COARSE_RANGE})")]
     while True:
         asked = {(i, run) for i, column in enumerate(columns) if column.n for run in wanted(i, column)}
         mixed = sorted((i, run) for i, run in asked if run.smallest < run.largest)

@@ -5,8 +5,9 @@ from oddsmith.functions import draws
 from oddsmith.models import boosting, ensembles, forest, trees, unpruned
 from oddsmith.models.linear import sigmoid
 from oddsmith.models.search import Trial
-from oddsmith.operators.blocks import RowBlocks
-from tests.helpers import auc
+from oddsmith.operators.blocks import Block, RowBlocks
+from oddsmith.plans.training import ModelInputs
+from tests.helpers import auc, rows_of
 from tests.models.conftest import INPUTS
 
 
@@ -25,66 +26,68 @@ def test_cut_points(table):
         table("year int, far double, flag double, none double", data), ["year", "far", "flag", "none"]
     )
     cells = cuts.cells(np.array(data, dtype=float))
-    assert [len(np.unique(own)) for own in cells] == [3, 32, 2, 1]
-    assert np.bincount(cells[1]).max() <= 21
+    assert [len(np.unique(own)) for own in cells] == [3, 254, 2, 1]
+    assert np.bincount(cells[1]).max() <= 3
 
 
-@pytest.mark.parametrize("entropy", [False, True])
-def test_decision_trees_of_every_depth_match_brute_force(sample, entropy):
-    weight, train = 1 + 2 * sample.y, np.flatnonzero(sample.fold != 3)
+def test_a_heavy_value_takes_one_cell_and_leaves_the_others_to_the_tail(spark):
+    rows = spark.range(20_000).selectExpr("id", "greatest(id - 19599, 0) AS x", "int(x > 200) AS is_bad")
+    cuts = trees.CutPoints.of(rows, ["x"])
+    assert len(cuts.thresholds[0]) == 253 and len(trees.CutPoints.of(rows, ["x"], 32).thresholds[0]) == 31
+    (model,) = boosting.adaboost(cuts, trees=1, rate=1)(RowBlocks.of(rows, ["x"], "is_bad"), [Trial({})])
+    assert model.probability(np.array([[10.0], [198.0], [203.0], [390.0]])) == pytest.approx([0, 0, 1, 1], abs=0.02)
 
-    def merit(rows):
-        share = np.average(sample.y[rows], weights=weight[rows])
-        purity = sum(p * np.log(p) for p in (share, 1 - share) if p) if entropy else -share * (1 - share)
-        return weight[rows].sum() * purity
 
-    learner = forest.ForestLearner(sample.cuts, bad_weight=3, entropy=entropy)
-    for depth, tree in zip((1, 4), learner(sample.blocks, [Trial({"depth": depth}, held_out=3) for depth in (1, 4)])):
-        for rows in naive_leaves(sample.x, train, depth, merit):
-            np.testing.assert_allclose(
-                tree.probability(sample.x[rows]), np.average(sample.y[rows], weights=weight[rows])
-            )
+def gini_merit(y, weight):
+    return lambda rows: (weight[rows] @ y[rows]) ** 2 / weight[rows].sum()
 
 
-def test_forest_is_accurate_and_ignores_partitioning(sample):
-    learner, trial = forest.random_forest(sample.cuts, trees=20, depth=5), Trial({}, held_out=1)
-    (model,) = learner(sample.blocks, [trial])
-    (again,) = learner(RowBlocks.of(sample.rows.repartition(2, "a"), INPUTS, "is_bad", "fold", "id"), [trial])
-    np.testing.assert_array_equal(model.probability(sample.x), again.probability(sample.x))
-    assert auc(sample.y[sample.fold == 1], model.probability(sample.x[sample.fold == 1])) > 0.75
-    assert len({tree["sums"][0] for tree in model.trees}) > 15
-    assert model.importances().sum() == pytest.approx(1) and model.importances()[-1] == 0
+def test_gini_tree_matches_brute_force(sample):
+    leaf = trees.descend(trees.gini_tree(sample.blocks, sample.cuts, 3), sample.cuts.cells(sample.x))
+    expected = naive_leaves(sample.x, np.arange(len(leaf)), 3, gini_merit(sample.y, np.ones(len(leaf))))
+    assert sorted(np.flatnonzero(leaf == own).tolist() for own in set(leaf)) == sorted(map(list, expected))
 
 
-def test_second_order_boosting_matches_brute_force(sample):
-    learner = boosting.BoostingLearner(
-        sample.cuts, trees=6, depth=2, rate=0.3, l2=1, min_child_weight=0, bad_weight=2, overlap=False
-    )
-    (model,) = learner(sample.blocks, [Trial({})])
-    weight = 1 + sample.y
-    margin = np.full(len(weight), np.log(2 * sample.y.sum() / (1 - sample.y).sum()))
-    for _ in range(6):
-        pull, curvature = weight * (sample.y - sigmoid(margin)), weight * sigmoid(margin) * sigmoid(-margin)
-        for rows in naive_leaves(
-            sample.x, np.arange(len(margin)), 2, lambda r: pull[r].sum() ** 2 / (curvature[r].sum() + 1)
-        ):
-            margin[rows] += 0.3 * pull[rows].sum() / (curvature[rows].sum() + 1)
-    np.testing.assert_allclose(model.margin(sample.x), margin, atol=1e-5)
+def test_shallower_trees_read_from_a_deep_one_decide_as_brute_force_does(sample):
+    weight, train = 1 + 2 * sample.y, np.flatnonzero(sample.fold != 3)
+    trials = [Trial({"depth": depth, "bad_weight": 3}, held_out=3) for depth in (1, 2, 4)]
+    for trial, tree in zip(trials, forest.ForestLearner(sample.rows, INPUTS)(sample.blocks, trials)):
+        for rows in naive_leaves(sample.x, train, trial.settings["depth"], gini_merit(sample.y, weight)):
+            bad_share = np.average(sample.y[rows], weights=weight[rows])
+            assert set(tree.probability(sample.x[rows]) > 0.5) == {bad_share > 0.5}
+
 
+def test_forest_is_accurate_and_its_node_table_predicts_as_mllib_does(spark, sample):
+    model = forest.ForestLearner(sample.rows, INPUTS).fit(Trial({"trees": 20, "depth": 5, "bad_weight": 2}, held_out=1))
+    p_bad = forest.Forest.of(spark, model).probability(sample.x)
+    in_jvm = rows_of(ModelInputs(sample.rows, INPUTS).with_mllib_probability(model), "id", "p_bad")
+    np.testing.assert_allclose(p_bad, [p for _, p in in_jvm])
+    assert auc(sample.y[sample.fold == 1], p_bad[sample.fold == 1]) > 0.75
 
-def test_overlapping_trees_take_exact_steps_across_a_checkpoint(sample, monkeypatch):
+
+@pytest.mark.parametrize("depth", [2, 4])
+@pytest.mark.parametrize("kind", [boosting.gradient_boosting, boosting.second_order_boosting])
+def test_every_boosted_split_is_the_best_on_current_gradients_across_a_checkpoint(sample, monkeypatch, kind, depth):
     monkeypatch.setattr(boosting, "UPDATES_PER_CHECKPOINT", 2)
-    learner = boosting.BoostingLearner(sample.cuts, depth=3, rate=0.3, l2=1)
-    short, model = learner(sample.blocks, [Trial({"trees": 5}), Trial({"trees": 25})])
-    assert (len(short.stages), len(model.stages)) == (5, 25)
-    margin = np.full(len(sample.y), model.start)
-    for leaf in model.leaf_numbers(sample.x).T:
-        pull, curvature = np.bincount(leaf, sample.y - sigmoid(margin)), np.bincount(
-            leaf, sigmoid(margin) * sigmoid(-margin)
-        )
-        margin += 0.3 * (pull / (curvature + 1))[leaf]
+    learner = kind(sample.cuts, depth=depth, rate=0.3, bad_weight=2)
+    short, model = learner(sample.blocks, [Trial({"trees": 3}), Trial({"trees": 8})])
+    assert (len(short.stages), len(model.stages)) == (3, 8)
+
+    lots = np.array(rows_of(sample.rows.selectExpr("id", "xxhash64(id)")))[:, 1].astype(np.uint64)
+    block, margin = Block(sample.x, sample.y, sample.fold, lots), np.full(len(lots), model.start)
+    for number, leaf in enumerate(model.leaf_numbers(sample.x).T):
+        salt, inputs = learner.draws(number)
+        weight = learner.weights(block)[0] * (block.uniform(salt) < 0.8)
+        pull, curvature = weight * (sample.y - sigmoid(margin)), weight * sigmoid(margin) * sigmoid(-margin)
+
+        def merit(rows):
+            bend = curvature[rows].sum()
+            return pull[rows].sum() ** 2 / (bend + learner.l2) if bend >= learner.min_child_weight else -np.inf
+
+        for rows in naive_leaves(sample.x[:, sorted(inputs)], np.flatnonzero(weight), depth, merit):
+            assert np.flatnonzero((leaf == leaf[rows[0]]) & (weight > 0)).tolist() == rows.tolist()
+            margin[leaf == leaf[rows[0]]] += 0.3 * pull[rows].sum() / (curvature[rows].sum() + learner.l2)
     np.testing.assert_allclose(model.margin(sample.x), margin, atol=1e-5)
-    assert auc(sample.y, margin) > 0.85
 
 
 def test_fits_give_the_same_alone_as_side_by_side(sample, monkeypatch):
@@ -138,13 +141,16 @@ def test_boosting_stops_early_and_splits_on_missing_values(table):
     assert model.probability(np.array([[1.0], [np.nan]])) == pytest.approx([0.2, 0.7], abs=0.1)
 
 
-def test_members_never_see_the_fold_that_they_leave_out(spark, sample, monkeypatch):
+def test_members_never_see_the_fold_that_they_leave_out(sample, monkeypatch):
     monkeypatch.setitem(ensembles.MEMBER_FOREST, "trees", 3)
     monkeypatch.setitem(ensembles.MEMBER_BOOSTING, "trees", 3)
-    tampered = sample.blocks.map(
-        lambda b: b._replace(x=b.x + (b.fold == 2)[:, None], y=np.where(b.fold == 2, 1 - b.y, b.y))
-    )
-    honest, fooled = (ensembles.fit_members(spark, blocks, sample.cuts, [1, 2]) for blocks in (sample.blocks, tampered))
+
+    def fit(rows):
+        with RowBlocks.of(rows, INPUTS, "is_bad", "fold", "id") as blocks:
+            return ensembles.fit_members(forest.ForestLearner(rows, INPUTS), blocks, sample.cuts, [1, 2])
+
+    changes = ("a + int(fold = 2) AS a", "if(fold = 2, 1 - is_bad, is_bad) AS is_bad")
+    honest, fooled = fit(sample.rows), fit(sample.rows.selectExpr("* EXCEPT (a, is_bad)", *changes))
     before, after = (ensembles.out_of_fold(members, sample.x, sample.fold) for members in (honest, fooled))
     np.testing.assert_allclose(before[sample.fold == 2], after[sample.fold == 2])
     assert (np.abs(before - after)[sample.fold == 1].max(axis=0) > 0.01).all()
@@ -152,16 +158,25 @@ def test_members_never_see_the_fold_that_they_leave_out(spark, sample, monkeypat
     np.testing.assert_allclose(ensembles.out_of_fold(honest, sample.x, 0 * sample.fold), averaged)
 
 
-@pytest.mark.parametrize("subtree_rows", [10_000, 60])
-def test_unpruned_trees_repeat_the_other_folds_verdict_on_a_known_point(table, subtree_rows):
+def test_unpruned_trees_repeat_the_other_folds_verdict_on_a_known_point(table):
     random = np.random.default_rng(0)
     data = [(i, *((3, 3) if i % 3 == 0 else random.integers(0, 12, 2)), random.integers(2)) for i in range(900)]
     rows = table("id int, a int, b int, is_bad int", data).withColumn(
         "fold", draws.position(3, 0, "verdict fold", "id")
     )
-    judged = unpruned.out_of_fold_verdicts(rows, "id", ["a", "b"], 900, subtree_rows=subtree_rows).toPandas()
+    judged = unpruned.out_of_fold_verdicts(rows, "id", ["a", "b"]).toPandas()
     assert len(judged) == 900 and judged.predicted.notna().all()
     for _, same_point in judged.groupby(["a", "b"]):
         for fold, own in same_point.groupby("fold"):
             others = same_point[same_point.fold != fold]
             assert others.empty or set(own.predicted) == {others.is_bad.mean() > 0.5}
+
+
+def test_unpruned_verdicts_do_not_depend_on_the_size_of_a_task(table):
+    random = np.random.default_rng(1)
+    x = np.column_stack([random.normal(size=900), random.integers(0, 9, 900)])
+    is_bad = (x[:, 0] > -0.2) & (x[:, 1] + 2 * random.normal(size=900) > 4)
+    rows = table("id int, a double, b double, is_bad int", zip(range(900), *x.T, is_bad.astype(int)))
+    judged = (unpruned.out_of_fold_verdicts(rows, "id", ["a", "b"], subtree_points=size) for size in (900, 320))
+    whole, divided = map(rows_of, judged)
+    assert whole == divided
