@@ -1,4 +1,8 @@
-"""Fitted bins: how they are stored, and how raw values are mapped to them without a join."""
+"""Fitted bins: how they are stored, and how raw values are mapped to them.
+
+Bins are stored with one row per range, level or missing bin, however many levels there are. Ranges and
+short lists of levels are applied as expressions, without a join; longer lists stay in their table.
+"""
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -6,16 +10,26 @@ from dataclasses import astuple, dataclass, fields, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddsmith.functions import sql
 from oddsmith.functions.evidence import CLASS_COUNTS, ClassTotals, Evidence, evidence
 from oddsmith.operators.frames import collect_within, local_table, per_feature, with_sql
+from oddsmith.operators.joins import join_levels
 
 RANGE, LEVELS, MISSING = "range", "levels", "missing"
 MAX_BINS = 20_000
-BIN_COLUMNS = (
+# The most levels of one feature that are written into an expression.
+LISTED_LEVELS = 512
+
+_BIN_FIELDS = (
     "feature string, bin_no int, kind string, bin_low double, bin_up double, members array<string>, "
-    "good bigint, bad bigint, woe double, total bigint, label string"
+    "good bigint, bad bigint, woe double"
+)
+# A stored row as it is printed on a card.
+LABEL = (
+    f"CASE kind WHEN '{RANGE}' THEN concat('(', bin_low, ', ', bin_up, ']') "
+    f"WHEN '{LEVELS}' THEN concat('{{', level, '}}') ELSE 'missing or unlisted' END"
 )
 
 
@@ -40,37 +54,57 @@ class Bin:
     def from_fields(cls, stored: Mapping) -> Self:
         return cls(**{**stored, "members": tuple(stored["members"])})
 
-    @property
-    def label(self) -> str:
-        """The bin as it is printed on a card."""
-        if self.kind == RANGE:
-            return f"({self.bin_low:.10g}, {self.bin_up:.10g}]"
-        return "{" + ", ".join(self.members) + "}" if self.kind == LEVELS else "missing or unlisted"
-
-    def as_row(self) -> tuple:
-        """The values of :data:`BIN_COLUMNS`."""
-        return *astuple(self), None if self.good is None else self.good + self.bad, self.label
-
 
 class Bins:
-    """The bins of several features."""
+    """The bins of several features.
 
-    def __init__(self, bins: Iterable[Bin]):
+    The members of the features in ``unlisted`` aren't held here. They are in ``levels``, a table of
+    ``feature``, ``level`` and ``bin_no``.
+    """
+
+    def __init__(self, bins: Iterable[Bin], levels: DataFrame | None = None):
         self._by_feature: dict[str, list[Bin]] = {}
         for item in sorted(bins, key=lambda b: (b.feature, b.bin_no)):
             self._by_feature.setdefault(item.feature, []).append(item)
+        coded = {item.feature for item in self if item.kind == LEVELS and levels is not None}
+        self.levels, self.unlisted = levels, sorted(coded - {item.feature for item in self if item.members})
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
-        """Load bins from a table like the one that :meth:`to_table` makes; the counts are optional."""
-        rows = collect_within(table.select(*(f.name for f in fields(Bin) if f.name in table.columns)), MAX_BINS)
+        """Load bins from a table like that of :meth:`to_table`, or one with ``members``; the counts are optional."""
+        names = [field.name for field in fields(Bin) if field.name in table.columns]
+        rows = collect_within(table.select(names) if "members" in names else table.select(names).distinct(), MAX_BINS)
         if rows is None:
             raise ValueError(f"a model may have at most {MAX_BINS} bins")
-        return cls(Bin.from_fields(row.asDict()) for row in rows)
+        bins = [Bin.from_fields({"members": (), **row.asDict()}) for row in rows]
+        return cls(bins) if "members" in names else cls(bins, table.where(F.col("kind") == LEVELS)).listed()
+
+    def listed(self, max_levels: int | None = None) -> Self:
+        """The same bins, holding the members of every feature with at most ``max_levels``."""
+        if not self.unlisted:
+            return self
+        sizes = self._levels_of(self.unlisted).groupBy("feature").count().collect()
+        short = self._levels_of([feature for feature, size in sizes if size <= (max_levels or LISTED_LEVELS)])
+        members: dict[tuple[str, int], list[str]] = {}
+        for feature, bin_no, level in sorted(short.collect()):
+            members.setdefault((feature, bin_no), []).append(level)
+        bins = (replace(item, members=tuple(members.get((item.feature, item.bin_no), item.members))) for item in self)
+        return type(self)(bins, self.levels)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per bin, with its ``total`` of training rows and a readable ``label``."""
-        return local_table(spark, [item.as_row() for item in self], BIN_COLUMNS)
+        """One row per range, ``level`` or missing bin, with a ``label`` and its bin's ``total`` of training rows."""
+        bins = local_table(spark, map(astuple, self), _BIN_FIELDS).coalesce(1)
+        # One row per bin or listed level, so it is small enough to broadcast.
+        rows = bins.selectExpr("* EXCEPT (members)", "explode_outer(members) AS level")
+        if self.unlisted:
+            is_unlisted = F.col("feature").isin(self.unlisted) & (F.col("kind") == LEVELS)
+            their_bins = F.broadcast(rows.where(is_unlisted).drop("level"))
+            their_levels = self._levels_of(self.unlisted).join(their_bins, ["feature", "bin_no"])
+            rows = rows.where(~is_unlisted).unionByName(their_levels)
+        return rows.selectExpr("*", "good + bad AS total", f"{LABEL} AS label")
+
+    def _levels_of(self, features: list[str]) -> DataFrame:
+        return self.levels.where(F.col("feature").isin(features)).select("feature", "bin_no", "level").dropna()
 
     def __iter__(self) -> Iterator[Bin]:
         return (item for own in self._by_feature.values() for item in own)
@@ -84,11 +118,11 @@ class Bins:
         return list(self._by_feature)
 
     def only(self, features: Iterable[str]) -> Self:
-        return type(self)(item for feature in features for item in self[feature])
+        return type(self)((item for feature in features for item in self[feature]), self.levels)
 
     def with_woe(self) -> Self:
         """The same bins with the weight of evidence that their training counts give."""
-        return type(self)(replace(item, woe=self._evidence(item).woe) for item in self)
+        return type(self)((replace(item, woe=self._evidence(item).woe) for item in self), self.levels)
 
     def information_values(self) -> dict[str, float]:
         """Each feature's information value on its training counts."""
@@ -98,15 +132,26 @@ class Bins:
         own = self[item.feature]
         return evidence(item.good, item.bad, ClassTotals(sum(b.good for b in own), sum(b.bad for b in own)))
 
+    def joined(self, df: DataFrame) -> DataFrame:
+        """The rows with what :meth:`lookup` needs for the unlisted features; unchanged if they have that."""
+        names = {feature: name for feature in self.unlisted if (name := _joined_bin(feature)) not in df.columns}
+        return join_levels(df, self._levels_of(self.unlisted), names, "bin_no") if names else df
+
+    def with_lookups(self, df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+        """Add or replace columns from SQL that is built on :meth:`lookup`."""
+        return with_sql(self.joined(df), expressions).drop(*set(map(_joined_bin, self.unlisted)) - set(df.columns))
+
     def lookup(self, df: DataFrame, feature: str, value: Callable[[Bin], object], dtype: str) -> str:
-        """SQL for ``value`` of the bin in which the row's feature falls; null if it has no bin."""
+        """SQL, on :meth:`joined` rows, for ``value`` of the bin in which the feature falls; null if it has none."""
         own, column = self[feature], sql.quote(feature)
         # Null compares with nothing and NaN lies above infinity, so both reach the ELSE.
         ranges = sorted((b for b in own if b.kind == RANGE), key=lambda b: (b.bin_up, b.bin_low))
         branches = [(f"double({column}) <= {sql.literal(b.bin_up)}", value(b)) for b in ranges]
         column_type = df.schema[feature].dataType.simpleString()
         for item in own:
-            if item.kind == LEVELS and item.members:
+            if item.kind == LEVELS and feature in self.unlisted:
+                branches.append((f"{sql.quote(_joined_bin(feature))} = {item.bin_no}", value(item)))
+            elif item.kind == LEVELS and item.members:
                 members = ", ".join(f"try_cast({sql.literal(member)} AS {column_type})" for member in item.members)
                 branches.append((f"{sql.present(df, feature)} IN ({members})", value(item)))
         return sql.case(branches, next((value(b) for b in own if b.kind == MISSING), None), dtype)
@@ -117,17 +162,23 @@ class Bins:
 
     def assign(self, df: DataFrame, suffix: str = "_bin") -> DataFrame:
         """Add each feature's bin number as ``<feature><suffix>``; an empty suffix replaces the raw values."""
-        return with_sql(df, {feature + suffix: self.bin_no(df, feature) for feature in self.features})
+        return self.with_lookups(df, {feature + suffix: self.bin_no(df, feature) for feature in self.features})
 
     def encode(self, df: DataFrame, suffix: str = "_woe") -> DataFrame:
         """Add each feature's weight of evidence as ``<feature><suffix>``."""
-        return with_sql(df, {f + suffix: self.lookup(df, f, lambda item: item.woe, "double") for f in self.features})
+        weights = {name + suffix: self.lookup(df, name, lambda item: item.woe, "double") for name in self.features}
+        return self.with_lookups(df, weights)
 
     def fully_binned(self, df: DataFrame) -> DataFrame:
         """The rows that have a bin for every feature."""
         can_fail = [feature for feature, own in self._by_feature.items() if all(b.kind != MISSING for b in own)]
-        return df.where(" AND ".join(self.lookup(df, f, lambda _: True, "boolean") for f in can_fail) or "true")
+        complete = " AND ".join(self.lookup(df, feature, lambda _: True, "boolean") for feature in can_fail)
+        return self.joined(df).where(complete or "true").drop(*map(_joined_bin, self.unlisted))
 
     def count(self, df: DataFrame) -> DataFrame:
         """``good`` and ``bad`` rows per ``feature`` and occupied ``bin_no``, which is null for 'no bin'."""
-        return per_feature(df, self.features, CLASS_COUNTS, ["value AS bin_no"], self.bin_no)
+        return per_feature(self.joined(df), self.features, CLASS_COUNTS, ["value AS bin_no"], self.bin_no)
+
+
+def _joined_bin(feature: str) -> str:
+    return f"_bin_of_{feature}"

@@ -93,7 +93,7 @@ class Crosses:
             own = self.bins.lookup(df, feature, lambda item: self._bin_numbers[feature].index(item.bin_no), "int")
             return f"coalesce({own}, 0)"
 
-        return with_sql(df, dict(zip(self._place_columns, map(place, self.features))))
+        return self.bins.with_lookups(df, dict(zip(self._place_columns, map(place, self.features))))
 
     def _level_index(self, a: str, b: str) -> str:
         return f"_place_{self.features.index(a)} * {len(self._bin_numbers[b])} + _place_{self.features.index(b)}"

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddsmith.functions import sql
-from oddsmith.operators.bins import BIN_COLUMNS, Bin, Bins
+from oddsmith.operators.bins import Bin, Bins
 from oddsmith.operators.frames import local_table, with_sql
 
 INTERCEPT = "intercept"
@@ -32,6 +33,21 @@ class Scale:
         return self.score + self.factor * math.log(self.odds)
 
 
+def points_table(bins: DataFrame, terms: DataFrame, scale: Scale = Scale()) -> DataFrame:
+    """The cards of any number of models, from their bins and their ``term`` and ``coef`` by ``model_name``.
+
+    Each bin of a term gets what :meth:`Scorecard.build` would give it.
+    """
+    weights = terms.selectExpr("model_name", "term AS feature", "coef").where(F.col("feature") != INTERCEPT)
+    intercepts = terms.where(F.col("term") == INTERCEPT).selectExpr("model_name", "coef AS intercept")
+    exact = {
+        "points": -scale.factor * F.col("coef") * F.col("woe"),
+        "base_points": scale.offset - scale.factor * F.col("intercept"),
+    }
+    weighted = bins.join(weights, ["model_name", "feature"]).join(intercepts, "model_name")
+    return weighted.withColumns({name: F.rint(points).cast("int") for name, points in exact.items()})
+
+
 @dataclass(frozen=True)
 class Scorecard:
     """Bins with their ``points``, keyed by feature and bin number. More points mean safer."""
@@ -55,30 +71,32 @@ class Scorecard:
     def from_table(cls, table: DataFrame) -> Self:
         """Load a card that :meth:`to_table` made."""
         bins = Bins.from_table(table)
-        rows = table.select("feature", "bin_no", "coef", "intercept", "points", "base_points").collect()
+        rows = table.select("feature", "bin_no", "coef", "intercept", "points", "base_points").distinct().collect()
         terms = {row.feature: row.coef for row in rows} | {INTERCEPT: rows[0].intercept}
         return cls(bins, terms, {(row.feature, row.bin_no): row.points for row in rows}, rows[0].base_points)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per bin with its bounds or members and its points: all that scoring needs."""
+        """The rows of :meth:`Bins.to_table` with their points: all that scoring needs."""
         rows = [
-            (*b.as_row(), self.terms[b.feature], self.terms[INTERCEPT], self._points_of(b), self.base_points)
-            for b in self.bins
+            (feature, bin_no, self.terms[feature], self.terms[INTERCEPT], points, self.base_points)
+            for (feature, bin_no), points in self.points.items()
         ]
-        ddl = f"{BIN_COLUMNS}, coef double, intercept double, points int, base_points int"
-        return local_table(spark, rows, ddl)
+        ddl = "feature string, bin_no int, coef double, intercept double, points int, base_points int"
+        # One row per bin.
+        return self.bins.to_table(spark).join(F.broadcast(local_table(spark, rows, ddl)), ["feature", "bin_no"])
 
     def _points_of(self, item: Bin) -> int:
         return self.points[item.feature, item.bin_no]
 
     def score(self, df: DataFrame, cap: int | None = None) -> DataFrame:
-        """Score raw rows, in a batch or a stream, with one projection and no shuffle.
+        """Score raw rows, in a batch or a stream: one projection, after a join for each very long list of levels.
 
         Adds ``base_points``, ``points`` (per feature in code point order, null without a bin),
         ``unbinned`` (the features without a bin) and ``score`` (at most ``cap``; null if any is unbinned).
         """
         parts = {f"_points_{i}": feature for i, feature in enumerate(self.bins.features)}
-        pointed = with_sql(df, {part: self.bins.lookup(df, f, self._points_of, "int") for part, f in parts.items()})
+        lookups = {part: self.bins.lookup(df, feature, self._points_of, "int") for part, feature in parts.items()}
+        pointed = self.bins.with_lookups(df, lookups)
         total = " + ".join([str(self.base_points), *parts])
         gaps = sql.array(f"if({part} IS NULL, {sql.literal(feature)}, NULL)" for part, feature in parts.items())
         scored = {

@@ -39,6 +39,10 @@ class BinningRule:
             raise ValueError(f"the binning method must be one of {METHODS}, not {self.method!r}")
 
 
+NUMERIC_RULE = BinningRule(min_bins=5, max_bins=10)
+CODED_RULE = BinningRule(min_bins=3, max_bins=8)
+
+
 class Mark(NamedTuple):
     """The end of a cell, with the number of cells and of good and bad rows up to there."""
 
@@ -63,8 +67,9 @@ class Span(NamedTuple):
 
 
 class Step(NamedTuple):
-    """One split: where it cut, the rounded score after it, and the relative rise of that score."""
+    """One split: the bin that it cut and where, the rounded score after it, and the relative rise of that score."""
 
+    split_bin: int
     cut: Mark
     gain: float | None
     gain_rate: float | None
@@ -141,9 +146,10 @@ class SplitSearch:
                 options.append([*self.spans[:age], Span(cut, span.end), *self.spans[age + 1 :], Span(span.start, cut)])
         scores = np.array([partition_score(self.rule.method, [s.good for s in o], [s.bad for s in o]) for o in options])
         winner = first_best(np.where(np.isnan(scores), -np.inf, scores))
+        split_bin = next(number for number, span in enumerate(self.spans, 1) if span not in options[winner])
         self.spans = options[winner]
         gain = None if np.isnan(scores[winner]) else round(float(scores[winner]), GAIN_DECIMALS) + 0.0
-        self.steps.append(Step(self.spans[-1].end, gain, self._gain_rate(gain)))
+        self.steps.append(Step(split_bin, self.spans[-1].end, gain, self._gain_rate(gain)))
 
     def _gain_rate(self, gain: float | None) -> float | None:
         if not self.steps:

@@ -107,6 +107,6 @@ def level_bins(levels, is_bad, rule):
     many = sum(map(len, groups)) > 5
     cells = [total([item[1:] for item in group]) for group in groups]
     bins = search(cells, rule)[0] if many else [(i, i + 1) for i in range(len(groups))]
-    dropped = (many and len(groups) == 2) or (len(groups) == 1 and not has_nulls)
+    dropped = (many and len(groups) == 2) or len(bins) + has_nulls == 1
     rows = [(item[0], no, dropped) for no, (a, b) in enumerate(bins, 1) for group in groups[a:b] for item in group]
     return rows + [(None, len(bins) + 1, dropped)] * has_nulls

@@ -74,7 +74,7 @@ def test_numeric_bins_of_odd_columns(table, method):
 
 
 @pytest.mark.parametrize("min_rows", [0, 3, 20, 150])
-def test_small_and_large_vocabularies_follow_the_same_rules(table, many_partitions, min_rows):
+def test_levels_are_grouped_and_binned_as_by_a_plain_walk(table, many_partitions, min_rows):
     random, rule = np.random.default_rng(2), replace(binning.CODED_RULE, min_rows=min_rows)
     title = random.zipf(1.3, 1500) % 400
     is_bad = (random.random(1500) < 0.1 + title % 5 / 10).astype(int)
@@ -86,12 +86,11 @@ def test_small_and_large_vocabularies_follow_the_same_rules(table, many_partitio
     }
     rows = table("is_bad int, " + ", ".join(f"{name} string" for name in columns), zip(is_bad, *columns.values()))
     expected = [(name, *row) for name, own in columns.items() for row in naive_binning.level_bins(own, is_bad, rule)]
-    assert_same_rows(rows_of(level_groups.bin_levels(rows, list(columns), rule).drop("total")), expected)
+    assert_same_rows(rows_of(level_groups.bin_levels(rows, list(columns), rule).levels.drop("good", "bad")), expected)
 
     fitted = binning.bin_codes(rows, list(columns), rule)
-    listed = [
-        (b.feature, m, b.bin_no, b.feature in fitted.dropped) for b in fitted.all_bins for m in b.members or [None]
-    ]
+    bins = Bins(fitted.all_bins, fitted.levels).listed()
+    listed = [(b.feature, level, b.bin_no, b.feature in fitted.dropped) for b in bins for level in b.members or [None]]
     assert_same_rows(listed, expected)
 
     groups = enumerate(naive_binning.level_groups(columns["title"], is_bad, min_rows), 1)
@@ -101,17 +100,20 @@ def test_small_and_large_vocabularies_follow_the_same_rules(table, many_partitio
     assert_same_rows(rows_of(level_groups.group_levels(rows, ["title"], min_rows)), expected)
 
 
-def test_values_find_their_bins_after_a_round_trip(spark, table):
+@pytest.mark.parametrize("listed_levels", [1, 2])
+def test_values_find_their_bins_after_a_round_trip_with_or_without_joins(spark, table, monkeypatch, listed_levels):
+    monkeypatch.setattr("oddsmith.operators.bins.LISTED_LEVELS", listed_levels)
     saved = [
         Bin("x", 1, RANGE, bin_up=10.0),
         Bin("x", 2, RANGE, 10.0, 20.0),
         Bin("x", 3, RANGE, 20.0),
-        Bin("a.b_BIN", 1, LEVELS, members=("NA", "50%")),
+        Bin("a.b_BIN", 1, LEVELS, members=("50%", "NA")),
         Bin("a.b_BIN", 2, MISSING),
         Bin("n", 1, LEVELS, members=("0.0", "1.0E7")),
     ]
     bins = Bins.from_table(Bins(saved).to_table(spark))
-    assert set(bins) == set(saved)
+    assert set(bins.listed(2)) == set(saved) and len(bins.unlisted) == (2 if listed_levels == 1 else 0)
+    assert rows_of(bins.to_table(spark)) == rows_of(Bins(saved).to_table(spark))
     data = [
         (10.0, "NA", -0.0),
         (10.5, "50%", 1e7),
