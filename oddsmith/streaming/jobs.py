@@ -39,7 +39,7 @@ def stream_score_applications(
 
     arriving = stream_table(spark, data_dir, "live_apps", files_per_batch)
     scored = saved_card(spark, data_dir, CREDIT_MODEL).score(arriving)
-    period = F.trunc(utc_date(F.col("applied_at")), "month").alias("period")
+    period = F.trunc(utc_date(F.col("applied_at")), "week").alias("period")
     stream = scored.select("request_id", "applied_at", "score", "unbinned", period)
     _drain(stream, folder, store)
     return scores.read()
@@ -55,7 +55,7 @@ def stream_stability_monitor(
     """
     folder = _folder(spark, "stream_stability_monitor", output_dir)
     requests = InsertOnceTable(spark, f"{folder}/requests", REQUEST_COLUMNS, "request_id")
-    weeks = UpsertTable(spark, f"{folder}/weeks", WEEK_COLUMNS, "week_start")
+    weeks = UpsertTable(spark, f"{folder}/weeks", WEEK_COLUMNS, "week_start", "year(week_start)")
     card = saved_card(spark, data_dir, CREDIT_MODEL)
     baseline = ScoreBaseline.of(card.score(read_table(spark, data_dir, "credit_apps")), CREDIT_BANDS)
 
@@ -68,7 +68,7 @@ def stream_stability_monitor(
 
     scored = card.score(stream_table(spark, data_dir, "live_apps", files_per_batch))
     weekly = scored.select("request_id", F.trunc(utc_date(F.col("applied_at")), "week").alias("week_start"), "score")
-    _drain(weekly.withColumn("period", F.trunc("week_start", "month")), folder, update)
+    _drain(weekly.withColumn("period", F.col("week_start")), folder, update)
     return weeks.read()
 
 
@@ -80,10 +80,10 @@ def stream_first_order_entries(
     The stream's state holds the earliest entry seen so far. No lateness is ruled out, so it has no watermark.
     """
     folder = _folder(spark, "stream_first_order_entries", output_dir)
-    orders = UpsertTable(spark, f"{folder}/orders", SCHEMAS["credit_orders"], "order_id")
+    orders = UpsertTable(spark, f"{folder}/orders", SCHEMAS["credit_orders"], "order_id", "order_id div 1000000")
     earliest = first_per_key(stream_table(spark, data_dir, "credit_orders", files_per_batch), ["order_id"], "entry_id")
     _drain(earliest, folder, orders.upsert)
-    return orders.read()
+    return orders.read().select(earliest.columns)
 
 
 def _folder(spark: SparkSession, job: str, output_dir: str | None) -> str:

@@ -1,18 +1,21 @@
 """Keyed Parquet tables for ``foreachBatch``. A batch may be replayed after a failure, so both are idempotent.
 
-They only ever append files. Nothing is rewritten, so a write costs as much as its batch and not as
-much as the table.
+They only ever add files, and a batch reads only the periods or key buckets that it touches.
 """
 
+import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.operators.cleaning import first_per_key
 from oddsmith.operators.frames import local_table
+from oddsmith.session import cut_lineage, hadoop_path
 from oddsmith.sources.runs import matching_paths
 
+_SNAPSHOT = "bucket bigint, folder string, batch bigint"
+
 
 @dataclass(frozen=True)
 class InsertOnceTable:
@@ -30,7 +33,7 @@ class InsertOnceTable:
     def read(self, periods: list | None = None) -> DataFrame:
         """All rows, or those of some periods."""
         wanted = "*" if periods is None else "{" + ",".join(map(str, periods)) + "}"
-        return _read_partitions(self.spark, self.path, f"period={wanted}", f"{self.ddl}, period date").drop("period")
+        return _read_folders(self.spark, matching_paths(self.spark, f"{self.path}/period={wanted}"), self.ddl)
 
     def insert(self, batch: DataFrame) -> list:
         """Append the rows whose key is new, and return the periods that the batch touches."""
@@ -42,22 +45,62 @@ class InsertOnceTable:
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one current row per ``key``: the one that the latest batch wrote."""
+    """A table with one row per ``key``, divided into ``buckets`` by the hash of the SQL ``neighbourhood`` of the key.
+
+    A batch is merged into new copies of the buckets that it touches; keys that arrive together should
+    share a neighbourhood, so that those are few. It takes effect when a numbered snapshot appears that
+    lists the current folder of every bucket. Reading follows the last snapshot, without a shuffle.
+    """
 
     spark: SparkSession
     path: str
     ddl: str
     key: str
+    neighbourhood: str
+    buckets: int = 1_024
 
     def read(self) -> DataFrame:
-        versions = _read_partitions(self.spark, self.path, "batch=*", f"{self.ddl}, batch bigint")
-        return first_per_key(versions.withColumn("batch", -F.col("batch")), [self.key], "batch").drop("batch")
+        return self._read([folder for folder, _ in self._snapshot(self._snapshots() - 1).values()])
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the current ones for their keys. A replay only adds the same versions again."""
-        rows.write.mode("append").parquet(f"{self.path}/batch={batch_id}")
-
-
-def _read_partitions(spark: SparkSession, path: str, pattern: str, ddl: str) -> DataFrame:
-    folders = matching_paths(spark, f"{path}/{pattern}")
-    return spark.read.schema(ddl).option("basePath", path).parquet(*folders) if folders else local_table(spark, [], ddl)
+        """Make ``rows`` the current ones for their keys. A batch that has been applied before writes nothing."""
+        # Even a replayed batch is computed, because only then does a stream commit its state.
+        rows, number = cut_lineage(rows), self._snapshots()
+        current, bucket = self._snapshot(number - 1), F.expr(f"pmod(xxhash64({self.neighbourhood}), {self.buckets})")
+        touched = [own for (own,) in rows.select(bucket).distinct().collect()]
+        if not touched or any(batch >= batch_id for _, batch in current.values()):
+            return
+        stored = self._read([current[own][0] for own in touched if own in current])
+        merged = stored.join(rows, self.key, "left_anti").unionByName(rows).withColumn("bucket", bucket)
+        attempt = f"rows/{batch_id}-{uuid.uuid4().hex[:8]}"
+        merged.hint("rebalance", "bucket").write.parquet(f"{self.path}/{attempt}", partitionBy="bucket")
+        current |= {own: (f"{attempt}/bucket={own}", batch_id) for own in touched}
+        listing = local_table(self.spark, [(own, *place) for own, place in current.items()], _SNAPSHOT)
+        listing.coalesce(1).write.parquet(f"{self.path}/{attempt}/_snapshot")
+        file_system, written = hadoop_path(self.spark, f"{self.path}/{attempt}/_snapshot")
+        if not file_system.rename(written, hadoop_path(self.spark, self._snapshot_path(number))[1]):
+            raise OSError(f"{self._snapshot_path(number)} could not be committed")
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return _read_folders(self.spark, [f"{self.path}/{folder}" for folder in folders], self.ddl)
+
+    def _snapshot_path(self, number: int) -> str:
+        return f"{self.path}/snapshot-{number}"
+
+    def _snapshots(self) -> int:
+        """How many snapshots there are, found by bisection and not by listing them."""
+
+        def is_absent(number: int) -> bool:
+            file_system, location = hadoop_path(self.spark, self._snapshot_path(number))
+            return not file_system.exists(location)
+
+        return bisect_left(range(2**31), True, key=is_absent)
+
+    def _snapshot(self, number: int) -> dict[int, tuple[str, int]]:
+        """The folder of each bucket, and the batch that wrote it."""
+        rows = self.spark.read.schema(_SNAPSHOT).parquet(self._snapshot_path(number)).collect() if number >= 0 else []
+        return {bucket: (folder, batch) for bucket, folder, batch in rows}
+
+
+def _read_folders(spark: SparkSession, folders: list[str], ddl: str) -> DataFrame:
+    return spark.read.schema(ddl).parquet(*folders) if folders else local_table(spark, [], ddl)
