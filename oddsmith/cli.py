@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from oddsmith.plans import (
     binning,
+    deliveries,
     encoding,
     evaluation,
     exploration,
@@ -28,7 +29,7 @@ _MODULES = (intake, exploration, binning, encoding, selection, resampling, risk_
 # A job is a public function of these modules that starts with the parameters (spark, data_dir).
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (*_MODULES, streams)
+    for module in (*_MODULES, deliveries, streams)
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__
@@ -49,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     else:
         result = job(spark, data_dir, **options)
     if job.__module__ != streams.__name__:
-        result = Run(spark, name, output_dir).save("result", result)
+        result = Run(spark, f"{name}-result", output_dir).finish(result=result)["result"]
     result.show()
 
 
@@ -62,7 +63,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--data", required=True, help="the folder with the input tables")
         command.add_argument("--output", required=True, help="the folder for the tables that the job writes")
         command.add_argument("--master", help="the Spark master; by default the one that spark-submit sets")
-        for option in list(inspect.signature(job).parameters.values())[3:]:
+        options = list(inspect.signature(job).parameters.values())[2:]
+        for option in (own for own in options if own.name != "output_dir"):
             kind = {"action": "store_true"} if option.annotation is bool else {"type": option.annotation}
             command.add_argument(f"--{option.name.replace('_', '-')}", default=option.default, **kind)
     return parser

@@ -53,7 +53,7 @@ def onehot_encode_applications(spark: SparkSession, data_dir: str, output_dir: s
     vocabulary = OneHot.from_table(run.save("vocabulary", learned.to_table(spark)))
     requests = live_requests(spark, data_dir, UNORDERED_CODES)
     judged = requests.withColumn("status", vocabulary.status(requests))
-    run.save("refused", judged.where("status != 'ok'"))
+    run.finish(refused=judged.where("status != 'ok'"))
     encoded = judged.withColumn("indicators", F.when(F.col("status") == "ok", vocabulary.vector(judged)))
     return encoded.select("request_id", "status", "indicators", vocabulary.decode("indicators").alias("decoded"))
 
@@ -68,7 +68,7 @@ def woe_encode_applications(spark: SparkSession, data_dir: str, output_dir: str
     maps = run.save("woe_maps", encoding.fit_woe(labelled_applications(spark, data_dir), UNORDERED_CODES))
     requests = live_requests(spark, data_dir, UNORDERED_CODES)
     surprises = requests.select("request_id", encoding.new_nulls(requests, maps, UNORDERED_CODES).alias("new_nulls"))
-    run.save_all(information_values=encoding.information_values(maps), left_out=surprises.where("size(new_nulls) > 0"))
+    run.finish(information_values=encoding.information_values(maps), left_out=surprises.where("size(new_nulls) > 0"))
     weights = [f"{feature}_woe" for feature in UNORDERED_CODES]
     usable = " AND ".join(f"{weight} IS NOT NULL" for weight in weights)
     encoded = encoding.woe_encode(requests, maps, UNORDERED_CODES)
@@ -95,8 +95,9 @@ def standard_scores(rows: DataFrame, maps: DataFrame, scaler: Standardizer, keep
 
 def standardized_model_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the input matrix of the machine-learning models for past and new applications, fitted on the past ones."""
-    past = labelled_applications(spark, data_dir)
-    maps, scaler = fit_standard_scores(Run(spark, "standardized_model_inputs", output_dir), past)
+    run, past = Run(spark, "standardized_model_inputs", output_dir), labelled_applications(spark, data_dir)
+    maps, scaler = fit_standard_scores(run, past)
+    run.finish()
     return standard_scores(past_and_live(past, live_requests(spark, data_dir)), maps, scaler, ["origin", "row_id"])
 
 
@@ -104,7 +105,7 @@ def dummy_encode_loans(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Expand the loan categories into 0/1 indicators. Writes the ``wide_table`` of measures and indicator columns."""
     loans = read_table(spark, data_dir, "loan_book").select("loan_id", *LOAN_MEASURES, *LOAN_CATEGORIES)
     dummies, loans = OneHot.fit(loans, LOAN_CATEGORIES, null_is_level=False), spread(loans, "loan_id")
-    Run(spark, "dummy_encode_loans", output_dir).save("wide_table", dummies.widen(loans))
+    Run(spark, "dummy_encode_loans", output_dir).finish(wide_table=dummies.widen(loans))
     return loans.select(
         "loan_id", dummies.vector(loans).alias("indicators"), dummies.active_names(loans).alias("active")
     )
@@ -114,7 +115,7 @@ def label_encode_titles(spark: SparkSession, data_dir: str, output_dir: str | No
     """Give each of very many job titles a dense code and decode it again. Writes the ``vocabulary``."""
     loans = read_table(spark, data_dir, "loan_book").select("loan_id", "emp_title")
     learned = encoding.fit_labels(loans, "emp_title")
-    vocabulary = Run(spark, "label_encode_titles", output_dir).save("vocabulary", learned)
+    vocabulary = Run(spark, "label_encode_titles", output_dir).finish(vocabulary=learned)["vocabulary"]
     coded = encoding.label_encode(loans, "emp_title", vocabulary).drop("emp_title")
     return encoding.label_decode(coded, "code", vocabulary, "decoded")
 
@@ -144,7 +145,7 @@ def sparse_record_vectors(spark: SparkSession, data_dir: str, output_dir: str |
     """Turn applications into sparse vectors of indicators and numbers. Writes the named ``dimensions``."""
     applications = read_table(spark, data_dir, "credit_apps")
     learned = encoding.fit_dimensions(applications, NUMERIC_FEATURES, CODED_FEATURES)
-    dimensions = Run(spark, "sparse_record_vectors", output_dir).save("dimensions", learned)
+    dimensions = Run(spark, "sparse_record_vectors", output_dir).finish(dimensions=learned)["dimensions"]
     vectors = encoding.sparse_vectors(spread(applications, "app_id"), dimensions, CODED_FEATURES)
     return vectors.select("app_id", "n_dims", "indices", "entries")
 
@@ -156,5 +157,5 @@ def principal_components(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     complete = drop_incomplete_rows(labelled_applications(spark, data_dir), NUMERIC_FEATURES)
     axes = PrincipalAxes.fit(complete, NUMERIC_FEATURES)
-    Run(spark, "principal_components", output_dir).save("axes", axes.to_table(spark))
+    Run(spark, "principal_components", output_dir).finish(axes=axes.to_table(spark))
     return axes.project(complete).select("app_id", "is_bad", "pc1", "pc2")

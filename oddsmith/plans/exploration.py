@@ -30,7 +30,7 @@ def explore_credit_orders(spark: SparkSession, data_dir: str, output_dir: str |
     """
     run = Run(spark, "explore_credit_orders", output_dir)
     orders = run.save("orders", first_clean_entries(read_table(spark, data_dir, "credit_orders")))
-    saved = run.save_all(
+    saved = run.finish(
         overview=profiling.overview(orders, NUMERIC_FEATURES, CODED_FEATURES),
         box_stats=lambda: profiling.box_stats(orders, NUMERIC_FEATURES),
         histograms=lambda: profiling.class_histograms(orders, NUMERIC_FEATURES),
@@ -47,7 +47,7 @@ def infer_feature_roles(spark: SparkSession, data_dir: str, output_dir: str | No
     run = Run(spark, "infer_feature_roles", output_dir)
     loans = spread(read_table(spark, data_dir, "loan_book"), "loan_id").drop("loan_id", "loan_status")
     roles = run.save("roles", profiling.cardinality_profile(loans, loans.columns))
-    run.save("histogram", profiling.histogram(roles, "distinct_values", buckets=10))
+    run.finish(histogram=profiling.histogram(roles, "distinct_values", buckets=10))
     return roles.withColumnRenamed("feature", "column_name")
 
 

@@ -45,16 +45,19 @@ MODELLING_FEATURES = (*DERIVED_FEATURES, *LOAN_MEASURES, *LOAN_CATEGORIES)
 def ingest_credit_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type every non-blank line of the headerless credit files, or name its problem.
 
-    Writes the ``accepted`` rows and a ``quarantine`` of the rejected lines. Each run writes complete
-    tables of its own, so rerunning never loads a line twice.
+    Lines are parsed once and written as ``lines/outcome=accepted`` or, with their text, as
+    ``lines/outcome=quarantine``. Each run writes tables of its own, so rerunning never loads a line twice.
     """
     parsed = parse_records(read_table(spark, data_dir, "credit_file_lines"), CREDIT_FEATURE_TYPES)
-    saved = Run(spark, "ingest_credit_file", output_dir).save_all(
-        accepted=parsed.where("problem IS NULL").select("line_id", *CREDIT_FEATURES, "is_bad"),
-        quarantine=parsed.where("problem IS NOT NULL").select("line_id", "file_name", "line_no", "raw_line", "problem"),
+    judged = parsed.selectExpr(
+        "* EXCEPT (raw_line)",
+        "if(problem IS NULL, NULL, raw_line) AS raw_line",
+        "if(problem IS NULL, 'accepted', 'quarantine') AS outcome",
     )
-    both = saved["quarantine"].unionByName(saved["accepted"], allowMissingColumns=True)
-    return both.select("line_id", "problem", *CREDIT_FEATURES, "is_bad")
+    run = Run(spark, "ingest_credit_file", output_dir)
+    lines = run.save("lines", judged, partition_by="outcome")
+    run.finish()
+    return lines.select("line_id", "problem", *CREDIT_FEATURES, "is_bad")
 
 
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +69,7 @@ def ingest_loan_export(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Load the records of the loan export files with inferred types. Writes ``column_types`` and ``loans``."""
     run = Run(spark, "ingest_loan_export", output_dir)
     export = CsvExport(spread(read_table(spark, data_dir, "loan_file_lines"), "line_id"))
-    return run.save("loans", export.typed_records(run.save("column_types", export.column_types())))
+    return run.finish(loans=export.typed_records(run.save("column_types", export.column_types())))["loans"]
 
 
 def first_clean_entries(entries: DataFrame) -> DataFrame:
@@ -84,7 +87,7 @@ def first_clean_entries(entries: DataFrame) -> DataFrame:
 def clean_credit_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reduce the raw order intake to one clean row per order. Writes ``orders`` and ``row_counts``."""
     entries = read_table(spark, data_dir, "credit_orders")
-    saved = Run(spark, "clean_credit_orders", output_dir).save_all(
+    saved = Run(spark, "clean_credit_orders", output_dir).finish(
         orders=first_clean_entries(entries), row_counts=cleaning.duplicate_counts(entries, "order_id", "entry_id")
     )
     return saved["orders"]
@@ -110,7 +113,7 @@ def screen_loan_columns(spark: SparkSession, data_dir: str, output_dir: str | No
     cleaning.require_columns(loans, [*AFTER_LENDING_COLUMNS, *RATING_COLUMNS, *LOAN_FREE_TEXTS])
     verdicts = screen_columns(loans, [column for column in loans.columns if column not in ("loan_id", "is_bad")])
     screened = cleaning.drop_listed(loans, selection.features_where(verdicts, "verdict != 'kept'"))
-    Run(spark, "screen_loan_columns", output_dir).save_all(loans=screened, verdicts=verdicts)
+    Run(spark, "screen_loan_columns", output_dir).finish(loans=screened, verdicts=verdicts)
     return verdicts.withColumnRenamed("feature", "column_name")
 
 
@@ -143,7 +146,7 @@ def prepare_loan_features(spark: SparkSession, data_dir: str, output_dir: str |
     """
     loans = spread(labelled_loans(spark, data_dir), "loan_id")
     table = derive_features(loans).select("loan_id", "is_bad", *MODELLING_FEATURES)
-    saved = Run(spark, "prepare_loan_features", output_dir).save("modelling_table", table)
+    saved = Run(spark, "prepare_loan_features", output_dir).finish(modelling_table=table)["modelling_table"]
     return saved.select("loan_id", "is_bad", *DERIVED_FEATURES)
 
 

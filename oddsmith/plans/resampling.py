@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from oddsmith.operators import sampling
 from oddsmith.operators.cleaning import BAD, GOOD, drop_incomplete_rows
 from oddsmith.operators.features import PrincipalAxes
+from oddsmith.operators.neighbour_graph import approximate_neighbours
 from oddsmith.operators.neighbour_sampling import EITHER, NeighbourSampler, Search, partial_smote
-from oddsmith.operators.neighbours import as_points, find_neighbours, from_points
+from oddsmith.operators.neighbours import as_points, from_points
 from oddsmith.operators.splitting import consecutive_folds, split_rows
 from oddsmith.plans.inputs import LOAN_MODEL, fully_encoded, labelled_applications, labelled_loans, saved_bins
 from oddsmith.session import concurrently, cut_lineage
@@ -53,8 +54,8 @@ def random_oversample(spark: SparkSession, data_dir: str, output_dir: str | None
 def easy_ensemble_subsets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Draw several balanced training sets, so that an ensemble sees most good applications. Writes the ``subsets``."""
     rows = labelled_applications(spark, data_dir).select("app_id", "is_bad", *NUMERIC_FEATURES)
-    subsets = Run(spark, "easy_ensemble_subsets", output_dir).save("subsets", sampling.easy_ensemble(rows, "app_id"))
-    return subsets.select("subset_no", "is_bad", "slot", "app_id")
+    saved = Run(spark, "easy_ensemble_subsets", output_dir).finish(subsets=sampling.easy_ensemble(rows, "app_id"))
+    return saved["subsets"].select("subset_no", "is_bad", "slot", "app_id")
 
 
 def balance_cascade_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def smote_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None
     sampler = _sampler(spark, data_dir)
     synthetic = cut_lineage(sampler.smote())
     balanced = from_points(sampler.with_synthetic(synthetic), NUMERIC_FEATURES)
-    Run(spark, "smote_rows", output_dir).save("balanced", balanced)
+    Run(spark, "smote_rows", output_dir).finish(balanced=balanced)
     return from_points(synthetic, NUMERIC_FEATURES)
 
 
@@ -108,7 +109,7 @@ def borderline_smote_rows(spark: SparkSession, data_dir: str, output_dir: str |
     synthetic = cut_lineage(reduce(DataFrame.unionByName, tagged))
     balanced = {kind: sampler.with_synthetic(synthetic.where(F.col("kind") == kind)) for kind in BORDERLINE_KINDS}
     tables = {f"balanced_kind_{kind}": from_points(points, NUMERIC_FEATURES) for kind, points in balanced.items()}
-    Run(spark, "borderline_smote_rows", output_dir).save_all(**tables)
+    Run(spark, "borderline_smote_rows", output_dir).finish(**tables)
     return from_points(synthetic, NUMERIC_FEATURES)
 
 
@@ -120,8 +121,7 @@ def partial_smote_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find about 95% of each encoded loan's five nearest loans, for resampling where exact search is too costly."""
-    points = _loan_points(spark, data_dir)
-    found = find_neighbours(points, points, k=5, recall=NEIGHBOUR_RECALL)
+    found = approximate_neighbours(_loan_points(spark, data_dir), k=5, recall=NEIGHBOUR_RECALL)
     return found.selectExpr("id AS loan_id", "neighbour_no", "neighbour_id", "distance")
 
 
@@ -154,7 +154,7 @@ def resampling_study(spark: SparkSession, data_dir: str, output_dir: str | None
     projections = run.save("projections", projected.select(*columns))
     spreads = [F.expr(f"{stat}({axis}) AS {axis}_{stat}") for axis in ("pc1", "pc2") for stat in ("mean", "std")]
     summary = projections.groupBy("method", "subset_no", "is_bad").agg(F.count("*").alias("n"), *spreads)
-    run.save_all(summary=summary, axes=axes.to_table(spark))
+    run.finish(summary=summary, axes=axes.to_table(spark))
     return projections
 
 
@@ -200,5 +200,5 @@ def _loan_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _deliver_sample(run: Run, copies: DataFrame) -> DataFrame:
-    run.save("sample", sampling.repeat_rows(copies))
+    run.finish(sample=sampling.repeat_rows(copies))
     return copies.select("app_id", "is_bad", "copies")

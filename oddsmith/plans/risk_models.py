@@ -3,28 +3,35 @@
 Each holds out a fifth of either class, fits everything on the other rows, and returns a prediction
 for every labelled application. See :func:`oddsmith.plans.training.deliver` for what they all write.
 
-Where a full grid means hundreds of costly fits, the job searches it one axis at a time or at a few
-spread-out points. ``exhaustive`` tries every combination instead.
+Where a full grid means hundreds of costly fits, the job searches it one axis at a time, each over its
+whole range. ``exhaustive`` tries every combination instead. ``max_cells`` is the number of ranges into
+which trees may cut an input.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.models import boosting, ensembles, factorization, forest, kernel
+from oddsmith.models import boosting, ensembles, factorization, kernel
+from oddsmith.models.forest import ForestLearner
 from oddsmith.models.linear import BAD_WEIGHTS, fit_linear_svm, tune_logistic
 from oddsmith.models.network import fit_network
-from oddsmith.models.prediction import with_predictions
-from oddsmith.models.search import Tuned, grid, tune
+from oddsmith.models.prediction import with_mllib_probability, with_predictions
+from oddsmith.models.search import Tuned, axis_by_axis, grid, tune
+from oddsmith.models.storage import model_from_table, model_to_table
+from oddsmith.models.trees import MAX_CELLS
+from oddsmith.operators import encoding
 from oddsmith.operators.blocks import RowBlocks
 from oddsmith.operators.cleaning import drop_incomplete_rows
-from oddsmith.operators.encoding import OneHot
 from oddsmith.operators.features import Crosses, Standardizer
 from oddsmith.operators.frames import local_table, with_sql
 from oddsmith.operators.importance import rank_importances
 from oddsmith.operators.metrics import Ranking
 from oddsmith.operators.profiling import histogram
 from oddsmith.operators.splitting import split_rows
-from oddsmith.plans.encoding import CROSSED_FEATURES
+from oddsmith.plans.encoding import CROSSED_FEATURES, STANDARD_SCORES, standard_scores
+from oddsmith.plans.inputs import labelled_applications, live_requests
 from oddsmith.plans.training import (
     TEST,
     TRAIN,
@@ -36,7 +43,8 @@ from oddsmith.plans.training import (
     standardized_inputs,
 )
 from oddsmith.sources.columns import CODED_FEATURES, NUMERIC_FEATURES
-from oddsmith.sources.runs import Run
+from oddsmith.sources.runs import LatestRun, Run
+from oddsmith.sources.tables import spread
 
 # The values among which each model's settings are chosen.
 SVM_C = tuple(tenths / 10 for tenths in range(1, 50))
@@ -50,10 +58,18 @@ SECOND_ORDER_AXES = {
     "rate": [percent / 100 for percent in range(1, 27, 5)],
     "bad_weight": range(1, 5),
 }
+# The order in which the axes are searched, and where the later ones stand meanwhile.
+KERNEL_STAGES = axis_by_axis(KERNEL_AXES, {"c": 1.0, "bad_weight": 2}, ["gamma"], ["bad_weight"], ["c"])
+FOREST_STAGES = axis_by_axis(FOREST_AXES, {"trees": 50, "depth": 4}, ["bad_weight"], ["depth"], ["trees"])
+GRADIENT_STAGES = axis_by_axis(GRADIENT_AXES, {"trees": 50, "depth": 2}, ["rate"], ["depth", "trees"])
+SECOND_ORDER_STAGES = axis_by_axis(
+    SECOND_ORDER_AXES, {"depth": 2, "min_child_weight": 1}, ["rate", "bad_weight"], ["depth", "min_child_weight"]
+)
 
 SECOND_ORDER_TREES = 500
 BLEND_HOLDOUT = 0.3
 STACK_FOLDS = 5
+PRODUCTION_STACK = "production_stack"
 
 
 def woe_logistic_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,14 +79,16 @@ def woe_logistic_model(spark: SparkSession, data_dir: str, output_dir: str | Non
     and the ``test_density`` of the probabilities in each class.
     """
     run, applications = Run(spark, "woe_logistic_model", output_dir), split_applications(spark, data_dir)
-    predictions = _deliver_logistic(run, binned_inputs(applications, fit_credit_bins(run, applications)))
-    ranking = Ranking.of(predictions, "p_bad", by=["split"])
-    run.save_all(
-        test_roc_curve=ranking.roc_curve().where(TEST),
-        precision_recall_curves=ranking.precision_recall_curve(),
-        test_density=histogram(predictions.where(TEST), "p_bad", ["is_bad"], buckets=100),
-    )
-    return predictions
+
+    def curves(predictions: DataFrame) -> dict[str, DataFrame]:
+        ranking = Ranking.of(predictions, "p_bad", by=["split"])
+        return {
+            "test_roc_curve": ranking.roc_curve().where(TEST),
+            "precision_recall_curves": ranking.precision_recall_curve(),
+            "test_density": histogram(predictions.where(TEST), "p_bad", ["is_bad"], buckets=100),
+        }
+
+    return _deliver_logistic(run, binned_inputs(applications, fit_credit_bins(run, applications)), curves=curves)
 
 
 def crossed_feature_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,25 +114,28 @@ def leaf_feature_model(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def factorization_machine_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """A factorisation machine on standardised numbers and one indicator per code."""
+    """A factorisation machine on sparse records of standardised numbers and one indicator per code.
+
+    Also writes the ``scales`` and the named ``dimensions`` of the records.
+    """
     run, applications = Run(spark, "factorization_machine_model", output_dir), split_applications(spark, data_dir)
     scaler = Standardizer.fit(applications.where(TRAIN), NUMERIC_FEATURES)
-    codes = OneHot.fit(applications.where(TRAIN), CODED_FEATURES, null_is_level=False)
-    numbers = F.array(*(F.expr(scaler.standard_score(applications, feature)) for feature in NUMERIC_FEATURES))
-    record = F.concat(numbers, codes.vector(applications))
-    model = factorization.fit_factorization_machine(applications.where(TRAIN), record)
-    scored = factorization.with_probability(applications, record, model)
-    fitted = {"scales": scaler.to_table(spark), "vocabulary": codes.to_table(spark)}
-    return deliver(run, scored, model, bad_if="p_bad >= 0.5", **fitted)
+    scaled = with_sql(applications, {name: scaler.standard_score(applications, name) for name in NUMERIC_FEATURES})
+    dimensions = run.save("dimensions", encoding.fit_dimensions(scaled.where(TRAIN), NUMERIC_FEATURES, CODED_FEATURES))
+    records, vector = encoding.sparse_vectors(scaled, dimensions, CODED_FEATURES), factorization.sparse_vector()
+    model = factorization.fit_factorization_machine(records.where(TRAIN), vector)
+    scored = with_mllib_probability(records, vector, model)
+    return deliver(run, scored, model, bad_if="p_bad >= 0.5", scales=scaler.to_table(spark))
 
 
-def decision_tree_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def decision_tree_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_cells: int = MAX_CELLS
+) -> DataFrame:
     """One Gini tree, with its depth and class weight tuned by F1."""
     run, inputs = _start(spark, data_dir, "decision_tree_model", output_dir)
-    candidates = grid(depth=range(2, 10), bad_weight=BAD_WEIGHTS)
-    with inputs.training_blocks() as blocks:
-        tuned = tune(blocks, forest.ForestLearner(inputs.cut_points()), [candidates])
-    return _deliver_tuned(run, inputs, tuned)
+    learner, candidates = inputs.forest_learner(max_cells), grid(depth=range(2, 10), bad_weight=BAD_WEIGHTS)
+    tuned = tune(inputs.training_blocks(), learner, [candidates], refit=learner.fit)
+    return deliver(run, inputs.with_mllib_probability(tuned.model), tuned.model, tuned)
 
 
 def neural_network_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -125,12 +146,10 @@ def neural_network_model(spark: SparkSession, data_dir: str, output_dir: str | N
     return deliver(run, inputs.with_probability(network), network)
 
 
-def linear_svm_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, exhaustive: bool = False
-) -> DataFrame:
+def linear_svm_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A linear support vector machine, tuned by AUC. It gives a ``margin`` and no probability."""
     run, inputs = _start(spark, data_dir, "linear_svm_model", output_dir)
-    candidates = grid(c=SVM_C if exhaustive else (0.1, 0.2, 0.5, 1.0, 2.0, 4.9), bad_weight=BAD_WEIGHTS)
+    candidates = grid(c=SVM_C, bad_weight=BAD_WEIGHTS)
     with inputs.training_blocks() as blocks:
         tuned = tune(blocks, fit_linear_svm, [candidates], "auc")
     scored = with_sql(inputs.rows, {"margin": tuned.model.margin_sql(inputs.names)})
@@ -138,13 +157,17 @@ def linear_svm_model(
 
 
 def kernel_svm_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, exhaustive: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    exhaustive: bool = False,
+    landmarks: int = kernel.LANDMARKS,
 ) -> DataFrame:
     """A Gaussian-kernel support vector machine, tuned by AUC, with its margin calibrated into a probability."""
     run, inputs = _start(spark, data_dir, "kernel_svm_model", output_dir)
-    stages = [grid(c=[1.0], gamma=(0.01, 1.01, 4.01), bad_weight=[2]), grid(c=(0.1, 1.0, 4.9), bad_weight=BAD_WEIGHTS)]
+    learner = partial(kernel.fit_kernel_svm, landmarks=landmarks)
     with inputs.training_blocks() as blocks:
-        tuned = tune(blocks, kernel.fit_kernel_svm, [grid(**KERNEL_AXES)] if exhaustive else stages, "auc")
+        tuned = tune(blocks, learner, [grid(**KERNEL_AXES)] if exhaustive else KERNEL_STAGES, "auc")
         svm = kernel.calibrate(blocks, tuned.model)
     scored = inputs.predict(
         lambda x: {"margin": svm.margin(x), "p_bad": svm.probability(x)}, "margin double, p_bad double"
@@ -153,25 +176,28 @@ def kernel_svm_model(
 
 
 def random_forest_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, exhaustive: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    exhaustive: bool = False,
+    max_cells: int = MAX_CELLS,
 ) -> DataFrame:
     """A random forest, tuned by F1. Also writes the ranked ``importances`` of its inputs."""
     run, inputs = _start(spark, data_dir, "random_forest_model", output_dir)
-    stages = [grid(trees=[50], depth=[4], bad_weight=BAD_WEIGHTS), grid(trees=(50, 100), depth=FOREST_AXES["depth"])]
+    learner = inputs.forest_learner(max_cells)
     with inputs.training_blocks() as blocks:
-        tuned = tune(blocks, forest.random_forest(inputs.cut_points()), [grid(**FOREST_AXES)] if exhaustive else stages)
-    importances = rank_importances(spark, dict(zip(inputs.names, tuned.model.importances().tolist())))
-    return _deliver_tuned(run, inputs, tuned, importances=importances)
+        tuned = tune(blocks, learner, [grid(**FOREST_AXES)] if exhaustive else FOREST_STAGES, refit=learner.fit)
+    importances = rank_importances(spark, dict(zip(inputs.names, tuned.model.featureImportances.toArray().tolist())))
+    return deliver(run, inputs.with_mllib_probability(tuned.model), tuned.model, tuned, importances=importances)
 
 
 def adaboost_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, exhaustive: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_cells: int = MAX_CELLS
 ) -> DataFrame:
     """Real AdaBoost on one-split trees, tuned by accuracy. Also writes the ``staged_accuracy`` of both splits."""
     run, inputs = _start(spark, data_dir, "adaboost_model", output_dir)
-    candidates = grid(**ADABOOST_AXES | ({} if exhaustive else {"trees": (50, 100)}))
     with inputs.training_blocks() as blocks:
-        tuned = tune(blocks, boosting.adaboost(inputs.cut_points()), [candidates], "accuracy")
+        tuned = tune(blocks, boosting.adaboost(inputs.cut_points(max_cells)), [grid(**ADABOOST_AXES)], "accuracy")
         on_train = tuned.model.staged_accuracy(blocks)
     test = drop_incomplete_rows(inputs.rows.where(TEST), inputs.names)
     on_test = tuned.model.staged_accuracy(RowBlocks.of(test, inputs.names, "is_bad"))
@@ -181,26 +207,37 @@ def adaboost_model(
 
 
 def gradient_boosting_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, exhaustive: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    exhaustive: bool = False,
+    max_cells: int = MAX_CELLS,
 ) -> DataFrame:
     """Gradient-boosted trees that stop early on a held-out tenth of the training rows, tuned by F1."""
     run, inputs = _start(spark, data_dir, "gradient_boosting_model", output_dir)
-    candidates = grid(**GRADIENT_AXES | ({} if exhaustive else {"rate": (0.21, 0.41)}))
+    learner = boosting.gradient_boosting(inputs.cut_points(max_cells))
     with inputs.training_blocks() as blocks:
-        tuned = tune(blocks, boosting.gradient_boosting(inputs.cut_points()), [candidates])
+        tuned = tune(blocks, learner, [grid(**GRADIENT_AXES)] if exhaustive else GRADIENT_STAGES)
     return _deliver_tuned(run, inputs, tuned.renamed(trees="max_trees"))
 
 
 def second_order_boosting_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, exhaustive: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    exhaustive: bool = False,
+    max_cells: int = MAX_CELLS,
+    trees_per_trial: int = 50,
 ) -> DataFrame:
-    """Five hundred regularised second-order boosted trees with a class weight, tuned by F1."""
+    """Five hundred regularised second-order boosted trees with a class weight, tuned by F1.
+
+    The search compares settings on ``trees_per_trial`` trees with correspondingly larger steps.
+    """
     run, inputs = _start(spark, data_dir, "second_order_boosting_model", output_dir)
-    # With this many trees only slow rates avoid overfitting, and the deeper the trees the slower.
-    spread_out = [dict(zip(SECOND_ORDER_AXES, point)) for point in [(2, 1, 0.06, 2), (2, 3, 0.06, 3), (3, 2, 0.01, 3)]]
+    learner = boosting.second_order_boosting(inputs.cut_points(max_cells), trees=SECOND_ORDER_TREES)
+    stages = [grid(**SECOND_ORDER_AXES)] if exhaustive else SECOND_ORDER_STAGES
     with inputs.training_blocks() as blocks:
-        learner = boosting.second_order_boosting(inputs.cut_points(), trees=SECOND_ORDER_TREES)
-        tuned = tune(blocks, learner, [grid(**SECOND_ORDER_AXES) if exhaustive else spread_out])
+        tuned = tune(blocks, boosting.abridged(learner, trees_per_trial), stages)
     return _deliver_tuned(run, inputs, tuned)
 
 
@@ -209,7 +246,8 @@ def blended_model(spark: SparkSession, data_dir: str, output_dir: str | None = N
     run, inputs = _start(spark, data_dir, "blended_model", output_dir)
     divided = split_rows(inputs.rows.where(TRAIN), "app_id", BLEND_HOLDOUT, seed=1).fillna({"fold": 2})
     with RowBlocks.of(divided, inputs.names, "is_bad", "fold", "app_id") as blocks:
-        blend = ensembles.fit_blend(spark, blocks, inputs.cut_points(), member_fold=1, weight_fold=2)
+        forest = ForestLearner(divided, inputs.names)
+        blend = ensembles.fit_blend(forest, blocks, inputs.cut_points(), member_fold=1, weight_fold=2)
     scored = inputs.predict(blend.predict, "member_p array<double>, p_bad double")
     weighted = scored.withColumn("weights", F.lit(blend.weights.tolist()))
     return deliver(run, weighted, blend, bad_if="p_bad >= 0.5", details=["member_p", "weights"])
@@ -224,16 +262,60 @@ def stacked_model(
     """
     run = Run(spark, "stacked_model", output_dir)
     inputs = standardized_inputs(run, split_applications(spark, data_dir, STACK_FOLDS))
+    stack = _fit_stack(inputs)
+    scored = _predict_stack(inputs, stack, F.coalesce("fold", F.lit(0 if average_folds else STACK_FOLDS)))
+    return deliver(run, scored, stack, details=["fold", "member_p"], search=stack.top.to_table(spark))
+
+
+def predict_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the stacked model on all past applications, save it, and predict online ones from the saved run.
+
+    Writes the ``woe_maps``, the ``scales`` and the ``model`` as one run of ``production_stack``, and then
+    goes on as :func:`predict_requests`.
+    """
+    # Without a folder of its own, the latest run could be that of another caller.
+    output_dir = output_dir or Run(spark, "predict_with_saved_model").folder
+    run = Run(spark, PRODUCTION_STACK, output_dir)
+    folded = split_rows(labelled_applications(spark, data_dir), "app_id", test_share=0, folds=STACK_FOLDS)
+    stack = _fit_stack(standardized_inputs(run, spread(folded, "app_id", reused=True)))
+    run.finish(model=model_to_table(spark, stack), search=stack.top.to_table(spark))
+    return predict_requests(live_requests(spark, data_dir), output_dir)
+
+
+def predict_requests(requests: DataFrame, output_dir: str) -> DataFrame:
+    """Predict applications from the latest finished run of ``production_stack`` alone, without fitting anything.
+
+    Writes the ``predictions``, and the requests that are ``refused`` for a code or a null that the fit never saw.
+    """
+    saved = LatestRun(requests.sparkSession, PRODUCTION_STACK, output_dir)
+    maps, scaler = saved.table("woe_maps"), Standardizer.from_table(saved.table("scales"))
+    checked = requests.withColumn("new_nulls", encoding.new_nulls(requests, maps, CODED_FEATURES))
+    inputs = ModelInputs(standard_scores(checked, maps, scaler, ["request_id", "new_nulls"]), STANDARD_SCORES)
+    predictions = _predict_stack(inputs, model_from_table(saved.table("model")), F.lit(STACK_FOLDS)).selectExpr(
+        "request_id",
+        "CASE WHEN size(new_nulls) > 0 THEN 'new_null' WHEN p_bad IS NULL THEN 'unseen' ELSE 'ok' END AS status",
+        "member_p",
+        "p_bad",
+        "int(p_bad > 0.5) AS predicted",
+    )
+    run = Run(requests.sparkSession, "predict_with_saved_model", output_dir)
+    predictions = run.save("predictions", predictions)
+    run.finish(refused=predictions.where("status != 'ok'").select("request_id", "status"))
+    return predictions
+
+
+def _fit_stack(inputs: ModelInputs) -> ensembles.Stack:
     with inputs.training_blocks() as blocks:
-        stack = ensembles.fit_stack(spark, blocks, inputs.cut_points(), STACK_FOLDS)
-    rows = inputs.rows.withColumn("member_fold", F.coalesce("fold", F.lit(0 if average_folds else STACK_FOLDS)))
-    scored = with_predictions(
-        rows,
+        return ensembles.fit_stack(inputs.forest_learner(), blocks, inputs.cut_points(), STACK_FOLDS)
+
+
+def _predict_stack(inputs: ModelInputs, stack: ensembles.Stack, member_fold: Column) -> DataFrame:
+    return with_predictions(
+        inputs.rows.withColumn("member_fold", member_fold),
         ["member_fold", *inputs.names],
         lambda x: stack.predict(x[:, 1:], fold=x[:, 0]),
         "member_p array<double>, p_bad double",
     )
-    return deliver(run, scored, stack, details=["fold", "member_p"], search=stack.top.to_table(spark))
 
 
 def _start(spark: SparkSession, data_dir: str, job: str, output_dir: str | None) -> tuple[Run, ModelInputs]:
@@ -241,11 +323,11 @@ def _start(spark: SparkSession, data_dir: str, job: str, output_dir: str | None)
     return run, standardized_inputs(run, split_applications(spark, data_dir))
 
 
-def _deliver_logistic(run: Run, inputs: ModelInputs) -> DataFrame:
+def _deliver_logistic(run: Run, inputs: ModelInputs, **options) -> DataFrame:
     with inputs.training_blocks() as blocks:
         tuned = tune_logistic(blocks)
     scored = with_sql(inputs.rows, {"p_bad": tuned.model.probability_sql(inputs.names)})
-    return deliver(run, scored, tuned.model, tuned, weights=tuned.model.to_table(run.spark, inputs.names))
+    return deliver(run, scored, tuned.model, tuned, weights=tuned.model.to_table(run.spark, inputs.names), **options)
 
 
 def _deliver_tuned(run: Run, inputs: ModelInputs, tuned: Tuned, **reports: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """Jobs that score with the cards in service and watch how those cards hold up."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.functions.text import utc_date
+from oddsmith.functions.text import parse_month, utc_date
 from oddsmith.operators import monitoring
+from oddsmith.operators.backtest import backtest
+from oddsmith.operators.bins import LABEL
 from oddsmith.operators.metrics import Ranking
+from oddsmith.operators.scorecard import points_table
 from oddsmith.plans.inputs import (
     CREDIT_BANDS,
     CREDIT_MODEL,
@@ -29,11 +30,9 @@ def scorecard_points(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Writes the ``cards`` with each bin's bounds or members, so that they can score rows on their own.
     """
-    models = read_table(spark, data_dir, "model_terms").select("model_name").distinct().collect()
-    cards = [
-        saved_card(spark, data_dir, name).to_table(spark).withColumn("model_name", F.lit(name)) for (name,) in models
-    ]
-    saved = Run(spark, "scorecard_points", output_dir).save("cards", reduce(DataFrame.unionByName, cards))
+    cards = points_table(*(read_table(spark, data_dir, name) for name in ("model_bins", "model_terms")))
+    labelled = cards.withColumn("level", F.array_join("members", ", ")).withColumn("label", F.expr(LABEL)).drop("level")
+    saved = Run(spark, "scorecard_points", output_dir).finish(cards=labelled)["cards"]
     return saved.select("model_name", "feature", "bin_no", "label", "woe", "coef", "points", "base_points")
 
 
@@ -41,7 +40,7 @@ def score_applications(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Score each online application with the credit card, showing every feature's points. Writes the ``scores``."""
     scored = saved_card(spark, data_dir, CREDIT_MODEL).score(live_requests(spark, data_dir))
     scores = scored.select("request_id", "base_points", "points", "score")
-    return Run(spark, "score_applications", output_dir).save("scores", scores)
+    return Run(spark, "score_applications", output_dir).finish(scores=scores)["scores"]
 
 
 def loan_score_bands(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,7 +49,7 @@ def loan_score_bands(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes these ``bands`` together with the lowest and the highest score.
     """
     scored = saved_card(spark, data_dir, LOAN_MODEL).score(labelled_loans(spark, data_dir), cap=LOAN_BANDS.high)
-    bands = Run(spark, "loan_score_bands", output_dir).save("bands", monitoring.band_report(scored, LOAN_BANDS))
+    bands = Run(spark, "loan_score_bands", output_dir).finish(bands=monitoring.band_report(scored, LOAN_BANDS))["bands"]
     return bands.drop("lowest_score", "highest_score")
 
 
@@ -84,3 +83,10 @@ def scorecard_power_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     ranking = Ranking.of(scored.withColumn("risk", -F.col("score")), "risk", ["zip_code"], few_values=True)
     power = ranking.power(F.expr("-sum(threshold * (good + bad)) / sum(good + bad) AS mean_score"))
     return power.select("zip_code", "good", "bad", "mean_score", "auc", "ks")
+
+
+def loan_scorecard_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check by quarter of issue whether the loan card stays stable and ranks well, and whether a refit beats it."""
+    loans = labelled_loans(spark, data_dir).withColumn("period", F.trunc(parse_month(F.col("issue_d")), "quarter"))
+    report = backtest(loans, saved_card(spark, data_dir, LOAN_MODEL), LOAN_BANDS)
+    return report.withColumnRenamed("period", "quarter_start")

@@ -4,14 +4,17 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml import Transformer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.models.prediction import with_predictions
+from oddsmith.models.forest import ForestLearner
+from oddsmith.models.prediction import with_mllib_probability, with_predictions
 from oddsmith.models.search import TUNING_FOLDS, Model, Tuned
 from oddsmith.models.storage import model_to_table
-from oddsmith.models.trees import CutPoints
+from oddsmith.models.trees import MAX_CELLS, CutPoints
 from oddsmith.operators.binning import bin_features
 from oddsmith.operators.bins import Bins
 from oddsmith.operators.blocks import RowBlocks
@@ -42,9 +45,12 @@ class ModelInputs:
     def training_blocks(self) -> RowBlocks:
         return RowBlocks.of(self.rows.where(TRAIN), self.names, "is_bad", "fold", "app_id")
 
-    def cut_points(self) -> CutPoints:
-        """The thresholds that trees may split on, from the training rows."""
-        return CutPoints.of(self.rows.where(TRAIN), self.names)
+    def cut_points(self, max_cells: int = MAX_CELLS) -> CutPoints:
+        """The thresholds that boosted trees may split on, from the training rows."""
+        return CutPoints.of(self.rows.where(TRAIN), self.names, max_cells)
+
+    def forest_learner(self, max_cells: int = MAX_CELLS) -> ForestLearner:
+        return ForestLearner(self.rows.where(TRAIN), self.names, max_cells)
 
     def predict(self, outputs: Callable[[np.ndarray], Mapping[str, np.ndarray]], ddl: str) -> DataFrame:
         """All rows, with the columns that ``outputs`` computes from their inputs."""
@@ -53,6 +59,12 @@ class ModelInputs:
     def with_probability(self, model: Model) -> DataFrame:
         return self.predict(lambda x: {"p_bad": model.probability(x)}, "p_bad double")
 
+    def with_mllib_probability(self, model: Transformer) -> DataFrame:
+        """All rows with the model's ``p_bad``, which is null where an input is."""
+        vector = array_to_vector(F.array(*(F.coalesce(name, F.lit(0.0)) for name in self.names)))
+        complete = F.size(F.array_compact(F.array(*self.names))) == len(self.names)
+        return with_mllib_probability(self.rows, vector, model).withColumn("p_bad", F.when(complete, F.col("p_bad")))
+
 
 def split_applications(spark: SparkSession, data_dir: str, folds: int = TUNING_FOLDS) -> DataFrame:
     """The labelled applications with a test fifth of each class, and folds for the others."""
@@ -101,11 +113,13 @@ def deliver(
     risk: str = "p_bad",
     bad_if: str = "p_bad > 0.5",
     details: Sequence[str] = (),
+    curves: Callable[[DataFrame], Mapping[str, DataFrame]] = lambda _: {},
     **reports: DataFrame,
 ) -> DataFrame:
-    """Write and return the ``predictions``, with the chosen settings on every row.
+    """Write and return the ``predictions``, with the chosen settings on every row, and finish the run.
 
-    Also writes the ``model``, its :func:`quality_reports`, the scores of the ``search``, and further ``reports``.
+    Also writes the ``model``, its :func:`quality_reports`, the scores of the ``search``, the ``curves``
+    made from the predictions, and further ``reports``.
     """
     predictions = scored.selectExpr(*ROW_COLUMNS, risk, f"int({bad_if}) AS predicted", *details)
     if tuned:
@@ -116,5 +130,5 @@ def deliver(
     else:
         reports["model"] = model_to_table(run.spark, model)
     saved = run.save("predictions", predictions)
-    run.save_all(**quality_reports(saved, risk), **reports)
+    run.finish(**quality_reports(saved, risk), **curves(saved), **reports)
     return saved

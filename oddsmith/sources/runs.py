@@ -2,7 +2,8 @@
 
 Every run writes its tables to a new folder, ``<output_dir>/<job>/<start time>-<random>/<table>``.
 Nothing is overwritten or appended to, so a rerun can't double rows, a failed run can't damage the
-last good one, and the maps and cards behind an earlier score stay available for audit.
+last good one, and the maps and cards behind an earlier score stay available for audit. A run counts
+only once it is finished, so what is loaded never mixes the tables of two runs.
 """
 
 import logging
@@ -17,6 +18,8 @@ from oddsmith.session import concurrently, hadoop_path, shared_folder
 
 log = logging.getLogger(__name__)
 
+FINISHED = "_FINISHED"
+
 
 class Run:
     """One run of a job. Without an ``output_dir`` its tables go to the cluster's shared folder."""
@@ -27,10 +30,10 @@ class Run:
         self.folder = f"{_job_folder(spark, job, output_dir)}/{stamp}"
         log.info("%s writes to %s", job, self.folder)
 
-    def save(self, name: str, table: DataFrame) -> DataFrame:
+    def save(self, name: str, table: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a table as Parquet and return it as read back."""
         path = f"{self.folder}/{name}"
-        (table.coalesce(1) if table.isLocal() else table).write.parquet(path)
+        (table.coalesce(1) if table.isLocal() else table).write.parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(table.schema).parquet(path)
 
     def save_all(self, **tables: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
@@ -44,14 +47,29 @@ class Run:
 
         return dict(zip(tables, concurrently(self.spark, [partial(build_and_save, name) for name in tables])))
 
+    def finish(self, **tables: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        """Write the last tables as :meth:`save_all` does, and mark the run as complete."""
+        saved = self.save_all(**tables)
+        file_system, marker = hadoop_path(self.spark, f"{self.folder}/{FINISHED}")
+        file_system.create(marker).close()
+        return saved
+
 
-def load_latest(spark: SparkSession, job: str, name: str, output_dir: str | None = None) -> DataFrame:
-    """The newest completely written copy of one of a job's tables."""
-    folder = _job_folder(spark, job, output_dir)
-    markers = matching_paths(spark, f"{folder}/*/{name}/_SUCCESS")
-    if not markers:
-        raise FileNotFoundError(f"no run under {folder} has written {name}")
-    return spark.read.parquet(max(markers).removesuffix("/_SUCCESS"))
+class LatestRun:
+    """The newest finished run of a job. It stays that run, whatever finishes while its tables are read."""
+
+    def __init__(self, spark: SparkSession, job: str, output_dir: str | None = None):
+        runs = _job_folder(spark, job, output_dir)
+        markers = matching_paths(spark, f"{runs}/*/{FINISHED}")
+        if not markers:
+            raise FileNotFoundError(f"no run under {runs} has finished")
+        self.spark, self.folder = spark, max(markers).removesuffix(f"/{FINISHED}")
+
+    def table(self, name: str) -> DataFrame:
+        """One of the tables that the run wrote."""
+        if not matching_paths(self.spark, f"{self.folder}/{name}"):
+            raise FileNotFoundError(f"the run {self.folder} has written no {name}")
+        return self.spark.read.parquet(f"{self.folder}/{name}")
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

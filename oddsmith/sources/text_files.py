@@ -14,15 +14,22 @@ from pyspark.sql import functions as F
 from oddsmith.functions import sql, text
 from oddsmith.operators.frames import local_table
 from oddsmith.operators.ordering import row_numbers
+from oddsmith.session import hadoop_path
 from oddsmith.sources.columns import BAD_TARGET, GOOD_TARGET
 
 NO_VALUE = "NA"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files, numbered from 1 in each file even when Spark splits the file."""
-    lines = spark.read.text(path).selectExpr(
-        "_metadata.file_path AS file_name",
+    """The lines of all text files in or below a folder, numbered from 1 in each file even when Spark splits it.
+
+    ``file_name`` is the file's path inside the folder.
+    """
+    file_system, location = hadoop_path(spark, path)
+    folder = file_system.makeQualified(location if file_system.isDirectory(location) else location.getParent())
+    inside = f"substring(parse_url(_metadata.file_path, 'PATH'), {len(folder.toUri().getRawPath().rstrip('/')) + 2})"
+    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        f"url_decode(replace({inside}, '+', '%2B')) AS file_name",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS place",
         "value AS raw_line",
@@ -82,8 +89,20 @@ class CsvExport:
         if header is None:
             raise ValueError(f"no file has a header on line {header_line}")
         self.names: list[str] = header[0]
-        body = lines.where(F.col("line_no") > header_line)
-        self.records = _with_fields(body, text.split_on_commas, f"size(_fields) = {len(self.names)}")
+        self._body = lines.where(F.col("line_no") > header_line)
+        self.records = _with_fields(self._body, text.split_on_commas, f"size(_fields) = {len(self.names)}")
+
+    def checked_records(self, types: Mapping[str, str]) -> DataFrame:
+        """Every line after the header that isn't empty, with the columns that ``types`` names and its ``problem``.
+
+        That is 'field_count', 'number' if a filled field isn't the number that it should be, or null.
+        """
+        texts = {name: F.expr(f"nullif(get(_fields, {self.names.index(name)}), '')") for name in types}
+        unreadable = reduce(or_, (texts[name].isNotNull() & F.isnull(sql.quote(name)) for name in types), F.lit(False))
+        problem = F.when(F.size("_fields") != len(self.names), "field_count").when(unreadable, "number")
+        fields = _with_fields(self._body, text.split_on_commas, "raw_line != ''")
+        typed = fields.withColumns({name: _typed(texts[name], dtype) for name, dtype in types.items()})
+        return typed.withColumn("problem", problem).drop("_fields")
 
     def column_types(self) -> DataFrame:
         """Each column's narrowest type over all records, with the counts that decide it.

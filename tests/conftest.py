@@ -9,7 +9,7 @@ import pytest
 
 from oddsmith.operators.frames import local_table
 from oddsmith.session import SHARED_FOLDER_SETTING, build_session
-from oddsmith.sources.runs import load_latest
+from oddsmith.sources.runs import LatestRun
 from tests.helpers import database
 
 
@@ -75,7 +75,7 @@ def run_job(spark, data_dir, output_dir):
     @cache
     def run(job):
         result = job(spark, data_dir, output_dir).toArrow().to_pandas()
-        return result, lambda table: load_latest(spark, job.__name__, table, output_dir).toArrow().to_pandas()
+        return result, lambda table: LatestRun(spark, job.__name__, output_dir).table(table).toArrow().to_pandas()
 
     return run
 

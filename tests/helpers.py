@@ -73,11 +73,15 @@ def newton_logistic(x: np.ndarray, y: np.ndarray, c: float = 1.0, bad_weight: fl
     return point
 
 
-def plain_logistic_auc(rows: pd.DataFrame, numeric, coded) -> float:
-    """The test AUC of a logistic regression on standardised numbers and dummy columns: the yardstick for models."""
+def plain_inputs(rows: pd.DataFrame, numeric, coded) -> np.ndarray:
+    """Standardised numbers and dummy columns."""
     numbers = ((rows[list(numeric)] - rows[list(numeric)].mean()) / rows[list(numeric)].std()).fillna(0)
-    dummies = [pd.get_dummies(rows[column]) for column in coded]
-    x, y = np.column_stack([numbers, *dummies]).astype(float), rows["is_bad"].to_numpy()
+    return np.column_stack([numbers, *(pd.get_dummies(rows[column]) for column in coded)]).astype(float)
+
+
+def plain_logistic_auc(rows: pd.DataFrame, numeric, coded) -> float:
+    """The test AUC of a logistic regression on the plain inputs: the yardstick for models."""
+    x, y = plain_inputs(rows, numeric, coded), rows["is_bad"].to_numpy()
     train = (rows["split"] == "train").to_numpy()
     return auc(y[~train], x[~train] @ newton_logistic(x[train], y[train])[:-1])
 
@@ -105,8 +109,8 @@ def bin_values(values: pd.Series, bins: pd.DataFrame, column: str) -> pd.Series:
         if item.kind == "range":
             found[(values > item.bin_low) & (values <= item.bin_up)] = getattr(item, column)
         elif item.kind == "levels":
-            members = item.members if values.dtype == object else [float(member) for member in item.members]
-            found[values.isin(members)] = getattr(item, column)
+            members = item.members if "members" in bins else [item.level]
+            found[values.isin(members if values.dtype == object else list(map(float, members)))] = getattr(item, column)
     return found.fillna(bins[bins.kind == "missing"][column].max())
 
 
@@ -116,6 +120,16 @@ def encoded(db, rows: pd.DataFrame, model: str, column: str = "woe") -> pd.DataF
     return pd.DataFrame({name: bin_values(rows[name], own, column) for name, own in bins.groupby("feature")}).dropna()
 
 
+def card_scores(db, rows: pd.DataFrame, model: str) -> pd.Series:
+    """The points that a saved model gives each row; NaN where a value has no bin."""
+    bins = db.sql(f"SELECT * FROM model_bins WHERE model_name = '{model}'").to_arrow_table().to_pandas()
+    terms = dict(db.sql(f"SELECT term, coef FROM model_terms WHERE model_name = '{model}'").fetchall())
+    factor = 20 / math.log(2)
+    base = round(600 - factor * math.log(60) - factor * terms.pop("intercept"))
+    weights = {name: bin_values(rows[name], bins[bins.feature == name], "woe") for name in terms}
+    return base + sum((-factor * coef * weights[name]).round() for name, coef in terms.items())
+
+
 def labelled_levels(counts: dict) -> list[tuple]:
     """(level, is_bad) rows from a map of level to (good, bad)."""
     return [(level, label) for level, pair in counts.items() for label in (0, 1) for _ in range(pair[label])]

@@ -5,14 +5,27 @@ import re
 import pytest
 
 from oddsmith.cli import JOBS
+from oddsmith.sources.runs import Run
 from oddsmith.statements import stated_jobs, statement
 from tests.helpers import assert_same_table, physical_plan
 
 
 @pytest.mark.parametrize("job", stated_jobs())
-def test_job_matches_its_statement(spark, data_dir, db, job):
+def test_job_matches_its_statement(spark, data_dir, db, monkeypatch, job):
+    plans = []
+
+    def inspect_and_save(run, name, table, *more, save=Run.save, **options):
+        plans.append(physical_plan(table))
+        return save(run, name, table, *more, **options)
+
+    def inspect_and_checkpoint(table, checkpoint=type(spark.range(0)).checkpoint):
+        plans.append(physical_plan(table))
+        return checkpoint(table)
+
+    monkeypatch.setattr(Run, "save", inspect_and_save)
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", inspect_and_checkpoint)
     result = JOBS[job](spark, data_dir)
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(result))
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", "".join([*plans, physical_plan(result)]))
     assert_same_table(result.toArrow(), db.sql(statement(job)).to_arrow_table())
 
 

@@ -3,17 +3,27 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from oddsmith.models import ensembles
 from oddsmith.models.storage import model_from_table
 from oddsmith.operators.features import Standardizer
 from oddsmith.plans import risk_models, scorecards
 from oddsmith.plans.encoding import STANDARD_SCORES, standard_scores
 from oddsmith.plans.inputs import labelled_applications
 from oddsmith.plans.training import ModelInputs
-from oddsmith.sources.columns import CODED_FEATURES, CREDIT_FEATURES, LOAN_CATEGORIES, LOAN_MEASURES, NUMERIC_FEATURES
-from oddsmith.sources.runs import load_latest
-from tests.helpers import auc, bin_values, plain_logistic_auc
+from oddsmith.sources.columns import (
+    CODED_FEATURES,
+    CREDIT_FEATURES,
+    LOAN_CATEGORIES,
+    LOAN_FREE_TEXTS,
+    LOAN_MEASURES,
+    NUMERIC_FEATURES,
+)
+from oddsmith.sources.runs import LatestRun
+from tests import naive_binning
+from tests.helpers import auc, bin_values, newton_logistic, plain_inputs, plain_logistic_auc
 
 # How far each model's test AUC may trail that of a plain logistic regression.
 ALLOWED_SHORTFALL = {
@@ -35,7 +45,6 @@ ALLOWED_SHORTFALL = {
 STORED_KINDS = (
     risk_models.neural_network_model,
     risk_models.kernel_svm_model,
-    risk_models.random_forest_model,
     risk_models.gradient_boosting_model,
 )
 FACTOR = 20 / math.log(2)
@@ -46,7 +55,7 @@ def assert_a_fifth_is_held_out(rows):
 
 
 @pytest.mark.parametrize("job", ALLOWED_SHORTFALL, ids=lambda job: job.__name__)
-def test_model_ranks_held_out_applications(run_job, applications, job, record_property):
+def test_model_ranks_held_out_applications(run_job, applications, job):
     result, written = run_job(job)
     rows, risk = result.merge(applications, validate="1:1"), "p_bad" if "p_bad" in result else "margin"
     assert len(rows) == len(result) == len(applications)
@@ -61,7 +70,6 @@ def test_model_ranks_held_out_applications(run_job, applications, job, record_pr
 
     test = scored[scored.split == "test"]
     shortfall = plain_logistic_auc(rows, NUMERIC_FEATURES, CODED_FEATURES) - auc(test.is_bad, test[risk])
-    record_property("auc_shortfall", shortfall)
     assert shortfall <= ALLOWED_SHORTFALL[job]
     assert written("test_power").auc[0] == pytest.approx(auc(test.is_bad, test[risk]))
     assert written("test_confusion").accuracy[0] == pytest.approx((test.predicted == test.is_bad).mean())
@@ -80,9 +88,7 @@ def test_logistic_model_delivers_its_curves_and_the_winning_settings(run_job):
 @pytest.mark.parametrize("job", STORED_KINDS, ids=lambda job: job.__name__)
 def test_saved_tables_are_enough_to_predict_again(spark, data_dir, output_dir, run_job, job):
     result, _ = run_job(job)
-    maps, scales, model = (
-        load_latest(spark, job.__name__, name, output_dir) for name in ("woe_maps", "scales", "model")
-    )
+    maps, scales, model = map(LatestRun(spark, job.__name__, output_dir).table, ("woe_maps", "scales", "model"))
     rows = standard_scores(labelled_applications(spark, data_dir), maps, Standardizer.from_table(scales), ["app_id"])
     again = ModelInputs(rows, STANDARD_SCORES).with_probability(model_from_table(model)).toArrow().to_pandas()
     np.testing.assert_array_equal(again.sort_values("app_id").p_bad, result.sort_values("app_id").p_bad)
@@ -137,8 +143,7 @@ def test_credit_card_is_consistent_and_predictive(run_job, applications):
     train, total = rows.split == "train", card.base_points[0]
     for feature, bins in written("card").groupby("feature"):
         counted = rows[train].groupby(bin_values(rows[feature][train], bins, "bin_no")).is_bad.agg(["size", "sum"])
-        bins = bins.sort_values("bin_no")
-        assert counted.values.tolist() == np.column_stack([bins.good + bins.bad, bins.bad]).tolist()
+        assert counted.values.tolist() == bins.groupby("bin_no")[["total", "bad"]].first().values.tolist()
         total = total + bin_values(rows[feature], bins, "points")
     np.testing.assert_array_equal(rows.score, total)
 
@@ -167,7 +172,7 @@ def test_validation_finds_the_scores_stable(run_job):
     assert report.psi.iloc[0] == pytest.approx(psi) and psi < 0.1
 
 
-def test_loan_scorecard_from_the_raw_book(run_job, loans, record_property):
+def test_loan_scorecard_from_the_raw_book(run_job, loans):
     result, written = run_job(scorecards.loan_scorecard_end_to_end)
     rows, features = result.merge(loans, validate="1:1"), written("card").feature.nunique()
     assert len(rows) == len(result) == len(loans) and set(rows.n_features) == {features}
@@ -175,10 +180,66 @@ def test_loan_scorecard_from_the_raw_book(run_job, loans, record_property):
     assert list(rows.score.isna()) == list(rows.p_bad.isna())
     exact = (481.862 - FACTOR * np.log(rows.p_bad / (1 - rows.p_bad))).clip(upper=900)
     assert (rows.score - exact).abs().max() <= 1 + features / 2
-    assert set(written("woe_maps").groupby("feature").total.sum()) == {(rows.split == "train").sum()}
+    bins = written("woe_maps").drop_duplicates(["feature", "bin_no"])
+    assert set(bins.groupby("feature").total.sum()) == {(rows.split == "train").sum()}
     assert sorted(written("bands").band_low) == list(range(300, 900, 50))
 
     test = rows[rows.split == "test"].dropna(subset="p_bad")
     shortfall = plain_logistic_auc(rows, LOAN_MEASURES, LOAN_CATEGORIES) - auc(test.is_bad, test.p_bad)
-    record_property("auc_shortfall", shortfall)
     assert shortfall <= (0.04 if len(test) >= 10_000 else 0.15)
+
+
+def test_free_text_card_lists_every_training_level_and_scores_by_the_training_fit(run_job, loans):
+    result, written = run_job(scorecards.free_text_scorecard)
+    rows, card = result.merge(loans, validate="1:1"), written("card")
+    assert len(rows) == len(loans) and set(written("power").split) == {"train", "test"}
+    assert_a_fifth_is_held_out(rows)
+    train, woes, score = rows.split == "train", [], card.base_points[0]
+    for feature in LOAN_CATEGORIES + LOAN_FREE_TEXTS:
+        fitted = naive_binning.level_bins(rows[feature][train], rows.is_bad[train], scorecards.LOAN_CODES_BY_IV)
+        own = {item.level: item for item in card[card.feature == feature].itertuples()}
+        expected = {level: bin_no for level, bin_no, dropped in fitted if not dropped}
+        assert {level: item.bin_no for level, item in own.items()} == expected
+        assert (feature in set(written("dropped").feature)) == (not own)
+        if own:
+            found = [own.get(level, own.get(None)) for level in rows[feature]]
+            woes.append([getattr(item, "woe", np.nan) for item in found])
+            score = score + np.array([getattr(item, "points", np.nan) for item in found])
+    x = np.transpose(woes)
+    *weights, intercept = newton_logistic(x[train], rows.is_bad[train].to_numpy(), rows.c[0], rows.bad_weight[0])
+    np.testing.assert_array_equal(np.stack(rows.woes), x)
+    np.testing.assert_array_equal(rows.score, np.minimum(score, 900))
+    np.testing.assert_allclose(rows.p_bad, 1 / (1 + np.exp(-x @ weights - intercept)), atol=1e-6)
+
+
+def test_requests_are_predicted_from_the_saved_run_or_refused(run_job, db, applications):
+    result, _ = run_job(risk_models.predict_with_saved_model)
+    rows = db.sql("SELECT DISTINCT * FROM live_apps").to_arrow_table().to_pandas().merge(result, validate="1:1")
+    strange = np.column_stack([~rows[feature].isin(applications[feature]) for feature in CODED_FEATURES])
+    new_null = (strange & rows[list(CODED_FEATURES)].isna()).any(axis=1)
+    assert len(rows) == len(result)
+    assert list(rows.status) == list(np.where(new_null, "new_null", np.where(strange.any(axis=1), "unseen", "ok")))
+    assert list(rows.p_bad.notna()) == list(rows.member_p.notna()) == list(rows.status == "ok")
+
+    accepted = rows[rows.status == "ok"]
+    x = plain_inputs(pd.concat([applications, accepted]), NUMERIC_FEATURES, CODED_FEATURES)
+    plain = x[len(applications) :] @ newton_logistic(x[: len(applications)], applications.is_bad.to_numpy())[:-1]
+    agreement = pd.DataFrame(np.column_stack([plain, accepted.p_bad, np.stack(accepted.member_p)])).corr("spearman")[0]
+    assert agreement[1] >= 0.9 and agreement.min() >= 0.5
+
+
+def test_an_exhaustive_search_tries_every_combination(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(risk_models, "GRADIENT_AXES", {"trees": (2, 4), "depth": (2, 3), "rate": (0.21, 0.41)})
+    risk_models.gradient_boosting_model(spark, data_dir, str(tmp_path), exhaustive=True, max_cells=16)
+    assert LatestRun(spark, "gradient_boosting_model", str(tmp_path)).table("search").distinct().count() == 8
+
+
+def test_test_rows_can_go_through_the_members_of_all_folds(spark, data_dir, tmp_path, monkeypatch):
+    for settings in (ensembles.MEMBER_FOREST, ensembles.MEMBER_BOOSTING):
+        monkeypatch.setitem(settings, "trees", 3)
+    result = risk_models.stacked_model(spark, data_dir, str(tmp_path), average_folds=True).where("split = 'test'")
+    maps, scales, model = map(LatestRun(spark, "stacked_model", str(tmp_path)).table, ("woe_maps", "scales", "model"))
+    inputs = standard_scores(labelled_applications(spark, data_dir), maps, Standardizer.from_table(scales), ["app_id"])
+    rows = result.select("app_id", "member_p").join(inputs, "app_id").dropna().toPandas()
+    by_fold = [own.probabilities(rows[list(STANDARD_SCORES)].to_numpy()) for own in model_from_table(model).members]
+    np.testing.assert_allclose(np.stack(rows.member_p), np.mean(by_fold, axis=0))

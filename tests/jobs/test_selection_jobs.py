@@ -168,3 +168,19 @@ def test_study_gives_six_verdicts_per_feature(run_job):
     assert set(study.feature) == set(written("woe_maps").feature)
     assert list(study.votes) == list(study.groupby("feature").kept.transform("sum"))
     assert set(study[study.feature == "status_account"].votes) == {6}
+
+
+def test_chosen_tests_judge_measures_categories_and_indicators(run_job, loans):
+    result, written = run_job(selection.remove_by_chosen_tests)
+    plain = loans[list(LOAN_MEASURES + LOAN_CATEGORIES)]
+    numbers = pd.get_dummies(plain, dtype=float)
+    failed = {
+        "too_sparse": plain.columns[plain.isna().mean() > 0.9],
+        "single_value": plain.columns[plain.nunique() == 1],
+        "collinear": numbers.columns[np.triu(numbers.corr().abs() > 0.8, 1).any(axis=0)],
+    }
+    assert sorted(result.column_name) == sorted({*plain, *numbers})
+    assert all(set(result.column_name[result[test]]) == set(columns) for test, columns in failed.items())
+    kept = set(result.column_name).difference(*failed.values())
+    assert set(result.column_name[result.kept]) == kept == set(written("loans")) - {"loan_id", "is_bad"}
+    assert set(result.column_name[result.kept_without_indicators]) == kept & set(plain)

@@ -5,18 +5,19 @@ import csv
 import pytest
 
 from oddsmith.operators.scorecard import Scorecard
-from oddsmith.plans import binning, encoding, exploration, intake, scoring
+from oddsmith.plans import binning, deliveries, encoding, exploration, intake, scoring
 from oddsmith.plans.inputs import live_requests
 from oddsmith.sources import columns
-from oddsmith.sources.runs import load_latest
+from oddsmith.sources.runs import LatestRun
+from tests.helpers import card_scores, rows_of
 
 
 def test_rerunning_the_credit_intake_loads_no_line_twice(spark, data_dir, tmp_path):
     for _ in range(2):
         result = intake.ingest_credit_file(spark, data_dir, str(tmp_path)).toPandas()
-    accepted, quarantine = (
-        load_latest(spark, "ingest_credit_file", t, str(tmp_path)).toPandas() for t in ("accepted", "quarantine")
-    )
+    run = LatestRun(spark, "ingest_credit_file", str(tmp_path))
+    accepted, quarantine = (run.table(f"lines/outcome={outcome}").toPandas() for outcome in ("accepted", "quarantine"))
+    quarantine = quarantine[["line_id", "file_name", "line_no", "raw_line", "problem"]]
     assert sorted([*accepted.line_id, *quarantine.line_id]) == sorted(set(result.line_id))
     assert quarantine.notna().all(axis=None) and set(quarantine.problem) == {"field_count", "number", "target"}
 
@@ -80,9 +81,33 @@ def test_small_reports(run_job):
 def test_written_cards_score_on_their_own(spark, data_dir, run_job, tmp_path):
     scoring.scorecard_points(spark, data_dir, str(tmp_path))
     card = Scorecard.from_table(
-        load_latest(spark, "scorecard_points", "cards", str(tmp_path)).where("model_name = 'credit'")
+        LatestRun(spark, "scorecard_points", str(tmp_path)).table("cards").where("model_name = 'credit'")
     )
     scores = card.score(live_requests(spark, data_dir)).select("request_id", "score").dropna()
     assert dict(scores.collect()) == run_job(
         scoring.score_applications
     )[0].set_index("request_id").score.dropna().to_dict()
+
+
+def test_delivered_files_are_scored_line_by_line(spark, data_dir, db, applications, loans, tmp_path):
+    """The files are made up from table rows, with lines damaged on purpose."""
+    credit = applications.dropna().head(3).astype(dict.fromkeys(columns.NUMERIC_FEATURES, int))
+    loan = loans.drop(columns="is_bad").head(3)
+    records = credit[list(columns.CREDIT_FEATURES)].assign(target=1).to_csv(sep=" ", header=False, index=False)
+    wordy = loan.head(1).assign(**dict.fromkeys(columns.LOAN_MEASURES, "n/a")).to_csv(header=False, index=False)
+    export = f"Notice\n{loan.to_csv(index=False)}{wordy}\nTotal\n"
+    files = {"credit/may/a.txt": f"\n{records}cut\n", "loan/b.csv": export}
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text(text, "utf-8")
+
+    scores = deliveries.score_delivery(spark, data_dir, f"{tmp_path}/out", f"{tmp_path}/credit", f"{tmp_path}/loan")
+    assert rows_of(scores) == [
+        *(("credit", "may/a.txt", no, None, score) for no, score in enumerate(card_scores(db, credit, "credit"), 2)),
+        ("credit", "may/a.txt", 5, "field_count", None),
+        *(("loan", "b.csv", no, None, score) for no, score in enumerate(card_scores(db, loan, "loan"), 3)),
+        ("loan", "b.csv", 6, "number", None),
+        ("loan", "b.csv", 8, "field_count", None),
+    ]
+    quarantine = LatestRun(spark, "score_delivery", f"{tmp_path}/out").table("quarantine")
+    assert rows_of(quarantine, "line_no", "raw_line") == [(5, "cut"), (6, wordy.rstrip("\n")), (8, "Total")]

@@ -6,14 +6,14 @@ import pytest
 
 from oddsmith import cli
 from oddsmith.session import shared_folder
-from oddsmith.sources.runs import Run, load_latest
+from oddsmith.sources.runs import LatestRun, Run
 from oddsmith.sources.tables import spread
 from oddsmith.sources.text_files import CsvExport, parse_records, read_lines
 from tests.helpers import rows_of
 
 
 def test_lines_are_numbered_across_splits(spark, tmp_path, many_partitions):
-    files = {"a.txt": [f"line {i}" for i in range(300)], "b.txt": ["only", "", "three"]}
+    files = {"a.txt": [f"line {i}" for i in range(300)], "b 5%+.txt": ["only", "", "three"]}
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
@@ -22,7 +22,7 @@ def test_lines_are_numbered_across_splits(spark, tmp_path, many_partitions):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = [(name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1)]
-    assert [(path.rsplit("/", 1)[1], *rest) for path, *rest in found] == expected
+    assert found == expected
 
 
 def test_records_are_typed_or_given_their_first_problem(table):
@@ -58,12 +58,21 @@ def test_export_is_read_with_inferred_types(spark, tmp_path):
     ]
 
 
-def test_runs_never_touch_each_other(spark, tmp_path):
-    first, second = (Run(spark, "job", str(tmp_path)).save("numbers", spark.range(rows)) for rows in (2, 3))
-    assert (first.count(), second.count()) == (2, 3)
-    assert load_latest(spark, "job", "numbers", str(tmp_path)).count() == 3
+def test_loading_gives_the_last_finished_run_whole(spark, tmp_path):
+    def write(rows: int, finish: bool = True) -> None:
+        run = Run(spark, "job", str(tmp_path))
+        run.save("maps", spark.range(rows))
+        if finish:
+            run.finish(model=spark.range(rows))
+
+    write(1)
+    write(2)
+    write(3, finish=False)
+    latest = LatestRun(spark, "job", str(tmp_path))
+    write(4)
+    assert (latest.table("maps").count(), latest.table("model").count()) == (2, 2)
     with pytest.raises(FileNotFoundError):
-        load_latest(spark, "job", "other", str(tmp_path))
+        latest.table("other")
 
 
 def test_a_table_is_spread_only_if_it_has_few_splits_and_enough_rows(spark, tmp_path):
@@ -84,4 +93,4 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_command_line_runs_a_job_and_keeps_its_result(spark, data_dir, tmp_path, capsys):
     cli.main(["status_class_balance", "--data", data_dir, "--output", str(tmp_path)])
     assert "Fully Paid" in capsys.readouterr().out
-    assert load_latest(spark, "status_class_balance", "result", str(tmp_path)).count() > 0
+    assert LatestRun(spark, "status_class_balance-result", str(tmp_path)).table("result").count() > 0
