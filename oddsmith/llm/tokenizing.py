@@ -2,27 +2,32 @@
 
 import json
 import os
+import string
+from collections.abc import Iterator
 from functools import cached_property
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from oddsmith.llm.arrays import bounds_of
+from oddsmith.llm.words import SPACES, TextBlock, byte_class
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 2_000_000
 
 _WORDS_PER_CALL = 256
+_VISIBLE = byte_class(range(0x21, 0x7F))
+_LETTERS, _PUNCTUATION = byte_class(string.ascii_letters.encode()), byte_class(string.punctuation.encode())
 
 
 class TextEncoder:
     """Encodes texts without adding special tokens; their strings inside a text are ordinary text.
 
     A plain byte-level tokenizer never lets a token reach across the start of a word. For those, texts
-    are cut into words and each distinct word is encoded once, which gives the same ids several times
+    are cut into words, whose ids are remembered by a 64-bit hash. That gives the same ids several times
     faster. The file is read where the encoder is made, so executors need no copy of it.
     """
 
@@ -37,7 +42,9 @@ class TextEncoder:
             and not parts.get("normalizer")
             and all(token["special"] for token in parts.get("added_tokens", ()))
         )
-        self._known: dict[str, bytes] = {}
+        # The ids of the words seen so far, and their sorted hashes with the row of each in those ids.
+        self._ids = pa.array([], pa.large_binary())
+        self._hashes, self._rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -49,29 +56,42 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers. Null counts as empty."""
-        texts = texts.cast(pa.large_string()).fill_null("")
         if not self._by_word:
-            encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+            encodings = (self._tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
             return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-        words, first_words = _cut_before_spaces(texts)
-        coded = words.dictionary_encode()
-        distinct = self._encode_words(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        _, offsets, ids = pa.array(distinct, pa.large_binary()).take(coded.indices).buffers()
-        return [ids[a:b].to_pybytes() for a, b in pairwise(np.frombuffer(offsets, np.int64)[first_words].tolist())]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        # Frequent words turn up early, so the words that came last are the ones to forget.
-        if len(self._known) > REMEMBERED_WORDS:
-            for _ in range(len(self._known) - REMEMBERED_WORDS * 3 // 4):
-                self._known.popitem()
-        unknown = [word for word in words if word not in self._known]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[first : first + _WORDS_PER_CALL]
+        block = TextBlock(texts)
+        cuts = _safe_cuts(block)
+        _, offsets, ids = self._encode_between(block, cuts).buffers()
+        offsets, firsts = np.frombuffer(offsets, np.int64), np.searchsorted(cuts, block.bounds)
+        # The last piece before each bound is the line feed that the block puts after a text.
+        return [ids[a:b].to_pybytes() for a, b in zip(offsets[firsts[:-1]].tolist(), offsets[firsts[1:] - 1].tolist())]
+
+    def _encode_between(self, block: TextBlock, cuts: np.ndarray) -> pa.LargeBinaryArray:
+        if len(self._ids) > REMEMBERED_WORDS:
+            self._forget_latest()
+        word_no, hashes = pd.factorize(block.hash_spans(cuts[:-1], cuts[1:]), sort=True)
+        places = np.searchsorted(self._hashes, hashes)
+        new = np.flatnonzero(places == np.searchsorted(self._hashes, hashes, "right"))
+        examples = np.empty(len(hashes), np.int64)
+        examples[word_no] = np.arange(len(word_no))
+        words = pa.LargeStringArray.from_buffers(len(word_no), pa.py_buffer(cuts), pa.py_buffer(block.raw))
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._rows = np.insert(self._rows, places[new], len(self._ids) + np.arange(len(new)))
+        self._ids = pa.concat_arrays([self._ids, *self._encode_words(words.take(examples[new]))])
+        return self._ids.take(self._rows[np.searchsorted(self._hashes, hashes)]).take(word_no)
+
+    def _encode_words(self, words: pa.Array) -> Iterator[pa.LargeBinaryArray]:
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
             bounds = ID_TYPE.itemsize * bounds_of(np.bincount(encoding.word_ids, minlength=len(some)))
-            self._known.update(zip(some, (ids[a:b] for a, b in pairwise(bounds.tolist()))))
-        return list(map(self._known.__getitem__, words))
+            buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.array(encoding.ids, ID_TYPE))]
+            yield pa.Array.from_buffers(pa.large_binary(), len(some), buffers)
+
+    def _forget_latest(self) -> None:
+        """Frequent words turn up early, so the first half stays."""
+        kept = self._rows < REMEMBERED_WORDS // 2
+        self._ids, self._hashes, self._rows = self._ids[: REMEMBERED_WORDS // 2], self._hashes[kept], self._rows[kept]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -79,15 +99,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _cut_before_spaces(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that touches a visible ASCII character, and where each text's cuts begin."""
-    _, offsets, buffer = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(buffer, np.uint8)[bounds[0] : bounds[-1]]
-    visible = (data > 0x20) & (data < 0x7F)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[bounds - bounds[0]] = True
-    # What follows the last space of a text belongs to the next text, and says nothing about that space.
-    is_cut[1:-2] |= (data[1:-1] == 0x20) & (visible[:-2] | (visible[2:] & ~is_cut[2:-1]))
-    cuts = np.flatnonzero(is_cut) + bounds[0]
-    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), buffer), np.searchsorted(cuts, bounds)
+def _safe_cuts(block: TextBlock) -> np.ndarray:
+    """Places that no token spans: around each text, where a word meets a space, and between a letter and a mark."""
+    visible, is_cut = block.mask(_VISIBLE), np.zeros(len(block.data) + 1, bool)
+    is_cut[block.bounds] = is_cut[block.bounds[1:] - 1] = True
+    is_cut[1:-1] |= visible[:-1] & block.mask(SPACES)[1:]
+    is_cut[:-2] |= (block.data[:-1] == ord(" ")) & visible[1:]
+    is_cut[1:-1] |= block.mask(_LETTERS)[:-1] & block.mask(_PUNCTUATION)[1:]
+    return np.flatnonzero(is_cut)
