@@ -5,14 +5,16 @@
 3. Each such text follows a leader, the least id that it shares a node with. A leader's followers are a
    cell, which is cut into blocks of bounded size.
 4. A text visits the blocks of every larger cell with which it shares a node, and the later blocks of
-   its own. So each candidate pair meets in exactly one task, which computes its exact similarity and
+   its own. A block's guests are divided into lanes of bounded size, each with a copy of the block. So
+   each candidate pair meets in exactly one bounded task, which computes its exact similarity and
    reports only link counts and enough edges to connect what is linked.
 
-Jaccard distance is a metric, so texts within half the allowed distance of their leader are all linked
-to each other. In a crowded cell they form a core that is counted without comparisons, which keeps a
-huge group of lightly edited copies linear.
+Jaccard distance is a metric, so the texts within half the allowed distance of any one set are all linked
+to each other. In a crowded cell, those that close to its consensus form a core that is counted without
+comparisons, which keeps a huge group of lightly edited copies linear.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby
@@ -22,7 +24,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmith.llm.arrays import gathered, struct_of
@@ -34,17 +36,20 @@ from oddsmith.llm.words import block_slices, per_text
 
 # A text weighs its number of shingles but at least this, so that a block is bounded in texts as well.
 MIN_WEIGHT = 1024
+# The texts that vote on a consensus. They affect how much is compared, and never the result.
+CONSENSUS_TEXTS = 15
 
 _VISITOR_WEIGHT = 2**16
 _FINDING = pa.struct(dict.fromkeys(("doc_id", "partner", "links"), pa.int64()))
 
 
 class _Arrival(NamedTuple):
-    """A text in the task of a block, where it is at home or a guest."""
+    """A text in the task of a block and lane, where it is at home or a guest."""
 
     leader: int
     core: bool
     block: int
+    lane: int
     guest: bool
     doc_id: int
     copies: int
@@ -68,7 +73,7 @@ class JaccardJoin:
         """Per ``doc_id``: ``class_id``, the least id it is connected to, and ``n_links``, its similar documents."""
         with Scratch(docs.sparkSession) as scratch:
             signature = per_text(self._sign, "digest binary, weight bigint, labels binary, depth int")
-            unique = one_row_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
+            unique = one_row_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"))
             signed = scratch.store(unique.select("doc_id", signature.alias("own")).select("doc_id", "own.*"))
             least = (F.min(name).alias(name) for name in ("doc_id", "weight"))
             originals = scratch.store(signed.groupBy("digest").agg(*least, F.count("*").alias("copies")))
@@ -77,7 +82,7 @@ class JaccardJoin:
             members = scratch.store(_leaders(nodes, scratch).join(originals, "doc_id").join(unique, "doc_id"))
             seats = self._seats(members, scratch)
             findings = scratch.store(self._verified(self._visits(seats, nodes, scratch), members))
-            in_cores = seats.where("cell.core").selectExpr("doc_id", "cell.leader AS partner", "cell_mates AS links")
+            in_cores = seats.where("cell.core").selectExpr("doc_id", "cell.least_id AS partner", "cell_mates AS links")
             findings = findings.union(in_cores)
 
             roots = connected_components(findings.select("doc_id", "partner"), scratch).toDF("doc_id", "root")
@@ -101,40 +106,73 @@ class JaccardJoin:
 
     def _seats(self, members: DataFrame, scratch: Scratch) -> DataFrame:
         """Each member's ``cell``, which sorts by weight, and the number of documents of its ``cell_mates``."""
-        crowded = members.groupBy("leader").agg(F.sum("weight").alias("total")).where(F.col("total") > self.block_weight)
-        leading = members.selectExpr("doc_id AS leader", "text AS leader_text").join(crowded, "leader", "left_semi")
-        close = F.arrow_udf(self._close, "boolean").asNondeterministic()("text", "leader_text")
-        cores = members.join(scratch.store(leading), "leader").select("doc_id", close.alias("core"))
+        cores = self._cores(members, scratch)
         placed = scratch.store(members.drop("text", "digest").join(cores, "doc_id", "left").fillna(False))
-        totals = placed.groupBy("leader", "core").agg(F.sum("weight").alias("total"), F.sum("copies").alias("docs"))
-        seats = placed.join(scratch.store(totals), ["leader", "core"])
-        return scratch.store(seats.selectExpr("doc_id", "(total, leader, core) AS cell", "docs - copies AS cell_mates"))
-
-    def _close(self, texts: pa.Array, leader_texts: pa.Array) -> pa.Array:
-        def is_close(own: np.ndarray, leading: np.ndarray) -> bool:
-            shared = len(np.intersect1d(own, leading, assume_unique=True))
-            return reaches(shared, len(own) + len(leading), (1 + self.forest.threshold) / 2)
-
-        sets = ([shingle_sets(side[rows], self.width) for side in (texts, leader_texts)] for rows in block_slices(texts))
-        return pa.array(chain.from_iterable(map(is_close, *sides) for sides in sets), pa.bool_())
+        sums = F.sum("weight").alias("total"), F.sum("copies").alias("docs"), F.min("doc_id").alias("least_id")
+        cells = scratch.store(placed.groupBy("leader", "core").agg(*sums))
+        seats = placed.join(cells.withColumn("blocks", self._blocks(cells)), ["leader", "core"])
+        cell = "struct(total, leader, core, blocks, least_id) AS cell"
+        return scratch.store(seats.selectExpr("doc_id", "weight", cell, "docs - copies AS cell_mates"))
+
+    def _blocks(self, cells: DataFrame) -> Column:
+        """Enough blocks to bound their weight, and to give a cell the share of the tasks that it has of the pairs."""
+        all_pairs = cells.agg(F.sum(F.pow("total", 2))).first()[0] or 1
+        by_share = F.floor(F.col("total") * math.sqrt(2 * _tasks(cells) / all_pairs))
+        worthwhile = F.least(by_share, F.floor(F.col("total") / _VISITOR_WEIGHT))
+        return F.greatest(F.ceil(F.col("total") / self.block_weight), worthwhile)
+
+    def _cores(self, members: DataFrame, scratch: Scratch) -> DataFrame:
+        """Whether each member of a crowded cell belongs to its ``core``."""
+
+        def consensus(voters: pa.Table) -> pa.Table:
+            sets = shingle_sets(voters["text"].combine_chunks(), self.width)
+            shingles, votes = np.unique(np.concatenate(sets), return_counts=True)
+            return pa.table({"leader": voters["leader"][:1], "consensus": [shingles[2 * votes > len(sets)].tobytes()]})
+
+        def is_close(own: np.ndarray, agreed: pa.Scalar) -> bool:
+            centre = np.frombuffer(agreed.as_py(), np.uint64)
+            shared = len(np.intersect1d(own, centre, assume_unique=True))
+            return reaches(shared, len(own) + len(centre), (1 + self.forest.threshold) / 2)
+
+        @F.arrow_udf("boolean")
+        def are_close(texts: pa.Array, agreed: pa.Array) -> pa.Array:
+            sets = chain.from_iterable(shingle_sets(texts[rows], self.width) for rows in block_slices(texts))
+            return pa.array(map(is_close, sets, agreed), pa.bool_())
+
+        crowded = members.groupBy("leader").sum("weight").where(F.col("sum(weight)") > self.block_weight)
+        turn = F.row_number().over(Window.partitionBy("leader").orderBy(F.xxhash64("doc_id")))
+        # Spark applies this limit inside each task first, so a huge cell is never gathered in one.
+        first_few = members.withColumn("turn", turn).where(F.col("turn") <= CONSENSUS_TEXTS)
+        voters = first_few.join(crowded, "leader", "left_semi").select("leader", "text")
+        agreed = scratch.store(voters.groupBy("leader").applyInArrow(consensus, "leader bigint, consensus binary"))
+        return members.join(agreed, "leader").select("doc_id", are_close("text", "consensus").alias("core"))
 
     def _visits(self, seats: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
-        """Every ``block`` that a member goes to, at home or as a ``guest``."""
-        entries = nodes.join(seats.select("doc_id", "cell"), "doc_id")
+        """Every ``block`` and ``lane`` that a member goes to, at home or as a ``guest``.
+
+        Guests from other cells use the lanes from 0 up, and those from the cell's block b use lane -1 - b.
+        """
+        entries = nodes.join(seats.select("doc_id", "weight", "cell"), "doc_id")
         hosts = scratch.store(entries.selectExpr("node", "cell AS host").distinct())
-        abroad = entries.join(hosts, "node").where("host > cell").selectExpr("doc_id", "host AS cell").distinct()
-        blocks = f"ceil(cell.total / {self.block_weight})"
-        at_home = seats.selectExpr("doc_id", "cell", f"pmod(xxhash64(doc_id), {blocks}) AS home")
-        last = f"if(cell.core AND home IS NOT NULL, home, {blocks} - 1)"
-        return (
-            at_home.unionByName(abroad, allowMissingColumns=True)
-            .selectExpr("*", f"explode(sequence(coalesce(home, 0), {last})) AS block")
-            .selectExpr("doc_id", "cell.leader", "cell.core", "block", "NOT block <=> home AS guest")
+        invited = entries.join(hosts, "node").where("host > cell").selectExpr("doc_id", "weight", "host AS cell")
+        abroad = scratch.store(invited.distinct())
+        lanes = scratch.store(abroad.groupBy("cell").agg(F.ceil(F.sum("weight") / self.block_weight).alias("lanes")))
+        homes = seats.selectExpr("doc_id", "cell", "pmod(xxhash64(doc_id), cell.blocks) AS home")
+        residents = homes.join(lanes, "cell", "left").selectExpr(
+            "doc_id", "cell", "home AS block", "explode(sequence(if(cell.core, 0, -home), nvl(lanes, 1) - 1)) AS lane"
+        )
+        neighbours = homes.where("NOT cell.core AND home + 1 < cell.blocks").selectExpr(
+            "doc_id", "cell", "explode(sequence(home + 1, cell.blocks - 1)) AS block", "-1 - home AS lane"
         )
+        strangers = abroad.join(lanes, "cell").selectExpr(
+            "doc_id", "cell", "explode(sequence(0, cell.blocks - 1)) AS block", "pmod(xxhash64(doc_id), lanes) AS lane"
+        )
+        visits = residents.selectExpr("*", "false AS guest").union(neighbours.union(strangers).selectExpr("*", "true"))
+        return visits.select("doc_id", "cell.leader", "cell.core", "cell.blocks", "block", "lane", "guest")
 
     def _verified(self, visits: DataFrame, members: DataFrame) -> DataFrame:
         """Per visit with links: ``doc_id``, a ``partner`` in its class, and the number of documents it ``links`` to."""
-        block = ["leader", "core", "block"]
+        meeting = ["leader", "core", "block", "lane"]
 
         def arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[_Arrival]:
             for batch in batches:
@@ -143,13 +181,15 @@ class JaccardJoin:
                     yield from map(_Arrival, *facts, shingle_sets(batch["text"][rows], self.width))
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (own for _, own in groupby(arrivals(batches), attrgetter(*block)))
+            blocks = (own for _, own in groupby(arrivals(batches), attrgetter(*meeting)))
             findings = chain.from_iterable(_verify_block(own, self.forest.threshold) for own in blocks)
             for some in gathered(findings, lambda _: 1, 10_000):
                 yield pa.RecordBatch.from_struct_array(pa.array(some, _FINDING))
 
         travelling = members.select("doc_id", "copies", "text").join(visits, "doc_id")
-        ordered = travelling.repartition(*block).sortWithinPartitions(*block, "guest", "doc_id")
+        # The meetings of one cell go to consecutive tasks, which spreads them more evenly than hashing would.
+        task = F.pmod(F.hash("leader", "core") + F.expr("lane * blocks + block"), _tasks(visits)).cast("int")
+        ordered = travelling.repartitionById(_tasks(visits), task).sortWithinPartitions(*meeting, "guest", "doc_id")
         fields = ordered.select(*_Arrival._fields[:-1], "text")
         return fields.mapInArrow(verify, "doc_id bigint, partner bigint, links bigint")
 
@@ -161,7 +201,7 @@ def _leaders(nodes: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _verify_block(arrivals: Iterator[_Arrival], threshold: float) -> Iterator[tuple[int, int, int]]:
-    """Compare a block's residents, who arrive first and by id, with each other and with a stream of guests."""
+    """Compare a block's residents, who arrive first and by id, with its guests and, in lane 0, with each other."""
     waves = groupby(arrivals, attrgetter("guest"))
     only_guests, first_wave = next(waves)
     if only_guests:
@@ -172,7 +212,7 @@ def _verify_block(arrivals: Iterator[_Arrival], threshold: float) -> Iterator[tu
     ids, copies = (np.array([getattr(own, name) for own in residents]) for name in ("doc_id", "copies"))
     roots, links = ids.copy(), np.zeros(len(residents), np.int64)
 
-    visitors = guests if residents[0].core else chain(residents, guests)
+    visitors = guests if residents[0].core or residents[0].lane else chain(residents, guests)
     for some in gathered(visitors, lambda visitor: _weight(visitor.shingles), _VISITOR_WEIGHT):
         for visitor, linked in zip(some, index.links([visitor.shingles for visitor in some], threshold)):
             if not linked.any():
@@ -186,5 +226,9 @@ def _verify_block(arrivals: Iterator[_Arrival], threshold: float) -> Iterator[tu
     yield from zip(*(column[links > 0].tolist() for column in (ids, roots, links)))
 
 
+def _tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _weight(shingles: np.ndarray) -> int:
     return max(len(shingles), MIN_WEIGHT)
