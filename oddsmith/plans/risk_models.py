@@ -63,7 +63,9 @@ KERNEL_STAGES = axis_by_axis(KERNEL_AXES, {"c": 1.0, "bad_weight": 2}, ["gamma"]
 FOREST_STAGES = axis_by_axis(FOREST_AXES, {"trees": 50, "depth": 4}, ["bad_weight"], ["depth"], ["trees"])
 GRADIENT_STAGES = axis_by_axis(GRADIENT_AXES, {"trees": 50, "depth": 2}, ["rate"], ["depth", "trees"])
 SECOND_ORDER_STAGES = axis_by_axis(
-    SECOND_ORDER_AXES, {"depth": 2, "min_child_weight": 1}, ["rate", "bad_weight"], ["depth", "min_child_weight"]
+    SECOND_ORDER_AXES,
+    {"depth": 2, "min_child_weight": 1, "rate": 0.06},
+    *(["bad_weight"], ["rate"], ["min_child_weight"], ["depth"]),
 )
 
 SECOND_ORDER_TREES = 500

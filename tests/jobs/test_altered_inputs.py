@@ -1,11 +1,14 @@
 """Model jobs on applications that are altered on purpose."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from oddsmith.models import factorization
 from oddsmith.plans import risk_models, scorecards
 from oddsmith.sources.runs import LatestRun
 
@@ -31,7 +34,9 @@ def test_a_card_takes_any_number_of_levels(spark, junk_dir):
 
 
 @pytest.mark.parametrize("job", [risk_models.woe_logistic_model, risk_models.factorization_machine_model])
-def test_a_model_takes_any_number_of_levels(spark, junk_dir, job):
+def test_a_model_takes_any_number_of_levels(spark, junk_dir, monkeypatch, job):
+    brief = partial(factorization.fit_factorization_machine, max_passes=20)
+    monkeypatch.setattr(factorization, "fit_factorization_machine", brief)
     assert job(spark, junk_dir).where("split = 'train' AND p_bad BETWEEN 0 AND 1").count() == 28_000
 
 

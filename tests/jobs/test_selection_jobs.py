@@ -182,5 +182,7 @@ def test_chosen_tests_judge_measures_categories_and_indicators(run_job, loans):
     assert sorted(result.column_name) == sorted({*plain, *numbers})
     assert all(set(result.column_name[result[test]]) == set(columns) for test, columns in failed.items())
     kept = set(result.column_name).difference(*failed.values())
-    assert set(result.column_name[result.kept]) == kept == set(written("loans")) - {"loan_id", "is_bad"}
+    # Spark can't tell columns apart by case, so such indicators are written with a number after a '#'.
+    delivered = sorted(column.split("#")[0] for column in written("loans"))
+    assert set(result.column_name[result.kept]) == kept and delivered == sorted([*kept, "loan_id", "is_bad"])
     assert set(result.column_name[result.kept_without_indicators]) == kept & set(plain)
