@@ -26,9 +26,11 @@ _BIN_FIELDS = (
     "feature string, bin_no int, kind string, bin_low double, bin_up double, members array<string>, "
     "good bigint, bad bigint, woe double"
 )
+# An edge with ten significant digits and no trailing zeros.
+_EDGE = r"lower(regexp_replace(format_string('%.10g', {}), r'(?:(\.\d*[1-9])0*|\.0*)(?=e|$)|inity', '$1'))"
 # A stored row as it is printed on a card.
 LABEL = (
-    f"CASE kind WHEN '{RANGE}' THEN concat('(', bin_low, ', ', bin_up, ']') "
+    f"CASE kind WHEN '{RANGE}' THEN concat('(', {_EDGE.format('bin_low')}, ', ', {_EDGE.format('bin_up')}, ']') "
     f"WHEN '{LEVELS}' THEN concat('{{', level, '}}') ELSE 'missing or unlisted' END"
 )
 
