@@ -10,16 +10,19 @@ Item = TypeVar("Item")
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST, _SECOND = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+_FITS_CACHE = 2**13
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one."""
-    mixed = values + _GOLDEN
-    mixed ^= mixed >> 30
-    mixed *= _FIRST
-    mixed ^= mixed >> 27
-    mixed *= _SECOND
-    mixed ^= mixed >> 31
+    mixed = np.add(values, _GOLDEN, order="C")
+    for first in range(0, mixed.size, _FITS_CACHE):
+        part = mixed.reshape(-1)[first : first + _FITS_CACHE]
+        part ^= part >> 30
+        part *= _FIRST
+        part ^= part >> 27
+        part *= _SECOND
+        part ^= part >> 31
     return mixed
 
 

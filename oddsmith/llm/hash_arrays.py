@@ -2,8 +2,9 @@
 
 A table is split into shards, one Arrow file each. A shard is sorted by hash, and a directory over the
 hash's upper half leads to a run of about eight entries. So an entry needs to hold only the lower half,
-and the number of its row among the shard's distinct rows: about six bytes in all. A hash that is absent
-is taken for a present one about twice in a billion lookups, unless the shard keeps whole hashes.
+and a byte that names one of the shard's commonest rows; the few other rows are listed by entry. That is
+under six bytes in all. A hash that is absent is taken for a present one about twice in a billion
+lookups, unless the shard keeps whole hashes.
 """
 
 import posixpath
@@ -22,6 +23,7 @@ from oddsmith.llm.arrays import bounds_of, hash_columns, mix
 from oddsmith.session import hadoop_path
 
 _RUN = 8
+_UNCOMMON = 255
 
 
 def create_folder(spark: SparkSession, path: str) -> str:
@@ -50,13 +52,18 @@ def write_shard(folder: str, table: str, shard: int, keys: np.ndarray, columns:
     run = _run_of(keys, runs)
     order = np.argsort(keys if whole_keys else run << 32 | keys & 0xFFFFFFFF)
     row_no, distinct = pd.factorize(hash_columns(columns))
-    examples = np.empty(len(distinct), np.int64)
+    examples, codes = np.empty(len(distinct), np.int64), np.full(len(distinct), _UNCOMMON, np.uint8)
     examples[row_no] = np.arange(len(keys))
+    commonest = np.argsort(-np.bincount(row_no))[:_UNCOMMON]
+    codes[commonest] = np.arange(len(commonest))
+    codes = codes[row_no][order]
+    uncommon = np.flatnonzero(codes == _UNCOMMON)
     arrays = {
         "directory": bounds_of(np.bincount(run.view(np.int64), minlength=runs)).astype(np.uint32),
-        "keys": keys[order].astype(np.uint64 if whole_keys else np.uint32),
-        "row_no": _narrowed(row_no)[order],
-        "rows": _narrowed(columns[:, examples].T.ravel()),
+        "keys": keys.astype(np.uint64 if whole_keys else np.uint32)[order],
+        "codes": codes,
+        "uncommon": uncommon.astype(np.uint32),
+        "rows": _narrowed(columns[:, np.concatenate([examples[commonest], order[uncommon]])].T.ravel()),
     }
     batch = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(own)], own) for name, own in arrays.items()})
     file_system, path = fs.FileSystem.from_uri(f"{folder}/{table}-{shard}.arrow")
@@ -81,9 +88,12 @@ class HashArrays:
         found = np.zeros((len(keys), self._width), np.int64)
         for shard, (first, last) in enumerate(pairwise(bounds_of(np.bincount(shards)).tolist())):
             if first < last:
-                directory, stored, row_no, rows = self._mapped(shard)
+                directory, stored, codes, uncommon, rows = self._mapped(shard)
                 hits, places = _search(directory, stored, keys[order[first:last]])
-                found[order[first + hits]] = rows.reshape(-1, self._width).take(row_no[places], axis=0)
+                row_no = codes[places].astype(np.int64)
+                listed = np.flatnonzero(row_no == _UNCOMMON)
+                row_no[listed] += np.searchsorted(uncommon, places[listed].astype(np.uint32))
+                found[order[first + hits]] = rows.reshape(-1, self._width).take(row_no, axis=0)
         return found.T
 
 

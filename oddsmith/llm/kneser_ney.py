@@ -98,11 +98,9 @@ class KneserNey:
     def discounts(self, length: int) -> np.ndarray:
         """What is taken from an n-gram of this length with a count of 0, 1, 2 and more."""
         seen = np.array(self.tallies[length][2:])
-        if seen.all():
+        with np.errstate(divide="ignore", invalid="ignore"):
             estimates = np.arange(1, 4) - np.arange(2, 5) * seen[0] / (seen[0] + 2 * seen[1]) * seen[1:] / seen[:-1]
-            if (estimates > 0).all():
-                return np.array([0, *estimates])
-        return np.array([0, *FALLBACK_DISCOUNTS])
+        return np.array([0, *np.where((estimates > 0) & (seen[1:] > 0), estimates, FALLBACK_DISCOUNTS)])
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
@@ -191,7 +189,9 @@ class KneserNey:
         total, distinct, once, twice, *_ = self.tallies[1]
         followers = (once, twice, distinct - once - twice)
         for length in range(1, self.order + 1):
-            gram_no, keys = pd.factorize(hash_columns(sliding(padded, length)))
+            keys = hash_columns(sliding(padded, length))
+            # Only single words repeat often enough within a block to be worth looking up once.
+            gram_no, keys = pd.factorize(keys) if length == 1 else (np.arange(len(keys)), keys)
             columns, discounts = self._tables[length].look_up(keys), self.discounts(length)
             counts = columns[0][gram_no[places - length + 1]]
             freed = sum(discount * seen for discount, seen in zip(discounts[1:], followers))
