@@ -64,7 +64,7 @@ class CoTraining:
 
     Fits see at most ``max_labels`` labelled documents, chosen by a hash of the id; every fourth is held
     out for calibration. In round r a view passes on at most r times ``per_round`` documents per class,
-    each with a probability of at least ``confidence``. These bounds are all that reaches the driver.
+    each with a probability of at least ``confidence``. Nothing beyond these bounds is collected.
 
     Other label values, contradicting labels and labels of unknown documents are ignored. Without any
     labels all scores are 0.5, and all documents are kept. Null is a field value like any other, and
