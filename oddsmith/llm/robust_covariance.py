@@ -78,24 +78,31 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 
 
 def _starts(points: DataFrame, floors: Sequence[float], min_points: int) -> DataFrame:
-    """Two first guesses per population: medians with quartile ranges, and means with standard deviations."""
-    axes = range(len(floors))
-    summary = points.groupBy("population").agg(
-        F.count("*").alias("points"),
-        *(F.expr(f"percentile_approx(x[{i}], array(0.25, 0.5, 0.75), 1000) AS quartiles{i}") for i in axes),
-        *(F.expr(f"avg(x[{i}]) AS mean{i}") for i in axes),
-        *(F.expr(f"stddev_pop(x[{i}]) AS spread{i}") for i in axes),
-    )
-
-    def guess(center: str, spread: str) -> str:
-        diagonal = (f"1 / hypot({spread.format(i)}, {floors[i]}D)" if i == j else "0D" for i in axes for j in axes)
-        centers = ", ".join(map(center.format, axes))
-        return f"named_struct('center', array({centers}), 'whitening', array({', '.join(diagonal)}))"
+    """Two first guesses per population: medians with quartile ranges, and means with standard deviations.
 
-    robust = guess("quartiles{0}[1]", "(quartiles{0}[2] - quartiles{0}[0]) / 1.349")
-    guesses = f"posexplode(array({robust}, {guess('mean{0}', 'spread{0}')})) AS (start, guess)"
-    started = summary.where(F.col("points") >= min_points).selectExpr("population", guesses)
-    return started.selectExpr(*_FIT, "guess.*", f"{len(floors)}D AS radius", "double('inf') AS log_determinant")
+    Coordinates are counted on a grid of an eighth of their floor, so only short histograms are merged.
+    """
+    grid = F.lit([floor / 8 for floor in floors])[F.col("axis")]
+    coordinates = points.selectExpr("population", "posexplode(x) AS (axis, exact)")
+    rounded = F.rint(F.col("exact") / grid) * grid
+    histograms = coordinates.groupBy("population", "axis", rounded.alias("value")).count()
+    summaries = histograms.groupBy("population", "axis").agg(
+        F.expr("sum(count) AS points"),
+        F.expr("percentile(value, array(0.25, 0.5, 0.75), count) AS quartiles"),
+        F.expr("sum(count * value) / sum(count) AS mean"),
+        F.expr("sum(count * value * value) / sum(count) AS square"),
+    )
+    guesses = summaries.where(F.col("points") >= min_points).selectExpr(
+        "population",
+        "axis",
+        "stack(2, 0, quartiles[1], (quartiles[2] - quartiles[0]) / 1.349, 1, mean, sqrt(abs(square - mean * mean))) "
+        "AS (start, center, spread)",
+    )
+    scale = 1 / F.hypot("spread", 8 * grid)
+    row = F.array(*(F.when(F.col("axis") == axis, scale).otherwise(0.0) for axis in range(len(floors))))
+    by_axis = F.sort_array(F.collect_list(F.struct("axis", "center", row.alias("row")))).alias("axes")
+    started = guesses.groupBy(_FIT).agg(by_axis).selectExpr(*_FIT, "axes.center", "flatten(axes.row) AS whitening")
+    return started.selectExpr("*", f"{len(floors)}D AS radius", "double('inf') AS log_determinant")
 
 
 def _shell_sums(measured: DataFrame, dimensions: int) -> DataFrame:
