@@ -252,7 +252,7 @@ def _stage(learner: BoostingLearner, tree: np.ndarray) -> Stage:
 def _boost(blocks: RowBlocks, cuts: CutPoints, lengths: dict[_Task, int]) -> list[BoostedTrees]:
     """Run fits side by side. The rows' cells are cached once, and beside them one margin per fit."""
     fits = [_Fit(task, length) for task, length in lengths.items()]
-    with blocks.map(lambda block: block._replace(x=cuts.cells(block.x))) as cells:
+    with blocks.map(lambda block: block._replace(x=cuts.cells(block.x))).persist(checkpoint=True) as cells:
         starts = _starting_margins(cells, list(lengths))
         margins, passes = cells.map(lambda block: np.outer(starts, np.ones(len(block.y))).astype(np.float32)), 0
         try:

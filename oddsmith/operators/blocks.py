@@ -91,7 +91,8 @@ class RowBlocks:
     def with_state(self, states: Self) -> Self:
         """These blocks, each with its ``state`` from arrays that :meth:`map` made of the same rows.
 
-        That lets a fit cache its unchanging inputs once, and only its state again and again.
+        That lets a fit cache its unchanging inputs once, and only its state again and again. Checkpoint
+        these blocks first: computed anew after a shuffle, their rows could come in another order.
         """
         paired = self._rdd.zip(states._rdd)
         return type(self)(paired.map(lambda pair: pair[0]._replace(state=pair[1])), self.width)

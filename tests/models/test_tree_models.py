@@ -99,13 +99,17 @@ def test_fits_give_the_same_alone_as_side_by_side(sample, monkeypatch):
         np.testing.assert_array_equal(shared.margin(sample.x), alone.margin(sample.x))
 
 
-def test_boosting_survives_the_loss_of_all_cached_blocks(spark, sample, monkeypatch):
+def test_boosting_survives_the_loss_of_all_cached_blocks_of_rows_in_no_fixed_order(spark, sample, monkeypatch):
     monkeypatch.setattr(boosting, "PASSES_PER_UPDATE", 2)
     monkeypatch.setattr(boosting, "UPDATES_PER_CHECKPOINT", 2)
     learner = boosting.second_order_boosting(sample.cuts, trees=8, depth=2)
     (undisturbed,) = learner(sample.blocks, [Trial({})])
     others = set(spark.sparkContext._jsc.getPersistentRDDs())
 
+    def in_any_order(block):
+        order = np.random.default_rng().permutation(len(block.y))
+        return Block(*(column[order] for column in block[:4]))
+
     def lose_the_cache_first(blocks, summarise, total=RowBlocks.total):
         for number, rdd in spark.sparkContext._jsc.getPersistentRDDs().items():
             if number not in others:
@@ -113,8 +117,8 @@ def test_boosting_survives_the_loss_of_all_cached_blocks(spark, sample, monkeypa
         return total(blocks, summarise)
 
     monkeypatch.setattr(RowBlocks, "total", lose_the_cache_first)
-    (disturbed,) = learner(sample.blocks, [Trial({})])
-    np.testing.assert_array_equal(disturbed.margin(sample.x), undisturbed.margin(sample.x))
+    (disturbed,) = learner(sample.blocks.map(in_any_order), [Trial({})])
+    np.testing.assert_allclose(disturbed.margin(sample.x), undisturbed.margin(sample.x), atol=1e-9)
 
 
 def test_adaboost_matches_brute_force(sample):
