@@ -39,7 +39,7 @@ def stream_score_applications(
 
     arriving = stream_table(spark, data_dir, "live_apps", files_per_batch)
     scored = saved_card(spark, data_dir, CREDIT_MODEL).score(arriving)
-    period = F.trunc(utc_date(F.col("applied_at")), "week").alias("period")
+    period = utc_date(F.col("applied_at")).alias("period")
     stream = scored.select("request_id", "applied_at", "score", "unbinned", period)
     _drain(stream, folder, store)
     return scores.read()

@@ -39,7 +39,9 @@ class InsertOnceTable:
         """Append the rows whose key is new, and return the periods that the batch touches."""
         periods = [row.period for row in batch.select("period").distinct().collect()]
         new = batch.distinct().join(self.read(periods).select(self.key), self.key, "left_anti")
-        new.hint("rebalance", "period").write.mode("append").partitionBy("period").parquet(self.path)
+        # Ranges give each task few periods to write, and a busy period several tasks.
+        ranged = new.repartitionByRange(int(self.spark.conf.get("spark.sql.shuffle.partitions")), "period", self.key)
+        ranged.write.mode("append").partitionBy("period").parquet(self.path)
         return periods
 
 
