@@ -10,9 +10,9 @@ from pyspark.sql.types import IntegralType
 
 from oddsmith.functions import sql
 from oddsmith.functions.evidence import CLASS_COUNTS
-from oddsmith.operators.frames import by_feature_no, count_edges, long_form, per_feature
+from oddsmith.operators.frames import by_feature_no, local_table, count_edges, long_form, per_feature
 from oddsmith.operators.joins import attach
-from oddsmith.operators.quantiles import quantiles
+from oddsmith.operators.quantiles import quantiles, summaries
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 MOMENTS = (
@@ -115,8 +115,10 @@ def missing_profile(df: DataFrame, buckets: int = 10) -> DataFrame:
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``feature``: count, valid percentage, mean, sample deviation, extremes and exact quartiles."""
-    quartiles = [f"min({constant}) AS {name}" for name, constant in _quartile_constants(df, columns).items()]
-    return per_feature(df, columns, [*MOMENTS[:-1], *quartiles, MOMENTS[-1]])
+    total, found = df.count(), summaries(df, columns, list(QUARTILES.values()))
+    rows = [(column, n, 100 * n / total, *figures) for column, (n, *figures) in zip(columns, found) if total]
+    figures = ", ".join(f"{name} double" for name in ("valid_pct", "mean", "std", "minimum", *QUARTILES, "maximum"))
+    return local_table(df.sparkSession, rows, f"feature string, n bigint, {figures}")
 
 
 def _quartile_constants(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:

@@ -8,11 +8,12 @@ and all columns share every scan.
 
 import math
 from bisect import bisect_right
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions import sql
@@ -23,11 +24,12 @@ SUBDIVISIONS = 1_024
 
 
 class Run(NamedTuple):
-    """Consecutive rows of a sorted column."""
+    """Consecutive rows of a sorted column, with their mean and variance as ``moments`` if those were asked for."""
 
     smallest: float
     largest: float
     rows: int
+    moments: tuple[float, ...] = ()
 
 
 class SortedValues:
@@ -44,7 +46,7 @@ class SortedValues:
 
     def at(self, rank: int) -> float:
         """The value at a rank whose run was asked for."""
-        smallest, largest, _ = self.run_at(rank)
+        smallest, largest, *_ = self.run_at(rank)
         if smallest != largest:
             raise ValueError(f"rank {rank} was not asked for")
         return smallest
@@ -78,7 +80,13 @@ def sorted_values(
     be split further. Scanning ends when all those hold a single value. The first scan's ranges are about
     2% wide, divided by ``fineness``.
     """
-    columns = [SortedValues(runs) for runs in _scan(df, values, f"bigint({fineness} * {COARSE_RANGE})")]
+    return _refine(df, values, wanted, _scan(df, values, f"bigint({fineness} * {COARSE_RANGE})"))
+
+
+def _refine(
+    df: DataFrame, values: Sequence[str], wanted: Callable[[int, SortedValues], Iterable[Run]], first: list[list[Run]]
+) -> list[SortedValues]:
+    columns = [SortedValues(runs) for runs in first]
     while True:
         asked = {(i, run) for i, column in enumerate(columns) if column.n for run in wanted(i, column)}
         mixed = sorted((i, run) for i, run in asked if run.smallest < run.largest)
@@ -93,12 +101,26 @@ def sorted_values(
 
 def quantiles(df: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> dict[str, list[float | None]]:
     """Exact interpolated quantiles of each column, ignoring missing values."""
+    found = sorted_values(df, [sql.as_number(df, column) for column in columns], partial(_runs_around, fractions))
+    return {column: [own.quantile(fraction) for fraction in fractions] for column, own in zip(columns, found)}
 
-    def wanted(_: int, column: SortedValues) -> list[Run]:
-        return [column.run_at(rank) for fraction in fractions for rank in column.ranks_around(fraction)]
 
-    found = sorted_values(df, [sql.as_number(df, column) for column in columns], wanted)
-    return {column: [own.quantile(fraction) for fraction in fractions] for column, own in zip(columns, found)}
+def summaries(df: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> Iterator[tuple]:
+    """Each column's count, mean, sample deviation, minimum, exact quantiles and maximum, from the quantiles' scans."""
+    values = [sql.as_number(df, column) for column in columns]
+    first = _scan(df, values, f"bigint({COARSE_RANGE})", F.avg("value"), F.var_pop("value"))
+    for runs, own in zip(first, _refine(df, values, partial(_runs_around, fractions), first)):
+        if not runs:
+            yield 0, *[None] * (4 + len(fractions))
+            continue
+        mean = math.fsum(rows * middle for *_, rows, (middle, _) in runs) / own.n
+        squares = math.fsum(rows * (variance + (middle - mean) ** 2) for *_, rows, (middle, variance) in runs)
+        deviation = math.sqrt(squares / (own.n - 1)) if own.n > 1 else None
+        yield own.n, mean, deviation, own.runs[0].smallest, *map(own.quantile, fractions), own.runs[-1].largest
+
+
+def _runs_around(fractions: Sequence[float], _: int, column: SortedValues) -> list[Run]:
+    return [column.run_at(rank) for fraction in fractions for rank in column.ranks_around(fraction)]
 
 
 def _subdivide(df: DataFrame, runs: Sequence[tuple[str, Run]]) -> list[list[Run]]:
@@ -115,11 +137,12 @@ def _subdivide(df: DataFrame, runs: Sequence[tuple[str, Run]]) -> list[list[Run]
     return _scan(df, inside, f"bigint((value - {start}) / {length} * {pieces})")
 
 
-def _scan(df: DataFrame, values: Sequence[str], piece: str) -> list[list[Run]]:
+def _scan(df: DataFrame, values: Sequence[str], piece: str, *moments: Column) -> list[list[Run]]:
     """The runs of each expression, given SQL for a ``piece`` number that never falls as ``value`` rises."""
     items = df.selectExpr(f"posexplode({sql.array(values)}) AS (item, value)").where("value IS NOT NULL")
-    counts = items.groupBy("item", F.expr(piece).alias("piece")).agg(F.min("value"), F.max("value"), F.count("*"))
+    pieces = items.groupBy("item", F.expr(piece).alias("piece"))
+    counts = pieces.agg(F.min("value"), F.max("value"), F.count("*"), *moments)
     runs = [[] for _ in values]
     for item, *run in zip(*counts.drop("piece").toArrow().to_pydict().values()):
-        runs[item].append(Run(*run))
+        runs[item].append(Run(*run[:3], tuple(run[3:])))
     return runs
