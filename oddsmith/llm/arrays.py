@@ -34,6 +34,11 @@ def hash_columns(columns: Iterable[np.ndarray]) -> np.ndarray:
     return hashes
 
 
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """Unsigned integers in the smallest type that holds them."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
 def sliding(values: np.ndarray, width: int) -> list[np.ndarray]:
     """The columns of all windows of ``width`` consecutive values."""
     windows = max(len(values) - width + 1, 0)

@@ -13,7 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import zstandard
 
-from oddsmith.llm.arrays import gathered, hash_columns, run_starts
+from oddsmith.llm.arrays import gathered, hash_columns, narrowed, run_starts
 from oddsmith.llm.hash_arrays import shard_of
 
 # How many keys a task gathers before it sums them.
@@ -23,12 +23,15 @@ GATHERED_KEYS = 2**20
 def summed(counts: np.ndarray, key_rows: int) -> np.ndarray:
     """The counts with one column per distinct key."""
     groups, distinct = pd.factorize(hash_columns(counts[:key_rows]))
-    total = np.zeros((len(counts), len(distinct)), np.uint64)
-    for row in range(key_rows):
-        total[row, groups] = counts[row]
-    for row in range(key_rows, len(counts)):
-        np.add.at(total[row], groups, counts[row])
-    return total
+    rows, size = [], len(distinct)
+    for row, values in enumerate(counts):
+        total = np.zeros(size, np.uint64)
+        if row < key_rows:
+            total[groups] = values
+        else:
+            np.add.at(total, groups, values.astype(np.uint64))
+        rows.append(narrowed(total))
+    return np.stack(rows)
 
 
 def send(parts: Iterable[np.ndarray], key_rows: int, shards: int) -> Iterator[tuple[np.ndarray, list[bytes]]]:
@@ -46,7 +49,7 @@ def send(parts: Iterable[np.ndarray], key_rows: int, shards: int) -> Iterator[tu
 
 def receive(blocks: Iterable[pa.Scalar], rows: int, key_rows: int) -> np.ndarray:
     """The sum of a shard's blocks. Memory follows its distinct keys, however often each was sent."""
-    decompressor, total = zstandard.ZstdDecompressor(), np.zeros((rows, 0), np.uint64)
+    decompressor, total = zstandard.ZstdDecompressor(), np.zeros((rows, 0), np.uint8)
     for portion in _portions(_unpacked(block.as_py(), rows, decompressor) for block in blocks):
         total = summed(np.concatenate([total, portion], axis=1), key_rows)
     return total
@@ -63,7 +66,7 @@ def _packed(counts: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """The bytes that each row needs, then each of those byte planes compressed. The sorted first row goes as steps."""
     counts[0, 1:] = np.diff(counts[0])
     widths = bytes((top.bit_length() + 7) // 8 for top in counts.max(axis=1).tolist())
-    planes, stream, pieces = counts.view(np.uint8).reshape(len(counts), -1, 8), compressor.compressobj(), [widths]
+    planes, stream, pieces = counts.view(np.uint8).reshape(*counts.shape, -1), compressor.compressobj(), [widths]
     for row, byte in _planes(widths):
         pieces += stream.compress(planes[row, :, byte].tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*pieces, stream.flush()])
@@ -72,12 +75,11 @@ def _packed(counts: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
 def _unpacked(block: bytes, rows: int, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
     places = _planes(block[:rows])
     stored = np.frombuffer(decompressor.decompressobj().decompress(block[rows:]), np.uint8).reshape(len(places), -1)
-    planes = np.zeros((rows, stored.shape[1], 8), np.uint8)
+    counts = np.zeros((rows, stored.shape[1]), np.min_scalar_type(256 ** max(block[:rows]) - 1))
+    planes = counts.view(np.uint8).reshape(*counts.shape, -1)
     for (row, byte), plane in zip(places, stored):
         planes[row, :, byte] = plane
-    counts = planes.view(np.uint64)[:, :, 0]
-    counts[0] = counts[0].cumsum()
-    return counts
+    return np.vstack([narrowed(counts[0].cumsum(dtype=np.uint64)), counts[1:]])
 
 
 def _planes(widths: bytes) -> list[tuple[int, int]]:

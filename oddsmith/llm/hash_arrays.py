@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from oddsmith.llm.arrays import bounds_of, hash_columns, mix
+from oddsmith.llm.arrays import bounds_of, hash_columns, mix, narrowed
 from oddsmith.session import hadoop_path
 
 _RUN = 8
@@ -63,7 +63,7 @@ def write_shard(folder: str, table: str, shard: int, keys: np.ndarray, columns:
         "keys": keys.astype(np.uint64 if whole_keys else np.uint32)[order],
         "codes": codes,
         "uncommon": uncommon.astype(np.uint32),
-        "rows": _narrowed(columns[:, np.concatenate([examples[commonest], order[uncommon]])].T.ravel()),
+        "rows": narrowed(columns[:, np.concatenate([examples[commonest], order[uncommon]])].T.ravel()),
     }
     batch = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(own)], own) for name, own in arrays.items()})
     file_system, path = fs.FileSystem.from_uri(f"{folder}/{table}-{shard}.arrow")
@@ -119,9 +119,5 @@ def _map_file(path: str) -> list[np.ndarray]:
         return [column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns]
 
 
-def _narrowed(counts: np.ndarray) -> np.ndarray:
-    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
-
-
 def _is_mounted(folder: str) -> bool:
     return folder.startswith("file:")

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.llm.arrays import bounds_of, hash_columns, ranges, sliding, struct_of
+from oddsmith.llm.arrays import bounds_of, hash_columns, narrowed, ranges, sliding, struct_of
 from oddsmith.llm.count_blocks import receive, send, summed
 from oddsmith.llm.hash_arrays import HashArrays, create_folder, make_mappable, write_shard
 from oddsmith.llm.tables import new_folder
@@ -41,7 +41,7 @@ _TEXT_BYTES = 3 * 2**20
 _BYTES_PER_NEW_WORD = 32
 # Below the highest order, a row is: count, sum of the followers' counts, and followers seen 1, 2 and more times.
 _ROW_WIDTH = 5
-# A message is a block of counts for a shard, or the tally of a finished shard on its way to the driver.
+# A message is a block of counts for a shard, or the tally of a finished shard, which is passed on to the end.
 _MESSAGES = "shard int, block binary, tally array<bigint>"
 _MESSAGE_SCHEMA = pa.schema({"shard": pa.int32(), "block": pa.binary(), "tally": pa.list_(pa.int64())})
 _TALLY = ("total", "distinct", "once", "twice", "thrice", "four_times")
@@ -214,7 +214,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counted(key: list[np.ndarray]) -> np.ndarray:
-    return np.stack([*key, np.ones(len(key[0]), np.uint64)])
+    return np.stack([*map(narrowed, key), np.ones(len(key[0]), np.uint8)])
 
 
 def _for_order_below(grams: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
