@@ -115,6 +115,10 @@ class BoostingLearner:
             fits.update(zip(together, _boost(blocks, self.cuts, together)))
         return [replace(fits[key], stages=fits[key].stages[: learner.trees]) for learner, key in zip(wanted, keys)]
 
+    @property
+    def subsamples(self) -> bool:
+        return min(self.row_share, self.input_share) < 1
+
     def weights(self, block: Block, held_out: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The training weight of each row, and the validation rows."""
         weight = row_weights(block, held_out, self.bad_weight)
@@ -210,10 +214,10 @@ class _Fit:
         return recent
 
     def plant(self) -> None:
-        """See that a tree is growing and, if it is about to get its last level, that the next one waits."""
+        """See that a tree is growing. At its last level, a next one that sees other rows needs a histogram too."""
         self.growing = self.growing or [self._seedling(len(self.stages))]
-        tree, levels, *_ = self.growing[0]
-        if len(self.stages) + 1 < self.length and 0 < max(levels, len(tree) > 1) == self.task.learner.depth - 1:
+        learner, (tree, levels, *_) = self.task.learner, self.growing[0]
+        if learner.subsamples and 0 < max(levels, len(tree) > 1) == learner.depth - 1:
             self.growing.append(self._seedling(len(self.stages) + 1))
 
     def _seedling(self, number: int) -> _Growing:
@@ -242,7 +246,21 @@ class _Fit:
             return
         self.stages.append(_stage(learner, tree))
         self.recent.append(self.stages[-1])
-        self.growing = [then._replace(tree=deeper(then.tree, found)) for then, found in zip(self.growing[1:], sums[1:])]
+        guesses = list(zip(self.growing[1:], sums[1:]))
+        if levels > 1 and not learner.subsamples:
+            left_over = _left_over(self.stages[-1], trees.leaves(own.tree), sums[0], learner.cuts)
+            guesses = [(self._seedling(len(self.stages)), left_over)]
+        self.growing = [then._replace(tree=deeper(then.tree, found)) for then, found in guesses]
+
+
+def _left_over(stage: Stage, nodes: np.ndarray, sums: np.ndarray, cuts: CutPoints) -> np.ndarray:
+    """A first-order estimate of the root histogram that a stage leaves, from the histograms of its last ``nodes``."""
+    tree, values = stage
+    steps = np.repeat(values[nodes, None], sums.shape[1], axis=1)
+    for own, node in zip(steps, tree[nodes]):
+        split_cells = own[cuts.starts[node["input"]] : cuts.starts[node["input"] + 1]]
+        split_cells[:] = values[node["left"] + (np.arange(len(split_cells)) > node["cut"])]
+    return (sums - sums.imag * steps).sum(axis=0, keepdims=True)
 
 
 def _stage(learner: BoostingLearner, tree: np.ndarray) -> Stage:

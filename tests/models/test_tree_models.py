@@ -66,7 +66,7 @@ def test_forest_is_accurate_and_its_node_table_predicts_as_mllib_does(spark, sam
 
 
 @pytest.mark.parametrize("depth", [2, 4])
-@pytest.mark.parametrize("kind", [boosting.gradient_boosting, boosting.second_order_boosting])
+@pytest.mark.parametrize("kind", [boosting.gradient_boosting, boosting.second_order_boosting, boosting.BoostingLearner])
 def test_every_boosted_split_is_the_best_on_current_gradients_across_a_checkpoint(sample, monkeypatch, kind, depth):
     monkeypatch.setattr(boosting, "UPDATES_PER_CHECKPOINT", 2)
     learner = kind(sample.cuts, depth=depth, rate=0.3, bad_weight=2)
@@ -77,7 +77,7 @@ def test_every_boosted_split_is_the_best_on_current_gradients_across_a_checkpoin
     block, margin = Block(sample.x, sample.y, sample.fold, lots), np.full(len(lots), model.start)
     for number, leaf in enumerate(model.leaf_numbers(sample.x).T):
         salt, inputs = learner.draws(number)
-        weight = learner.weights(block)[0] * (block.uniform(salt) < 0.8)
+        weight = learner.weights(block)[0] * (block.uniform(salt) < learner.row_share)
         pull, curvature = weight * (sample.y - sigmoid(margin)), weight * sigmoid(margin) * sigmoid(-margin)
 
         def merit(rows):
