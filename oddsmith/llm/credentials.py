@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from oddsmith.llm.tables import one_row_per_id, store
+from oddsmith.llm.tables import store, text_hash
 from oddsmith.llm.words import block_slices
 from oddsmith.session import ship_package
 
@@ -81,12 +81,15 @@ DETECTORS = (
 
 # A scope ends at a blank line, and before a heading like [section].
 _SCOPE_END = re.compile(r"\n(?=[ \t\r]*\n|\[[^\]\n]{1,80}\][ \t\r]*\n)")
-_PARTS = "doc_id bigint, scope int, kind string, role string, needs array<string>, start bigint, end bigint"
+_PARTS = (
+    "doc_id bigint, text_hash bigint, scope int, "
+    "kind string, role string, needs array<string>, start bigint, end bigint"
+)
 _SPAN = ("kind", "role", "start", "end")
 
 
 def find_credentials(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = 300) -> DataFrame:
-    """One row per reported span: ``doc_id``, ``kind``, ``role``, ``start``, ``end`` and ``credential``.
+    """One row per reported span: ``doc_id``, ``text_hash``, ``kind``, ``role``, ``start``, ``end``, ``credential``.
 
     Positions are code points from 0, the end excluded. Parts are linked when at most ``reach`` code
     points lie between them. Strong parts are always reported; a weak secret if it is linked to a role
@@ -94,25 +97,26 @@ def find_credentials(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS,
     ``credential``, the start of their first secret, and it is null for a part that stands alone. A weak
     part that lies wholly within the parts of earlier detectors isn't proposed again.
 
-    Null and empty texts have no spans. Rows without an id are left out, and of rows that share one only
-    the greatest text is read. The join goes by stretches of ``reach`` code points, so its work grows in
+    Null and empty texts have no spans. Every text is read, also under a null or shared id, and a repeated
+    row is reported once. The join goes by stretches of ``reach`` code points, so its work grows in
     proportion to the parts even where one text is full of them.
     """
-    parts = store(_proposed_parts(one_row_per_id(docs.select("doc_id", "text")), detectors))
+    parts = store(_proposed_parts(docs, detectors).distinct())
 
     def by_stretch(own: DataFrame, name: str, margin: int) -> DataFrame:
         stretches = f"sequence((start - {margin}) div {reach + 1}, (end + {margin}) div {reach + 1})"
-        return own.selectExpr("doc_id", "scope", f"struct(*) AS {name}", f"explode({stretches}) AS stretch")
+        scope = "struct(doc_id, text_hash, scope) AS scope"
+        return own.selectExpr(scope, f"struct(*) AS {name}", f"explode({stretches}) AS stretch")
 
     secrets = by_stretch(parts.where(F.col("role") == SECRET), "secret", reach)
     others = by_stretch(parts.where(F.col("role") != SECRET), "other", 0)
     gap = F.expr("greatest(other.start - secret.end, secret.start - other.end)")
-    links = secrets.join(others, ["doc_id", "scope", "stretch"]).where(gap.between(0, reach))
-    credentials = links.groupBy("doc_id", "secret").agg(F.collect_set("other").alias("others"))
+    links = secrets.join(others, ["scope", "stretch"]).where(gap.between(0, reach))
+    credentials = links.groupBy("secret").agg(F.collect_set("other").alias("others"))
     confirmed = credentials.where("size(secret.needs) = 0 OR arrays_overlap(secret.needs, others.role)")
     linked = confirmed.selectExpr("inline(array_append(others, secret))", "secret.start AS credential")
     reported = linked.unionByName(parts.where("size(needs) = 0"), allowMissingColumns=True)
-    return reported.groupBy("doc_id", *_SPAN).agg(F.min("credential").alias("credential"))
+    return reported.groupBy("doc_id", "text_hash", *_SPAN).agg(F.min("credential").alias("credential"))
 
 
 def _proposed_parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
@@ -127,10 +131,10 @@ def _proposed_parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame
             suspects = batch.filter(pc.match_substring_regex(batch["text"], essential))
             for rows in block_slices(suspects["text"]):
                 texts = zip(*suspects[rows].to_pydict().values())
-                parts = [(doc_id, *part) for doc_id, text in texts for part in _parts_of(text, strong_first)]
+                parts = [(*key, *part) for *key, text in texts for part in _parts_of(text, strong_first)]
                 yield pa.RecordBatch.from_struct_array(pa.array(parts, part_type))
 
-    return docs.selectExpr("doc_id", "string(text) AS text").mapInArrow(propose, _PARTS)
+    return docs.select("doc_id", text_hash(docs), F.expr("string(text) AS text")).mapInArrow(propose, _PARTS)
 
 
 def _parts_of(text: str, detectors: Sequence[Detector]) -> Iterator[tuple]:

@@ -23,12 +23,14 @@ from pyspark.sql.types import StructType
 
 from oddsmith.llm.alignment import MATCH, align
 from oddsmith.llm.arrays import ranges, run_starts
-from oddsmith.llm.tables import bounded_parts, without_ids
+from oddsmith.llm.tables import bounded_parts, store, text_hash
 from oddsmith.llm.words import TextBlock, Words, block_slices, byte_class
 from oddsmith.session import ship_package
 
 _ASCII_GAPS = byte_class(set(range(128)) - set((string.ascii_letters + string.digits).encode()))
-_LEAKS = "doc_id bigint, item_id bigint, score int, similarity double, first_word bigint, last_word bigint"
+_LEAKS = (
+    "doc_id bigint, text_hash bigint, item_id bigint, score int, similarity double, first_word bigint, last_word bigint"
+)
 _TEXT_BYTES = 4 * 2**20
 _JOINED_AT_ONCE = 2**20
 _CELLS_AT_ONCE = 2**17
@@ -86,9 +88,9 @@ class Decontamination:
     ``min_similarity`` of what the item itself would, or as much as ``sure_words`` unchanged words do.
     Less than ``min_words`` unchanged words' worth may be chance, unless that is the whole item.
 
-    Items and texts with fewer than ``seed_words`` words, null ones too, match nothing. Rows that share
-    an id, or have none, count as one document. A benchmark of more than ``max_broadcast_bytes`` is
-    searched in several parts, with the same result.
+    Items and texts with fewer than ``seed_words`` words, null ones too, match nothing. Every text is
+    judged on its own, also under a null or shared id. A benchmark of more than ``max_broadcast_bytes``
+    is searched in several parts, with the same result.
     """
 
     seed_words: int = 3
@@ -99,22 +101,25 @@ class Decontamination:
     max_broadcast_bytes: int = 16 * 2**20
 
     def leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """The best passage for each leaking pair of ``doc_id`` and ``item_id``.
+        """The best passage for each leaking pair of a document (``doc_id``, ``text_hash``) and an ``item_id``.
 
         It has its ``score``, the ``similarity`` (1 for a whole, unchanged copy), and its ``first_word``
         and ``last_word``, counted from 0 among the text's ``plain_words``.
         """
         ship_package(docs.sparkSession)
-        texts = docs.selectExpr("doc_id", "string(text) AS text")
+        texts = docs.select("doc_id", text_hash(docs), F.expr("string(text) AS text"))
         items = benchmark.selectExpr("item_id", "string(text) AS text")
         parts = bounded_parts(items, F.coalesce(F.octet_length("text"), F.lit(0)) + 32, self.max_broadcast_bytes)
         passages = reduce(DataFrame.union, (self._aligned(texts, self._seeds(texts, part)) for part in parts))
         best = F.max(F.struct("score", "similarity", "first_word", "last_word")).alias("best")
-        return passages.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+        pair = ["doc_id", "text_hash", "item_id"]
+        return passages.groupBy(pair).agg(best).select(*pair, "best.*")
 
     def filter(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """The rows of the documents without a leak, unchanged."""
-        return without_ids(docs, self.leaks(docs, benchmark))
+        """The rows without a leak, unchanged."""
+        leaking = store(self.leaks(docs, benchmark).select("doc_id", "text_hash"))
+        same = docs["doc_id"].eqNullSafe(leaking["doc_id"]) & (text_hash(docs) == leaking["text_hash"])
+        return docs.join(leaking, same, "left_anti")
 
     def required_score(self, item_words: int) -> int:
         """The least score of a leak of an item with this many words."""
@@ -159,8 +164,9 @@ class Decontamination:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows in block_slices(batch["text"], _TEXT_BYTES):
-                    ids, words = batch["doc_id"][rows].to_pylist(), plain_words(batch["text"][rows])
-                    found = [(ids[text_no], *leak) for text_no, *leak in self._leaks_in(words, shared.value)]
+                    keys = list(zip(batch["doc_id"][rows].to_pylist(), batch["text_hash"][rows].to_pylist()))
+                    words = plain_words(batch["text"][rows])
+                    found = [(*keys[text_no], *leak) for text_no, *leak in self._leaks_in(words, shared.value)]
                     yield pa.RecordBatch.from_struct_array(pa.array(found, leak_type))
 
         return texts.mapInArrow(search, _LEAKS)

@@ -31,7 +31,7 @@ from oddsmith.llm.arrays import gathered, struct_of
 from oddsmith.llm.components import connected_components
 from oddsmith.llm.lsh_forest import LshForest
 from oddsmith.llm.shingles import ShingleIndex, reaches, shingle_sets
-from oddsmith.llm.tables import Scratch, one_row_per_id, store, without_ids
+from oddsmith.llm.tables import Scratch, has_unique_ids, one_row_per_id, store, without_ids
 from oddsmith.llm.words import block_slices, per_text
 
 # A text weighs its number of shingles but at least this, so that a block is bounded in texts as well.
@@ -61,8 +61,7 @@ class JaccardJoin:
     """Links documents whose sets of ``width``-word shingles are at least ``forest.threshold`` similar.
 
     Words are split at white space and compared in lower case. A text with fewer than ``width`` words is
-    linked only to texts with the same words, so null, empty and blank texts form one class. Of rows that
-    share an id, the one with the greatest text stands for all, and rows without an id take no part.
+    linked only to texts with the same words, so null, empty and blank texts form one class.
     """
 
     width: int = 5
@@ -70,7 +69,10 @@ class JaccardJoin:
     block_weight: int = 2**20
 
     def classes(self, docs: DataFrame) -> DataFrame:
-        """Per ``doc_id``: ``class_id``, the least id it is connected to, and ``n_links``, its similar documents."""
+        """Per ``doc_id``: ``class_id``, the least id it is connected to, and ``n_links``, its similar documents.
+
+        Of rows that share an id, the one with the greatest text stands for all, and rows without an id take no part.
+        """
         with Scratch(docs.sparkSession) as scratch:
             signature = per_text(self._sign, "digest binary, weight bigint, labels binary, depth int")
             unique = one_row_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"))
@@ -94,9 +96,16 @@ class JaccardJoin:
             return store(signed.join(scratch.store(by_digest), "digest").select("doc_id", "class_id", "n_links"))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """The row with the least id of each class, and all rows without an id, unchanged."""
-        redundant = self.classes(docs).where("doc_id != class_id")
-        return without_ids(one_row_per_id(docs), redundant).union(docs.where(F.col("doc_id").isNull()))
+        """The row with the least id of each class, unchanged; null is the greatest id.
+
+        Where ids are missing or repeated, the rows are numbered first, so that each is judged by its own text.
+        """
+        if has_unique_ids(docs):
+            return without_ids(docs, self.classes(docs).where("doc_id != class_id"))
+        rows = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place"))
+        ordered = rows.orderBy(F.asc_nulls_last("row.doc_id"), F.xxhash64(F.to_json("row")), "place")
+        numbered = store(ordered.select(F.monotonically_increasing_id().alias("doc_id"), "row"))
+        return self.deduplicate(numbered.select("*", "row.text")).select("row.*")
 
     def _sign(self, texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, self.width)

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.llm.credentials import DETECTORS, find_credentials
@@ -13,7 +13,7 @@ from oddsmith.llm.packing import pack_sequences, pieces_of
 from oddsmith.llm.pseudonyms import pseudonymized
 from oddsmith.llm.quality_classifier import CoTraining
 from oddsmith.llm.quality_rules import QualityRules
-from oddsmith.llm.tables import read_table
+from oddsmith.llm.tables import read_table, text_hash
 from oddsmith.llm.tokenizing import tokenizer_file
 from oddsmith.llm.url_filter import RULE_SCHEMA, judge_urls
 from oddsmith.operators.frames import local_table
@@ -83,10 +83,8 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     leaks = Decontamination().leaks(docs, read_table(spark, data_dir, "benchmark"))
     best = F.max(F.struct("similarity", "score", "item_id")).alias("best")
-    by_document = leaks.groupBy("doc_id").agg(F.count("*").alias("items"), best)
     return (
-        _ids(spark, data_dir)
-        .join(by_document, "doc_id", "left")
+        _per_document(read_table(spark, data_dir, "documents"), leaks, F.count("*").alias("items"), best)
         .selectExpr("doc_id", "items IS NOT NULL AS contaminated", "coalesce(items, 0) AS n_items", "best.*")
         .fillna(0, ["similarity", "score"])
     )
@@ -109,22 +107,17 @@ def scan_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     strong = [detector.kind for detector in DETECTORS if not detector.needs]
     rank = F.array_position(F.lit([detector.kind for detector in DETECTORS]), F.col("kind"))
     span = F.struct("start", rank, "kind", F.concat_ws(":", "kind", "start", "end").alias("label"))
-    found = find_credentials(read_table(spark, data_dir, "documents"))
-    by_document = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("found"))
+    docs = read_table(spark, data_dir, "documents")
     spans = F.coalesce("found", F.array())
 
     def of_kinds(*kinds: str):
         return F.filter(spans, lambda own: own["kind"].isin(*kinds))
 
-    return (
-        _ids(spark, data_dir)
-        .join(by_document, "doc_id", "left")
-        .select(
-            "doc_id",
-            *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in strong),
-            F.sha2(F.array_join(of_kinds(*strong)["label"], ","), 256).alias("base_sha256"),
-            F.array_join(spans["label"], ",").alias("spans"),
-        )
+    return _per_document(docs, find_credentials(docs), F.sort_array(F.collect_list(span)).alias("found")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in strong),
+        F.sha2(F.array_join(of_kinds(*strong)["label"], ","), 256).alias("base_sha256"),
+        F.array_join(spans["label"], ",").alias("spans"),
     )
 
 
@@ -139,5 +132,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
 
-def _ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id").where("doc_id IS NOT NULL")
+def _per_document(docs: DataFrame, findings: DataFrame, *summaries: Column) -> DataFrame:
+    """Every row's ``doc_id``, with ``summaries`` of what was found in its own text; null where nothing was."""
+    key = F.expr("struct(bigint(doc_id) AS doc_id, text_hash) AS key")
+    rows = docs.select("doc_id", text_hash(docs)).select("doc_id", key)
+    return rows.join(findings.groupBy(key).agg(*summaries), "key", "left")

@@ -58,13 +58,23 @@ class Scratch:
         return self.store(df.observe(seen, F.count_if(flag).alias("rows"))), seen.get["rows"]
 
 
+def text_hash(docs: DataFrame) -> Column:
+    """Beside ``doc_id``, this tells different texts apart where ids are missing or repeated."""
+    return F.xxhash64(docs["text"].cast("string")).alias("text_hash")
+
+
+def has_unique_ids(docs: DataFrame) -> bool:
+    """Whether every row has a ``doc_id`` of its own. No text is read."""
+    return docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty()
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The documents that have an id, each once. Of rows that share an id, the one with the greatest text stays.
 
     The ids are checked first, so that texts aren't shuffled when no id is repeated.
     """
     known = docs.where(F.col("doc_id").isNotNull())
-    if known.groupBy("doc_id").count().where("count > 1").isEmpty():
+    if has_unique_ids(known):
         return known
     rows = known.select(F.struct("*").alias("row"))
     greatest = F.max_by("row", F.struct("row.text", F.xxhash64(F.to_json("row"))))

@@ -7,7 +7,7 @@ from oddsmith.llm.tokenizing import tokenizer_file
 from tests.llm.prose import DOCUMENTS, Writer
 
 # Names that the operators use for columns of their own.
-CLASHING = "row own counts x kept distance populations n_words leader score start ids".split()
+CLASHING = "row own counts x kept distance populations n_words leader score start ids text_hash place".split()
 
 
 @pytest.fixture

@@ -50,5 +50,14 @@ def test_interval_join_links_what_comparing_all_parts_links(corpus, writer):
 
 def test_odd_rows_and_no_rows(odd_docs):
     planted = odd_docs.selectExpr("* EXCEPT (text)", f"concat(text, ' {ACCESS}') AS text")
-    assert rows_of(find_credentials(planted), "doc_id", "credential") == [(no, None) for no in (2, 3, 5, 6, 7, 8)]
+    expected = [(no, None) for no in (None, 2, 3, 5, 6, 7, 8, 8)]
+    assert rows_of(find_credentials(planted), "doc_id", "credential") == expected
     assert find_credentials(odd_docs.limit(0)).isEmpty()
+
+
+def test_parts_link_within_a_text_and_never_across_texts_that_share_an_id(table):
+    halves = [(doc_id, text) for doc_id in (1, None) for text in (ACCESS, " " * 30 + OPAQUE)]
+    docs = table("doc_id bigint, text string", [*halves, *[(None, f" {ACCESS} {OPAQUE}")] * 3])
+    found = rows_of(find_credentials(docs), "doc_id", "kind", "start", "credential")
+    linked = [(None, "access", 1, 22), (None, "opaque", 22, 22)]
+    assert found == [(None, "access", 0, None), *linked, (1, "access", 0, None)]
