@@ -23,12 +23,12 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of near copies. Rows without an id all stay."""
+    """Keep one row, that with the least id, of each group of near copies. Null and repeated ids take part too."""
     return JaccardJoin().deduplicate(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table, with all rows that share their id."""
+    """Drop the documents that hold an item of the ``benchmark`` table. Each row is judged by its own text."""
     return Decontamination().filter(docs, read_table(spark, sf_dir, "benchmark"))
 
 
