@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.session import apply_defaults, hadoop_path, shared_folder
@@ -53,9 +53,10 @@ class Scratch:
         return store(df, f"{self._folder}/{uuid.uuid4().hex}")
 
     def store_counting(self, df: DataFrame, flag: str) -> tuple[DataFrame, int]:
-        """Store a table and, in the same pass, count its rows whose ``flag`` is true."""
-        seen = Observation()
-        return self.store(df.observe(seen, F.count_if(flag).alias("rows"))), seen.get["rows"]
+        """Store a table, and count its rows whose ``flag`` is true."""
+        # An Observation would save this small scan, but leaves the session unserialisable, which breaks MLlib models.
+        stored = self.store(df)
+        return stored, stored.where(flag).count()
 
 
 def text_hash(docs: DataFrame) -> Column:
