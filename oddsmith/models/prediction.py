@@ -43,7 +43,8 @@ def with_predictions(
 
 def with_mllib_probability(df: DataFrame, vector: Column, model: Transformer) -> DataFrame:
     """Add ``p_bad`` from an MLlib classifier, without leaving the JVM."""
-    scored = model.transform(df.withColumn(VECTOR, vector))
+    # A copy has no training summary, which would drag the session into every task.
+    scored = model.copy().transform(df.withColumn(VECTOR, vector))
     return scored.select(*map(sql.quote, df.columns), vector_to_array("probability")[1].alias("p_bad"))
 
 

@@ -1,9 +1,14 @@
 import numpy as np
 import pytest
+from pyspark.ml.classification import FMClassifier, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from oddsmith.functions import draws
 from oddsmith.models import boosting, ensembles, forest, trees, unpruned
 from oddsmith.models.linear import sigmoid
+from oddsmith.models.prediction import VECTOR
 from oddsmith.models.search import Trial
 from oddsmith.operators.blocks import Block, RowBlocks
 from oddsmith.plans.training import ModelInputs
@@ -65,6 +70,14 @@ def test_forest_is_accurate_and_its_node_table_predicts_as_mllib_does(spark, sam
     assert auc(sample.y[sample.fold == 1], p_bad[sample.fold == 1]) > 0.75
 
 
+@pytest.mark.parametrize("kind, settings", [(RandomForestClassifier, {"numTrees": 2}), (FMClassifier, {"maxIter": 2})])
+def test_mllib_models_predict_in_a_session_that_has_observed_a_query(sample, kind, settings):
+    rows = sample.rows.observe(Observation(), F.count("*")).count()
+    vectors = sample.rows.withColumn(VECTOR, array_to_vector(F.array(*INPUTS)))
+    model = kind(featuresCol=VECTOR, labelCol="is_bad", **settings).fit(vectors)
+    assert ModelInputs(sample.rows, INPUTS).with_mllib_probability(model).where("p_bad >= 0").count() == rows
+
+
 @pytest.mark.parametrize("depth", [2, 4])
 @pytest.mark.parametrize("kind", [boosting.gradient_boosting, boosting.second_order_boosting, boosting.BoostingLearner])
 def test_every_boosted_split_is_the_best_on_current_gradients_across_a_checkpoint(sample, monkeypatch, kind, depth):
