@@ -1,7 +1,7 @@
 """Find benchmark items inside training documents, also where they were edited or reworded.
 
-A first scan counts how often the corpus has each n-gram of the benchmark, and the rare ones become
-seeds. A second scan joins passages to items through these seeds and aligns each pair word by word.
+Every n-gram of the benchmark is a seed. One scan joins passages to items through these seeds, sets
+aside the pairs that provably score too little, and aligns the others word by word.
 The benchmark's side of the join is broadcast, so no text is shuffled.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from oddsmith.llm.alignment import MATCH, align
+from oddsmith.llm.alignment import GAP, MATCH, MISMATCH, align
 from oddsmith.llm.arrays import ranges, run_starts
 from oddsmith.llm.tables import bounded_parts, store, text_hash
 from oddsmith.llm.words import TextBlock, Words, block_slices, byte_class
@@ -48,7 +48,7 @@ def plain_words(texts: pa.Array) -> Words:
 
 @dataclass(frozen=True)
 class _Seeds:
-    """Items as word hashes, and chosen n-grams of them in sorted order, each with its item and offset there."""
+    """Items as word hashes, and all their n-grams in sorted order, each with its item and offset there."""
 
     item_ids: list[int | None]
     items: list[np.ndarray]
@@ -81,8 +81,8 @@ class _Seeds:
 class Decontamination:
     """Finds the rows of a benchmark (``item_id``, ``text``) in documents.
 
-    A run of ``seed_words`` is a seed if the corpus has it at most ``rare_per_million`` times per million
-    runs, or if it is among the rarer half of its item's runs. So an item has seeds however often it leaked.
+    A passage is compared with an item if they share any run of ``seed_words``. Common runs count too,
+    because a leak makes its own runs common. So a text's result doesn't depend on the rest of the corpus.
 
     A matching word scores 2, and a changed, added or missing one -1. A passage is a leak if it scores
     ``min_similarity`` of what the item itself would, or as much as ``sure_words`` unchanged words do.
@@ -94,7 +94,6 @@ class Decontamination:
     """
 
     seed_words: int = 3
-    rare_per_million: float = 2.0
     min_similarity: float = 0.5
     min_words: int = 8
     sure_words: int = 13
@@ -110,7 +109,7 @@ class Decontamination:
         texts = docs.select("doc_id", text_hash(docs), F.expr("string(text) AS text"))
         items = benchmark.selectExpr("item_id", "string(text) AS text")
         parts = bounded_parts(items, F.coalesce(F.octet_length("text"), F.lit(0)) + 32, self.max_broadcast_bytes)
-        passages = reduce(DataFrame.union, (self._aligned(texts, self._seeds(texts, part)) for part in parts))
+        passages = reduce(DataFrame.union, (self._aligned(texts, self._seeds(part)) for part in parts))
         best = F.max(F.struct("score", "similarity", "first_word", "last_word")).alias("best")
         pair = ["doc_id", "text_hash", "item_id"]
         return passages.groupBy(pair).agg(best).select(*pair, "best.*")
@@ -126,38 +125,15 @@ class Decontamination:
         worth = min(max(self.min_similarity * item_words, self.min_words), self.sure_words, item_words)
         return math.ceil(MATCH * worth)
 
-    def _seeds(self, texts: DataFrame, part: pa.Table) -> _Seeds:
+    def _seeds(self, part: pa.Table) -> _Seeds:
         words = plain_words(part["text"].combine_chunks())
         grams, places = words.grams(self.seed_words)
         item_no = words.text_no[places]
-        distinct, gram_no = np.unique(grams, return_inverse=True)
-        per_million = self._per_million(texts, distinct)[gram_no]
-        rare = np.flatnonzero(
-            (per_million <= self.rare_per_million)
-            | (per_million <= pd.Series(per_million).groupby(item_no).transform("median").to_numpy())
-        )
-        seeds = rare[np.argsort(grams[rare])]
+        seeds = np.argsort(grams)
         items = [words.hashes[first:last] for first, last in pairwise(words.bounds)]
         offsets = places - words.bounds[item_no]
         return _Seeds(part["item_id"].to_pylist(), items, grams[seeds], item_no[seeds], offsets[seeds])
 
-    def _per_million(self, texts: DataFrame, grams: np.ndarray) -> np.ndarray:
-        """How often the corpus has each of some distinct n-grams. Number -1 stands for all the others."""
-        wanted = texts.sparkSession.sparkContext.broadcast(pd.Index(grams))
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros(len(wanted.value) + 1, np.int64)
-            for batch in batches:
-                for rows in block_slices(batch["text"]):
-                    own, _ = plain_words(batch["text"][rows]).grams(self.seed_words)
-                    np.add.at(counts, wanted.value.get_indexer(own), 1)
-            yield pa.record_batch({"gram_no": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-        partial_counts = texts.select("text").mapInArrow(count, "gram_no bigint, count bigint")
-        gram_no, totals = partial_counts.groupBy("gram_no").sum("count").toArrow().columns
-        counts = np.bincount(gram_no.to_numpy(), totals.to_numpy(), len(grams) + 1)
-        return counts[:-1] / max(counts.sum() / 1e6, 1)
-
     def _aligned(self, texts: DataFrame, seeds: _Seeds) -> DataFrame:
         shared, leak_type = texts.sparkSession.sparkContext.broadcast(seeds), to_arrow_type(StructType.fromDDL(_LEAKS))
 
@@ -174,18 +150,33 @@ class Decontamination:
     def _leaks_in(self, words: Words, seeds: _Seeds) -> Iterator[tuple]:
         for item_no, all_texts, all_begins in seeds.passages(words, self.seed_words):
             item_id, item = seeds.item_ids[item_no], seeds.items[item_no]
+            codes, vocabulary = pd.Index(item).factorize()
+            required = self.required_score(len(item))
             # A passage leaves room for words that were added on either side of the seed.
             reach = np.arange(-_step(item), len(item) + 2 * _step(item))
             at_once = _CELLS_AT_ONCE // len(reach) + 1
             for first in range(0, len(all_texts), at_once):
                 text_no, places = all_texts[first : first + at_once], all_begins[first : first + at_once, None] + reach
                 inside = (places >= 0) & (places < words.counts[text_no, None])
-                passages = np.where(inside, words.hashes.take(words.bounds[text_no, None] + places, mode="clip"), 0)
-                scores, starts, ends = align(item, passages)
-                for row in np.flatnonzero(scores >= self.required_score(len(item))):
+                hashes = words.hashes.take(words.bounds[text_no, None] + places, mode="clip")
+                passages = np.where(inside, vocabulary.get_indexer(hashes.ravel()).reshape(hashes.shape), -1)
+                possible = _score_ceilings(passages >= 0) >= required
+                if not possible.any():
+                    continue
+                text_no, places = text_no[possible], places[possible]
+                # All words that the item lacks are -1, so passages that differ only in those are aligned once.
+                distinct, passage_no = np.unique(passages[possible], axis=0, return_inverse=True)
+                scores, starts, ends = (own[passage_no.ravel()] for own in align(codes, distinct))
+                for row in np.flatnonzero(scores >= required):
                     span = places[row, starts[row]], places[row, ends[row] - 1]
                     yield text_no[row], item_id, scores[row], scores[row] / (MATCH * len(item)), *span
 
 
+def _score_ceilings(in_item: np.ndarray) -> np.ndarray:
+    """What no alignment of each passage can beat: its best stretch if every word that the item has were a match."""
+    totals = np.where(in_item, MATCH, max(MISMATCH, GAP)).cumsum(axis=1)
+    return (totals - np.minimum.accumulate(np.minimum(totals, 0), axis=1)).max(axis=1)
+
+
 def _step(item: np.ndarray) -> int:
     return len(item) // 2 + 1
