@@ -2,7 +2,8 @@
 
 Detectors propose parts in three roles: who logs in (identifier), with what (secret) and where (endpoint).
 An interval join links each secret to the identifiers and endpoints near it in the same scope, a
-paragraph or a section of a settings file. Weak parts are reported only if they are linked.
+paragraph or a section of a settings file. Weak parts are reported only if they are linked, so each is
+also linked to the closest partner in its scope, however far away that is.
 """
 
 import math
@@ -86,16 +87,20 @@ _PARTS = (
     "kind string, role string, needs array<string>, start bigint, end bigint"
 )
 _SPAN = ("kind", "role", "start", "end")
+_SCOPE = "struct(doc_id, text_hash, scope) AS scope"
 
 
 def find_credentials(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = 300) -> DataFrame:
     """One row per reported span: ``doc_id``, ``text_hash``, ``kind``, ``role``, ``start``, ``end``, ``credential``.
 
-    Positions are code points from 0, the end excluded. Parts are linked when at most ``reach`` code
-    points lie between them. Strong parts are always reported; a weak secret if it is linked to a role
-    that it needs; any other weak part if it is linked to a reported secret. Linked parts share their
-    ``credential``, the start of their first secret, and it is null for a part that stands alone. A weak
-    part that lies wholly within the parts of earlier detectors isn't proposed again.
+    Positions are code points from 0, the end excluded. Strong parts are always reported; a weak secret
+    if its scope has a role that it needs; any other weak part if its scope has a reported secret. Distance
+    doesn't matter for that, but parts that overlap are no partners. A weak part that lies wholly within
+    the parts of earlier detectors isn't proposed again.
+
+    ``credential`` is the start of the first secret that a part is linked to, or a linked secret's own, and
+    null for a part that stands alone. Links over at most ``reach`` code points decide it; failing those,
+    the links from weak parts to their closest partners.
 
     Null and empty texts have no spans. Every text is read, also under a null or shared id, and a repeated
     row is reported once. The join goes by stretches of ``reach`` code points, so its work grows in
@@ -105,8 +110,7 @@ def find_credentials(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS,
 
     def by_stretch(own: DataFrame, name: str, margin: int) -> DataFrame:
         stretches = f"sequence((start - {margin}) div {reach + 1}, (end + {margin}) div {reach + 1})"
-        scope = "struct(doc_id, text_hash, scope) AS scope"
-        return own.selectExpr(scope, f"struct(*) AS {name}", f"explode({stretches}) AS stretch")
+        return own.selectExpr(_SCOPE, f"struct(*) AS {name}", f"explode({stretches}) AS stretch")
 
     secrets = by_stretch(parts.where(F.col("role") == SECRET), "secret", reach)
     others = by_stretch(parts.where(F.col("role") != SECRET), "other", 0)
@@ -116,7 +120,33 @@ def find_credentials(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS,
     confirmed = credentials.where("size(secret.needs) = 0 OR arrays_overlap(secret.needs, others.role)")
     linked = confirmed.selectExpr("inline(array_append(others, secret))", "secret.start AS credential")
     reported = linked.unionByName(parts.where("size(needs) = 0"), allowMissingColumns=True)
-    return reported.groupBy("doc_id", "text_hash", *_SPAN).agg(F.min("credential").alias("credential"))
+    reported = reported.unionByName(_linked_at_any_distance(parts), allowMissingColumns=True)
+    credential = F.coalesce(F.min("credential"), F.min("fallback")).alias("credential")
+    return reported.groupBy("doc_id", "text_hash", *_SPAN).agg(credential)
+
+
+def _linked_at_any_distance(parts: DataFrame) -> DataFrame:
+    """Both ends of the link from each weak part to its closest partner, with their secret's start as ``fallback``."""
+    secret, weak = F.col("role") == SECRET, F.size("needs") > 0
+    from_secrets = _closest(parts.where(secret & weak), parts.where(~secret))
+    reported_secrets = parts.where(secret & ~weak).unionByName(from_secrets.select("part.*"))
+    from_others = _closest(parts.where(~secret & weak), reported_secrets)
+    fallback = f"if(part.role = '{SECRET}', part.start, partner.start) AS fallback"
+    return from_secrets.union(from_others).selectExpr("inline(array(part, partner))", fallback)
+
+
+def _closest(parts: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each ``part`` with the closest ``partner`` of a role that it needs, from one sweep of its scope each way."""
+    seeking = parts.selectExpr(_SCOPE, "struct(*) AS part").withColumn("role", F.explode("part.needs"))
+    rows = seeking.unionByName(partners.selectExpr(_SCOPE, "role", "struct(*) AS partner"), allowMissingColumns=True)
+    before, after = (
+        f"last(partner, true) OVER (PARTITION BY scope, role ORDER BY {place}, part, partner ROWS UNBOUNDED PRECEDING)"
+        for place in ("coalesce(partner.end, part.start)", "coalesce(partner.start, part.end) DESC")
+    )
+    swept = rows.selectExpr("part", f"array({before}, {after}) AS sides").where("part IS NOT NULL")
+    pairs = swept.selectExpr("part", "explode(sides) AS partner").where("partner IS NOT NULL")
+    gap = F.expr("greatest(partner.start - part.end, part.start - partner.end)")
+    return pairs.groupBy("part").agg(F.min_by("partner", F.struct(gap, "partner.start", "partner")).alias("partner"))
 
 
 def _proposed_parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:

@@ -9,7 +9,7 @@ CASES = {
     f"{ACCESS}\n \n{OPAQUE}": [("access", ACCESS)],
     f"{ACCESS}\n[other]\n{OPAQUE}": [("access", ACCESS)],
     f"{ACCESS}{' ' * 300}{OPAQUE}": [("access", ACCESS), ("opaque", OPAQUE)],
-    f"{ACCESS}{' ' * 301}{OPAQUE}": [("access", ACCESS)],
+    f"{ACCESS}{' ' * 301}{OPAQUE}": [("access", ACCESS), ("opaque", OPAQUE)],
     f"see https://example.com/ for {OPAQUE}": [],
     "😀 db://sam:p%40ss@db.example.com:5432/x": [
         ("url_user", "sam"),
@@ -24,6 +24,10 @@ CASES = {
 }
 
 
+def closest(part, partners):
+    return min(partners, key=lambda own: max(own[1] - part[2], part[1] - own[2]))
+
+
 def test_hand_worked_texts(corpus):
     texts, found = list(CASES), {text: [] for text in CASES}
     for doc_id, start, kind, end in rows_of(find_credentials(corpus(texts)), "doc_id", "start", "kind", "end"):
@@ -31,6 +35,24 @@ def test_hand_worked_texts(corpus):
     assert found == CASES
 
 
+def test_parts_of_one_scope_are_linked_however_far_apart(corpus):
+    filler = "\n# " + "note " * 2_000 + "\n"
+    token = "madeUp0123456789" * 50
+    profile = f"[x]\naws_access_key_id = {ACCESS}\naws_session_token = {token}\naws_secret_access_key = {OPAQUE}"
+    cases = {
+        profile: ["access", "assign", "loose_assign"],
+        f"{OPAQUE}{filler}host=example.com{filler}{ACCESS}": ["opaque", "host", "access"],
+        f"user=sam{filler}password=madeUp1": ["account", "assign"],
+        f"host=example.com {OPAQUE}{filler}password=madeUp1": ["host", "assign"],
+        f"host=example.com{filler}{OPAQUE}": [],
+        f"{ACCESS}{filler}[other]\n{OPAQUE}": ["access"],
+    }
+    texts, found = list(cases), {text: [] for text in cases}
+    for doc_id, _, kind in rows_of(find_credentials(corpus(texts)), "doc_id", "start", "kind"):
+        found[texts[doc_id]].append(kind)
+    assert list(found.values()) == list(cases.values())
+
+
 def test_interval_join_links_what_comparing_all_parts_links(corpus, writer):
     detectors = (
         Detector("s", SECRET, "s+", (IDENTIFIER,)),
@@ -44,6 +66,12 @@ def test_interval_join_links_what_comparing_all_parts_links(corpus, writer):
             near = [(own.kind, a) for own in detectors[1:] for a, b in own.spans(text) if max(a - end, start - b) <= 6]
             for part in [("s", start), *near] if "i" in dict(near) else []:
                 expected.setdefault((doc_id, *part), start)
+        secrets, identifiers, endpoints = ([(own.kind, *span) for span in own.spans(text)] for own in detectors)
+        links = [(secret, closest(secret, identifiers)) for secret in secrets]
+        links += [(closest(other, secrets), other) for other in identifiers + endpoints]
+        for secret, other in sorted(links):
+            for kind, start, _ in (secret, other):
+                expected.setdefault((doc_id, kind, start), secret[1])
     found = rows_of(find_credentials(corpus(texts), detectors, reach=6), "doc_id", "kind", "start", "credential")
     assert found == sorted((*part, credential) for part, credential in expected.items())
 
