@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.llm.credentials import DETECTORS, find_credentials
 from oddsmith.llm.decontamination import Decontamination
+from oddsmith.llm.exact_dedup import ExactDedup
 from oddsmith.llm.jaccard_join import JaccardJoin
 from oddsmith.llm.kneser_ney import KneserNey
 from oddsmith.llm.packing import pack_sequences, pieces_of
@@ -45,6 +46,13 @@ SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(r.verdict, 'a
 FROM urls u LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC) = 1
 """
+# What ``find_exact_copies`` returns, stated in DuckDB's SQL without fingerprints.
+EXACT_COPIES_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
 
 
 def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +129,11 @@ def scan_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the size of its group of identical texts, and the one of them that is kept."""
+    return ExactDedup().groups(read_table(spark, data_dir, "documents"))
+
+
 def pseudonym_key(spark: SparkSession) -> str:
     """The key that the session sets for pseudonyms, or else a public one, with a warning."""
     if not (key := spark.conf.get(KEY_SETTING, None)):

@@ -48,6 +48,10 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self._file_system.delete(self._location, True)
 
+    def new_uri(self) -> str:
+        """The full address of an unused path inside the folder, which tasks can open too."""
+        return f"{self._file_system.makeQualified(self._location).toString()}/{uuid.uuid4().hex}"
+
     def store(self, df: DataFrame) -> DataFrame:
         """Like ``store``, for a table that is read only inside the block."""
         return store(df, f"{self._folder}/{uuid.uuid4().hex}")
