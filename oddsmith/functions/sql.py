@@ -40,6 +40,14 @@ def doubles(values: Iterable[float | None]) -> str:
     return f"try_cast(split('{listed}', ',') AS array<double>)"
 
 
+def total(terms: Iterable[str]) -> str:
+    """The sum of one or more SQL expressions, bracketed so that it stays shallow however many they are."""
+    terms = list(terms)
+    while len(terms) > 1:
+        terms = [f"({' + '.join(terms[i : i + 8])})" for i in range(0, len(terms), 8)]
+    return terms[0]
+
+
 def case(branches: Iterable[tuple[str, object]], otherwise: object, dtype: str) -> str:
     """The constant of the first branch whose SQL condition holds, cast to ``dtype``."""
     whens = " ".join(f"WHEN {condition} THEN {literal(value)}" for condition, value in branches)

@@ -2,7 +2,8 @@
 
 MLlib's boosted trees have no curvature, no leaf penalty, no patience and no missing values, and train
 one model at a time. Here all trials advance together, one level of a tree per pass, and every split is
-chosen on the gradients that all earlier trees leave.
+chosen on the gradients that all earlier trees leave. Of two new leaves only the lighter is counted; the
+histogram of the other is what that leaves of their parent's.
 
 The pass for a root is often saved. While a tree gets its last level, the next one's root is guessed.
 The histograms of the guessed halves add up to the root's own, so the following pass shows whether the
@@ -19,14 +20,15 @@ import numpy as np
 
 from oddsmith.models import trees
 from oddsmith.models.linear import sigmoid
-from oddsmith.models.search import Learner, Trial, row_weights
+from oddsmith.models.search import Learner, Trial
 from oddsmith.models.trees import CutPoints, SplitRule
 from oddsmith.operators.blocks import Block, RowBlocks
 
 LOG_LOSS, SQUARED_ERROR, EXPONENTIAL = "log_loss", "squared_error", "exponential"
 ERROR_RATE = "error_rate"
+UNUSED, TRAINING, VALIDATION = range(3)
 
-# Every fit that shares the passes keeps one margin per row in the cache.
+# Every running fit that shares the passes keeps five bytes per row in the cache.
 FITS_PER_PASS = 64
 # Finished trees are applied on the fly for a few passes, then added to the cached margins.
 PASSES_PER_UPDATE = 8
@@ -37,6 +39,8 @@ VOTE_SMOOTHING = 0.5
 # A finished tree, and the amount that each of its leaves adds to the margin.
 Stage = tuple[np.ndarray, np.ndarray]
 
+_ROOT = np.zeros(1, dtype=np.intp)
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -86,7 +90,8 @@ class BoostingLearner:
 
     Each tree sees a random ``row_share`` and ``input_share``. With ``patience``, a random
     ``validation_share`` of the rows is set aside, and the fit ends after that many trees without a new
-    low in the ``watch`` measure: :data:`ERROR_RATE`, :data:`LOG_LOSS` or :data:`SQUARED_ERROR`.
+    low in the ``watch`` measure: :data:`ERROR_RATE`, :data:`LOG_LOSS` or :data:`SQUARED_ERROR`. Margins
+    begin at ``start``, by default at the best constant.
     """
 
     cuts: CutPoints
@@ -102,32 +107,41 @@ class BoostingLearner:
     patience: int | None = None
     validation_share: float = 0.1
     watch: str = LOG_LOSS
+    start: float | None = None
     seed: int = 0
 
     def __call__(self, blocks: RowBlocks, trials: Sequence[Trial]) -> list[BoostedTrees]:
+        return self._continue({}, blocks, trials)
+
+    def resumable(self) -> Learner:
+        """A learner for one set of rows that keeps its fits. Asked for more trees, it goes on where it stopped."""
+        return partial(self._continue, {})
+
+    def _continue(self, fits: dict["_Task", "_Fit"], blocks: RowBlocks, trials: Sequence[Trial]) -> list[BoostedTrees]:
         wanted = [replace(self, **trial.settings) for trial in trials]
         # A shorter model is the beginning of a longer one, so trials that differ only in length share a fit.
-        keys = [_Task(replace(learner, trees=0), trial.held_out) for learner, trial in zip(wanted, trials)]
-        lengths = {task: max(w.trees for w, key in zip(wanted, keys) if key == task) for task in keys}
-        tasks, fits = list(lengths), {}
-        for first in range(0, len(tasks), FITS_PER_PASS):
-            together = {task: lengths[task] for task in tasks[first : first + FITS_PER_PASS]}
-            fits.update(zip(together, _boost(blocks, self.cuts, together)))
-        return [replace(fits[key], stages=fits[key].stages[: learner.trees]) for learner, key in zip(wanted, keys)]
+        tasks = [_Task(replace(learner, trees=0), trial.held_out) for learner, trial in zip(wanted, trials)]
+        for task, learner in zip(tasks, wanted):
+            fit = fits.setdefault(task, _Fit(task))
+            fit.length = max(fit.length, learner.trees)
+        # Fits of equal depth need about equally many passes.
+        unfinished = sorted((fit for fit in fits.values() if fit.running), key=lambda fit: -fit.task.learner.depth)
+        for first in range(0, len(unfinished), FITS_PER_PASS):
+            _boost(blocks, self.cuts, unfinished[first : first + FITS_PER_PASS])
+        return [fits[task].model(learner.trees) for task, learner in zip(tasks, wanted)]
 
     @property
     def subsamples(self) -> bool:
         return min(self.row_share, self.input_share) < 1
 
-    def weights(self, block: Block, held_out: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The training weight of each row, and the validation rows."""
-        weight = row_weights(block, held_out, self.bad_weight)
-        if self.patience is None:
-            return weight, np.empty(0, dtype=int)
+    def roles(self, block: Block, held_out: int | None = None) -> np.ndarray:
+        """For each row, whether it is :data:`UNUSED`, for :data:`TRAINING` or for :data:`VALIDATION`."""
         salt = int(np.random.default_rng(self.seed).integers(2**63))
-        validation = np.flatnonzero((weight > 0) & (block.uniform(salt) < self.validation_share))
-        weight[validation] = 0
-        return weight, validation
+        validates = block.uniform(salt) < (0 if self.patience is None else self.validation_share)
+        return np.where(block.fold == held_out, UNUSED, np.where(validates, VALIDATION, TRAINING)).astype(np.uint8)
+
+    def class_weights(self, y: np.ndarray) -> np.ndarray:
+        return 1 + (self.bad_weight - 1.0) * (y == 1)
 
     def draws(self, tree_no: int) -> tuple[int, list[int]]:
         """The salt of :meth:`Block.uniform` that selects a tree's rows, and the tree's inputs."""
@@ -151,106 +165,117 @@ def second_order_boosting(cuts: CutPoints, **settings) -> BoostingLearner:
     return BoostingLearner(cuts, l2=1.0, row_share=0.8, input_share=0.8, **settings)
 
 
-def abridged(learner: BoostingLearner, trees_per_trial: int) -> Learner:
-    """A learner whose cross-validation trials grow fewer trees; a refit on all rows grows them all.
-
-    Each tree of a trial stands in for several, at the rate that those would compound to.
-    """
-
-    def shorten(trial: Trial) -> Trial:
-        rate = 1 - (1 - trial.settings.get("rate", learner.rate)) ** (learner.trees / trees_per_trial)
-        return trial._replace(settings={**trial.settings, "trees": trees_per_trial, "rate": rate})
-
-    return lambda blocks, trials: learner(blocks, [own if own.held_out is None else shorten(own) for own in trials])
-
-
 class _Growing(NamedTuple):
-    """An unfinished tree, with its number of final ``levels`` and what selects its rows and inputs."""
+    """An unfinished tree: its final ``levels``, the leaves to count next, and what selects its rows and inputs."""
 
     tree: np.ndarray
     levels: int
+    nodes: np.ndarray
     salt: int
     inputs: list[int]
 
 
+class _RowState(NamedTuple):
+    """What one fit keeps in the cache for the rows of a block."""
+
+    margin: np.ndarray
+    roles: np.ndarray
+
+
 class _Task(NamedTuple):
     """The part of a fit that runs on the executors."""
 
     learner: BoostingLearner
     held_out: int | None
 
-    def tally(self, block: Block, margin: np.ndarray, growing: Sequence[_Growing]) -> tuple[float, list[np.ndarray]]:
+    def tally(self, block: Block, state: _RowState, growing: Sequence[_Growing]) -> tuple[float, list[np.ndarray]]:
         """The validation measure of the finished trees, the histogram of the growing one, and maybe that
         from which the next one's root is guessed."""
-        learner, sums = self.learner, []
-        weight, validation = learner.weights(block, self.held_out)
-        measure = _measure(learner.watch, margin[validation], block.y[validation])
-        for tree, _, salt, inputs in growing:
+        learner, (margin, roles), sums = self.learner, state, []
+        validation = np.flatnonzero(roles == VALIDATION)
+        measure = _measure(learner.watch, margin.take(validation), block.y.take(validation))
+
+        def figures_of(rows: np.ndarray) -> np.ndarray:
+            y = block.y.take(rows)
+            return learner.class_weights(y) * _pull_and_weight(learner.objective, margin.take(rows), y)
+
+        for tree, _, nodes, salt, inputs in growing:
             if sums:
                 _add_stages(margin, [_stage(learner, growing[0].tree)], block.x)
-            drawn = weight if learner.row_share == 1 else weight * (block.uniform(salt) < learner.row_share)
-            figures = drawn * _pull_and_weight(learner.objective, margin, block.y)
-            sums.append(trees.histogram(tree, trees.leaves(tree), block.x, figures, learner.cuts, inputs))
+            drawn = learner.row_share == 1 or block.uniform(salt) < learner.row_share
+            rows = np.flatnonzero((roles == TRAINING) & drawn)
+            sums.append(trees.histogram(tree, nodes, block.x, rows, figures_of, learner.cuts, inputs))
         return measure, sums
 
 
 class _Fit:
-    """The trees of one fit, finished and growing."""
+    """The trees of one fit, finished and growing. It runs until it has ``length`` of them or has ``given_up``."""
 
-    def __init__(self, task: _Task, length: int):
-        self.task, self.length = task, length
+    def __init__(self, task: _Task):
+        self.task, self.start, self.length, self.given_up = task, task.learner.start, 0, False
         self.stages: list[Stage] = []
         self.growing: list[_Growing] = []
-        self.recent: list[Stage] = []
         self.best = (np.inf, 0)
+        # The histograms of the parents of the leaves that are being counted.
+        self._parents: np.ndarray | None = None
 
     @property
     def running(self) -> bool:
-        return len(self.stages) < self.length
+        return len(self.stages) < self.length and not self.given_up
 
-    def hand_over(self) -> list[Stage]:
-        """Give up the finished trees that the cached margins don't include yet."""
-        recent, self.recent = self.recent, []
-        return recent
+    def model(self, length: int) -> BoostedTrees:
+        return BoostedTrees(self.task.learner.cuts, self.start, self.stages[:length])
 
     def plant(self) -> None:
         """See that a tree is growing. At its last level, a next one that sees other rows needs a histogram too."""
-        self.growing = self.growing or [self._seedling(len(self.stages))]
+        self.growing = self.growing[:1] or [self._seedling(len(self.stages))]
         learner, (tree, levels, *_) = self.task.learner, self.growing[0]
         if learner.subsamples and 0 < max(levels, len(tree) > 1) == learner.depth - 1:
             self.growing.append(self._seedling(len(self.stages) + 1))
 
     def _seedling(self, number: int) -> _Growing:
-        return _Growing(trees.seedling(), 0, *self.task.learner.draws(number))
+        return _Growing(trees.seedling(), 0, _ROOT, *self.task.learner.draws(number))
 
     def update(self, measure: float, sums: Sequence[np.ndarray]) -> None:
         """Stop if patience has run out; else settle what the histograms allow, and finish the tree if it is due."""
         learner, own = self.task.learner, self.growing[0]
         if learner.patience is not None and self.stages:
             self.best = min(self.best, (measure, len(self.stages)))
-            if len(self.stages) - self.best[1] >= learner.patience:
-                self.length = len(self.stages)
-                return
-        rule = SplitRule(l2=learner.l2, min_child_weight=learner.min_child_weight, min_gain=trees.ROUNDING)
-
-        def deeper(tree: np.ndarray, found: np.ndarray) -> np.ndarray:
-            return trees.split_leaves(tree, trees.leaves(tree), found, learner.cuts, rule)
-
-        root = own.tree if own.levels else deeper(trees.seedling(), sums[0].sum(axis=0, keepdims=True))
-        if all(root[field][0] == own.tree[field][0] for field in ("input", "cut")):
-            tree, levels = deeper(own.tree, sums[0]), max(own.levels, 1) + 1
-        else:
-            tree, levels = root, 1
-        if tree["level"].max() == levels < learner.depth:
-            self.growing = [own._replace(tree=tree, levels=levels)]
+            self.given_up = len(self.stages) - self.best[1] >= learner.patience
+        if self.given_up:
+            return
+        tree, levels, nodes, found = self._settled(own, sums[0])
+        if tree["level"][-1] == levels < learner.depth:
+            split = tree["cut"][nodes] != trees.NO_CUT
+            left, weight = tree["left"][nodes[split]], tree["sums"].imag
+            self._parents = found[split]
+            self.growing = [own._replace(tree=tree, levels=levels, nodes=left + (weight[left + 1] < weight[left]))]
             return
         self.stages.append(_stage(learner, tree))
-        self.recent.append(self.stages[-1])
         guesses = list(zip(self.growing[1:], sums[1:]))
         if levels > 1 and not learner.subsamples:
-            left_over = _left_over(self.stages[-1], trees.leaves(own.tree), sums[0], learner.cuts)
-            guesses = [(self._seedling(len(self.stages)), left_over)]
-        self.growing = [then._replace(tree=deeper(then.tree, found)) for then, found in guesses]
+            guesses = [(self._seedling(len(self.stages)), _left_over(self.stages[-1], nodes, found, learner.cuts))]
+        roots = [(then, self._deeper(then.tree, _ROOT, estimate)) for then, estimate in guesses]
+        self.growing = [then._replace(tree=root, nodes=trees.leaves(root)) for then, root in roots]
+
+    def _settled(self, own: _Growing, counted: np.ndarray) -> tuple[np.ndarray, int, np.ndarray, np.ndarray]:
+        """The tree after a pass, its final levels, and the nodes that were tried last with their histograms."""
+        if own.levels:
+            # Left children have odd numbers.
+            nodes = np.concatenate([own.nodes, own.nodes + np.where(own.nodes % 2, 1, -1)])
+            rest = self._parents - counted
+            found = np.concatenate([counted, np.where(rest.imag > trees.ROUNDING * self._parents.imag, rest, 0)])
+            return self._deeper(own.tree, nodes, found), own.levels + 1, nodes, found
+        whole = counted.sum(axis=0, keepdims=True)
+        root = self._deeper(trees.seedling(), _ROOT, whole)
+        if len(root) > 1 and all(root[field][0] == own.tree[field][0] for field in ("input", "cut", "missing_right")):
+            return self._deeper(root, own.nodes, counted), 2, own.nodes, counted
+        return root, 1, _ROOT, whole
+
+    def _deeper(self, tree: np.ndarray, nodes: np.ndarray, found: np.ndarray) -> np.ndarray:
+        learner = self.task.learner
+        rule = SplitRule(l2=learner.l2, min_child_weight=learner.min_child_weight, min_gain=trees.ROUNDING)
+        return trees.split_leaves(tree, nodes, found, learner.cuts, rule)
 
 
 def _left_over(stage: Stage, nodes: np.ndarray, sums: np.ndarray, cuts: CutPoints) -> np.ndarray:
@@ -260,6 +285,7 @@ def _left_over(stage: Stage, nodes: np.ndarray, sums: np.ndarray, cuts: CutPoint
     for own, node in zip(steps, tree[nodes]):
         split_cells = own[cuts.starts[node["input"]] : cuts.starts[node["input"] + 1]]
         split_cells[:] = values[node["left"] + (np.arange(len(split_cells)) > node["cut"])]
+        split_cells[0] = values[node["left"] + node["missing_right"]]
     return (sums - sums.imag * steps).sum(axis=0, keepdims=True)
 
 
@@ -267,55 +293,69 @@ def _stage(learner: BoostingLearner, tree: np.ndarray) -> Stage:
     return tree, learner.rate * _leaf_values(learner, tree["sums"])
 
 
-def _boost(blocks: RowBlocks, cuts: CutPoints, lengths: dict[_Task, int]) -> list[BoostedTrees]:
-    """Run fits side by side. The rows' cells are cached once, and beside them one margin per fit."""
-    fits = [_Fit(task, length) for task, length in lengths.items()]
+def _boost(blocks: RowBlocks, cuts: CutPoints, fits: Sequence[_Fit]) -> None:
+    """Run fits side by side. The rows' cells are cached once, and beside them the state of each running fit."""
     with blocks.map(lambda block: block._replace(x=cuts.cells(block.x))).persist(checkpoint=True) as cells:
-        starts = _starting_margins(cells, list(lengths))
-        margins, passes = cells.map(lambda block: np.outer(starts, np.ones(len(block.y))).astype(np.float32)), 0
+        _find_starts(cells, [fit for fit in fits if fit.start is None])
+        states = cells.map(partial(_first_states, [(fit.task, fit.start) for fit in fits]))
+        applied, passes = dict.fromkeys(range(len(fits)), 0), 0
         try:
             while running := {i: fit for i, fit in enumerate(fits) if fit.running}:
-                earlier = margins
+                earlier = states
                 if passes % PASSES_PER_UPDATE == 0:
-                    update = partial(_updated_margins, {i: fit.hand_over() for i, fit in running.items()})
+                    update = partial(_next_states, {i: fit.stages[applied[i] :] for i, fit in running.items()})
+                    applied = {i: len(fit.stages) for i, fit in running.items()}
                     due = (passes // PASSES_PER_UPDATE + 1) % UPDATES_PER_CHECKPOINT == 0
-                    margins = cells.with_state(margins).map(update).persist(checkpoint=due)
-                    rows = cells.with_state(margins)
+                    states = cells.with_state(states).map(update).persist(checkpoint=due)
+                    rows = cells.with_state(states)
                 for fit in running.values():
                     fit.plant()
-                orders = [(i, fit.task, fit.recent, fit.growing) for i, fit in running.items()]
+                orders = [(i, fit.task, fit.stages[applied[i] :], fit.growing) for i, fit in running.items()]
                 for fit, sums in zip(running.values(), rows.total(partial(_tally, orders))):
                     fit.update(*sums)
                 passes += 1
-                if earlier is not margins:
+                if earlier is not states:
                     earlier.unpersist()
         finally:
-            margins.unpersist()
-    return [BoostedTrees(cuts, start, fit.stages) for start, fit in zip(starts, fits)]
+            states.unpersist()
+
+
+def _find_starts(blocks: RowBlocks, fits: Sequence[_Fit]) -> None:
+    """Give each fit the constant margin that suits its training rows best."""
+    tasks = [fit.task for fit in fits]
+
+    def label_sums(block: Block) -> list[complex]:
+        labels = [block.y[learner.roles(block, held_out) == TRAINING] for learner, held_out in tasks]
+        return [task.learner.class_weights(y) @ (y + 1j) for task, y in zip(tasks, labels)]
+
+    for fit, sums in zip(fits, blocks.total(label_sums) if fits else ()):
+        if fit.task.learner.objective == LOG_LOSS:
+            fit.start = math.log(max(sums.real, 1) / max(sums.imag - sums.real, 1))
+        else:
+            fit.start = sums.real / max(sums.imag, 1) if fit.task.learner.objective == SQUARED_ERROR else 0.0
+
 
+def _first_states(starts: Sequence[tuple[_Task, float]], block: Block) -> dict[int, _RowState]:
+    return {
+        i: _RowState(np.full(len(block.y), start, dtype=np.float32), task.learner.roles(block, task.held_out))
+        for i, (task, start) in enumerate(starts)
+    }
 
-def _starting_margins(blocks: RowBlocks, tasks: Sequence[_Task]) -> list[float]:
-    def start(objective: str, sums: complex) -> float:
-        if objective == LOG_LOSS:
-            return math.log(max(sums.real, 1) / max(sums.imag - sums.real, 1))
-        return sums.real / max(sums.imag, 1) if objective == SQUARED_ERROR else 0.0
 
-    totals = blocks.total(lambda block: [own.weights(block, fold)[0] @ (block.y + 1j) for own, fold in tasks])
-    return [start(task.learner.objective, sums) for task, sums in zip(tasks, totals)]
+def _next_states(recent: dict[int, list[Stage]], block: Block) -> dict[int, _RowState]:
+    """The states of the fits that still run, after their ``recent`` trees."""
+    return {i: _advanced(block.state[i], stages, block.x, np.float32) for i, stages in recent.items()}
 
 
 def _tally(orders: Sequence[tuple], block: Block) -> list[tuple]:
     return [
-        task.tally(block, _add_stages(block.state[i].astype(float), recent, block.x), growing)
+        task.tally(block, _advanced(block.state[i], recent, block.x, np.float64), growing)
         for i, task, recent, growing in orders
     ]
 
 
-def _updated_margins(recent: dict[int, list[Stage]], block: Block) -> np.ndarray:
-    margins = block.state.copy()
-    for i, stages in recent.items():
-        _add_stages(margins[i], stages, block.x)
-    return margins
+def _advanced(state: _RowState, stages: Sequence[Stage], cells: np.ndarray, dtype: type) -> _RowState:
+    return state._replace(margin=_add_stages(state.margin.astype(dtype), stages, cells))
 
 
 def _add_stages(margin: np.ndarray, stages: Sequence[Stage], cells: np.ndarray) -> np.ndarray:

@@ -46,7 +46,7 @@ def fit_members(forest: ForestLearner, blocks: RowBlocks, cuts: CutPoints, held_
         partial(second_order_boosting(cuts), blocks, [Trial(MEMBER_BOOSTING, fold) for fold in held_out]),
         *(partial(svm, fold) for fold in held_out),
     ]
-    forests, boosted, *svms = concurrently(forest.rows.sparkSession, fits)
+    forests, boosted, *svms = concurrently(forest.spark, fits)
     return [Members(models) for models in zip(forests, boosted, svms)]
 
 

@@ -1,119 +1,288 @@
-"""Decision trees and random forests, trained by MLlib.
+"""Probability trees and random forests, which rank rows even where nearly all of them are good.
 
-A shallower or smaller forest is a part of a deeper and larger one. So a search fits one model per fold
-and class weight, and reads all its other candidates from that model's table of nodes.
+MLlib's tree classifiers merge two leaves that have the same majority and offer no way not to. Where
+bad rows are rare that is almost every pair, so the trees collapse into constants. These keep all splits.
+
+The inputs are cut into cells once and cached. Then all trees of all folds and class weights gain a
+level in each pass: tasks count good and bad rows per open leaf and cell, Spark groups the counts by
+*patch*, a set of leaves whose histograms fit the memory budget, and only each leaf's best split is
+collected. A shallower or smaller forest is a part of a larger one, so nothing is ever grown twice.
 """
 
-import uuid
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import Self
+from itertools import chain
+from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.ml import Model
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions import sql
-from oddsmith.models.prediction import VECTOR
+from oddsmith.models import trees
 from oddsmith.models.search import Trial
-from oddsmith.operators.blocks import RowBlocks
-from oddsmith.session import concurrently, hadoop_path, shared_folder
+from oddsmith.models.trees import CutPoints, ImpurityRule
+from oddsmith.operators.blocks import Block, RowBlocks
+from oddsmith.session import ship_package
 
-MAX_BINS = 254
-# What a task may spend on the histograms of one pass; MLlib takes more passes for more nodes.
-HISTOGRAM_MEGABYTES = 48
 FOREST_LEAF_ROWS = 25
+FOREST_INPUT_SHARE = 0.8
+# The counts that a task holds at a time: two per leaf and cell.
+PATCH_COUNTS = 2**19
+# With more partitions than this, a patch's counts are added up in two steps.
+MERGE_FAN_IN = 256
+
+# The quantiles of Poisson's distribution with mean 1: how often a bootstrap sample draws a row.
+_DRAWS = np.searchsorted(np.cumsum([1 / math.e / math.factorial(k) for k in range(9)]), np.arange(0.5, 4096) / 4096)
+_CELLS = "y int, fold int, lot bigint, cells binary"
+# The ``entries`` counts of a patch that aren't zero, with the ``gaps`` between their places.
+_COUNTS = "patch bigint, entries bigint, gaps binary, counts binary"
 
-# A row goes ``right`` if its ``input`` is above the ``threshold``. A leaf is its own ``left`` and ``right``.
-NODE = np.dtype([("input", np.intp), ("threshold", float), ("left", np.intp), ("right", np.intp), ("p_bad", float)])
+Counts = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Forest:
-    """The top ``depth`` levels of one or more trees, as arrays for use inside tasks."""
+    """One or more trees whose nodes sum their bad rows and all their rows."""
 
+    cuts: CutPoints
     trees: list[np.ndarray]
-    depth: int
-
-    @classmethod
-    def of(cls, spark: SparkSession, model: Model) -> Self:
-        """Read the node table of an MLlib tree or forest, which MLlib gives out only by saving it."""
-        folder = f"{shared_folder(spark)}/trees-{uuid.uuid4().hex}"
-        model.save(folder)
-        stored = spark.read.parquet(f"{folder}/data")
-        nodes = stored.selectExpr(["treeID", "nodeData.*"] if "treeID" in stored.columns else ["0 AS treeID", "*"])
-        table = nodes.selectExpr(
-            "treeID",
-            "id",
-            "greatest(split.featureIndex, 0) AS input",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-            "if(leftChild < 0, id, leftChild) AS left",
-            "if(rightChild < 0, id, rightChild) AS right",
-            "coalesce(try_divide(get(impurityStats, 1), impurityStats[0] + get(impurityStats, 1)), 0) AS p_bad",
-        ).toArrow()
-        file_system, made_here = hadoop_path(spark, folder)
-        file_system.delete(made_here, True)
-        table = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
-        records = np.rec.fromarrays([table[name].to_numpy() for name in NODE.names], NODE).view(NODE, np.ndarray)
-        return cls(np.split(records, np.flatnonzero(table["id"].to_numpy() == 0)[1:]), model.getMaxDepth())
+    bad_weight: float
+
+    def bad_shares(self, tree: np.ndarray) -> np.ndarray:
+        """The weighted share of bad training rows in each node."""
+        bad, good = self.bad_weight * tree["sums"].real, tree["sums"].imag - tree["sums"].real
+        return bad / np.maximum(bad + good, trees.ROUNDING)
 
     def probability(self, x: np.ndarray) -> np.ndarray:
-        """The weighted bad share of the row's leaf, averaged over the trees."""
-        values, rows, total = x.ravel("F"), np.arange(len(x)), np.zeros(len(x))
-        for tree in self.trees:
-            at, starts = np.zeros(len(x), dtype=np.intp), tree["input"] * len(x)
-            for _ in range(self.depth):
-                at = np.where(values[starts[at] + rows] > tree["threshold"][at], tree["right"][at], tree["left"][at])
-            total += tree["p_bad"][at]
-        return total / len(self.trees)
+        """The bad share of the row's leaf, averaged over the trees."""
+        cells = self.cuts.cells(x)
+        return sum(self.bad_shares(tree).take(trees.descend(tree, cells)) for tree in self.trees) / len(self.trees)
+
+    def importances(self) -> np.ndarray:
+        """Each input's mean share of the impurity that a tree removes. They sum to 1, and are equal if none splits."""
+        gains = np.array([np.bincount(tree["input"], tree["gain"], len(self.cuts.thresholds)) for tree in self.trees])
+        gains = gains[gains.any(axis=1)] if gains.any() else gains + 1
+        return (gains / gains.sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+def times_drawn(block: Block, salt: int) -> np.ndarray:
+    """How often the bootstrap sample of one tree holds each row."""
+    return _DRAWS.take((block.uniform(salt) * len(_DRAWS)).astype(np.intp))
+
+
+class _Grove(NamedTuple):
+    """What the trees have in common that serve all trials of one fold and class weight."""
+
+    held_out: int | None
+    bad_weight: float
+    is_random: bool
+
+    @property
+    def rule(self) -> ImpurityRule:
+        leaf_rows = FOREST_LEAF_ROWS if self.is_random else 1
+        return ImpurityRule(min_child_weight=leaf_rows, min_gain=0, bad_weight=self.bad_weight, entropy=self.is_random)
+
+
+class _Shoots(NamedTuple):
+    """Open leaves of one tree, with the ``salt`` of its sample and the ``inputs`` that each leaf may split on."""
+
+    tree_no: int
+    tree: np.ndarray
+    nodes: np.ndarray
+    salt: int
+    inputs: np.ndarray
+
+    def count(self, grove: _Grove, cuts: CutPoints, block: Block) -> Counts:
+        """A block's rows by leaf, class and cell. The block holds its cells by input, and as its state by row."""
+        times = (block.fold != grove.held_out) * (times_drawn(block, self.salt) if grove.is_random else 1)
+        rows, slot = trees.rows_in(self.tree, self.nodes, block.x, np.flatnonzero(times > 0))
+        lines, times, width = 2 * len(self.nodes), times.take(rows), cuts.starts[-1]
+        # The inputs that a leaf may not use are counted beyond the end, and then cut off.
+        starts = np.add.outer(width * np.arange(lines), cuts.starts[:-1])
+        starts[~self.inputs.repeat(2, axis=0)] = lines * width
+        keys = starts.take((2 * slot + block.y.take(rows)).repeat(times), axis=0)
+        keys += block.state.take(rows.repeat(times), axis=0)
+        if keys.size < lines * width:
+            places, counts = np.unique(keys.astype(np.int32), return_counts=True)
+        else:
+            places, counts = _occupied(np.bincount(keys.ravel()))
+        end = np.searchsorted(places, lines * width)
+        return places[:end], counts[:end]
+
+
+class _Patch(NamedTuple):
+    """Open leaves of one grove whose histograms are added up and searched together."""
+
+    grove: _Grove
+    cuts: CutPoints
+    shoots: list[_Shoots]
+
+    @property
+    def bounds(self) -> np.ndarray:
+        """Where the leaves of each tree start, and where the last ones end."""
+        return np.cumsum([0, *(len(own.nodes) for own in self.shoots)])
+
+    def count(self, block: Block) -> Counts:
+        places, counts = zip(*(own.count(self.grove, self.cuts, block) for own in self.shoots))
+        moved = [own + 2 * self.cuts.starts[-1] * first for own, first in zip(places, self.bounds)]
+        return np.concatenate(moved), np.concatenate(counts)
+
+    def total(self, parts: Iterable[Counts]) -> np.ndarray:
+        total = np.zeros(2 * self.cuts.starts[-1] * self.bounds[-1], dtype=np.int64)
+        for places, counts in parts:
+            total[places] += counts
+        return total
+
+    def splits(self, total: np.ndarray) -> np.ndarray:
+        good, bad = total.reshape(-1, 2, self.cuts.starts[-1]).transpose(1, 0, 2)
+        places, rows = _occupied((good + bad).ravel())
+        return trees.best_splits(places, bad.take(places) + 1j * rows, self.cuts, self.grove.rule)
 
 
-@dataclass(frozen=True)
 class ForestLearner:
-    """Fits on labelled ``rows`` with a ``fold``. The settings are ``depth``, ``bad_weight`` and maybe ``trees``.
+    """Fits on labelled ``rows`` with a ``fold`` and a unique ``key``; inside a ``with`` statement they are cached.
 
-    Without ``trees`` the model is one Gini tree. With them it is a forest of bootstrapped entropy trees
-    whose splits each see 80% of the inputs.
+    The settings are ``depth``, ``bad_weight`` and maybe ``trees``. Without ``trees`` the model is one Gini
+    tree. With them it is a forest of bootstrapped entropy trees whose splits each see 80% of the inputs.
+    The learner keeps what it has grown, and later trials only deepen it or add trees.
     """
 
-    rows: DataFrame
-    inputs: Sequence[str]
-    max_bins: int = MAX_BINS
-    seed: int = 0
-
-    def fit(self, trial: Trial) -> Model:
-        """The MLlib model of one trial."""
-        settings = trial.settings
-        train = self.rows if trial.held_out is None else self.rows.where(F.col("fold") != trial.held_out)
-        weighted = train.select(
-            F.col("is_bad").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
-            F.when(F.col("is_bad") == 1, settings["bad_weight"]).otherwise(1).alias("weight"),
-            array_to_vector(F.array(*map(sql.quote, self.inputs))).alias(VECTOR),
-        )
-        if "trees" in settings:
-            learner = RandomForestClassifier(numTrees=settings["trees"], minInstancesPerNode=FOREST_LEAF_ROWS)
-            learner.setImpurity("entropy").setFeatureSubsetStrategy("0.8")
-        else:
-            learner = DecisionTreeClassifier()
-        learner.setParams(featuresCol=VECTOR, weightCol="weight", maxDepth=settings["depth"], seed=self.seed)
-        return learner.setParams(maxBins=self.max_bins, maxMemoryInMB=HISTOGRAM_MEGABYTES).fit(weighted)
+    def __init__(self, rows: DataFrame, inputs: Sequence[str], key: str, cuts: CutPoints, seed: int = 0):
+        self.spark, self.cuts, self.seed = rows.sparkSession, cuts, seed
+        self._trees: dict[tuple[_Grove, int], np.ndarray] = {}
+        self._levels: dict[tuple[_Grove, int], int] = {}
+
+        def cut_into_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                x = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns[3:]])
+                buffers = [None, pa.py_buffer(cuts.cells(x).T.tobytes())]
+                cells = pa.Array.from_buffers(pa.binary(x.shape[1]), len(x), buffers).cast(pa.binary())
+                yield batch.select(["y", "fold", "lot"]).append_column("cells", cells)
 
-    def __call__(self, _: RowBlocks, trials: Sequence[Trial]) -> list[Forest]:
-        """One model per trial, for a search whose blocks hold the same rows."""
-        families = [(trial.held_out, trial.settings["bad_weight"]) for trial in trials]
+        ship_package(self.spark)
+        values = (f"double({sql.quote(column)}) AS x{i}" for i, column in enumerate(inputs))
+        labels = "int(is_bad) AS y", "int(fold) AS fold", f"xxhash64({sql.quote(key)}) AS lot"
+        self._cells = rows.selectExpr(*labels, *values).mapInArrow(cut_into_cells, _CELLS)
 
-        def grow_largest(family: tuple) -> Forest:
-            own = [trial.settings for trial, other in zip(trials, families) if other == family]
-            largest = {name: max(settings[name] for settings in own) for name in own[0]}
-            return Forest.of(self.rows.sparkSession, self.fit(Trial(largest, family[0])))
+    def __enter__(self) -> Self:
+        self._cells.persist()
+        return self
 
-        distinct = list(dict.fromkeys(families))
-        grown = dict(zip(distinct, concurrently(self.rows.sparkSession, [partial(grow_largest, f) for f in distinct])))
+    def __exit__(self, *error) -> None:
+        self._cells.unpersist()
+
+    def __call__(self, _: RowBlocks | None, trials: Sequence[Trial]) -> list[Forest]:
+        """One model per trial. In a search, the blocks must hold the learner's own rows."""
+        groves = [_Grove(held_out, own["bad_weight"], "trees" in own) for own, held_out in trials]
+        members = [[(grove, no) for no in range(own.get("trees", 1))] for grove, (own, _) in zip(groves, trials)]
+        depths: dict[tuple[_Grove, int], int] = {}
+        for names, (settings, _) in zip(members, trials):
+            depths |= {name: max(depths.get(name, 0), settings["depth"]) for name in names}
+        while unfinished := [name for name, depth in depths.items() if self._levels.get(name, 0) < depth]:
+            self._add_level(unfinished)
         return [
-            Forest(grown[family].trees[: trial.settings.get("trees")], trial.settings["depth"])
-            for trial, family in zip(trials, families)
+            Forest(self.cuts, [trees.top_levels(self._trees[name], own["depth"]) for name in names], own["bad_weight"])
+            for names, (own, _) in zip(members, trials)
         ]
+
+    def draws(self, tree_no: int, level: int, leaves: int) -> tuple[int, np.ndarray]:
+        """The salt of a random tree's sample, and which inputs each open leaf of one level may split on."""
+        width = len(self.cuts.thresholds)
+        ranks = np.random.default_rng([self.seed, tree_no, level + 1]).random((leaves, width)).argsort(axis=1)
+        salt = int(np.random.default_rng([self.seed, tree_no]).integers(2**63))
+        return salt, ranks < math.ceil(FOREST_INPUT_SHARE * width)
+
+    def _add_level(self, names: Sequence[tuple[_Grove, int]]) -> None:
+        patches = self._patches(names)
+        for patch, splits in zip(patches, self._search(patches) if patches else ()):
+            ends = np.searchsorted(splits["node"], patch.bounds)
+            for shoots, first, own in zip(patch.shoots, patch.bounds, np.split(splits, ends[1:-1])):
+                name = patch.grove, shoots.tree_no
+                own["node"] -= first
+                self._trees[name] = trees.with_splits(self._trees[name], shoots.nodes, own)
+        self._levels |= {name: self._levels.get(name, 0) + 1 for name in names}
+
+    def _patches(self, names: Sequence[tuple[_Grove, int]]) -> list[_Patch]:
+        """The open leaves of some trees, divided so that no patch exceeds the budget."""
+        most, patches, leaves = max(PATCH_COUNTS // (2 * self.cuts.starts[-1]), 1), [], 0
+        for name in names:
+            (grove, tree_no), level = name, self._levels.get(name, 0)
+            tree = self._trees.setdefault(name, trees.seedling())
+            nodes = trees.mixed_nodes(tree, level, 2 * grove.rule.min_child_weight)
+            salt, inputs = self.draws(tree_no, level, len(nodes))
+            inputs |= not grove.is_random
+            for part in (slice(first, first + most) for first in range(0, len(nodes), most)):
+                if not patches or patches[-1].grove != grove or leaves + len(nodes[part]) > most:
+                    patches.append(_Patch(grove, self.cuts, []))
+                    leaves = 0
+                patches[-1].shoots.append(_Shoots(tree_no, tree, nodes[part], salt, inputs[part]))
+                leaves += len(nodes[part])
+        return patches
+
+    def _search(self, patches: list[_Patch]) -> list[np.ndarray]:
+        """One pass: the best splits of every patch. What is broadcast and collected is as large as the trees."""
+        shared = self.spark.sparkContext.broadcast(patches)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = [_as_block(batch) for batch in batches]
+            for patch_no, patch in enumerate(shared.value if blocks else ()):
+                parts = map(patch.count, blocks)
+                yield _packed(patch_no, next(parts) if len(blocks) == 1 else _occupied(patch.total(parts)))
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            patch_no, parts = _unpacked(batches)
+            yield _packed(patch_no, _occupied(shared.value[patch_no].total(parts)))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            patch_no, parts = _unpacked(batches)
+            patch = shared.value[patch_no]
+            yield pa.record_batch({"patch": [patch_no], "splits": [patch.splits(patch.total(parts)).tobytes()]})
+
+        counts, partitions = self._cells.mapInArrow(count, _COUNTS), self._cells.rdd.getNumPartitions()
+        if partitions > MERGE_FAN_IN:
+            shares = counts.withColumn("share", F.spark_partition_id() % math.isqrt(partitions))
+            counts = shares.groupBy("patch", "share").applyInArrow(add_up, _COUNTS)
+        tasks = min(len(patches), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        dealt = counts.withColumn("patch", F.col("patch").cast("int")).repartitionById(tasks, "patch")
+        found = dealt.groupBy("patch").applyInArrow(search, "patch bigint, splits binary")
+        try:
+            splits = [np.frombuffer(own, trees.SPLIT).copy() for _, own in sorted(found.collect())]
+        finally:
+            shared.destroy()
+        if not splits:
+            raise ValueError("there are no rows to fit on")
+        return splits
+
+
+def _as_block(batch: pa.RecordBatch) -> Block:
+    y, fold, lot = (batch[name].to_numpy() for name in ("y", "fold", "lot"))
+    width = len(batch["cells"][0].as_py())
+    cells = np.frombuffer(batch["cells"].cast(pa.binary(width)).buffers()[1], np.uint8, len(y) * width)
+    return Block(cells.reshape(-1, width).T.copy(), y, fold, lot.view(np.uint64), cells.reshape(-1, width))
+
+
+def _occupied(counts: np.ndarray) -> Counts:
+    places = np.flatnonzero(counts > 0)
+    return places, counts.take(places)
+
+
+def _packed(patch_no: int, part: Counts) -> pa.RecordBatch:
+    """A row of :data:`_COUNTS`, with its numbers in the narrowest type that holds them."""
+    arrays = {"gaps": np.diff(part[0], prepend=0), "counts": part[1]}
+    narrow = {name: [own.astype(np.min_scalar_type(own.max(initial=0))).tobytes()] for name, own in arrays.items()}
+    return pa.record_batch({"patch": [patch_no], "entries": [len(part[0])], **narrow})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> tuple[int, Iterator[Counts]]:
+    """The patch of some rows of :data:`_COUNTS`, and their counts one after the other."""
+
+    def numbers(row: dict, name: str) -> np.ndarray:
+        return np.frombuffer(row[name], f"u{len(row[name]) // row['entries']}").astype(np.int64)
+
+    rows = (row for batch in batches for row in batch.to_pylist())
+    first = next(rows)
+    filled = (row for row in chain([first], rows) if row["entries"])
+    return first["patch"], ((numbers(row, "gaps").cumsum(), numbers(row, "counts")) for row in filled)

@@ -74,10 +74,7 @@ class LinearModel:
     def margin_sql(self, inputs: Sequence[str]) -> str:
         """The margin as a SQL expression; null if an input is."""
         terms = [f"{sql.literal(w)} * {sql.quote(name)}" for name, w in zip(inputs, self.weights, strict=True)]
-        terms.append(sql.literal(self.intercept))
-        while len(terms) > 1:
-            terms = [f"({' + '.join(terms[i : i + 8])})" for i in range(0, len(terms), 8)]
-        return terms[0]
+        return sql.total([*terms, sql.literal(self.intercept)])
 
     def probability_sql(self, inputs: Sequence[str]) -> str:
         return f"1 / (1 + exp(-({self.margin_sql(inputs)})))"

@@ -1,8 +1,9 @@
 """Cross-validated search over a model's settings."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import pairwise, product
 from typing import NamedTuple, Protocol, Self
 
 import numpy as np
@@ -13,6 +14,8 @@ from oddsmith.operators.frames import local_table
 
 TUNING_FOLDS = 3
 AUC_BUCKETS = 1_024
+# In successive halving, each doubling of the trees is expected to add this share of what the one before it did.
+FADING = 0.75
 
 Settings = Mapping[str, int | float]
 
@@ -75,31 +78,91 @@ class Tuned:
         return local_table(spark, rows, f"{names}, mean_{self.metric} double, best boolean")
 
 
+class _Scoreboard:
+    """The mean held-out score of all settings that have been tried, in the order in which they were."""
+
+    def __init__(self, blocks: RowBlocks, learner: Learner, metric: str, folds: int):
+        self.blocks, self.learner, self.metric, self.folds = blocks, learner, metric, range(1, folds + 1)
+        self.entries: list[tuple[Settings, float]] = []
+
+    def score(self, settings: Settings) -> float | None:
+        return next((score for tried, score in self.entries if tried == settings), None)
+
+    def add(self, candidates: Iterable[Settings]) -> Self:
+        """Cross-validate those candidates that are new, all in the same passes."""
+        if new := [settings for settings in candidates if self.score(settings) is None]:
+            trials = [Trial(settings, fold) for settings in new for fold in self.folds]
+            scores = held_out_scores(self.blocks, trials, self.learner(self.blocks, trials), self.metric)
+            self.entries += zip(new, scores.reshape(len(new), -1).mean(axis=1).tolist())
+        return self
+
+    def leaders(self) -> list[Settings]:
+        top = max(score for _, score in self.entries)
+        return [settings for settings, score in self.entries if score == top]
+
+
 def tune(
     blocks: RowBlocks,
     learner: Learner,
     stages: Sequence[Sequence[Settings]],
     metric: str = "f1",
     folds: int = TUNING_FOLDS,
-    refit: Callable[[Trial], object] | None = None,
+    tie_break: str | None = None,
 ) -> Tuned:
     """Choose settings by cross-validation on the blocks' folds, then refit them on all rows.
 
     Each stage lists candidates, which inherit what they leave open from the best so far; one stage
-    with a whole grid is an exhaustive search. Ties go to the earlier candidate. ``metric`` is 'f1' (of
-    the bad class), 'accuracy' or 'auc'. Only the winner is refitted, by ``refit`` or else by the learner.
+    with a whole grid is an exhaustive search. ``metric`` is 'f1' (of the bad class), 'accuracy' or 'auc'.
+    Ties go by the metric ``tie_break``, if there is one, and then to the earlier candidate. That matters
+    where bad rows are rare, because every model that flags none has an F1 of 0.
     """
-    scores: list[tuple[Settings, float]] = []
+    board, runoff = (_Scoreboard(blocks, learner, own, folds) for own in (metric, tie_break))
     best: Settings = {}
     for stage in stages:
-        tried = [settings for settings, _ in scores]
-        candidates = [settings for change in stage if (settings := {**best, **change}) not in tried]
-        trials = [Trial(settings, fold) for settings in candidates for fold in range(1, folds + 1)]
-        if trials:
-            means = held_out_scores(blocks, trials, learner(blocks, trials), metric).reshape(-1, folds).mean(axis=1)
-            scores += zip(candidates, means.tolist())
-            best = max(scores, key=lambda entry: entry[1])[0]
-    return Tuned(best, refit(Trial(best)) if refit else learner(blocks, [Trial(best)])[0], scores, metric)
+        tied = board.add({**best, **change} for change in stage).leaders()
+        best = max(tied, key=runoff.add(tied).score) if tie_break and len(tied) > 1 else tied[0]
+    return Tuned(best, learner(blocks, [Trial(best)])[0], board.entries, metric)
+
+
+def tune_by_halving(
+    blocks: RowBlocks,
+    learner: Learner,
+    stages: Sequence[Sequence[Settings]],
+    trees: int,
+    halvings: int = 4,
+    finalists: int = 2,
+    metric: str = "f1",
+    folds: int = TUNING_FOLDS,
+) -> Tuned:
+    """Like :func:`tune`, by successive halving (Jamieson and Talwalkar, 2016) of a learner that resumes its fits.
+
+    A stage's candidates grow the first of their ``trees`` and are scored. The less promising half is
+    dropped, the others double their trees, and so on up to ``halvings`` times. The promise continues the
+    rise or fall of the last doubling, so a slow learner isn't dropped for a fast one that has levelled off.
+
+    Each stage leaves one candidate, but the last leaves ``finalists``. Those grow all their trees, and
+    only their scores at full size choose the winner. Every score is listed with the ``trees`` that reached it.
+    """
+    board, best = _Scoreboard(blocks, learner, metric, folds), {}
+    sizes = [math.ceil(trees / 2**halved) for halved in range(halvings + 1, 0, -1)]
+
+    def promise(settings: Settings, rung: int) -> float:
+        before, now = (board.score({**settings, "trees": size}) for size in sizes[rung : rung + 2])
+        return now + (now - before) * sum(FADING**doubling for doubling in range(1, halvings - rung + 1))
+
+    for stage, places in zip(stages, [1] * (len(stages) - 1) + [finalists]):
+        field = [{**best, **change} for change in stage]
+        for rung, both_sizes in enumerate(pairwise(sizes)):
+            if len(field) > places:
+                board.add({**settings, "trees": size} for settings in field for size in dict.fromkeys(both_sizes))
+                field.sort(key=lambda settings: -promise(settings, rung))
+                del field[max(math.ceil(len(field) / 2), places) :]
+        best = field[0]
+    field = [{**settings, "trees": trees} for settings in field]
+    # The finalists' fits on all rows share these passes, so the winner's needs none of its own.
+    learner(blocks, [Trial(settings, fold) for settings in field for fold in (*board.folds, None)])
+    best = max(field, key=board.add(field).score)
+    return Tuned(best, learner(blocks, [Trial(best)])[0], board.entries, metric)
 
 
 def held_out_scores(blocks: RowBlocks, trials: Sequence[Trial], models: Sequence[Model], metric: str) -> np.ndarray:

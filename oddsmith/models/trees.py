@@ -1,11 +1,11 @@
-"""Binary trees that are grown from histograms, for boosting and for importances that need exact ties.
+"""Binary trees that are grown from histograms, for boosting, forests and importances that need exact ties.
 
 Every input is cut into up to 254 cells. To grow a level, each task sums two figures per node, input
 and cell: a row's *pull* (its weighted label or negative gradient) and its *weight*. They travel as the
 real and imaginary part of one complex number, which lets NumPy add both in a single sweep.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -23,16 +23,16 @@ NO_CUT = 255
 ROUNDING = 1e-12
 
 # A tree is an array of these records. A row goes to ``left + 1`` if its cell of ``input`` is above
-# ``cut``, else to ``left``; a leaf is its own ``left``.
-NODE = np.dtype(
-    [("sums", complex), ("gain", float), ("input", np.intp), ("left", np.intp), ("level", np.int32), ("cut", np.uint8)],
-    align=True,
-)
+# ``cut``, or is missing and ``missing_right`` is 1, and else to ``left``; a leaf is its own ``left``.
+_DECISION = [("sums", complex), ("gain", float), ("input", np.intp), ("cut", np.uint8), ("missing_right", np.uint8)]
+NODE = np.dtype([*_DECISION, ("level", np.int32), ("left", np.intp)], align=True)
+# What was found for one ``node`` of a histogram. Its cut is NO_CUT if it stays a leaf.
+SPLIT = np.dtype([*_DECISION, ("node", np.intp), ("left_sums", complex)], align=True)
 
 
 @dataclass(eq=False)
 class CutPoints:
-    """The rising thresholds of each input. Cell 0 holds missing values, so they sort below all others."""
+    """The rising thresholds of each input. Cell 0 holds the missing values."""
 
     thresholds: Sequence[Sequence[float]]
 
@@ -98,85 +98,170 @@ class SplitRule:
         return sums.real * sums.real / (np.maximum(sums.imag, ROUNDING) + self.l2)
 
 
+@dataclass(frozen=True)
+class ImpurityRule(SplitRule):
+    """For sums of bad rows and of all rows: the drop in Gini impurity or in ``entropy``, with a weight on bad rows."""
+
+    bad_weight: float = 1
+    entropy: bool = False
+
+    def merit(self, sums: np.ndarray) -> np.ndarray:
+        bad, good = self.bad_weight * sums.real, sums.imag - sums.real
+        if self.entropy:
+            return _x_log_x(bad) + _x_log_x(good) - _x_log_x(bad + good)
+        return bad * bad / np.maximum(bad + good, ROUNDING)
+
+
+def _x_log_x(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, ROUNDING))
+
+
 def seedling() -> np.ndarray:
     """A tree that is only a root."""
-    return np.array([(0, 0, 0, 0, 0, NO_CUT)], dtype=NODE)
+    root = np.zeros(1, dtype=NODE)
+    root["cut"] = NO_CUT
+    return root
 
 
 def leaves(tree: np.ndarray) -> np.ndarray:
     return np.flatnonzero(tree["cut"] == NO_CUT)
 
 
-def descend(tree: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """The leaf of each row."""
-    left, cut, count = tree["left"], tree["cut"], cells.shape[1]
-    at = left[0] + (cells[tree["input"][0]] > cut[0])
-    flat, starts, rows = cells.ravel(), tree["input"] * count, np.arange(count)
-    for _ in range(1, tree["level"].max()):
-        at = left.take(at) + (flat.take(starts.take(at) + rows) > cut.take(at))
+def top_levels(tree: np.ndarray, depth: int) -> np.ndarray:
+    """The tree without its nodes below ``depth``."""
+    if tree["level"][-1] <= depth:
+        return tree
+    top = tree[tree["level"] <= depth]
+    last = np.flatnonzero(top["level"] == depth)
+    top["left"][last], top["cut"][last], top["missing_right"][last], top["gain"][last] = last, NO_CUT, 0, 0
+    return top
+
+
+def descend(tree: np.ndarray, cells: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+    """The leaf of each row, or of each of ``rows``."""
+    # One less than the byte 0 is 255, so subtracting ``missing_right`` puts missing values above every cut.
+    left, shift = tree["left"], tree["missing_right"]
+    cut, first = tree["cut"] - shift, cells[tree["input"][0]]
+    rows, first = (np.arange(len(first)), first) if rows is None else (rows, first.take(rows))
+    at = left[0] + (first - shift[0] > cut[0])
+    flat, starts = cells.ravel(), tree["input"] * cells.shape[1]
+    for _ in range(1, tree["level"][-1]):
+        at = left.take(at) + (flat.take(starts.take(at) + rows) - shift.take(at) > cut.take(at))
     return at
 
 
+def rows_in(tree: np.ndarray, nodes: np.ndarray, cells: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of ``rows`` that reach one of the leaves ``nodes``, and the index in ``nodes`` of each."""
+    slots = np.full(len(tree), -1)
+    slots[nodes] = np.arange(len(nodes))
+    slot = slots.take(descend(tree, cells, rows))
+    inside = np.flatnonzero(slot >= 0)
+    return rows.take(inside), slot.take(inside)
+
+
 def histogram(
-    tree: np.ndarray, nodes: np.ndarray, cells: np.ndarray, figures: np.ndarray, cuts: CutPoints, inputs: Sequence[int]
+    tree: np.ndarray,
+    nodes: np.ndarray,
+    cells: np.ndarray,
+    rows: np.ndarray,
+    figures_of: Callable[[np.ndarray], np.ndarray],
+    cuts: CutPoints,
+    inputs: Sequence[int],
 ) -> np.ndarray:
-    """The sum of the rows' ``figures`` per leaf in ``nodes`` and cell of ``inputs``; weightless rows are skipped."""
-    width = cuts.starts[-1]
-    offsets = np.full(len(tree), -1)
-    offsets[nodes] = np.arange(len(nodes)) * width
-    offset = offsets.take(descend(tree, cells))
-    rows = np.flatnonzero((offset >= 0) & (figures.imag > 0))
-    offset, figures = offset.take(rows), figures.take(rows)
-    sums = np.zeros(len(nodes) * width, dtype=complex)
+    """The sum of the figures of ``rows`` per leaf in ``nodes`` and cell of ``inputs``."""
+    rows, slot = rows_in(tree, nodes, cells, rows)
+    width, figures = cuts.starts[-1], figures_of(rows)
+    sums, offset = np.zeros(len(nodes) * width, dtype=complex), slot * width
     for i in inputs:
         np.add.at(sums[cuts.starts[i] :], offset + cells[i].take(rows), figures)
     return sums.reshape(len(nodes), width)
 
 
-def split_leaves(tree: np.ndarray, nodes: np.ndarray, sums: np.ndarray, cuts: CutPoints, rule: SplitRule) -> np.ndarray:
-    """The tree with each of ``nodes`` split at its best cut, given their :func:`histogram`.
+def best_splits(places: np.ndarray, sums: np.ndarray, cuts: CutPoints, rule: SplitRule) -> np.ndarray:
+    """A :data:`SPLIT` for every node with rows, from the ``sums`` at the occupied ``places`` of a flat histogram.
 
-    Ties go to the first input and the lowest cut.
+    Missing values join the side on which they gain more. Ties go to the first input, the lowest cut and the left.
     """
-    running = sums.cumsum(axis=1)
-    before = np.column_stack([np.zeros(len(nodes)), running[:, cuts.starts[1:] - 1]])
-    per_input = np.diff(before)
-    total = per_input[np.arange(len(nodes)), per_input.imag.argmax(axis=1), None]
-    left = running - before[:, cuts.input_of]
-    right = total - left
-
-    lighter = np.minimum(left.imag, right.imag)
-    possible = (lighter > 1e3 * ROUNDING * total.imag) & (lighter >= rule.min_child_weight)
-    parent = rule.merit(total)
-    gains = np.where(possible, rule.merit(left) + rule.merit(right) - parent, -np.inf)
-    top = gains.max(axis=1, keepdims=True)
-    chosen = np.flatnonzero(top[:, 0] > rule.min_gain)
-    cell = (gains >= top - ROUNDING * np.abs(parent)).argmax(axis=1)[chosen]
-
-    grown = np.zeros(len(tree) + 2 * len(chosen), dtype=NODE)
+    node, cell = np.divmod(places, cuts.starts[-1])
+    input_no = cuts.input_of[cell]
+    cell -= cuts.starts[input_no]
+    firsts, sizes = _runs(node * len(cuts.thresholds) + input_no)
+    running = sums.cumsum()
+    left = running - np.repeat(running[firsts] - sums[firsts], sizes)
+    totals = left[firsts + sizes - 1]
+    total, parent = np.repeat(totals, sizes), np.repeat(rule.merit(totals), sizes)
+
+    def gains_with(on_left: np.ndarray, at: np.ndarray | slice) -> np.ndarray:
+        on_right = total[at] - on_left
+        lighter = np.minimum(on_left.imag, on_right.imag)
+        possible = (lighter > 1e3 * ROUNDING * total[at].imag) & (lighter >= rule.min_child_weight)
+        return np.where(possible, rule.merit(on_left) + rule.merit(on_right) - parent[at], -np.inf)
+
+    gains, missing_right = gains_with(left, slice(None)), np.zeros(len(places), dtype=np.uint8)
+    slack = ROUNDING * (np.abs(parent) + np.maximum(gains, 0))
+    if (has_gaps := cell[firsts] == 0).any():
+        at = np.flatnonzero(np.repeat(has_gaps, sizes))
+        present = left[at] - np.repeat(sums[firsts[has_gaps]], sizes[has_gaps])
+        rival = gains_with(present, at)
+        better = rival > gains[at] + slack[at]
+        left[at[better]], gains[at[better]], missing_right[at[better]] = present[better], rival[better], 1
+
+    firsts, sizes = _runs(node)
+    tied = np.flatnonzero(gains + slack >= np.repeat(np.maximum.reduceat(gains, firsts), sizes))
+    best = tied[np.searchsorted(tied, firsts)]
+    gain = np.where(np.abs(gains[best]) > slack[best], gains[best], 0)
+    splits = np.zeros(len(best), dtype=SPLIT)
+    splits["node"], splits["sums"], splits["left_sums"], splits["cut"] = node[best], total[best], left[best], NO_CUT
+    worth = gain > rule.min_gain
+    for field, values in (("input", input_no), ("cut", cell), ("missing_right", missing_right)):
+        splits[field][worth] = values[best[worth]]
+    splits["gain"][worth] = gain[worth]
+    return splits
+
+
+def _runs(rising: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal small numbers starts, and its length."""
+    sizes = np.bincount(rising)
+    sizes = sizes[sizes > 0]
+    return sizes.cumsum() - sizes, sizes
+
+
+def with_splits(tree: np.ndarray, nodes: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """The tree after the ``splits`` that were found for ``nodes`` of its last level."""
+    made = splits[splits["cut"] != NO_CUT]
+    grown = np.zeros(len(tree) + 2 * len(made), dtype=NODE)
     grown[: len(tree)] = tree
-    grown["sums"][nodes] = total[:, 0]
-    parents, children = nodes[chosen], grown[len(tree) :]
-    grown["input"][parents] = cuts.input_of[cell]
-    grown["cut"][parents] = cell - cuts.starts[cuts.input_of[cell]]
-    grown["gain"][parents] = np.where(top > ROUNDING * np.abs(parent), top, 0)[chosen, 0]
+    for field, _ in _DECISION:
+        grown[field][nodes[splits["node"]]] = splits[field]
+    parents, children = nodes[made["node"]], grown[len(tree) :]
     grown["left"][parents] = np.arange(len(tree), len(grown), 2)
-    children["sums"][0::2], children["sums"][1::2] = left[chosen, cell], right[chosen, cell]
+    children["sums"][0::2], children["sums"][1::2] = made["left_sums"], made["sums"] - made["left_sums"]
     children["level"] = np.repeat(tree["level"][parents] + 1, 2)
     children["left"], children["cut"] = np.arange(len(tree), len(grown)), NO_CUT
     return grown
 
 
+def split_leaves(tree: np.ndarray, nodes: np.ndarray, sums: np.ndarray, cuts: CutPoints, rule: SplitRule) -> np.ndarray:
+    """The tree with each of ``nodes`` split at its best cut, given their :func:`histogram`."""
+    places = np.flatnonzero(sums.imag > 0)
+    return with_splits(tree, nodes, best_splits(places, sums.take(places), cuts, rule))
+
+
+def mixed_nodes(tree: np.ndarray, level: int, min_rows: float = 0) -> np.ndarray:
+    """In a tree of bad and all rows, the nodes of a level that hold both classes and ``min_rows``; or else the root."""
+    bad, rows = tree["sums"].real, tree["sums"].imag
+    return np.flatnonzero((tree["level"] == level) & ((level == 0) | (bad > 0) & (bad < rows) & (rows >= min_rows)))
+
+
 def gini_tree(blocks: RowBlocks, cuts: CutPoints, depth: int) -> np.ndarray:
-    """One classification tree, grown with a pass per level. Unlike MLlib's, it keeps splits that change no verdict."""
+    """One classification tree, grown with a pass per level. It splits every mixed node, even if that gains nothing."""
 
     def tally(tree: np.ndarray, nodes: np.ndarray, block: Block) -> np.ndarray:
-        return histogram(tree, nodes, cuts.cells(block.x), block.y + 1j, cuts, range(len(cuts.thresholds)))
+        rows, inputs = np.arange(len(block.y)), range(len(cuts.thresholds))
+        return histogram(tree, nodes, cuts.cells(block.x), rows, (block.y + 1j).take, cuts, inputs)
 
-    tree, nodes = seedling(), np.zeros(1, dtype=int)
-    for level in range(1, depth + 1):
-        if len(nodes):
+    tree = seedling()
+    for level in range(depth):
+        if len(nodes := mixed_nodes(tree, level)):
             tree = split_leaves(tree, nodes, blocks.total(partial(tally, tree, nodes)), cuts, SplitRule())
-            bad, rows = tree["sums"].real, tree["sums"].imag
-            nodes = np.flatnonzero((tree["level"] == level) & (bad > 0) & (bad < rows))
     return tree

@@ -1,6 +1,7 @@
 """Jobs that turn raw values into model inputs."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from oddsmith.operators import encoding
 from oddsmith.operators.cleaning import drop_incomplete_rows
 from oddsmith.operators.encoding import OneHot
 from oddsmith.operators.features import Crosses, PrincipalAxes, Standardizer
+from oddsmith.operators.frames import with_sql
 from oddsmith.plans.inputs import (
     CREDIT_MODEL,
     labelled_applications,
@@ -39,8 +41,31 @@ UNORDERED_CODES = tuple(feature for feature in CODED_FEATURES if feature not in
 
 UNCROSSED_FEATURES = ("duration", "other_debtors", "inst_plans", "telephone", "foreign_worker")
 CROSSED_FEATURES = tuple(feature for feature in CREDIT_FEATURES if feature not in UNCROSSED_FEATURES)
-STANDARD_SCORES = tuple(f"{feature}_z" for feature in CREDIT_FEATURES)
-_UNSCALED_INPUTS = tuple(f"{feature}_woe" if feature in CODED_FEATURES else feature for feature in CREDIT_FEATURES)
+
+
+class FeatureSet(NamedTuple):
+    """The raw features of a machine-learning model in table order, and those of them that are ``coded``."""
+
+    names: Sequence[str]
+    coded: Sequence[str]
+
+    @property
+    def numeric(self) -> list[str]:
+        return [name for name in self.names if name not in self.coded]
+
+    @property
+    def unscaled(self) -> list[str]:
+        return [f"{name}_woe" if name in self.coded else name for name in self.names]
+
+    @property
+    def scores(self) -> list[str]:
+        """The columns that :func:`standard_scores` makes."""
+        return [f"{name}_z" for name in self.names]
+
+
+CREDIT_INPUTS = FeatureSet(CREDIT_FEATURES, CODED_FEATURES)
+LOAN_INPUTS = FeatureSet(LOAN_MEASURES + LOAN_CATEGORIES, LOAN_CATEGORIES)
+STANDARD_SCORES = CREDIT_INPUTS.scores
 
 
 def onehot_encode_applications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,22 +100,43 @@ def woe_encode_applications(spark: SparkSession, data_dir: str, output_dir: str
     return encoded.selectExpr("request_id", *weights, f"{usable} AS usable")
 
 
-def fit_standard_scores(run: Run, fit_rows: DataFrame) -> tuple[DataFrame, Standardizer]:
+def fit_standard_scores(
+    run: Run, fit_rows: DataFrame, features: FeatureSet = CREDIT_INPUTS
+) -> tuple[DataFrame, Standardizer]:
     """Learn and write the ``woe_maps`` and the ``scales`` that :func:`standard_scores` needs."""
-    maps = run.save("woe_maps", encoding.fit_woe(fit_rows, CODED_FEATURES))
-    scaler = Standardizer.fit(encoding.woe_encode(fit_rows, maps, CODED_FEATURES, "keep"), _UNSCALED_INPUTS)
+    maps = run.save("woe_maps", encoding.fit_woe(fit_rows, features.coded))
+    scaler = Standardizer.fit(encoding.woe_encode(fit_rows, maps, features.coded, "keep"), features.unscaled)
     run.save("scales", scaler.to_table(run.spark))
     return maps, scaler
 
 
-def standard_scores(rows: DataFrame, maps: DataFrame, scaler: Standardizer, keep: Sequence[str]) -> DataFrame:
-    """The columns ``keep`` and the :data:`STANDARD_SCORES` of credit records.
+def standard_scores(
+    rows: DataFrame, maps: DataFrame, scaler: Standardizer, keep: Sequence[str], features: FeatureSet = CREDIT_INPUTS
+) -> DataFrame:
+    """The columns ``keep`` and the standard score of every feature.
 
     Codes become their weight of evidence, or null if the fit never saw them; missing numbers become the mean.
     """
-    encoded = encoding.woe_encode(rows, maps, CODED_FEATURES, "keep")
-    scores = [scaler.standard_score(encoded, column, fill=column in NUMERIC_FEATURES) for column in _UNSCALED_INPUTS]
-    return encoded.selectExpr(*keep, *(f"{score} AS {name}" for score, name in zip(scores, STANDARD_SCORES)))
+    encoded = encoding.woe_encode(rows, maps, features.coded, "keep")
+    scores = [scaler.standard_score(encoded, column, fill=column in features.numeric) for column in features.unscaled]
+    return encoded.selectExpr(*keep, *(f"{score} AS {name}" for score, name in zip(scores, features.scores)))
+
+
+def fit_sparse_records(
+    run: Run, fit_rows: DataFrame, features: FeatureSet = CREDIT_INPUTS
+) -> tuple[DataFrame, Standardizer]:
+    """Learn and write the named ``dimensions`` and the ``scales`` that :func:`sparse_records` needs."""
+    scaler = Standardizer.fit(fit_rows, features.numeric)
+    run.save("scales", scaler.to_table(run.spark))
+    return run.save("dimensions", encoding.fit_dimensions(fit_rows, features.numeric, features.coded)), scaler
+
+
+def sparse_records(
+    rows: DataFrame, dimensions: DataFrame, scaler: Standardizer, features: FeatureSet = CREDIT_INPUTS
+) -> DataFrame:
+    """The rows with their numbers standardised, and a sparse vector of those and of one indicator per code."""
+    scaled = with_sql(rows, {name: scaler.standard_score(rows, name) for name in features.numeric})
+    return encoding.sparse_vectors(scaled, dimensions, features.coded)
 
 
 def standardized_model_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from oddsmith.models.forest import ForestLearner
 from oddsmith.models.linear import BAD_WEIGHTS, fit_linear_svm, tune_logistic
 from oddsmith.models.network import fit_network
 from oddsmith.models.prediction import with_mllib_probability, with_predictions
-from oddsmith.models.search import Tuned, axis_by_axis, grid, tune
+from oddsmith.models.search import Tuned, axis_by_axis, grid, tune, tune_by_halving
 from oddsmith.models.storage import model_from_table, model_to_table
 from oddsmith.models.trees import MAX_CELLS
 from oddsmith.operators import encoding
@@ -30,7 +30,13 @@ from oddsmith.operators.importance import rank_importances
 from oddsmith.operators.metrics import Ranking
 from oddsmith.operators.profiling import histogram
 from oddsmith.operators.splitting import split_rows
-from oddsmith.plans.encoding import CROSSED_FEATURES, STANDARD_SCORES, standard_scores
+from oddsmith.plans.encoding import (
+    CROSSED_FEATURES,
+    STANDARD_SCORES,
+    fit_sparse_records,
+    sparse_records,
+    standard_scores,
+)
 from oddsmith.plans.inputs import labelled_applications, live_requests
 from oddsmith.plans.training import (
     TEST,
@@ -42,14 +48,15 @@ from oddsmith.plans.training import (
     split_applications,
     standardized_inputs,
 )
-from oddsmith.sources.columns import CODED_FEATURES, NUMERIC_FEATURES
+from oddsmith.sources.columns import CODED_FEATURES
 from oddsmith.sources.runs import LatestRun, Run
 from oddsmith.sources.tables import spread
 
 # The values among which each model's settings are chosen.
 SVM_C = tuple(tenths / 10 for tenths in range(1, 50))
 KERNEL_AXES = {"c": SVM_C, "gamma": [round(whole + 0.01, 2) for whole in range(10)], "bad_weight": BAD_WEIGHTS}
-FOREST_AXES = {"trees": range(50, 351, 50), "depth": range(2, 10), "bad_weight": BAD_WEIGHTS}
+TREE_AXES = {"depth": range(2, 10), "bad_weight": BAD_WEIGHTS}
+FOREST_AXES = {"trees": range(50, 351, 50), **TREE_AXES}
 ADABOOST_AXES = {"trees": range(50, 451, 50), "rate": (0.1, 0.3, 0.5, 0.7, 0.9)}
 GRADIENT_AXES = {"trees": range(50, 351, 50), "depth": range(2, 5), "rate": [p / 100 for p in range(1, 47, 5)]}
 SECOND_ORDER_AXES = {
@@ -64,8 +71,8 @@ FOREST_STAGES = axis_by_axis(FOREST_AXES, {"trees": 50, "depth": 4}, ["bad_weigh
 GRADIENT_STAGES = axis_by_axis(GRADIENT_AXES, {"trees": 50, "depth": 2}, ["rate"], ["depth", "trees"])
 SECOND_ORDER_STAGES = axis_by_axis(
     SECOND_ORDER_AXES,
-    {"depth": 2, "min_child_weight": 1, "rate": 0.06},
-    *(["bad_weight"], ["rate"], ["min_child_weight"], ["depth"]),
+    {"depth": 2, "min_child_weight": 1, "rate": 0.26},
+    *(["bad_weight"], ["min_child_weight"], ["depth", "rate"]),
 )
 
 SECOND_ORDER_TREES = 500
@@ -121,23 +128,20 @@ def factorization_machine_model(spark: SparkSession, data_dir: str, output_dir:
     Also writes the ``scales`` and the named ``dimensions`` of the records.
     """
     run, applications = Run(spark, "factorization_machine_model", output_dir), split_applications(spark, data_dir)
-    scaler = Standardizer.fit(applications.where(TRAIN), NUMERIC_FEATURES)
-    scaled = with_sql(applications, {name: scaler.standard_score(applications, name) for name in NUMERIC_FEATURES})
-    dimensions = run.save("dimensions", encoding.fit_dimensions(scaled.where(TRAIN), NUMERIC_FEATURES, CODED_FEATURES))
-    records, vector = encoding.sparse_vectors(scaled, dimensions, CODED_FEATURES), factorization.sparse_vector()
+    records = sparse_records(applications, *fit_sparse_records(run, applications.where(TRAIN)))
+    vector = factorization.sparse_vector()
     model = factorization.fit_factorization_machine(records.where(TRAIN), vector)
-    scored = with_mllib_probability(records, vector, model)
-    return deliver(run, scored, model, bad_if="p_bad >= 0.5", scales=scaler.to_table(spark))
+    return deliver(run, with_mllib_probability(records, vector, model), model, bad_if="p_bad >= 0.5")
 
 
 def decision_tree_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_cells: int = MAX_CELLS
 ) -> DataFrame:
-    """One Gini tree, with its depth and class weight tuned by F1."""
+    """One Gini tree, with its depth and class weight tuned by F1, and by AUC where that ties."""
     run, inputs = _start(spark, data_dir, "decision_tree_model", output_dir)
-    learner, candidates = inputs.forest_learner(max_cells), grid(depth=range(2, 10), bad_weight=BAD_WEIGHTS)
-    tuned = tune(inputs.training_blocks(), learner, [candidates], refit=learner.fit)
-    return deliver(run, inputs.with_mllib_probability(tuned.model), tuned.model, tuned)
+    with inputs.forest_learner(inputs.cut_points(max_cells)) as learner:
+        tuned = tune(inputs.training_blocks(), learner, [grid(**TREE_AXES)], tie_break="auc")
+    return _deliver_tuned(run, inputs, tuned)
 
 
 def neural_network_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -184,13 +188,12 @@ def random_forest_model(
     exhaustive: bool = False,
     max_cells: int = MAX_CELLS,
 ) -> DataFrame:
-    """A random forest, tuned by F1. Also writes the ranked ``importances`` of its inputs."""
+    """A random forest, tuned by F1, and by AUC where that ties. Also writes its inputs' ranked ``importances``."""
     run, inputs = _start(spark, data_dir, "random_forest_model", output_dir)
-    learner = inputs.forest_learner(max_cells)
-    with inputs.training_blocks() as blocks:
-        tuned = tune(blocks, learner, [grid(**FOREST_AXES)] if exhaustive else FOREST_STAGES, refit=learner.fit)
-    importances = rank_importances(spark, dict(zip(inputs.names, tuned.model.featureImportances.toArray().tolist())))
-    return deliver(run, inputs.with_mllib_probability(tuned.model), tuned.model, tuned, importances=importances)
+    with inputs.forest_learner(inputs.cut_points(max_cells)) as learner, inputs.training_blocks() as blocks:
+        tuned = tune(blocks, learner, [grid(**FOREST_AXES)] if exhaustive else FOREST_STAGES, tie_break="auc")
+    importances = rank_importances(spark, dict(zip(inputs.names, tuned.model.importances().tolist())))
+    return _deliver_tuned(run, inputs, tuned, importances=importances)
 
 
 def adaboost_model(
@@ -217,7 +220,7 @@ def gradient_boosting_model(
 ) -> DataFrame:
     """Gradient-boosted trees that stop early on a held-out tenth of the training rows, tuned by F1."""
     run, inputs = _start(spark, data_dir, "gradient_boosting_model", output_dir)
-    learner = boosting.gradient_boosting(inputs.cut_points(max_cells))
+    learner = boosting.gradient_boosting(inputs.cut_points(max_cells)).resumable()
     with inputs.training_blocks() as blocks:
         tuned = tune(blocks, learner, [grid(**GRADIENT_AXES)] if exhaustive else GRADIENT_STAGES)
     return _deliver_tuned(run, inputs, tuned.renamed(trees="max_trees"))
@@ -229,27 +232,29 @@ def second_order_boosting_model(
     output_dir: str | None = None,
     exhaustive: bool = False,
     max_cells: int = MAX_CELLS,
-    trees_per_trial: int = 50,
 ) -> DataFrame:
     """Five hundred regularised second-order boosted trees with a class weight, tuned by F1.
 
-    The search compares settings on ``trees_per_trial`` trees with correspondingly larger steps.
+    Successive halving drops unpromising settings after a part of their trees, and the winner is chosen
+    among fits with all of them. The ``search`` lists every score with the ``trees`` that reached it.
     """
     run, inputs = _start(spark, data_dir, "second_order_boosting_model", output_dir)
-    learner = boosting.second_order_boosting(inputs.cut_points(max_cells), trees=SECOND_ORDER_TREES)
-    stages = [grid(**SECOND_ORDER_AXES)] if exhaustive else SECOND_ORDER_STAGES
+    learner = boosting.second_order_boosting(inputs.cut_points(max_cells))
     with inputs.training_blocks() as blocks:
-        tuned = tune(blocks, boosting.abridged(learner, trees_per_trial), stages)
-    return _deliver_tuned(run, inputs, tuned)
+        if exhaustive:
+            tuned = tune(blocks, learner, [grid(**SECOND_ORDER_AXES, trees=[SECOND_ORDER_TREES])])
+        else:
+            tuned = tune_by_halving(blocks, learner.resumable(), SECOND_ORDER_STAGES, SECOND_ORDER_TREES)
+    return _deliver_tuned(run, inputs, tuned).drop("trees")
 
 
 def blended_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A forest, a boosted model and a kernel SVM, blended with ``weights`` learned on rows that none of them saw."""
     run, inputs = _start(spark, data_dir, "blended_model", output_dir)
     divided = split_rows(inputs.rows.where(TRAIN), "app_id", BLEND_HOLDOUT, seed=1).fillna({"fold": 2})
-    with RowBlocks.of(divided, inputs.names, "is_bad", "fold", "app_id") as blocks:
-        forest = ForestLearner(divided, inputs.names)
-        blend = ensembles.fit_blend(forest, blocks, inputs.cut_points(), member_fold=1, weight_fold=2)
+    forest = ForestLearner(divided, inputs.names, "app_id", inputs.cut_points())
+    with forest, RowBlocks.of(divided, inputs.names, "is_bad", "fold", "app_id") as blocks:
+        blend = ensembles.fit_blend(forest, blocks, forest.cuts, member_fold=1, weight_fold=2)
     scored = inputs.predict(blend.predict, "member_p array<double>, p_bad double")
     weighted = scored.withColumn("weights", F.lit(blend.weights.tolist()))
     return deliver(run, weighted, blend, bad_if="p_bad >= 0.5", details=["member_p", "weights"])
@@ -307,8 +312,8 @@ def predict_requests(requests: DataFrame, output_dir: str) -> DataFrame:
 
 
 def _fit_stack(inputs: ModelInputs) -> ensembles.Stack:
-    with inputs.training_blocks() as blocks:
-        return ensembles.fit_stack(inputs.forest_learner(), blocks, inputs.cut_points(), STACK_FOLDS)
+    with inputs.forest_learner(inputs.cut_points()) as forest, inputs.training_blocks() as blocks:
+        return ensembles.fit_stack(forest, blocks, forest.cuts, STACK_FOLDS)
 
 
 def _predict_stack(inputs: ModelInputs, stack: ensembles.Stack, member_fold: Column) -> DataFrame:

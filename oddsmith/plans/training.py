@@ -4,20 +4,22 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Transformer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.models.forest import ForestLearner
-from oddsmith.models.prediction import with_mllib_probability, with_predictions
+from oddsmith.functions import sql
+from oddsmith.models.boosting import BoostedTrees
+from oddsmith.models.forest import Forest, ForestLearner
+from oddsmith.models.prediction import with_predictions
+from oddsmith.models.rules import RuleTable
 from oddsmith.models.search import TUNING_FOLDS, Model, Tuned
 from oddsmith.models.storage import model_to_table
 from oddsmith.models.trees import MAX_CELLS, CutPoints
 from oddsmith.operators.binning import bin_features
 from oddsmith.operators.bins import Bins
 from oddsmith.operators.blocks import RowBlocks
+from oddsmith.operators.frames import with_sql
 from oddsmith.operators.metrics import Ranking, confusion
 from oddsmith.operators.profiling import split_by_role
 from oddsmith.operators.split_search import INFORMATION_VALUE, BinningRule
@@ -37,33 +39,39 @@ CREDIT_CODES_BY_IV = BinningRule(INFORMATION_VALUE, min_bins=3, max_bins=8, min_
 
 @dataclass(frozen=True)
 class ModelInputs:
-    """Training and test applications with the numeric columns ``names`` that a model reads."""
+    """Training and test rows with a unique ``key`` and the numeric columns ``names`` that a model reads."""
 
     rows: DataFrame
     names: Sequence[str]
+    key: str = "app_id"
 
     def training_blocks(self) -> RowBlocks:
-        return RowBlocks.of(self.rows.where(TRAIN), self.names, "is_bad", "fold", "app_id")
+        return RowBlocks.of(self.rows.where(TRAIN), self.names, "is_bad", "fold", self.key)
 
     def cut_points(self, max_cells: int = MAX_CELLS) -> CutPoints:
-        """The thresholds that boosted trees may split on, from the training rows."""
+        """The thresholds that trees may split on, from the training rows."""
         return CutPoints.of(self.rows.where(TRAIN), self.names, max_cells)
 
-    def forest_learner(self, max_cells: int = MAX_CELLS) -> ForestLearner:
-        return ForestLearner(self.rows.where(TRAIN), self.names, max_cells)
+    def forest_learner(self, cuts: CutPoints) -> ForestLearner:
+        return ForestLearner(self.rows.where(TRAIN), self.names, self.key, cuts)
 
     def predict(self, outputs: Callable[[np.ndarray], Mapping[str, np.ndarray]], ddl: str) -> DataFrame:
         """All rows, with the columns that ``outputs`` computes from their inputs."""
         return with_predictions(self.rows, self.names, outputs, ddl)
 
     def with_probability(self, model: Model) -> DataFrame:
-        return self.predict(lambda x: {"p_bad": model.probability(x)}, "p_bad double")
+        """All rows with the model's ``p_bad``, which is null where an input is.
 
-    def with_mllib_probability(self, model: Transformer) -> DataFrame:
-        """All rows with the model's ``p_bad``, which is null where an input is."""
-        vector = array_to_vector(F.array(*(F.coalesce(name, F.lit(0.0)) for name in self.names)))
-        complete = F.size(F.array_compact(F.array(*self.names))) == len(self.names)
-        return with_mllib_probability(self.rows, vector, model).withColumn("p_bad", F.when(complete, F.col("p_bad")))
+        Boosted and single trees become Spark expressions. A forest has too many nodes to compile.
+        """
+        if isinstance(model, BoostedTrees):
+            rules, p_bad = RuleTable.of_boosted(model, self.names), "1 / (1 + exp(-p_bad))"
+        elif isinstance(model, Forest) and len(model.trees) == 1:
+            rules, p_bad = RuleTable.of_forest(model, self.names), "p_bad"
+        else:
+            return self.predict(lambda x: {"p_bad": model.probability(x)}, "p_bad double")
+        incomplete = " OR ".join(f"{sql.present(self.rows, name)} IS NULL" for name in self.names)
+        return with_sql(rules.with_total(self.rows, "p_bad"), {"p_bad": f"if({incomplete}, NULL, {p_bad})"})
 
 
 def split_applications(spark: SparkSession, data_dir: str, folds: int = TUNING_FOLDS) -> DataFrame:
@@ -126,7 +134,7 @@ def deliver(
         predictions = predictions.withColumns({name: F.lit(value) for name, value in tuned.settings.items()})
         reports["search"] = tuned.to_table(run.spark)
     if isinstance(model, MLWritable):
-        model.save(f"{run.folder}/model")
+        run.save_stage("model", model)
     else:
         reports["model"] = model_to_table(run.spark, model)
     saved = run.save("predictions", predictions)

@@ -12,6 +12,8 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
+from pyspark.ml import Transformer
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.session import concurrently, hadoop_path, shared_folder
@@ -36,6 +38,10 @@ class Run:
         (table.coalesce(1) if table.isLocal() else table).write.parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(table.schema).parquet(path)
 
+    def save_stage(self, name: str, stage: Transformer) -> None:
+        """Write a fitted MLlib model or pipeline."""
+        stage.save(f"{self.folder}/{name}")
+
     def save_all(self, **tables: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Write several tables side by side and return them as read back.
 
@@ -67,9 +73,16 @@ class LatestRun:
 
     def table(self, name: str) -> DataFrame:
         """One of the tables that the run wrote."""
+        return self.spark.read.parquet(self._path(name))
+
+    def stage(self, name: str) -> Transformer:
+        """One of the MLlib models or pipelines that the run wrote, whatever its class."""
+        return DefaultParamsReader.loadParamsInstance(self._path(name), self.spark)
+
+    def _path(self, name: str) -> str:
         if not matching_paths(self.spark, f"{self.folder}/{name}"):
             raise FileNotFoundError(f"the run {self.folder} has written no {name}")
-        return self.spark.read.parquet(f"{self.folder}/{name}")
+        return f"{self.folder}/{name}"
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

@@ -21,14 +21,28 @@ class Sample(NamedTuple):
     cuts: CutPoints
 
 
+def _sample_of(table, x, y):
+    fold = np.arange(len(y)) % 3 + 1
+    rows = table(
+        "id int, is_bad int, fold int, a double, b double, c double, flat double", zip(range(len(y)), y, fold, *x.T)
+    )
+    with RowBlocks.of(rows, INPUTS, "is_bad", "fold", "id") as blocks:
+        yield Sample(x, y, fold, rows, blocks, CutPoints.of(rows, INPUTS))
+
+
 @pytest.fixture(scope="package")
 def sample(table):
     random = np.random.default_rng(0)
     x = np.column_stack([(4 * random.normal(size=(1500, 3))).round().clip(-9, 9) / 4, np.ones(1500)])
     y = (x[:, 0] + 2 * x[:, 1] * x[:, 2] + random.logistic(size=1500) > 1).astype(int)
-    fold = np.arange(1500) % 3 + 1
-    rows = table(
-        "id int, is_bad int, fold int, a double, b double, c double, flat double", zip(range(1500), y, fold, *x.T)
-    )
-    with RowBlocks.of(rows, INPUTS, "is_bad", "fold", "id") as blocks:
-        yield Sample(x, y, fold, rows, blocks, CutPoints.of(rows, INPUTS))
+    yield from _sample_of(table, x, y)
+
+
+@pytest.fixture(scope="package")
+def gappy(table):
+    """A sample whose risk rises with ``a`` and ``b``. High values of the one and low ones of the other go missing."""
+    random = np.random.default_rng(1)
+    x = np.column_stack([random.integers(-4, 5, size=(900, 3)), np.full(900, np.nan)])
+    y = (x[:, 0] + x[:, 1] + 2 * random.logistic(size=900) > 1).astype(int)
+    x[:, :2][(x[:, :2] * [1, -1] > 1) & (random.random((900, 2)) < 0.5)] = np.nan
+    yield from _sample_of(table, x, y)

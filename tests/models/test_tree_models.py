@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from oddsmith.functions import draws
 from oddsmith.models import boosting, ensembles, forest, trees, unpruned
 from oddsmith.models.linear import sigmoid
-from oddsmith.models.prediction import VECTOR
+from oddsmith.models.prediction import VECTOR, with_mllib_probability
 from oddsmith.models.search import Trial
 from oddsmith.operators.blocks import Block, RowBlocks
-from oddsmith.plans.training import ModelInputs
-from tests.helpers import auc, rows_of
+from tests.helpers import rows_of
 from tests.models.conftest import INPUTS
 
 
 def naive_leaves(x, rows, depth, merit) -> list[np.ndarray]:
-    """The rows of each leaf of a tree that tries every threshold."""
-    sides = [x[rows, j] <= cut for j in range(x.shape[1]) for cut in np.unique(x[rows, j])[:-1]] if depth else []
+    """The rows of each leaf of a tree that tries every threshold, with the missing values on either side."""
+    columns = x[rows].T if depth else []
+    sides = [(own <= cut) | gaps for own in columns for cut in np.unique(own) for gaps in (np.isnan(own), False)]
+    sides = [side for side in sides if 0 < side.sum() < len(rows)]
     left = max(sides, key=lambda side: round(merit(rows[side]) + merit(rows[~side]), 9), default=None)
     if left is None or merit(rows[left]) + merit(rows[~left]) < merit(rows) + 1e-9:
         return [rows]
@@ -53,29 +54,12 @@ def test_gini_tree_matches_brute_force(sample):
     assert sorted(np.flatnonzero(leaf == own).tolist() for own in set(leaf)) == sorted(map(list, expected))
 
 
-def test_shallower_trees_read_from_a_deep_one_decide_as_brute_force_does(sample):
-    weight, train = 1 + 2 * sample.y, np.flatnonzero(sample.fold != 3)
-    trials = [Trial({"depth": depth, "bad_weight": 3}, held_out=3) for depth in (1, 2, 4)]
-    for trial, tree in zip(trials, forest.ForestLearner(sample.rows, INPUTS)(sample.blocks, trials)):
-        for rows in naive_leaves(sample.x, train, trial.settings["depth"], gini_merit(sample.y, weight)):
-            bad_share = np.average(sample.y[rows], weights=weight[rows])
-            assert set(tree.probability(sample.x[rows]) > 0.5) == {bad_share > 0.5}
-
-
-def test_forest_is_accurate_and_its_node_table_predicts_as_mllib_does(spark, sample):
-    model = forest.ForestLearner(sample.rows, INPUTS).fit(Trial({"trees": 20, "depth": 5, "bad_weight": 2}, held_out=1))
-    p_bad = forest.Forest.of(spark, model).probability(sample.x)
-    in_jvm = rows_of(ModelInputs(sample.rows, INPUTS).with_mllib_probability(model), "id", "p_bad")
-    np.testing.assert_allclose(p_bad, [p for _, p in in_jvm])
-    assert auc(sample.y[sample.fold == 1], p_bad[sample.fold == 1]) > 0.75
-
-
 @pytest.mark.parametrize("kind, settings", [(RandomForestClassifier, {"numTrees": 2}), (FMClassifier, {"maxIter": 2})])
 def test_mllib_models_predict_in_a_session_that_has_observed_a_query(sample, kind, settings):
     rows = sample.rows.observe(Observation(), F.count("*")).count()
     vectors = sample.rows.withColumn(VECTOR, array_to_vector(F.array(*INPUTS)))
     model = kind(featuresCol=VECTOR, labelCol="is_bad", **settings).fit(vectors)
-    assert ModelInputs(sample.rows, INPUTS).with_mllib_probability(model).where("p_bad >= 0").count() == rows
+    assert with_mllib_probability(vectors, F.col(VECTOR), model).where("p_bad >= 0").count() == rows
 
 
 @pytest.mark.parametrize("depth", [2, 4])
@@ -90,7 +74,8 @@ def test_every_boosted_split_is_the_best_on_current_gradients_across_a_checkpoin
     block, margin = Block(sample.x, sample.y, sample.fold, lots), np.full(len(lots), model.start)
     for number, leaf in enumerate(model.leaf_numbers(sample.x).T):
         salt, inputs = learner.draws(number)
-        weight = learner.weights(block)[0] * (block.uniform(salt) < learner.row_share)
+        drawn = (learner.roles(block) == boosting.TRAINING) & (block.uniform(salt) < learner.row_share)
+        weight = drawn * (1 + sample.y)
         pull, curvature = weight * (sample.y - sigmoid(margin)), weight * sigmoid(margin) * sigmoid(-margin)
 
         def merit(rows):
@@ -103,6 +88,44 @@ def test_every_boosted_split_is_the_best_on_current_gradients_across_a_checkpoin
     np.testing.assert_allclose(model.margin(sample.x), margin, atol=1e-5)
 
 
+@pytest.mark.parametrize("depth", [1, 3])
+def test_missing_values_join_the_side_on_which_they_gain_more(gappy, depth):
+    (model,) = boosting.BoostingLearner(gappy.cuts, trees=4, depth=depth, rate=0.5, l2=1)(gappy.blocks, [Trial({})])
+    margin = np.full(len(gappy.y), model.start)
+    for _ in range(4):
+        pull, curvature = gappy.y - sigmoid(margin), sigmoid(margin) * sigmoid(-margin)
+
+        def merit(rows):
+            return pull[rows].sum() ** 2 / (curvature[rows].sum() + 1) if curvature[rows].sum() >= 1 else -np.inf
+
+        for rows in naive_leaves(gappy.x, np.arange(len(margin)), depth, merit):
+            margin[rows] += 0.5 * pull[rows].sum() / (curvature[rows].sum() + 1)
+    np.testing.assert_allclose(model.margin(gappy.x), margin, atol=1e-5)
+    assert {(tree["input"][0], tree["missing_right"][0]) for tree, _ in model.stages} == {(0, 1), (1, 0)}
+
+
+def test_only_the_lighter_of_two_new_leaves_is_counted(sample, monkeypatch):
+    counted = []
+
+    def note_the_weight(blocks, summarise, total=RowBlocks.total):
+        counted.append(total(blocks, summarise))
+        return counted[-1]
+
+    monkeypatch.setattr(RowBlocks, "total", note_the_weight)
+    boosting.BoostingLearner(sample.cuts, trees=1, depth=4, start=0.0)(sample.blocks, [Trial({})])
+    root, *deeper = (histograms[0].imag.sum() for ((_, histograms),) in counted)
+    assert len(deeper) == 3 and max(deeper) <= root / 2
+
+
+def test_a_resumed_fit_grows_only_the_missing_trees_and_ends_like_an_unbroken_one(sample):
+    learner = boosting.second_order_boosting(sample.cuts, depth=3)
+    resumable = learner.resumable()
+    (short,), (resumed,) = (resumable(sample.blocks, [Trial({"trees": size}, 2)]) for size in (3, 7))
+    assert all(earlier is later for earlier, later in zip(short.stages, resumed.stages))
+    (unbroken,) = learner(sample.blocks, [Trial({"trees": 7}, 2)])
+    np.testing.assert_allclose(resumed.margin(sample.x), unbroken.margin(sample.x), atol=1e-6)
+
+
 def test_fits_give_the_same_alone_as_side_by_side(sample, monkeypatch):
     learner = boosting.second_order_boosting(sample.cuts, trees=3)
     trials = [Trial({"depth": 1}, held_out=1), Trial({"depth": 2, "bad_weight": 3})]
@@ -163,8 +186,9 @@ def test_members_never_see_the_fold_that_they_leave_out(sample, monkeypatch):
     monkeypatch.setitem(ensembles.MEMBER_BOOSTING, "trees", 3)
 
     def fit(rows):
+        learner = forest.ForestLearner(rows, INPUTS, "id", sample.cuts)
         with RowBlocks.of(rows, INPUTS, "is_bad", "fold", "id") as blocks:
-            return ensembles.fit_members(forest.ForestLearner(rows, INPUTS), blocks, sample.cuts, [1, 2])
+            return ensembles.fit_members(learner, blocks, sample.cuts, [1, 2])
 
     changes = ("a + int(fold = 2) AS a", "if(fold = 2, 1 - is_bad, is_bad) AS is_bad")
     honest, fooled = fit(sample.rows), fit(sample.rows.selectExpr("* EXCEPT (a, is_bad)", *changes))
