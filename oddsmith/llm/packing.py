@@ -126,21 +126,23 @@ def pack_sequences(
     end_id: int = 0,
     top_up: bool = True,
     max_open: int = 8192,
+    special_as_text: bool = False,
 ) -> DataFrame:
     """One row per sequence of at most ``capacity`` tokens: ``sequence_id``, ``ids`` and its ``pieces``.
 
     A document is its token ids followed by ``end_id``, so a null or empty text is that one token. One
     longer than a window fills whole windows, and its rest is placed like a document. ``ids`` holds
-    little-endian unsigned 32-bit integers, without padding.
+    little-endian unsigned 32-bit integers, without padding. For ``special_as_text`` see ``TextEncoder``.
 
     Open windows are closed at the end of a partition, and whenever there are more than ``max_open``.
     With ``top_up`` that leaves one of them unfilled, at the price of cutting a few more documents.
 
     Every row is packed, also with a null or repeated id, and no rows give no sequences. A partition is
-    packed in the order of its ids, so a task that is run again makes the same sequences.
+    packed in the order of its ids, so a task that is run again makes the same sequences. Other columns
+    are ignored, whatever their names.
     """
     ship_package(docs.sparkSession)
-    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
+    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path, special_as_text))
     end, schema = np.array(end_id, ID_TYPE).tobytes(), to_arrow_schema(StructType.fromDDL(_SEQUENCES))
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:

@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from oddsmith.llm.arrays import bounds_of
@@ -24,15 +25,18 @@ _LETTERS, _PUNCTUATION = byte_class(string.ascii_letters.encode()), byte_class(s
 
 
 class TextEncoder:
-    """Encodes texts without adding special tokens; their strings inside a text are ordinary text.
+    """Encodes texts without adding special tokens.
+
+    The string of one inside a text becomes that token, as the tokenizer has it, or with
+    ``special_as_text`` ordinary text, so that no document can end itself early.
 
     A plain byte-level tokenizer never lets a token reach across the start of a word. For those, texts
     are cut into words, whose ids are remembered by a 64-bit hash. That gives the same ids several times
     faster. The file is read where the encoder is made, so executors need no copy of it.
     """
 
-    def __init__(self, path: str):
-        self._definition = Path(path).read_text("utf-8")
+    def __init__(self, path: str, special_as_text: bool = False):
+        self._definition, self._special_as_text = Path(path).read_text("utf-8"), special_as_text
         parts = json.loads(self._definition)
         splitter = parts.get("pre_tokenizer") or {}
         self._by_word = (
@@ -40,8 +44,8 @@ class TextEncoder:
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
             and not parts.get("normalizer")
-            and all(token["special"] for token in parts.get("added_tokens", ()))
         )
+        self._added = [token["content"] for token in parts.get("added_tokens", ())]
         # The ids of the words seen so far, and their sorted hashes with the row of each in those ids.
         self._ids = pa.array([], pa.large_binary())
         self._hashes, self._rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)
@@ -51,15 +55,25 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = self._special_as_text
         return tokenizer
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers. Null counts as empty."""
         if not self._by_word:
-            encodings = (self._tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
-            return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+            return [self._encode_whole(text or "") for text in texts.to_pylist()]
         block = TextBlock(texts)
+        encoded = self._encode_by_word(block)
+        # The tokenizer takes added tokens out before it looks for words, so texts with one can't be cut.
+        for token in (own for own in self._added if own.encode() in block.raw):
+            for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
+                encoded[row] = self._encode_whole(texts[row].as_py())
+        return encoded
+
+    def _encode_whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+
+    def _encode_by_word(self, block: TextBlock) -> list[bytes]:
         cuts = _safe_cuts(block)
         _, offsets, ids = self._encode_between(block, cuts).buffers()
         offsets, firsts = np.frombuffer(offsets, np.int64), np.searchsorted(cuts, block.bounds)

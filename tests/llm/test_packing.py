@@ -17,7 +17,6 @@ from tests.helpers import physical_plan
 
 def plain_ids(path, texts):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return [np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
 
 
@@ -36,6 +35,13 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(tokenizer_path, writer
     assert [ids for part in parts for ids in encoder.encode(part)] == plain_ids(path, texts)
 
 
+def test_a_special_string_is_its_token_unless_it_is_to_be_text(tokenizer_path):
+    encoders = TextEncoder(tokenizer_path), TextEncoder(tokenizer_path, special_as_text=True)
+    token, text = (np.frombuffer(own.encode(pa.array(["a <|endoftext|> b"]))[0], "<u4").tolist() for own in encoders)
+    assert token == [64, 220, 50256, 275]
+    assert 50256 not in text and Tokenizer.from_file(tokenizer_path).decode(text) == "a <|endoftext|> b"
+
+
 def test_every_placement_has_the_least_sum_of_squares(writer):
     windows, levels = OpenWindows(20), []
 
