@@ -1,4 +1,4 @@
-"""Smith-Waterman local alignment of one word sequence with many passages at once."""
+"""Smith-Waterman local alignment of word sequences with many passages at once."""
 
 import numpy as np
 
@@ -11,8 +11,9 @@ _START_BITS = 32
 def align(item: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The best local score of ``item`` in each row of ``passages``, and the row's span that reaches it.
 
-    The table is filled one item word at a time, for all passages together. A run of gaps along a
-    passage is a running maximum, so there is no loop over its words.
+    The item may be a matrix too, with a row of its own for each passage. The table is filled one item
+    word at a time, for all passages together. A run of gaps along a passage is a running maximum, so
+    there is no loop over its words.
     """
     count, width = passages.shape
     places = np.arange(width + 1)
@@ -20,7 +21,7 @@ def align(item: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarra
     skipped = gap * places
     cells = np.tile(places, (count, 1))
     best = cells.copy()
-    for word in item:
+    for word in np.atleast_2d(item).T[:, :, None]:
         paired = cells[:, :-1] + np.where(passages == word, match, mismatch)
         cells = np.maximum(cells + gap, places)
         np.maximum(cells[:, 1:], paired, out=cells[:, 1:])

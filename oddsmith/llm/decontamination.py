@@ -1,7 +1,11 @@
 """Find benchmark items inside training documents, also where they were edited or reworded.
 
-Every n-gram of the benchmark is a seed. One scan joins passages to items through these seeds, sets
-aside the pairs that provably score too little, and aligns the others word by word.
+The n-grams that are rare in the benchmark are seeds. One scan joins passages to items through them, sets
+aside the pairs that provably score too little, and aligns the others word by word. Rarity is counted in
+the benchmark and not in the corpus, because a leak makes its own n-grams common there.
+
+A run of common n-grams that is long enough to be a leak by itself is a *shared stretch*. It is searched
+for once, like an item, and only the passages that hold it are aligned with the items that share it.
 The benchmark's side of the join is broadcast, so no text is shuffled.
 """
 
@@ -9,7 +13,7 @@ import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -22,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from oddsmith.llm.alignment import GAP, MATCH, MISMATCH, align
-from oddsmith.llm.arrays import ranges, run_starts
+from oddsmith.llm.arrays import bounds_of, hash_columns, mix, ranges, run_starts, sliding
 from oddsmith.llm.tables import bounded_parts, store, text_hash
 from oddsmith.llm.words import TextBlock, Words, block_slices, byte_class
 from oddsmith.session import ship_package
@@ -34,66 +38,136 @@ _LEAKS = (
 _TEXT_BYTES = 4 * 2**20
 _JOINED_AT_ONCE = 2**20
 _CELLS_AT_ONCE = 2**17
+# Starts and ends of ranges of code points. The scripts without spaces: Thai and Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = (0xE00, 0xF00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x3040, 0x3100, 0x3400, 0xA000, 0xF900, 0xFB00)
+# General, ideographic and full-width punctuation.
+_WIDE_GAPS = (0x2000, 0x2080, 0x3000, 0x3040, 0xFF00, 0xFF10, 0xFF1A, 0xFF21)
+
+# Passages as their targets, their texts, and the words at which a copy would begin.
+Passages = np.ndarray
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The lower-case runs of letters and digits, so that case, punctuation and layout hide no copy."""
+    """The lower-case runs of letters and digits, so that case, punctuation and layout hide no copy.
+
+    In scripts that are written without spaces, every character is a word.
+    """
     block = TextBlock(pc.utf8_lower(texts))
     data, gaps = block.data, block.mask(_ASCII_GAPS).copy()
-    # U+0080 to U+00BF and U+2000 to U+207F hold the typographic spaces, quotes and dashes.
-    latin, general = np.flatnonzero(data == 0xC2), np.flatnonzero(data[:-2] == 0xE2)
-    gaps[np.add.outer(latin, range(2))] = gaps[np.add.outer(general[data[general + 1] <= 0x81], range(3))] = True
-    return block.words(gaps)
+    wide = np.add.outer(np.flatnonzero(data >> 4 == 0xE), range(3))
+    points = (data[wide] & [0xF, 0x3F, 0x3F]) @ [1 << 12, 1 << 6, 1]
+    is_gap, is_word = (np.searchsorted(edges, points, "right") % 2 == 1 for edges in (_WIDE_GAPS, _UNSPACED))
+    # U+0080 to U+00BF hold more spaces and quotes.
+    gaps[np.add.outer(np.flatnonzero(data == 0xC2), range(2))] = gaps[wide[is_gap | is_word]] = True
+    runs, single = block.words(gaps), wide[is_word, 0]
+    places = np.searchsorted(runs.starts, single)
+    return Words(block, np.insert(runs.starts, places, single), np.insert(runs.ends, places, single + 3))
 
 
 @dataclass(frozen=True)
-class _Seeds:
-    """Items as word hashes, and all their n-grams in sorted order, each with its item and offset there."""
+class _Targets:
+    """What is searched for: the items, and after them the shared stretches.
+
+    Their word ``hashes`` lie end to end between ``bounds``, and each has its ``required`` score. ``owners``
+    gives the items that share a stretch and its offset in each. ``seeds`` holds, for each number of
+    words, the sorted n-grams with their targets and offsets.
+    """
 
     item_ids: list[int | None]
-    items: list[np.ndarray]
-    grams: np.ndarray
-    item_no: np.ndarray
-    offsets: np.ndarray
+    hashes: np.ndarray
+    bounds: np.ndarray
+    required: np.ndarray
+    owners: dict[int, np.ndarray]
+    seeds: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.bounds)
 
-    def passages(self, words: Words, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each item with seed hits: its number, the texts, and the words at which a copy would begin.
+    def leaks_in(self, words: Words) -> Iterator[tuple]:
+        """The text number, item id, score, similarity and span of every passage that scores enough."""
+        for seeded in self.passages(words):
+            yield from self._leaks_among(words, seeded)
 
-        Beginnings are rounded down to half the item's length, so the hits of one copy give one passage.
+    def passages(self, words: Words) -> Iterator[Passages]:
+        """The passages around seed hits, a bounded number at a time.
+
+        Beginnings are rounded down to half the target's length, so the hits of one copy give one passage.
         """
-        grams, places = words.grams(width)
-        known = pd.Series(grams).isin(self.grams).to_numpy()
-        grams, places = grams[known], places[known]
-        firsts = np.searchsorted(self.grams, grams)
-        counts = np.searchsorted(self.grams, grams, "right") - firsts
-        steps = np.array([_step(item) for item in self.items])
-        for low, high in pairwise([*run_starts(counts.cumsum() // _JOINED_AT_ONCE), len(counts)]):
-            seeds, hits = ranges(firsts[low:high], counts[low:high]), np.repeat(places[low:high], counts[low:high])
-            item_no, text_no = self.item_no[seeds], words.text_no[hits]
-            begins = hits - words.bounds[text_no] - self.offsets[seeds]
-            joined = pd.DataFrame({"item": item_no, "text": text_no, "begin": begins - begins % steps[item_no]})
-            item_no, text_no, begins = joined.drop_duplicates().sort_values("item").to_numpy().T
-            for first, last in pairwise([*run_starts(item_no), len(item_no)]):
-                yield item_no[first], text_no[first:last], begins[first:last]
+        for width, (seed_grams, seed_targets, offsets) in self.seeds.items():
+            grams, places = words.grams(width)
+            known = pd.Series(grams).isin(seed_grams).to_numpy()
+            grams, places = grams[known], places[known]
+            firsts = np.searchsorted(seed_grams, grams)
+            counts = np.searchsorted(seed_grams, grams, "right") - firsts
+            for low, high in pairwise([*run_starts(counts.cumsum() // _JOINED_AT_ONCE), len(counts)]):
+                seeds, hits = ranges(firsts[low:high], counts[low:high]), np.repeat(places[low:high], counts[low:high])
+                target, text_no = seed_targets[seeds], words.text_no[hits]
+                begins = hits - words.bounds[text_no] - offsets[seeds]
+                begins -= begins % _step(self.sizes[target])
+                yield pd.DataFrame({"target": target, "text": text_no, "begin": begins}).drop_duplicates().to_numpy().T
+
+    def _leaks_among(self, words: Words, passages: Passages) -> Iterator[tuple]:
+        for target, text_no, begin, score, *span in self._aligned(words, passages):
+            if target in self.owners:
+                items, offsets = self.owners[target]
+                yield from self._leaks_among(words, np.stack([items, np.full_like(items, text_no), begin - offsets]))
+            else:
+                yield text_no, self.item_ids[target], score, score / (MATCH * self.sizes[target]), *span
+
+    def _aligned(self, words: Words, passages: Passages) -> Iterator[tuple]:
+        """The passages that score enough, with score and span. Targets of similar length are aligned together."""
+        lengths = np.ceil(2 ** (np.ceil(4 * np.log2(self.sizes[passages[0]])) / 4)).astype(int)
+        for length in np.unique(lengths):
+            # A passage leaves room for words that were added on either side of the seed.
+            own, reach = passages[:, lengths == length], np.arange(-_step(length), length + 2 * _step(length))
+            at_once = _CELLS_AT_ONCE // len(reach) + 1
+            for some in np.split(own, range(at_once, own.shape[1], at_once), axis=1):
+                target, text_no, begin = some[:, :, None]
+                inside = (begin + reach >= 0) & (begin + reach < words.counts[text_no])
+                hashes = words.hashes.take(words.bounds[text_no] + begin + reach, mode="clip") * inside
+                shared = inside & self._vocabularies.take(self._slots(target, hashes))
+                possible = _score_ceilings(shared) >= self.required[some[0]]
+                if not possible.any():
+                    continue
+                some, target, places = some[:, possible], target[possible], np.arange(length)
+                # Passages are padded with 0 and targets with 1, so padding matches nothing.
+                sought = self.hashes.take(self.bounds[target] + places, mode="clip")
+                scores, starts, ends = align(np.where(places < self.sizes[target], sought, 1), hashes[possible])
+                spans = some[2] + reach[0] + [starts, ends - 1]
+                yield from np.vstack([some, scores, spans]).T[scores >= self.required[some[0]]].tolist()
+
+    @cached_property
+    def _vocabularies(self) -> np.ndarray:
+        """A hashed set of the words of each target, which takes at most one in sixteen others for one of them."""
+        members = np.zeros(16 << len(self.hashes).bit_length(), bool)
+        members[self._slots(np.repeat(np.arange(len(self.sizes)), self.sizes), self.hashes)] = True
+        return members
+
+    def _slots(self, target: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        return (mix(target.astype(np.uint64)) + hashes).view(np.int64) & (16 << len(self.hashes).bit_length()) - 1
 
 
 @dataclass(frozen=True)
 class Decontamination:
     """Finds the rows of a benchmark (``item_id``, ``text``) in documents.
 
-    A passage is compared with an item if they share any run of ``seed_words``. Common runs count too,
-    because a leak makes its own runs common. So a text's result doesn't depend on the rest of the corpus.
+    A passage is compared with an item if they share a run of ``seed_words`` that occurs at most
+    ``max_seed_count`` times in the benchmark, or if it holds a shared stretch of the item. So every
+    unchanged excerpt that scores enough is found, and a text's result doesn't depend on the rest of the
+    corpus. An item shorter than a seed is its own, so leave out items such as 'yes' that any text may hold.
 
     A matching word scores 2, and a changed, added or missing one -1. A passage is a leak if it scores
     ``min_similarity`` of what the item itself would, or as much as ``sure_words`` unchanged words do.
     Less than ``min_words`` unchanged words' worth may be chance, unless that is the whole item.
 
-    Items and texts with fewer than ``seed_words`` words, null ones too, match nothing. Every text is
-    judged on its own, also under a null or shared id. A benchmark of more than ``max_broadcast_bytes``
-    is searched in several parts, with the same result.
+    Null and wordless items and texts match nothing, and without items or documents there is no leak. Every
+    text is judged on its own, also under a null or shared id, and other columns may have any names. A
+    benchmark of more than ``max_broadcast_bytes`` is searched in several parts, each with its own seeds.
     """
 
     seed_words: int = 3
+    max_seed_count: int = 4
     min_similarity: float = 0.5
     min_words: int = 8
     sure_words: int = 13
@@ -103,13 +177,13 @@ class Decontamination:
         """The best passage for each leaking pair of a document (``doc_id``, ``text_hash``) and an ``item_id``.
 
         It has its ``score``, the ``similarity`` (1 for a whole, unchanged copy), and its ``first_word``
-        and ``last_word``, counted from 0 among the text's ``plain_words``.
+        and ``last_word``, counted from 0 among the text's ``plain_words``. Of equally good passages the last wins.
         """
         ship_package(docs.sparkSession)
         texts = docs.select("doc_id", text_hash(docs), F.expr("string(text) AS text"))
         items = benchmark.selectExpr("item_id", "string(text) AS text")
         parts = bounded_parts(items, F.coalesce(F.octet_length("text"), F.lit(0)) + 32, self.max_broadcast_bytes)
-        passages = reduce(DataFrame.union, (self._aligned(texts, self._seeds(part)) for part in parts))
+        passages = reduce(DataFrame.union, (self._searched(texts, self.targets(part)) for part in parts))
         best = F.max(F.struct("score", "similarity", "first_word", "last_word")).alias("best")
         pair = ["doc_id", "text_hash", "item_id"]
         return passages.groupBy(pair).agg(best).select(*pair, "best.*")
@@ -125,51 +199,51 @@ class Decontamination:
         worth = min(max(self.min_similarity * item_words, self.min_words), self.sure_words, item_words)
         return math.ceil(MATCH * worth)
 
-    def _seeds(self, part: pa.Table) -> _Seeds:
-        words = plain_words(part["text"].combine_chunks())
-        grams, places = words.grams(self.seed_words)
-        item_no = words.text_no[places]
-        seeds = np.argsort(grams)
-        items = [words.hashes[first:last] for first, last in pairwise(words.bounds)]
-        offsets = places - words.bounds[item_no]
-        return _Seeds(part["item_id"].to_pylist(), items, grams[seeds], item_no[seeds], offsets[seeds])
+    def targets(self, part: pa.Table) -> _Targets:
+        """The items of one part of the benchmark and their shared stretches, with the seeds of both."""
+        words, width = plain_words(part["text"].combine_chunks()), self.seed_words
+        grams, places = words.grams(width)
+        _, gram_no, counts = np.unique(grams, return_inverse=True, return_counts=True)
+        is_rare = counts[gram_no] <= self.max_seed_count
+        required = [self.required_score(size) for size in words.counts.tolist()]
+
+        common, shared = places[~is_rare], {}
+        runs = run_starts(common - np.arange(len(common)) + words.text_no[common])
+        for first, last in pairwise([*runs, len(common)]):
+            item, stretch = words.text_no[common[first]], words.hashes[common[first] : common[last - 1] + width]
+            if MATCH * len(stretch) >= required[item]:
+                shared.setdefault(stretch.tobytes(), []).append((item, common[first] - words.bounds[item]))
+        stretches = [np.frombuffer(own, np.uint64) for own in shared]
+        owners = {target: np.array(own).T for target, own in enumerate(shared.values(), len(required))}
+        required += [min(required[item] for item, _ in own) for own in shared.values()]
 
-    def _aligned(self, texts: DataFrame, seeds: _Seeds) -> DataFrame:
-        shared, leak_type = texts.sparkSession.sparkContext.broadcast(seeds), to_arrow_type(StructType.fromDDL(_LEAKS))
+        sizes = np.array([*words.counts, *map(len, stretches)], np.int64)
+        hashes, bounds = np.concatenate([words.hashes, *stretches]), bounds_of(sizes)
+        in_stretches = ranges(bounds[len(part) : -1], sizes[len(part) :] - width + 1)
+        starts = {size: bounds[:-1][sizes == size] for size in range(1, width)}
+        starts[width] = np.concatenate([places[is_rare], in_stretches])
+        seeds = {size: _sorted_seeds(hashes, bounds, own, size) for size, own in starts.items() if len(own)}
+        return _Targets(part["item_id"].to_pylist(), hashes, bounds, np.array(required), owners, seeds)
+
+    def _searched(self, texts: DataFrame, targets: _Targets) -> DataFrame:
+        shared = texts.sparkSession.sparkContext.broadcast(targets)
+        leak_type = to_arrow_type(StructType.fromDDL(_LEAKS))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows in block_slices(batch["text"], _TEXT_BYTES):
                     keys = list(zip(batch["doc_id"][rows].to_pylist(), batch["text_hash"][rows].to_pylist()))
                     words = plain_words(batch["text"][rows])
-                    found = [(*keys[text_no], *leak) for text_no, *leak in self._leaks_in(words, shared.value)]
+                    found = [(*keys[text_no], *leak) for text_no, *leak in shared.value.leaks_in(words)]
                     yield pa.RecordBatch.from_struct_array(pa.array(found, leak_type))
 
         return texts.mapInArrow(search, _LEAKS)
 
-    def _leaks_in(self, words: Words, seeds: _Seeds) -> Iterator[tuple]:
-        for item_no, all_texts, all_begins in seeds.passages(words, self.seed_words):
-            item_id, item = seeds.item_ids[item_no], seeds.items[item_no]
-            codes, vocabulary = pd.Index(item).factorize()
-            required = self.required_score(len(item))
-            # A passage leaves room for words that were added on either side of the seed.
-            reach = np.arange(-_step(item), len(item) + 2 * _step(item))
-            at_once = _CELLS_AT_ONCE // len(reach) + 1
-            for first in range(0, len(all_texts), at_once):
-                text_no, places = all_texts[first : first + at_once], all_begins[first : first + at_once, None] + reach
-                inside = (places >= 0) & (places < words.counts[text_no, None])
-                hashes = words.hashes.take(words.bounds[text_no, None] + places, mode="clip")
-                passages = np.where(inside, vocabulary.get_indexer(hashes.ravel()).reshape(hashes.shape), -1)
-                possible = _score_ceilings(passages >= 0) >= required
-                if not possible.any():
-                    continue
-                text_no, places = text_no[possible], places[possible]
-                # All words that the item lacks are -1, so passages that differ only in those are aligned once.
-                distinct, passage_no = np.unique(passages[possible], axis=0, return_inverse=True)
-                scores, starts, ends = (own[passage_no.ravel()] for own in align(codes, distinct))
-                for row in np.flatnonzero(scores >= required):
-                    span = places[row, starts[row]], places[row, ends[row] - 1]
-                    yield text_no[row], item_id, scores[row], scores[row] / (MATCH * len(item)), *span
+
+def _sorted_seeds(hashes: np.ndarray, bounds: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    grams = hash_columns(column[starts] for column in sliding(hashes, width))
+    order, target = np.argsort(grams), np.searchsorted(bounds, starts, "right") - 1
+    return grams[order], target[order], (starts - bounds[target])[order]
 
 
 def _score_ceilings(in_item: np.ndarray) -> np.ndarray:
@@ -178,5 +252,5 @@ def _score_ceilings(in_item: np.ndarray) -> np.ndarray:
     return (totals - np.minimum.accumulate(np.minimum(totals, 0), axis=1)).max(axis=1)
 
 
-def _step(item: np.ndarray) -> int:
-    return len(item) // 2 + 1
+def _step(length: int | np.ndarray) -> int | np.ndarray:
+    return length // 2 + 1

@@ -87,7 +87,10 @@ def score_document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every document whether it holds benchmark items, how many, and which one aligns best."""
+    """Say of every document whether it holds benchmark items, how many, and which aligns best.
+
+    That is the most similar one. Ties go to the higher score, and then to the larger ``item_id``.
+    """
     docs = _documents(spark, data_dir)
     leaks = Decontamination().leaks(docs, read_table(spark, data_dir, "benchmark"))
     best = F.max(F.struct("similarity", "score", "item_id")).alias("best")
