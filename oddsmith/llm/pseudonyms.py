@@ -4,6 +4,9 @@ A value is read as a short list of numbers, each with its own range, and the lis
 Feistel network. That is a permutation: equal values get equal pseudonyms in every document without any
 table or shuffle, and different values stay different. Check digits are computed anew, so a pseudonym is
 as valid as its original. Like any random permutation it leaves about one value of each format in place.
+
+Every place at which a value could start is tried, in every shape. So a number that fails its check
+doesn't hide a valid one that overlaps it.
 """
 
 import hashlib
@@ -17,12 +20,43 @@ from pyspark.sql import functions as F
 ROUNDS = 10
 
 # A character is replaced by another of its own alphabet.
-_ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+_ALPHABETS = (
+    string.digits,
+    string.ascii_lowercase,
+    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
+    "αβγδεζηθικλμνξοπρστυφχψωάέήίόύώ",
+    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+)
 _SYMBOLS = "".join(_ALPHABETS)
 _SYMBOL = f"[{_SYMBOLS}{_SYMBOLS.upper()}]"
+_OTHER_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_SYMBOLS}{_SYMBOLS.upper()}]]"
+
+# The countries whose IBANs have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 # The years 1900 to 2099 have 17 * 4297 days.
 _FIRST_DAY, _DAY_RANGES = "1900-01-01", (17, 4297)
+# Each step of a date's walk ends it with a chance of at least 39%, so this many are never too few.
+_MOST_STEPS = 96
 # The first format in which a date reads back unchanged is its own.
 _DATE_FORMATS = (
     *("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "d.M.yyyy", "MM/dd/yyyy", "M/d/yyyy", "dd/MM/yyyy", "d/M/yyyy"),
@@ -92,35 +126,41 @@ def _woven(gaps: Column, fillings: Column) -> Column:
     return F.array_join(F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling)), "")
 
 
+def _with_luhn_digit(digits: Column) -> Column:
+    doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
+    terms = F.transform(F.reverse(digits), lambda d, place: F.when(place % 2 == 0, doubled[d]).otherwise(d))
+    return F.array_append(digits, F.pmod(-F.aggregate(terms, F.lit(0), lambda total, term: total + term), 10))
+
+
+def _is_card(value: Column) -> Column:
+    return _let(_codes(value), lambda digits: _with_luhn_digit(F.slice(digits, 1, F.size(digits) - 1)) == digits)
+
+
 def _card(value: Column, secret: Column) -> Column:
-    def with_luhn_digit(digits: Column) -> Column:
-        doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-        terms = F.transform(F.reverse(digits), lambda d, place: F.when(place % 2 == 0, doubled[d]).otherwise(d))
-        return F.array_append(digits, F.pmod(-F.aggregate(terms, F.lit(0), lambda total, term: total + term), 10))
+    body = _codes(F.left(value, F.length(value) - 1))
+    return _written_like(value, _let(_scrambled(body, secret).cast("array<int>"), _with_luhn_digit))
 
-    def replace(digits: Column) -> Column:
-        body = F.slice(digits, 1, F.size(digits) - 1)
-        pseudonym = _let(_scrambled(body, secret).cast("array<int>"), with_luhn_digit)
-        return F.when(with_luhn_digit(body) == digits, _written_like(value, pseudonym))
 
-    return _let(_codes(value), replace)
+def _with_check_digits(iban: Column, account: Column) -> Column:
+    """The codes of the IBAN of ``account`` in the country of ``iban``."""
 
+    def append(rest: Column, code: Column) -> Column:
+        return (rest * F.when(code < 10, 10).otherwise(100) + code) % 97
 
-def _iban(value: Column, secret: Column) -> Column:
-    def replace(codes: Column) -> Column:
-        country, account = F.slice(codes, 1, 2), F.slice(codes, 5, F.size(codes))
+    def completed(own: Column) -> Column:
+        check = 98 - F.aggregate(F.concat(own, country, F.lit([0, 0])), F.lit(0), append)
+        return F.concat(country, F.array((check / 10).cast("int"), check % 10), own)
 
-        def with_check_digits(own: Column) -> Column:
-            def append(rest: Column, code: Column) -> Column:
-                return (rest * F.when(code < 10, 10).otherwise(100) + code) % 97
+    country = _codes(iban.substr(1, 2))
+    return _let(account.cast("array<int>"), completed)
 
-            check = 98 - F.aggregate(F.concat(own, country, F.lit([0, 0])), F.lit(0), append)
-            return F.concat(country, F.array((check / 10).cast("int"), check % 10), own)
 
-        pseudonym = _let(_scrambled(account, secret).cast("array<int>"), with_check_digits)
-        return F.when(with_check_digits(account) == codes, _written_like(value, pseudonym))
+def _is_iban(value: Column) -> Column:
+    return _with_check_digits(value, _codes(F.substr(value, F.lit(5)))) == _codes(value)
 
-    return _let(_codes(value), replace)
+
+def _iban(value: Column, secret: Column) -> Column:
+    return _written_like(value, _with_check_digits(value, _scrambled(_codes(F.substr(value, F.lit(5))), secret)))
 
 
 def _phone(value: Column, secret: Column) -> Column:
@@ -135,16 +175,29 @@ def _phone(value: Column, secret: Column) -> Column:
 
 
 def _email(value: Column, secret: Column) -> Column:
-    """All but the top-level domain is replaced, since a domain can name a person too."""
+    """All but the top-level domain is replaced, since a domain can name a person too.
+
+    Letters outside the alphabets become Latin ones. They join the secret, so they still tell addresses apart.
+    """
     name, ending = F.regexp_replace(value, r"\.[^.]+$", ""), F.substring_index(value, ".", -1)
-    return F.concat_ws(".", _let(name, lambda own: _written_like(own, _scrambled(_codes(own), secret))), ending)
+    others = F.transform(F.regexp_extract_all(name, F.lit(_OTHER_LETTER), 0), lambda letter: F.lower(letter))
+
+    def replace(own: Column) -> Column:
+        return _written_like(own["name"], _scrambled(_codes(own["name"]), own["secret"]))
+
+    masked = F.regexp_replace(name, _OTHER_LETTER, "x").alias("name")
+    return F.concat_ws(".", _let(F.struct(masked, F.concat_ws(",", secret, others).alias("secret")), replace), ending)
+
+
+def _is_ip_address(value: Column) -> Column:
+    return F.array_max(F.split(value, r"\.").cast("array<int>")) < 256
 
 
 def _ip_address(value: Column, secret: Column) -> Column:
     octets = F.split(value, r"\.")
     numbers = feistel(octets, _band_of([0, 10, 100, 256]), secret)
     padded = F.zip_with(octets, numbers, lambda old, new: F.lpad(new.cast("string"), F.length(old), "0"))
-    return F.when(F.array_max(octets.cast("array<int>")) < 256, F.array_join(padded, "."))
+    return F.array_join(padded, ".")
 
 
 def _social_security(value: Column, secret: Column) -> Column:
@@ -155,80 +208,162 @@ def _social_security(value: Column, secret: Column) -> Column:
         return F.format_string("%03d-%02d-%04d", parts[0] + (parts[0] >= 666).cast("int"), parts[1], parts[2])
 
     closed_up = F.array(area - (area > 666).cast("int"), group, serial)
-    pseudonym = feistel(closed_up, lambda _, place: (1, F.lit([898, 99, 9999])[place]), secret)
-    return F.when(area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0), _let(pseudonym, written))
+    return _let(feistel(closed_up, lambda _, place: (1, F.lit([898, 99, 9999])[place]), secret), written)
 
 
-def _date(value: Column, secret: Column) -> Column:
+def permuted_date(day: Column, secret: Column) -> Column:
+    """Permute the dates of 1900 to 2099, those up to the 12th of a month among themselves.
+
+    Only such dates can be read both day first and month first, so the two readings never share a
+    pseudonym. The network is applied again until it gives a date of the same kind (Black and Rogaway, 2002).
+    """
     first_day, (_, base) = F.lit(_FIRST_DAY).cast("date"), _DAY_RANGES
 
-    def parsed(layout: Column) -> Column:
-        return F.try_to_timestamp(value, layout)
+    def walk(at: Column, step: Column) -> Column:
+        number = F.datediff(at, first_day)
+        halves = F.array(F.floor(number / base), number % base)
+        parts = feistel(halves, lambda _, place: (0, F.lit([*_DAY_RANGES])[place]), secret)
+        following = F.date_add(first_day, _let(parts, lambda own: own[0] * base + own[1]).cast("int"))
+        return F.when((step > 1) & ((F.day(at) > 12) == (F.day(day) > 12)), at).otherwise(following)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_MOST_STEPS)), day, walk)
+
 
+def _layout_of(value: Column) -> Column:
+    def reads_back(layout: Column) -> Column:
+        return F.call_function("date_format", F.try_to_timestamp(value, layout), layout) == value
+
+    def first_fitting(found: Column, layout: Column) -> Column:
+        return F.coalesce(found, F.when(reads_back(layout), layout))
+
+    return F.aggregate(F.lit([*_DATE_FORMATS]), F.lit(None).cast("string"), first_fitting)
+
+
+def _date(value: Column, secret: Column) -> Column:
     def replace(layout: Column) -> Column:
-        day = F.datediff(parsed(layout), first_day)
-        parts = feistel(F.array(F.floor(day / base), day % base), lambda _, i: (0, F.lit([*_DAY_RANGES])[i]), secret)
-        new_day = _let(parts, lambda own: own[0] * base + own[1]).cast("int")
-        return F.call_function("date_format", F.date_add(first_day, new_day), layout)
+        new_day = _let(F.try_to_timestamp(value, layout).cast("date"), lambda day: permuted_date(day, secret))
+        return F.call_function("date_format", new_day, layout)
 
-    fitting = F.filter(F.lit([*_DATE_FORMATS]), lambda own: F.call_function("date_format", parsed(own), own) == value)
-    return F.get(F.transform(F.slice(fitting, 1, 1), replace), 0)
+    return _let(_layout_of(value), replace)
 
 
 class Format(NamedTuple):
-    """How a kind of value looks, and its pseudonym given the value and a secret; null if it isn't valid."""
+    """The ``shapes`` of a kind of value in the order in which they are tried, its pseudonym, and its check."""
 
-    pattern: str
+    shapes: Sequence[str]
     pseudonym: Callable[[Column, Column], Column]
+    is_valid: Callable[[Column], Column] = F.isnotnull
 
 
 _YEAR, _MONTH = r"(?:19|20)\d\d", r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
+_BY_COUNTRY = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
 FORMATS = {
-    "email": Format(r"[\p{L}\d_][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}", _email),
-    "iban": Format(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
-    "card": Format(r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    "email": Format([r"[\p{L}\d_][\p{L}\p{M}\d._%+-]{0,63}+@(?:[\p{L}\p{M}\d-]{1,63}+\.){1,8}\p{L}{2,24}"], _email),
+    "iban": Format(
+        [rf"(?=[A-Z]{{2}}\d)(?:{_BY_COUNTRY})", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"],
+        _iban,
+        _is_iban,
+    ),
+    "card": Format(
+        [r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", r"[46]\d{3}(?: \d{4}){3} \d{3}"],
+        _card,
+        _is_card,
+    ),
     "phone": Format(
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ ()-]{0,2}\d){7,14}(?![/-]\d)", _phone
+        [r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ ()-]{0,2}\d){7,14}(?![/-]\d)"], _phone
+    ),
+    "social_security": Format([r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"], _social_security),
+    "ip_address": Format([r"\d{1,3}(?:\.\d{1,3}){3}"], _ip_address, _is_ip_address),
+    "date": Format(
+        [rf"{_YEAR}[-/]\d\d[-/]\d\d|(?:\d\d?[./]\d\d?[./]|{_MONTH} \d\d?, |\d\d? {_MONTH} ){_YEAR}"],
+        _date,
+        lambda value: _layout_of(value).isNotNull(),
     ),
-    "social_security": Format(r"\d{3}-\d\d-\d{4}", _social_security),
-    "ip_address": Format(r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    "date": Format(rf"{_YEAR}[-/]\d\d[-/]\d\d|(?:\d\d?[./]\d\d?[./]|{_MONTH} \d\d?, |\d\d? {_MONTH} ){_YEAR}", _date),
 }
 # A value is no part of a longer word or of a decimal number, but a time of day may follow it.
-_BEFORE, _AFTER = r"(?<![A-Za-z\d])(?<!\d\.)", r"(?:(?![A-Za-z\d]|\.\d)|(?=T\d\d:))"
+BEFORE, AFTER = r"(?<![A-Za-z\d])(?<!\d\.)", r"(?:(?![A-Za-z\d]|\.\d)|(?=T\d\d:))"
+# From a value's start, this covers the longest one with spaces, the longest without, and what AFTER looks at.
+_OUTLOOK = r"(?s:.{0,72})\S{0,540}"
+
+# Passwords and keys after their name, which is the group; access key ids; and long hexadecimal tokens.
+_CREDENTIAL = (
+    r"""((?i:password|passwd|secret|token|(?:api|access|secret|private)_?key)["']? *[:=] *["']?)[A-Za-z0-9+/_.=-]{6,}"""
+    r"|AKIA[A-Z0-9]{16,}|[0-9a-f]{24,}"
+)
+MASK = "[secret]"
 
 
 def pseudonymized(text: Column, key: str, kinds: Sequence[str] = tuple(FORMATS)) -> Column:
     """A struct of the ``text`` with pseudonyms for the values of ``kinds``, and the kinds ``replaced`` in order.
 
-    A value that fails its check (Luhn, mod 97, number ranges, the calendar) stays as it is. Separators
-    and case stay too, and don't affect the pseudonym; a date has the same one in every format. A date
-    with slashes is read month first where it can be. A null text stays null, with nothing replaced.
+    A value that fails its check (Luhn, mod 97, number ranges, the calendar) stays as it is. Of valid
+    ones that overlap, the first is replaced. Separators and case stay, and don't affect the pseudonym; a
+    date has the same one in every format. A date with slashes is read month first where it can be. A null
+    text stays null, with nothing replaced.
 
     The query plan holds a digest of ``key`` that is as good as the key. Set
     ``spark.sql.redaction.string.regex`` to ``pseudonym-key-\\w+`` to keep it out of printed plans.
     """
     secret = f"pseudonym-key-{hashlib.sha256(key.encode()).hexdigest()}"
-    any_kind = f"{_BEFORE}(?:{'|'.join(FORMATS[kind].pattern for kind in kinds)}){_AFTER}"
-
-    def outcome(value: Column) -> Column:
-        def as_kind(kind: str) -> Column:
-            new = FORMATS[kind].pseudonym(value, F.lit(f"{secret},{kind}"))
-            fields = F.struct(F.lit(kind).alias("kind"), value.alias("old"), new.alias("new"))
-            return F.when(value.rlike(f"^(?:{FORMATS[kind].pattern})$"), fields)
+    start = f"{BEFORE}(?=(?:{'|'.join(shape for kind in kinds for shape in FORMATS[kind].shapes)}){AFTER})"
+    # With a space in front, the first piece never begins with a value and every other one may.
+    padded = F.concat(F.lit(" "), text)
 
-        return F.coalesce(*map(as_kind, kinds))
+    def new_piece(own: Column) -> Column:
+        value, kind, covered = own["value"], own["kind"], own["covered"]
+        by_kind = (F.when(kind == name, FORMATS[name].pseudonym(value, F.lit(f"{secret},{name}"))) for name in kinds)
+        return F.concat_ws("", F.coalesce(*by_kind), F.substr(own["piece"], F.coalesce(F.length(value), covered) + 1))
 
-    def rewritten(outcomes: Column) -> Column:
-        values = F.transform(outcomes, lambda own: F.coalesce(own["new"], own["old"]))
-        replaced = F.filter(outcomes, lambda own: own["new"].isNotNull())["kind"]
-        return F.struct(_woven(F.split(text, any_kind), values).alias("text"), replaced.alias("replaced"))
+    def rewritten(pieces: Column) -> Column:
+        whole = F.substr(F.array_join(F.transform(pieces, new_piece), ""), F.lit(2))
+        return F.struct(whole.alias("text"), F.filter(pieces["kind"], lambda own: own.isNotNull()).alias("replaced"))
 
-    outcomes = F.transform(F.regexp_extract_all(text, F.lit(any_kind), 0), outcome)
+    outlooks = F.array_prepend(F.regexp_extract_all(padded, F.lit(f"{start}(?=({_OUTLOOK}))"), 1), "")
+    found = F.transform(outlooks, lambda outlook: F.coalesce(*(_opening_value(outlook, kind) for kind in kinds)))
     untouched = F.struct(text.alias("text"), F.array().cast("array<string>").alias("replaced"))
-    return F.when(text.rlike(r"[\d@]"), _let(outcomes, rewritten)).otherwise(untouched)
+    return F.when(text.rlike(r"[\d@]"), _let(_unnested(F.split(padded, start), found), rewritten)).otherwise(untouched)
 
 
-def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[str] = tuple(FORMATS)) -> DataFrame:
-    """The same rows and columns, with ``text`` as in ``pseudonymized``. Each row is treated on its own."""
-    return docs.withColumn("text", pseudonymized(F.col("text"), key, kinds)["text"])
+def _opening_value(outlook: Column, kind: str) -> Column:
+    """The ``kind`` and the valid ``value`` of it with which a text begins, or null."""
+    shapes, _, is_valid = FORMATS[kind]
+    matches = F.array(*(F.regexp_extract(outlook, f"^(?:{shape}){AFTER}", 0) for shape in shapes))
+    valid = F.filter(matches, lambda value: F.when(value != "", is_valid(value)))
+    return F.get(F.transform(valid, lambda value: F.struct(F.lit(kind).alias("kind"), value.alias("value"))), 0)
+
+
+def _unnested(pieces: Column, found: Column) -> Column:
+    """Each ``piece``, how much of it an earlier value has ``covered``, or else its own ``kind`` and ``value``."""
+
+    def advance(state: Column, own: Column) -> Column:
+        reach = F.when(state["covered"] > 0, state["covered"]).otherwise(F.length(own["found"]["value"]))
+        beyond = F.greatest(reach - F.length(own["piece"]), F.lit(0))
+        return F.struct(beyond.alias("covered"), F.concat_ws(",", state["so_far"], beyond).alias("so_far"))
+
+    def settled(own: Column, covered: Column) -> Column:
+        free = F.when(covered == 0, own["found"])
+        fields = {"piece": own["piece"], "covered": covered, "kind": free["kind"], "value": free["value"]}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+    def scan(pairs: Column) -> Column:
+        # The figures are gathered in a string, which grows much more cheaply than an array.
+        end = F.aggregate(pairs, F.struct(F.lit(0).alias("covered"), F.lit("0").alias("so_far")), advance)
+        return F.zip_with(pairs, F.slice(F.split(end["so_far"], ",").cast("array<int>"), 1, F.size(pairs)), settled)
+
+    return _let(F.zip_with(pieces, found, lambda piece, own: F.struct(piece.alias("piece"), own.alias("found"))), scan)
+
+
+def pseudonymize(
+    docs: DataFrame, key: str, kinds: Sequence[str] = tuple(FORMATS), mask_credentials: bool = False
+) -> DataFrame:
+    """The same rows and columns, with ``text`` as in ``pseudonymized``.
+
+    Each row is treated on its own, so repeated rows stay repeated, an empty table stays empty, and other
+    columns may have any names. With ``mask_credentials``, passwords, keys and tokens first become
+    :data:`MASK`, since not even the holder of the key should get those back.
+    """
+    text = F.regexp_replace("text", _CREDENTIAL, f"$1{MASK}") if mask_credentials else F.col("text")
+    return docs.withColumn("text", _let(text, lambda own: pseudonymized(own, key, kinds))["text"])

@@ -2,21 +2,32 @@
 
 import hashlib
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
-from oddsmith.llm.pseudonyms import ROUNDS, feistel, pseudonymize, pseudonymized
+from oddsmith.llm.pseudonyms import (
+    AFTER,
+    BEFORE,
+    FORMATS,
+    ROUNDS,
+    feistel,
+    permuted_date,
+    pseudonymize,
+    pseudonymized,
+)
 from tests.helpers import physical_plan, rows_of
 
+IBANS = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
 VALID = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005"],
-    "iban": ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32"],
+    "iban": ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32", *IBANS],
     "phone": ["+1 (017) 555-0123", "017-555-0123", "+10175550123", "+49 30 5550123"],
     "social_security": ["078-05-1120", "899-99-9999"],
     "ip_address": ["192.0.2.17", "203.000.113.255"],
-    "email": ["Jo.Doé7@mail.example.com", "jo.doé7@MAIL.example.com"],
+    "email": ["Jo.Doé7@mail.example.com", "jo.doé7@MAIL.example.com", "иван@почта.рф", "Иван.Петров@example.com"],
     "date": ["2020-02-29", "29.02.2020", "02/29/2020", "February 29, 2020", "29 Feb 2020", "1900-01-01", "2099-12-31"],
 }
 INVALID = [
@@ -93,6 +104,71 @@ def test_neighbouring_values_are_told_apart_and_all_else_stays(pseudonyms, rewri
     assert rewrite(values[:1], "another key")[0][0] != pseudonyms[values[0]]
 
 
+def test_a_neighbouring_group_hides_no_card_or_account(pseudonyms, rewrite):
+    cases = [("paid in 2024 {}", VALID["card"][1]), ("{} 100 EUR", IBANS[0]), ("{} SEPA", IBANS[1]), ("{}", IBANS[2])]
+    rewritten = rewrite([context.format(value) for context, value in cases])
+    assert [text for text, _ in rewritten] == [context.format(pseudonyms[value]) for context, value in cases]
+
+
+def passes_its_check(kind, value):
+    plain = re.sub(r"\W", "", value)
+    if kind == "card":
+        return sum(sum(divmod(d * (1 + no % 2), 10)) for no, d in enumerate(digits(value)[::-1])) % 10 == 0
+    if kind == "iban":
+        return int("".join(str(int(own, 36)) for own in plain[4:] + plain[:4])) % 97 == 1
+    if kind == "ip_address":
+        return max(map(int, value.split("."))) < 256
+    return value not in INVALID
+
+
+def plain_scan(text):
+    """The gaps of a text, and between them the kinds and values that a walk from left to right finds."""
+    shapes = [(kind, f"{BEFORE}(?:{shape}){AFTER}") for kind, own in FORMATS.items() for shape in own.shapes]
+    gaps, values, at = [""], [], 0
+    while at < len(text):
+        matches = ((kind, regex.match(shape, text, pos=at)) for kind, shape in shapes)
+        if own := next(((kind, hit[0]) for kind, hit in matches if hit and passes_its_check(kind, hit[0])), None):
+            gaps, values, at = [*gaps, ""], [*values, own], at + len(own[1])
+        else:
+            gaps[-1], at = gaps[-1] + text[at], at + 1
+    return gaps, values
+
+
+def test_random_contexts_are_rewritten_as_by_a_plain_scanner(rewrite, writer):
+    parts = [*VALID["card"], *VALID["iban"], "017-555-0123", "192.0.2.17", "2020-02-29", "иван@почта.рф", *INVALID]
+    parts += ["2024", "0012", "7788", "100", "SEPA", "DE89", "paid", "é\n"] * 3
+    texts = [" ".join(writer.random.choices(parts, k=6)) for _ in range(120)]
+    scans = [plain_scan(text) for text in texts]
+    values = sorted({value for _, found in scans for _, value in found})
+    new = {value: text for value, (text, _) in zip(values, rewrite(values))}
+    assert rewrite(texts) == [
+        (gaps[0] + "".join(new[value] + gap for (_, value), gap in zip(found, gaps[1:])), [kind for kind, _ in found])
+        for gaps, found in scans
+    ]
+
+
+def test_no_name_in_a_mail_address_survives_in_any_script(rewrite):
+    names = ["иван.петров", "γιώργος", "田中", "山田", "محمد", "राहुल", "łukasz"]
+    rewritten = [text for text, _ in rewrite([f"{name}@example.com" for name in names * 2])]
+    assert rewritten[: len(names)] == rewritten[len(names) :] and len(set(rewritten)) == len(names)
+    assert not any(name[:4] in text or "example" in text for name, text in zip(names, rewritten))
+
+
+def test_all_dates_map_one_to_one_and_day_first_dates_never_collide(spark, rewrite):
+    days = spark.range(0, 73_049, 1, 8).selectExpr("date_add(DATE'1900-01-01', int(id)) AS day")
+    before, after = days.select("day", permuted_date(F.col("day"), F.lit("secret"))).toArrow().to_pydict().values()
+    assert sorted(after) == before and all((old.day > 12) == (new.day > 12) for old, new in zip(before, after))
+    written = [f"{date(1970, 1, 1) + timedelta(days=no):%d/%m/%Y}" for no in range(3_000)]
+    assert len({text for text, _ in rewrite(written)}) == len(written)
+
+
+def test_credentials_are_masked_on_request(corpus):
+    texts = ["password=made-up!", f"id AKIA{'X' * 16}, Secret_Access_Key: 'abc/DEF+123'", "ab" * 12, "a token of love"]
+    masked = ["password=[secret]!", "id [secret], Secret_Access_Key: '[secret]'", "[secret]", "a token of love"]
+    rewritten = pseudonymize(corpus(texts), "test key", mask_credentials=True)
+    assert rows_of(rewritten, "doc_id", "text") == list(enumerate(masked))
+
+
 def test_odd_rows_pass_unchanged_without_python_or_a_shuffle(odd_docs, rewrite):
     rewritten = pseudonymize(odd_docs, "test key")
     assert not re.search("Python|Exchange", physical_plan(rewritten))
