@@ -33,9 +33,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with pseudonyms for the personal data in its text. A null text stays null."""
-    rewritten = pseudonymize(docs, pseudonym_key(spark))
-    # The pseudonym of a date can have a longer or shorter month name.
+    """Keep every row, with pseudonyms for its personal data and masks over its credentials. A null text stays null.
+
+    That can change a text's length, so a column ``n_chars`` is counted anew.
+    """
+    rewritten = pseudonymize(docs, pseudonym_key(spark), mask_credentials=True)
     return rewritten.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else rewritten
 
 
