@@ -49,9 +49,9 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
+    """Read one of the lender's tables with its declared schema, or any other with that of its files."""
     apply_defaults(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return (spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read).parquet(f"{data_dir}/{name}.parquet")
 
 
 def spread(rows: DataFrame, key: str, reused: bool = False) -> DataFrame:
