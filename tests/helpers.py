@@ -97,6 +97,30 @@ def brute_neighbours(queries: dict, targets: dict, k: int, farthest: bool = Fals
     return found
 
 
+def dense_partners(rows: pd.DataFrame, texts, measures, threshold: float) -> list[tuple]:
+    """Each indicator's feature and level with those of every earlier column, in order, that is correlated with it."""
+    names = [(feature, level) for feature in texts for level in sorted(rows[feature].dropna().unique())]
+    ones = np.vstack([pd.get_dummies(rows[feature]).to_numpy(float).T for feature in texts])
+
+    def unit_length(x: np.ndarray) -> np.ndarray:
+        centred = (x - x.mean(axis=1, keepdims=True)) * (np.ptp(x, axis=1, keepdims=True) > 0)
+        return centred / np.maximum(np.linalg.norm(centred, axis=1, keepdims=True), 1e-300)
+
+    def with_measure(values: np.ndarray) -> np.ndarray:
+        there = ~np.isnan(values)
+        if not there.any():
+            return np.zeros(len(ones))
+        counts, scaled = ones @ there, np.zeros(len(values))
+        scaled[there] = unit_length(values[None, there] - values[there][0])[0]
+        spread = np.sqrt(counts * (there.sum() - counts) / there.sum())
+        return ones @ scaled / np.where(spread > 0, spread, np.inf)
+
+    scaled, columns = unit_length(ones), [(measure, None) for measure in measures] + names
+    r = np.column_stack([*(with_measure(rows[name].to_numpy(float)) for name in measures), scaled @ scaled.T])
+    strong = np.tril(np.abs(r) > threshold + 5e-10, len(measures) - 1)
+    return [(*names[i], *columns[j], float(r[i, j])) for i, j in zip(*strong.nonzero())]
+
+
 def within_chance(count: float, draws: int, share: float) -> bool:
     """Whether a count lies within five standard deviations of its binomial expectation."""
     return abs(count - draws * share) <= 5 * math.sqrt(draws * share * (1 - share))
