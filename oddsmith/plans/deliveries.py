@@ -1,4 +1,4 @@
-"""The job that scores deliveries of raw text files."""
+"""Jobs that load and score deliveries of raw text files."""
 
 from functools import reduce
 
@@ -8,9 +8,23 @@ from pyspark.sql import functions as F
 from oddsmith.operators.bins import RANGE
 from oddsmith.operators.scorecard import Scorecard
 from oddsmith.plans.inputs import CREDIT_MODEL, LOAN_MODEL, saved_card
+from oddsmith.session import cut_lineage
 from oddsmith.sources.columns import CREDIT_FEATURE_TYPES
 from oddsmith.sources.runs import Run
-from oddsmith.sources.text_files import CsvExport, parse_records, read_lines
+from oddsmith.sources.text_files import CsvExport, CsvFiles, parse_records, read_lines
+
+
+def load_export_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, header_line: int = 2
+) -> DataFrame:
+    """Load a folder of CSV exports into one typed table, whatever their column order and their quoted line breaks.
+
+    ``data_dir`` is that folder. Writes the ``records`` by file and number, the ``column_types`` that were
+    inferred from all of them, and a ``quarantine`` of the records with too few or too many fields.
+    """
+    run, files = Run(spark, "load_export_files", output_dir), CsvFiles(spark, data_dir, header_line)
+    column_types = run.save("column_types", files.column_types())
+    return run.finish(records=files.typed_records(column_types), quarantine=files.rejected)["records"]
 
 
 def score_delivery(
@@ -34,10 +48,10 @@ def score_delivery(
                     F.col("line_no").cast("int"),
                     "problem",
                     F.expr("if(problem IS NULL, score, NULL) AS score"),
-                    "raw_line",
+                    F.expr("if(problem IS NULL, NULL, raw_line) AS raw_line"),
                 )
             )
-    lines = reduce(DataFrame.union, scored)
+    lines = cut_lineage(reduce(DataFrame.union, scored))
     quarantine = lines.where("problem IS NOT NULL").drop("score")
     saved = Run(spark, "score_delivery", output_dir).finish(scores=lines.drop("raw_line"), quarantine=quarantine)
     return saved["scores"]

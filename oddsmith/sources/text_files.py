@@ -1,20 +1,24 @@
 """Raw text deliveries: headerless whitespace-separated records, and CSV exports with a preamble.
 
 The parsers take a table of lines (``file_name``, ``line_no``, ``raw_line``), either one that is
-already stored or the one that :func:`read_lines` makes from files.
+already stored or the one that :func:`read_lines` makes from files. :class:`CsvFiles` reads files
+itself, for exports whose records span lines or whose headers differ.
 """
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddsmith.functions import sql, text
 from oddsmith.operators.frames import local_table
+from oddsmith.operators.joins import attach
 from oddsmith.operators.ordering import row_numbers
-from oddsmith.session import hadoop_path
+from oddsmith.session import cut_lineage, hadoop_path
 from oddsmith.sources.columns import BAD_TARGET, GOOD_TARGET
 
 NO_VALUE = "NA"
@@ -25,11 +29,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     ``file_name`` is the file's path inside the folder.
     """
-    file_system, location = hadoop_path(spark, path)
-    folder = file_system.makeQualified(location if file_system.isDirectory(location) else location.getParent())
-    inside = f"substring(parse_url(_metadata.file_path, 'PATH'), {len(folder.toUri().getRawPath().rstrip('/')) + 2})"
     lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
-        f"url_decode(replace({inside}, '+', '%2B')) AS file_name",
+        _file_name(spark, path),
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS place",
         "value AS raw_line",
@@ -38,6 +39,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_name", "line_no", "raw_line")
 
 
+def _file_name(spark: SparkSession, path: str) -> str:
+    """SQL for the path of a row's file inside the folder ``path``."""
+    file_system, location = hadoop_path(spark, path)
+    folder = file_system.makeQualified(location if file_system.isDirectory(location) else location.getParent())
+    inside = f"substring(parse_url(_metadata.file_path, 'PATH'), {len(folder.toUri().getRawPath().rstrip('/')) + 2})"
+    return f"url_decode(replace({inside}, '+', '%2B')) AS file_name"
+
+
 def parse_records(lines: DataFrame, feature_types: Mapping[str, str]) -> DataFrame:
     """Type whitespace-separated lines that hold the features by position and then the target.
 
@@ -78,31 +87,15 @@ def _typed(field: Column, dtype: str) -> Column:
     return text.parse_decimal(field) if dtype == "double" else text.parse_integer(field, dtype)
 
 
-class CsvExport:
-    """Comma-separated files that share a header, which stands on line ``header_line`` of each.
+class CsvRecords:
+    """Comma-separated ``records``, with the texts of the columns ``names`` in ``_fields``.
 
-    Records are the later lines with as many fields as the header; that leaves out footers and cut lines.
+    The columns ``origin`` say where each came from.
     """
 
-    def __init__(self, lines: DataFrame, header_line: int = 2):
-        header = lines.where(F.col("line_no") == header_line).select(text.split_on_commas(F.col("raw_line"))).first()
-        if header is None:
-            raise ValueError(f"no file has a header on line {header_line}")
-        self.names: list[str] = header[0]
-        self._body = lines.where(F.col("line_no") > header_line)
-        self.records = _with_fields(self._body, text.split_on_commas, f"size(_fields) = {len(self.names)}")
-
-    def checked_records(self, types: Mapping[str, str]) -> DataFrame:
-        """Every line after the header that isn't empty, with the columns that ``types`` names and its ``problem``.
-
-        That is 'field_count', 'number' if a filled field isn't the number that it should be, or null.
-        """
-        texts = {name: F.expr(f"nullif(get(_fields, {self.names.index(name)}), '')") for name in types}
-        unreadable = reduce(or_, (texts[name].isNotNull() & F.isnull(sql.quote(name)) for name in types), F.lit(False))
-        problem = F.when(F.size("_fields") != len(self.names), "field_count").when(unreadable, "number")
-        fields = _with_fields(self._body, text.split_on_commas, "raw_line != ''")
-        typed = fields.withColumns({name: _typed(texts[name], dtype) for name, dtype in types.items()})
-        return typed.withColumn("problem", problem).drop("_fields")
+    names: list[str]
+    records: DataFrame
+    origin: tuple[str, str]
 
     def column_types(self) -> DataFrame:
         """Each column's narrowest type over all records, with the counts that decide it.
@@ -144,4 +137,80 @@ class CsvExport:
             f"CAST(nullif(_fields[{row.column_no - 1}], '') AS {row.inferred_type}) AS {sql.quote(row.column_name)}"
             for row in sorted(column_types.collect(), key=lambda row: row.column_no)
         ]
-        return self.records.selectExpr("file_name", "line_no", *typed)
+        return self.records.selectExpr(*self.origin, *typed)
+
+
+class CsvExport(CsvRecords):
+    """Comma-separated files that share a header, which stands on line ``header_line`` of each.
+
+    Records are the later lines with as many fields as the header; that leaves out footers and cut lines.
+    """
+
+    origin = "file_name", "line_no"
+
+    def __init__(self, lines: DataFrame, header_line: int = 2):
+        header = lines.where(F.col("line_no") == header_line).select(text.split_on_commas(F.col("raw_line"))).first()
+        if header is None:
+            raise ValueError(f"no file has a header on line {header_line}")
+        self.names: list[str] = header[0]
+        self._body = lines.where(F.col("line_no") > header_line)
+        self.records = _with_fields(self._body, text.split_on_commas, f"size(_fields) = {len(self.names)}")
+
+    def checked_records(self, types: Mapping[str, str]) -> DataFrame:
+        """Every line after the header that isn't empty, with the columns that ``types`` names and its ``problem``.
+
+        That is 'field_count', 'number' if a filled field isn't the number that it should be, or null.
+        """
+        texts = {name: F.expr(f"nullif(get(_fields, {self.names.index(name)}), '')") for name in types}
+        unreadable = reduce(or_, (texts[name].isNotNull() & F.isnull(sql.quote(name)) for name in types), F.lit(False))
+        problem = F.when(F.size("_fields") != len(self.names), "field_count").when(unreadable, "number")
+        fields = _with_fields(self._body, text.split_on_commas, "raw_line != ''")
+        typed = fields.withColumns({name: _typed(texts[name], dtype) for name, dtype in types.items()})
+        return typed.withColumn("problem", problem).drop("_fields")
+
+
+class CsvFiles(CsvRecords):
+    """The comma-separated files in or below a folder, each with its own header on its ``header_line``.
+
+    Columns are matched by name, and one that a file lacks is empty there. Quoted fields may hold commas,
+    doubled quotes and line breaks, so Spark reads a file in one task; deliver many files, not one huge one.
+    Empty lines don't count anywhere, and ``record_no`` starts at 1 after the header. Footers and other
+    records with too few or too many fields are ``rejected``.
+    """
+
+    origin = "file_name", "record_no"
+
+    def __init__(self, spark: SparkSession, path: str, header_line: int = 2):
+        layouts = _layouts(spark, path, header_line)
+        self.names = list(dict.fromkeys(name for header in layouts for name in header))
+        file_name = _file_name(spark, path)
+        parts = [self._parse(spark, header, files, file_name) for header, files in layouts.items()]
+        # Kept, so that the files are parsed once and the records' places stay what they are.
+        parsed = cut_lineage(reduce(DataFrame.union, parts))
+        placed = attach(parsed, parsed.groupBy("file_name").agg(F.min("place").alias("first")), ["file_name"])
+        body = placed.withColumn("record_no", F.expr(f"place - first + 1 - {header_line}")).where("record_no > 0")
+        self.records = body.where("_malformed IS NULL").select(*self.origin, "_fields")
+        self.rejected = body.where("_malformed IS NOT NULL").selectExpr(*self.origin, "_malformed AS raw_record")
+
+    def _parse(self, spark: SparkSession, header: Sequence[str], files: list[str], file_name: str) -> DataFrame:
+        schema = ", ".join(f"{name} string" for name in (*(f"_{i}" for i in range(len(header))), "_malformed"))
+        rows = spark.read.csv(files, schema, escape='"', multiLine=True, columnNameOfCorruptRecord="_malformed")
+        fields = sql.array(f"coalesce(_{header.index(name)}, '')" if name in header else "''" for name in self.names)
+        return rows.selectExpr(file_name, "monotonically_increasing_id() AS place", f"{fields} _fields", "_malformed")
+
+
+def _layouts(spark: SparkSession, path: str, header_line: int) -> dict[tuple[str, ...], list[str]]:
+    """Each distinct header with the glob patterns of its files, in the order of their names."""
+    lines = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0 AND value != ''")
+    placed = lines.selectExpr("_metadata.file_path", "monotonically_increasing_id() AS place", "value")
+    numbered = placed.withColumn("line_no", F.row_number().over(Window.partitionBy("file_path").orderBy("place")))
+    headers = numbered.where(F.col("line_no") == header_line).select("file_path", text.split_on_commas(F.col("value")))
+    by_header = headers.toDF("file", "header").groupBy("header").agg(F.sort_array(F.collect_list("file")))
+    layouts = {}
+    for header, files in sorted(by_header.collect(), key=lambda row: row[1]):
+        if len({name.lower() for name in header}) < len(header):
+            raise ValueError(f"the header of {unquote(files[0])} names a column twice")
+        layouts[tuple(header)] = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in files]
+    if not layouts:
+        raise ValueError(f"no file has a header on line {header_line}")
+    return layouts

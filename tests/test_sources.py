@@ -8,7 +8,7 @@ from oddsmith import cli
 from oddsmith.session import shared_folder
 from oddsmith.sources.runs import LatestRun, Run
 from oddsmith.sources.tables import spread
-from oddsmith.sources.text_files import CsvExport, parse_records, read_lines
+from oddsmith.sources.text_files import CsvExport, CsvFiles, parse_records, read_lines
 from tests.helpers import rows_of
 
 
@@ -58,6 +58,35 @@ def test_export_is_read_with_inferred_types(spark, tmp_path):
     ]
 
 
+def test_records_span_lines_and_columns_follow_each_files_own_header(spark, tmp_path):
+    files = {
+        "a.csv": 'Notice\nid,amount,note\n1,10,"two\nlines, ""quoted"""\n\n2,,C:\\\n3,4\n4,1,"id\n\n"\nTotal: 3\n',
+        "b [5%].csv": 'A notice, and, three fields\r\nnote,id,"term"\r\n"é",5,36\r\nx,6,60,extra\r\nNA,7,\r\n',
+        "c.csv": "Nothing today\nid,amount,note\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    export = CsvFiles(spark, str(tmp_path))
+    typed = export.typed_records(export.column_types())
+    assert typed.dtypes[2:] == [("id", "bigint"), ("amount", "double"), ("note", "string"), ("term", "double")]
+    assert rows_of(typed) == [
+        ("a.csv", 1, 1, 10, 'two\nlines, "quoted"', None),
+        ("a.csv", 2, 2, None, "C:\\", None),
+        ("a.csv", 4, 4, 1, "id\n\n", None),
+        ("b [5%].csv", 1, 5, None, "é", 36),
+        ("b [5%].csv", 3, 7, None, "NA", None),
+    ]
+    rejected = [(name, number, raw.strip()) for name, number, raw in rows_of(export.rejected)]
+    assert rejected == [("a.csv", 3, "3,4"), ("a.csv", 5, "Total: 3"), ("b [5%].csv", 2, "x,6,60,extra")]
+
+
+@pytest.mark.parametrize("content, complaint", [("Notice\n", "no file has a header"), ("Notice\nid,ID\n", "twice")])
+def test_files_without_a_usable_header_are_refused(spark, tmp_path, content, complaint):
+    (tmp_path / "a.csv").write_text(content)
+    with pytest.raises(ValueError, match=complaint):
+        CsvFiles(spark, str(tmp_path))
+
+
 def test_loading_gives_the_last_finished_run_whole(spark, tmp_path):
     def write(rows: int, finish: bool = True) -> None:
         run = Run(spark, "job", str(tmp_path))
