@@ -3,6 +3,7 @@
 Each call processes all files that have arrived and returns the table as it then stands. The table and
 the stream's checkpoint lie in ``<output_dir>/<job>``, so a later call with the same ``output_dir``
 resumes where this one stopped. Without an ``output_dir`` the job starts afresh in the shared folder.
+A table that takes upserts is also written out whole after each call, as a run of ``<job>/published``.
 """
 
 from collections.abc import Callable
@@ -14,7 +15,6 @@ from oddsmith.functions.text import utc_date
 from oddsmith.operators.cleaning import first_per_key
 from oddsmith.operators.monitoring import ScoreBaseline
 from oddsmith.plans.inputs import CREDIT_BANDS, CREDIT_MODEL, saved_card
-from oddsmith.session import cached
 from oddsmith.sources.runs import Run
 from oddsmith.sources.tables import SCHEMAS, read_table, stream_table
 from oddsmith.streaming.sinks import InsertOnceTable, UpsertTable
@@ -24,6 +24,8 @@ FILES_PER_BATCH = 1_000
 SCORE_COLUMNS = "request_id bigint, applied_at timestamp, score int, unbinned array<string>"
 REQUEST_COLUMNS = "request_id bigint, week_start date, score int"
 WEEK_COLUMNS = "week_start date, requests bigint, unscored bigint, psi double"
+# Orders that arrive together have close ids, so a batch touches few of these folders.
+ORDER_PERIOD = "pmod(order_id div 1000000, 1024)"
 
 
 def stream_score_applications(
@@ -31,17 +33,11 @@ def stream_score_applications(
 ) -> DataFrame:
     """Score online applications with the credit card as they arrive, and write each to ``scores`` exactly once."""
     folder = _folder(spark, "stream_score_applications", output_dir)
-    scores = InsertOnceTable(spark, f"{folder}/scores", SCORE_COLUMNS, "request_id")
-
-    def store(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            scores.insert(batch)
-
+    scores = InsertOnceTable(spark, f"{folder}/scores", SCORE_COLUMNS, ["request_id"], order="applied_at")
     arriving = stream_table(spark, data_dir, "live_apps", files_per_batch)
     scored = saved_card(spark, data_dir, CREDIT_MODEL).score(arriving)
-    period = utc_date(F.col("applied_at")).alias("period")
-    stream = scored.select("request_id", "applied_at", "score", "unbinned", period)
-    _drain(stream, folder, store)
+    period = F.trunc(utc_date(F.col("applied_at")), "month").alias("period")
+    _drain(scored.select("request_id", "applied_at", "score", "unbinned", period), folder, scores.insert)
     return scores.read()
 
 
@@ -54,22 +50,21 @@ def stream_stability_monitor(
     late, that week's row in ``weeks`` is computed anew from it.
     """
     folder = _folder(spark, "stream_stability_monitor", output_dir)
-    requests = InsertOnceTable(spark, f"{folder}/requests", REQUEST_COLUMNS, "request_id")
-    weeks = UpsertTable(spark, f"{folder}/weeks", WEEK_COLUMNS, "week_start", "year(week_start)")
+    requests = InsertOnceTable(spark, f"{folder}/requests", REQUEST_COLUMNS, ["request_id"], order="request_id")
+    versions = InsertOnceTable(spark, f"{folder}/weeks", WEEK_COLUMNS, ["week_start", "requests"], order="week_start")
+    weeks = UpsertTable(versions, "week_start", rank="-requests")
     card = saved_card(spark, data_dir, CREDIT_MODEL)
     baseline = ScoreBaseline.of(card.score(read_table(spark, data_dir, "credit_apps")), CREDIT_BANDS)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            touched = batch.select("week_start").distinct()
-            known = requests.read(requests.insert(batch)).join(touched, "week_start", "left_semi")
-            indices = baseline.compare(known, ["week_start"])
-            weeks.upsert(indices.selectExpr("week_start", "rows AS requests", "unscored", "psi"), batch_id)
+    def update(batch: DataFrame) -> None:
+        indices = baseline.compare(requests.read(requests.insert(batch)), ["week_start"])
+        rows = indices.selectExpr("week_start", "rows AS requests", "unscored", "psi")
+        weeks.upsert(rows.withColumn("period", F.year("week_start")))
 
     scored = card.score(stream_table(spark, data_dir, "live_apps", files_per_batch))
     weekly = scored.select("request_id", F.trunc(utc_date(F.col("applied_at")), "week").alias("week_start"), "score")
     _drain(weekly.withColumn("period", F.col("week_start")), folder, update)
-    return weeks.read()
+    return Run(spark, "published", folder).finish(weeks=weeks.read())["weeks"]
 
 
 def stream_first_order_entries(
@@ -80,16 +75,18 @@ def stream_first_order_entries(
     The stream's state holds the earliest entry seen so far. No lateness is ruled out, so it has no watermark.
     """
     folder = _folder(spark, "stream_first_order_entries", output_dir)
-    orders = UpsertTable(spark, f"{folder}/orders", SCHEMAS["credit_orders"], "order_id", "order_id div 1000000")
+    keys = ["order_id", "entry_id"]
+    versions = InsertOnceTable(spark, f"{folder}/orders", SCHEMAS["credit_orders"], keys, order="order_id")
+    orders = UpsertTable(versions, "order_id", rank="entry_id")
     earliest = first_per_key(stream_table(spark, data_dir, "credit_orders", files_per_batch), ["order_id"], "entry_id")
-    _drain(earliest, folder, orders.upsert)
-    return orders.read().select(earliest.columns)
+    _drain(earliest.withColumn("period", F.expr(ORDER_PERIOD)), folder, orders.upsert)
+    return Run(spark, "published", folder).finish(orders=orders.read())["orders"]
 
 
 def _folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
     return f"{output_dir}/{job}" if output_dir else Run(spark, job).folder
 
 
-def _drain(stream: DataFrame, folder: str, write_batch: Callable[[DataFrame, int], object]) -> None:
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
+def _drain(stream: DataFrame, folder: str, write_batch: Callable[[DataFrame], object]) -> None:
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: write_batch(batch))
     writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()

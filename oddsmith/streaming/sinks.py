@@ -1,108 +1,71 @@
 """Keyed Parquet tables for ``foreachBatch``. A batch may be replayed after a failure, so both are idempotent.
 
-They only ever add files, and a batch reads only the periods or key buckets that it touches.
+They only ever append the rows that are new, and a batch reads only the periods that it touches.
 """
 
-import uuid
-from bisect import bisect_left
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.operators.cleaning import first_per_key
 from oddsmith.operators.frames import local_table
-from oddsmith.session import cut_lineage, hadoop_path
+from oddsmith.session import cached
 from oddsmith.sources.runs import matching_paths
 
-_SNAPSHOT = "bucket bigint, folder string, batch bigint"
-
 
 @dataclass(frozen=True)
 class InsertOnceTable:
-    """A table in which each ``key`` is written once, however often and however late its row is delivered.
+    """A table in which each value of the ``keys`` is written once, however often and late its row is delivered.
 
     The table itself remembers the keys, so the stream needs neither a watermark nor growing state.
-    Copies of a row agree on the date ``period``, so only the periods of a batch are searched for them.
+    Copies of a row agree on its ``period``, a folder, and on the non-null column ``order``, by which files
+    are sorted. So only the batch's own periods and range of that column are searched for them.
     """
 
     spark: SparkSession
     path: str
     ddl: str
-    key: str
+    keys: Sequence[str]
+    order: str
 
     def read(self, periods: list | None = None) -> DataFrame:
         """All rows, or those of some periods."""
         wanted = "*" if periods is None else "{" + ",".join(map(str, periods)) + "}"
-        return _read_folders(self.spark, matching_paths(self.spark, f"{self.path}/period={wanted}"), self.ddl)
+        folders = matching_paths(self.spark, f"{self.path}/period={wanted}")
+        return self.spark.read.schema(self.ddl).parquet(*folders) if folders else local_table(self.spark, [], self.ddl)
 
     def insert(self, batch: DataFrame) -> list:
-        """Append the rows whose key is new, and return the periods that the batch touches."""
-        periods = [row.period for row in batch.select("period").distinct().collect()]
-        new = batch.distinct().join(self.read(periods).select(self.key), self.key, "left_anti")
-        # Ranges give each task few periods to write, and a busy period several tasks.
-        ranged = new.repartitionByRange(int(self.spark.conf.get("spark.sql.shuffle.partitions")), "period", self.key)
-        ranged.write.mode("append").partitionBy("period").parquet(self.path)
+        """Append the rows whose keys are new, and return the periods that the batch touches."""
+        with cached(batch):
+            spans = batch.groupBy("period").agg(F.min(self.order), F.max(self.order))
+            periods, lows, highs = spans.toArrow().to_pydict().values()
+            if periods:
+                known = self.read(periods).where(F.col(self.order).between(min(lows), max(highs)))
+                new = batch.distinct().join(known.select(*self.keys), list(self.keys), "left_anti")
+                # Ranges give each task few periods to write, and a busy period several tasks.
+                order = dict.fromkeys(["period", self.order, *self.keys])
+                ranged = new.repartitionByRange(*order).sortWithinPartitions(*order)
+                ranged.write.mode("append").partitionBy("period").parquet(self.path)
         return periods
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one row per ``key``, divided into ``buckets`` by the hash of the SQL ``neighbourhood`` of the key.
+    """A table with one current row per ``key``, kept as all its ``versions``: that with the least SQL ``rank`` wins.
 
-    A batch is merged into new copies of the buckets that it touches; keys that arrive together should
-    share a neighbourhood, so that those are few. It takes effect when a numbered snapshot appears that
-    lists the current folder of every bucket. Reading follows the last snapshot, without a shuffle.
+    The rank comes from the row and not from its batch, so neither a replay nor the order of arrival matters.
     """
 
-    spark: SparkSession
-    path: str
-    ddl: str
+    versions: InsertOnceTable
     key: str
-    neighbourhood: str
-    buckets: int = 1_024
+    rank: str
 
     def read(self) -> DataFrame:
-        return self._read([folder for folder, _ in self._snapshot(self._snapshots() - 1).values()])
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the current ones for their keys. A batch that has been applied before writes nothing."""
-        # Even a replayed batch is computed, because only then does a stream commit its state.
-        rows, number = cut_lineage(rows), self._snapshots()
-        current, bucket = self._snapshot(number - 1), F.expr(f"pmod(xxhash64({self.neighbourhood}), {self.buckets})")
-        touched = [own for (own,) in rows.select(bucket).distinct().collect()]
-        if not touched or any(batch >= batch_id for _, batch in current.values()):
-            return
-        stored = self._read([current[own][0] for own in touched if own in current])
-        merged = stored.join(rows, self.key, "left_anti").unionByName(rows).withColumn("bucket", bucket)
-        attempt = f"rows/{batch_id}-{uuid.uuid4().hex[:8]}"
-        merged.hint("rebalance", "bucket").write.parquet(f"{self.path}/{attempt}", partitionBy="bucket")
-        current |= {own: (f"{attempt}/bucket={own}", batch_id) for own in touched}
-        listing = local_table(self.spark, [(own, *place) for own, place in current.items()], _SNAPSHOT)
-        listing.coalesce(1).write.parquet(f"{self.path}/{attempt}/_snapshot")
-        file_system, written = hadoop_path(self.spark, f"{self.path}/{attempt}/_snapshot")
-        if not file_system.rename(written, hadoop_path(self.spark, self._snapshot_path(number))[1]):
-            raise OSError(f"{self._snapshot_path(number)} could not be committed")
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        return _read_folders(self.spark, [f"{self.path}/{folder}" for folder in folders], self.ddl)
-
-    def _snapshot_path(self, number: int) -> str:
-        return f"{self.path}/snapshot-{number}"
-
-    def _snapshots(self) -> int:
-        """How many snapshots there are, found by bisection and not by listing them."""
-
-        def is_absent(number: int) -> bool:
-            file_system, location = hadoop_path(self.spark, self._snapshot_path(number))
-            return not file_system.exists(location)
-
-        return bisect_left(range(2**31), True, key=is_absent)
-
-    def _snapshot(self, number: int) -> dict[int, tuple[str, int]]:
-        """The folder of each bucket, and the batch that wrote it."""
-        rows = self.spark.read.schema(_SNAPSHOT).parquet(self._snapshot_path(number)).collect() if number >= 0 else []
-        return {bucket: (folder, batch) for bucket, folder, batch in rows}
-
-
-def _read_folders(spark: SparkSession, folders: list[str], ddl: str) -> DataFrame:
-    return spark.read.schema(ddl).parquet(*folders) if folders else local_table(spark, [], ddl)
+        ranked = self.versions.read().withColumn("_rank", F.expr(self.rank))
+        return first_per_key(ranked, [self.key], "_rank").drop("_rank")
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Store those of ``rows``, each with its ``period``, that are new versions."""
+        self.versions.insert(rows)
