@@ -7,6 +7,7 @@ from oddsmith.functions.text import parse_month, utc_date
 from oddsmith.operators import monitoring
 from oddsmith.operators.backtest import backtest
 from oddsmith.operators.bins import LABEL
+from oddsmith.operators.decisions import Cutoffs, decide
 from oddsmith.operators.metrics import Ranking
 from oddsmith.operators.scorecard import points_table
 from oddsmith.plans.inputs import (
@@ -43,6 +44,19 @@ def score_applications(spark: SparkSession, data_dir: str, output_dir: str | Non
     return Run(spark, "score_applications", output_dir).finish(scores=scores)["scores"]
 
 
+def decide_applications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Set the admission score that best separates past bad from good applications, and decide online ones by it.
+
+    Writes the ``decisions`` with the reasons for each decline, and what all candidate ``cutoffs`` would do.
+    """
+    card = saved_card(spark, data_dir, CREDIT_MODEL)
+    cutoffs = Cutoffs(card.score(labelled_applications(spark, data_dir)))
+    decided = decide(live_requests(spark, data_dir), card, cutoffs.best())
+    decisions = decided.select("request_id", "score", "cutoff", "decision", "reasons")
+    run = Run(spark, "decide_applications", output_dir)
+    return run.finish(decisions=decisions, cutoffs=cutoffs.to_table())["decisions"]
+
+
 def loan_score_bands(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report the volume, bad rate and KS of the loan book per 50-point band.
 
