@@ -75,6 +75,9 @@ class Bins:
     def from_table(cls, table: DataFrame) -> Self:
         """Load bins from a table like that of :meth:`to_table`, or one with ``members``; the counts are optional."""
         names = [field.name for field in fields(Bin) if field.name in table.columns]
+        if "members" not in names and (short := collect_within(table.select(*names, "level"), LISTED_LEVELS)):
+            bins = {Bin(**dict(zip(names, row))) for row in short}
+            return cls(bins)._with_members((row.feature, row.bin_no, row.level) for row in short if row.kind == LEVELS)
         rows = collect_within(table.select(names) if "members" in names else table.select(names).distinct(), MAX_BINS)
         if rows is None:
             raise ValueError(f"a model may have at most {MAX_BINS} bins")
@@ -85,10 +88,16 @@ class Bins:
         """The same bins, holding the members of every feature with at most ``max_levels``."""
         if not self.unlisted:
             return self
-        sizes = self._levels_of(self.unlisted).groupBy("feature").count().collect()
-        short = self._levels_of([feature for feature, size in sizes if size <= (max_levels or LISTED_LEVELS)])
+        max_levels = max_levels or LISTED_LEVELS
+        levels = collect_within(self._levels_of(self.unlisted), max_levels)
+        if levels is None:
+            sizes = self._levels_of(self.unlisted).groupBy("feature").count().collect()
+            levels = self._levels_of([feature for feature, size in sizes if size <= max_levels]).collect()
+        return self._with_members(levels)
+
+    def _with_members(self, levels: Iterable[tuple[str, int, str]]) -> Self:
         members: dict[tuple[str, int], list[str]] = {}
-        for feature, bin_no, level in sorted(short.collect()):
+        for feature, bin_no, level in sorted(levels):
             members.setdefault((feature, bin_no), []).append(level)
         bins = (replace(item, members=tuple(members.get((item.feature, item.bin_no), item.members))) for item in self)
         return type(self)(bins, self.levels)

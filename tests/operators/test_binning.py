@@ -74,7 +74,7 @@ def test_numeric_bins_of_odd_columns(table, method):
 
 
 @pytest.mark.parametrize("min_rows", [0, 3, 20, 150])
-def test_levels_are_grouped_and_binned_as_by_a_plain_walk(table, many_partitions, min_rows):
+def test_levels_are_grouped_and_binned_as_by_a_plain_walk(table, many_partitions, monkeypatch, min_rows):
     random, rule = np.random.default_rng(2), replace(binning.CODED_RULE, min_rows=min_rows)
     title = random.zipf(1.3, 1500) % 400
     is_bad = (random.random(1500) < 0.1 + title % 5 / 10).astype(int)
@@ -88,6 +88,7 @@ def test_levels_are_grouped_and_binned_as_by_a_plain_walk(table, many_partitions
     expected = [(name, *row) for name, own in columns.items() for row in naive_binning.level_bins(own, is_bad, rule)]
     assert_same_rows(rows_of(level_groups.bin_levels(rows, list(columns), rule).levels.drop("good", "bad")), expected)
 
+    monkeypatch.setattr(level_groups, "COLLECTED_GROUPS", 0)
     fitted = binning.bin_codes(rows, list(columns), rule)
     bins = Bins(fitted.all_bins, fitted.levels).listed()
     listed = [(b.feature, level, b.bin_no, b.feature in fitted.dropped) for b in bins for level in b.members or [None]]
