@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 from oddsmith.plans import (
     binning,
+    challengers,
+    configured,
     deliveries,
     encoding,
     evaluation,
@@ -24,12 +26,15 @@ from oddsmith.session import build_session
 from oddsmith.sources.runs import Run
 from oddsmith.streaming import jobs as streams
 
-_MODULES = (intake, exploration, binning, encoding, selection, resampling, risk_models, evaluation, scorecards, scoring)
+_MODULES = (
+    *(intake, exploration, binning, encoding, selection, resampling, risk_models, challengers),
+    *(evaluation, scorecards, configured, scoring, deliveries, streams),
+)
 
 # A job is a public function of these modules that starts with the parameters (spark, data_dir).
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (*_MODULES, deliveries, streams)
+    for module in _MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__

@@ -45,6 +45,8 @@ ALLOWED_SHORTFALL = {
 STORED_KINDS = (
     risk_models.neural_network_model,
     risk_models.kernel_svm_model,
+    risk_models.decision_tree_model,
+    risk_models.random_forest_model,
     risk_models.gradient_boosting_model,
 )
 FACTOR = 20 / math.log(2)
@@ -115,6 +117,15 @@ def test_forest_importances_sum_to_one(run_job):
     assert run_job(risk_models.random_forest_model)[1]("importances").importance.sum() == pytest.approx(1)
 
 
+def test_second_order_winner_is_chosen_among_fits_of_five_hundred_trees_at_their_true_rates(run_job):
+    result, written = run_job(risk_models.second_order_boosting_model)
+    search, axes = written("search"), risk_models.SECOND_ORDER_AXES
+    assert all(set(search[name]) == set(values) for name, values in axes.items())
+    finals = search[search.trees == 500]
+    assert len(finals) == 2 and finals.mean_f1[finals.best].item() == finals.mean_f1.max()
+    assert list(result)[-4:] == list(axes) and len(result.merge(finals[finals.best])) == len(result)
+
+
 def test_adaboost_reports_its_accuracy_after_every_tree(run_job):
     result, written = run_job(risk_models.adaboost_model)
     staged = written("staged_accuracy").sort_values("rounds")
