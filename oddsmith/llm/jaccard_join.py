@@ -12,6 +12,10 @@
 Jaccard distance is a metric, so the texts within half the allowed distance of any one set are all linked
 to each other. In a crowded cell, those that close to its consensus form a core that is counted without
 comparisons, which keeps a huge group of lightly edited copies linear.
+
+Pages from one template are the opposite case. A text is a *loner* if so many of its shingles are its own
+that no text of its size or more can be linked to it. Of two loners one is the smaller, so they are never
+linked, and loners are compared only with other texts. That keeps a huge group of such pages linear too.
 """
 
 import math
@@ -24,22 +28,26 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.llm.arrays import gathered, struct_of
 from oddsmith.llm.components import connected_components
 from oddsmith.llm.lsh_forest import LshForest
 from oddsmith.llm.shingles import ShingleIndex, reaches, shingle_sets
-from oddsmith.llm.tables import Scratch, has_unique_ids, one_row_per_id, store, without_ids
+from oddsmith.llm.tables import Scratch, has_unique_ids, store, without_ids
 from oddsmith.llm.words import block_slices, per_text
+from oddsmith.operators.joins import join_lookup
 
 # A text weighs its number of shingles but at least this, so that a block is bounded in texts as well.
 MIN_WEIGHT = 1024
-# The texts that vote on a consensus. They affect how much is compared, and never the result.
+# About this many texts vote on a consensus. They affect how much is compared, and never the result.
 CONSENSUS_TEXTS = 15
+# The kinds of cell: its texts must be compared with each other, are all linked, or have no link among them.
+MIXED, CORE, LONERS = range(3)
 
 _VISITOR_WEIGHT = 2**16
+_DEVIATION = "close boolean, needed bigint, extra array<bigint>"
 _FINDING = pa.struct(dict.fromkeys(("doc_id", "partner", "links"), pa.int64()))
 
 
@@ -47,7 +55,7 @@ class _Arrival(NamedTuple):
     """A text in the task of a block and lane, where it is at home or a guest."""
 
     leader: int
-    core: bool
+    kind: int
     block: int
     lane: int
     guest: bool
@@ -69,13 +77,30 @@ class JaccardJoin:
     block_weight: int = 2**20
 
     def classes(self, docs: DataFrame) -> DataFrame:
-        """Per ``doc_id``: ``class_id``, the least id it is connected to, and ``n_links``, its similar documents.
+        """Per row: ``doc_id``, ``class_id``, the least id it is connected to, and ``n_links``, its similar rows.
 
-        Of rows that share an id, the one with the greatest text stands for all, and rows without an id take no part.
+        Every row is judged by its own text, also a repeated one or one with a null or shared id; null is
+        the greatest id. An empty table gives an empty result, and other columns may have any names.
         """
+        texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+        if has_unique_ids(texts):
+            return self._classes(texts)
+        numbered = _numbered(texts)
+        found = self._classes(numbered).join(numbered.selectExpr("doc_id", "row.doc_id AS own"), "doc_id")
+        named = join_lookup(found, numbered.selectExpr("doc_id AS class_id", "row.doc_id AS least"), ["class_id"])
+        return named.selectExpr("own AS doc_id", "least AS class_id", "n_links")
+
+    def deduplicate(self, docs: DataFrame) -> DataFrame:
+        """Of each of the :meth:`classes`, one row with the least id, unchanged."""
+        if has_unique_ids(docs):
+            return without_ids(docs, self._classes(docs).where("doc_id != class_id"))
+        return self.deduplicate(_numbered(docs)).select("row.*")
+
+    def _classes(self, docs: DataFrame) -> DataFrame:
+        """The classes of rows that all have an id of their own."""
         with Scratch(docs.sparkSession) as scratch:
             signature = per_text(self._sign, "digest binary, weight bigint, labels binary, depth int")
-            unique = one_row_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"))
+            unique = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
             signed = scratch.store(unique.select("doc_id", signature.alias("own")).select("doc_id", "own.*"))
             least = (F.min(name).alias(name) for name in ("doc_id", "weight"))
             originals = scratch.store(signed.groupBy("digest").agg(*least, F.count("*").alias("copies")))
@@ -84,8 +109,8 @@ class JaccardJoin:
             members = scratch.store(_leaders(nodes, scratch).join(originals, "doc_id").join(unique, "doc_id"))
             seats = self._seats(members, scratch)
             findings = scratch.store(self._verified(self._visits(seats, nodes, scratch), members))
-            in_cores = seats.where("cell.core").selectExpr("doc_id", "cell.least_id AS partner", "cell_mates AS links")
-            findings = findings.union(in_cores)
+            in_cores = seats.where(F.col("cell.kind") == CORE)
+            findings = findings.union(in_cores.selectExpr("doc_id", "cell.least_id AS partner", "cell_mates AS links"))
 
             roots = connected_components(findings.select("doc_id", "partner"), scratch).toDF("doc_id", "root")
             links = findings.groupBy("doc_id").agg(F.sum("links").alias("links"))
@@ -95,18 +120,6 @@ class JaccardJoin:
             )
             return store(signed.join(scratch.store(by_digest), "digest").select("doc_id", "class_id", "n_links"))
 
-    def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """The row with the least id of each class, unchanged; null is the greatest id.
-
-        Where ids are missing or repeated, the rows are numbered first, so that each is judged by its own text.
-        """
-        if has_unique_ids(docs):
-            return without_ids(docs, self.classes(docs).where("doc_id != class_id"))
-        rows = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place"))
-        ordered = rows.orderBy(F.asc_nulls_last("row.doc_id"), F.xxhash64(F.to_json("row")), "place")
-        numbered = store(ordered.select(F.monotonically_increasing_id().alias("doc_id"), "row"))
-        return self.deduplicate(numbered.select("*", "row.text")).select("row.*")
-
     def _sign(self, texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, self.width)
         labels, depths = self.forest.sign(sets)
@@ -115,12 +128,12 @@ class JaccardJoin:
 
     def _seats(self, members: DataFrame, scratch: Scratch) -> DataFrame:
         """Each member's ``cell``, which sorts by weight, and the number of documents of its ``cell_mates``."""
-        cores = self._cores(members, scratch)
-        placed = scratch.store(members.drop("text", "digest").join(cores, "doc_id", "left").fillna(False))
+        kinds = self._kinds(members, scratch)
+        placed = scratch.store(members.drop("text", "digest").join(kinds, "doc_id", "left").fillna({"kind": MIXED}))
         sums = F.sum("weight").alias("total"), F.sum("copies").alias("docs"), F.min("doc_id").alias("least_id")
-        cells = scratch.store(placed.groupBy("leader", "core").agg(*sums))
-        seats = placed.join(cells.withColumn("blocks", self._blocks(cells)), ["leader", "core"])
-        cell = "struct(total, leader, core, blocks, least_id) AS cell"
+        cells = scratch.store(placed.groupBy("leader", "kind").agg(*sums))
+        seats = placed.join(cells.withColumn("blocks", self._blocks(cells)), ["leader", "kind"])
+        cell = "struct(total, leader, kind, blocks, least_id) AS cell"
         return scratch.store(seats.selectExpr("doc_id", "weight", cell, "docs - copies AS cell_mates"))
 
     def _blocks(self, cells: DataFrame) -> Column:
@@ -130,31 +143,42 @@ class JaccardJoin:
         worthwhile = F.least(by_share, F.floor(F.col("total") / _VISITOR_WEIGHT))
         return F.greatest(F.ceil(F.col("total") / self.block_weight), worthwhile)
 
-    def _cores(self, members: DataFrame, scratch: Scratch) -> DataFrame:
-        """Whether each member of a crowded cell belongs to its ``core``."""
+    def _kinds(self, members: DataFrame, scratch: Scratch) -> DataFrame:
+        """The ``kind`` of those members of crowded cells that belong to a core or are loners."""
+        threshold = self.forest.threshold
 
         def consensus(voters: pa.Table) -> pa.Table:
             sets = shingle_sets(voters["text"].combine_chunks(), self.width)
             shingles, votes = np.unique(np.concatenate(sets), return_counts=True)
-            return pa.table({"leader": voters["leader"][:1], "consensus": [shingles[2 * votes > len(sets)].tobytes()]})
+            return pa.table({"leader": voters["leader"][:1], "consensus": [shingles[2 * votes > len(sets)].view("i8")]})
 
-        def is_close(own: np.ndarray, agreed: pa.Scalar) -> bool:
-            centre = np.frombuffer(agreed.as_py(), np.uint64)
-            shared = len(np.intersect1d(own, centre, assume_unique=True))
-            return reaches(shared, len(own) + len(centre), (1 + self.forest.threshold) / 2)
+        def deviation(own: np.ndarray, agreed: pa.ListScalar) -> tuple[bool, int, np.ndarray | None]:
+            """Whether a text is close, how many shingles of its own would make it a loner, and those that may be."""
+            extra = np.setdiff1d(own.view("i8"), agreed.values.to_numpy(), assume_unique=True)
+            close = reaches(len(own) - len(extra), len(own) + len(agreed), (1 + threshold) / 2)
+            needed = math.floor(len(own) * (1 - threshold) / (1 + threshold) + 1e-6) + 1
+            return close, needed, None if close or len(extra) < needed else extra
 
-        @F.arrow_udf("boolean")
-        def are_close(texts: pa.Array, agreed: pa.Array) -> pa.Array:
+        @F.arrow_udf(_DEVIATION)
+        def deviations(texts: pa.Array, agreed: pa.Array) -> pa.Array:
             sets = chain.from_iterable(shingle_sets(texts[rows], self.width) for rows in block_slices(texts))
-            return pa.array(map(is_close, sets, agreed), pa.bool_())
-
-        crowded = members.groupBy("leader").sum("weight").where(F.col("sum(weight)") > self.block_weight)
-        turn = F.row_number().over(Window.partitionBy("leader").orderBy(F.xxhash64("doc_id")))
-        # Spark applies this limit inside each task first, so a huge cell is never gathered in one.
-        first_few = members.withColumn("turn", turn).where(F.col("turn") <= CONSENSUS_TEXTS)
-        voters = first_few.join(crowded, "leader", "left_semi").select("leader", "text")
-        agreed = scratch.store(voters.groupBy("leader").applyInArrow(consensus, "leader bigint, consensus binary"))
-        return members.join(agreed, "leader").select("doc_id", are_close("text", "consensus").alias("core"))
+            close, needed, extra = zip(*map(deviation, sets, agreed))
+            return struct_of(close=close, needed=needed, extra=pa.array(extra, pa.list_(pa.int64())))
+
+        sizes = members.groupBy("leader").agg(F.sum("weight").alias("total"), F.count("*").alias("texts"))
+        crowds = members.join(scratch.store(sizes.where(F.col("total") > self.block_weight)), "leader")
+        voters = crowds.where(F.expr("pmod(xxhash64(doc_id), texts)") < CONSENSUS_TEXTS).select("leader", "text")
+        agreed = scratch.store(voters.groupBy("leader").applyInArrow(consensus, "leader long, consensus array<long>"))
+        judged = members.join(agreed, "leader").select("doc_id", deviations("text", "consensus").alias("own"))
+        judged = scratch.store(judged.select("doc_id", "own.*"))
+
+        # A shingle of any consensus may be in texts that don't list it, so it is nobody's own.
+        common = agreed.selectExpr("NULL", "explode(consensus)")
+        holders = judged.selectExpr("doc_id", "explode(extra) AS shingle").union(common)
+        alone = holders.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+        owned = alone.where("holders = 1").dropna().groupBy("doc_id").count()
+        kind = f"CASE WHEN close THEN {CORE} WHEN count >= needed THEN {LONERS} END AS kind"
+        return judged.drop("extra").join(owned, "doc_id", "left").selectExpr("doc_id", kind)
 
     def _visits(self, seats: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
         """Every ``block`` and ``lane`` that a member goes to, at home or as a ``guest``.
@@ -163,25 +187,24 @@ class JaccardJoin:
         """
         entries = nodes.join(seats.select("doc_id", "weight", "cell"), "doc_id")
         hosts = scratch.store(entries.selectExpr("node", "cell AS host").distinct())
-        invited = entries.join(hosts, "node").where("host > cell").selectExpr("doc_id", "weight", "host AS cell")
-        abroad = scratch.store(invited.distinct())
+        invited = entries.join(hosts, "node").where(f"host > cell AND least(host.kind, cell.kind) != {LONERS}")
+        abroad = scratch.store(invited.selectExpr("doc_id", "weight", "host AS cell").distinct())
         lanes = scratch.store(abroad.groupBy("cell").agg(F.ceil(F.sum("weight") / self.block_weight).alias("lanes")))
         homes = seats.selectExpr("doc_id", "cell", "pmod(xxhash64(doc_id), cell.blocks) AS home")
-        residents = homes.join(lanes, "cell", "left").selectExpr(
-            "doc_id", "cell", "home AS block", "explode(sequence(if(cell.core, 0, -home), nvl(lanes, 1) - 1)) AS lane"
-        )
-        neighbours = homes.where("NOT cell.core AND home + 1 < cell.blocks").selectExpr(
+        every_lane = f"explode(sequence(if(cell.kind = {MIXED}, -home, 0), nvl(lanes, 1) - 1)) AS lane"
+        residents = homes.join(lanes, "cell", "left").selectExpr("doc_id", "cell", "home AS block", every_lane)
+        neighbours = homes.where(f"cell.kind = {MIXED} AND home + 1 < cell.blocks").selectExpr(
             "doc_id", "cell", "explode(sequence(home + 1, cell.blocks - 1)) AS block", "-1 - home AS lane"
         )
         strangers = abroad.join(lanes, "cell").selectExpr(
             "doc_id", "cell", "explode(sequence(0, cell.blocks - 1)) AS block", "pmod(xxhash64(doc_id), lanes) AS lane"
         )
         visits = residents.selectExpr("*", "false AS guest").union(neighbours.union(strangers).selectExpr("*", "true"))
-        return visits.select("doc_id", "cell.leader", "cell.core", "cell.blocks", "block", "lane", "guest")
+        return visits.select("doc_id", "cell.leader", "cell.kind", "cell.blocks", "block", "lane", "guest")
 
     def _verified(self, visits: DataFrame, members: DataFrame) -> DataFrame:
         """Per visit with links: ``doc_id``, a ``partner`` in its class, and the number of documents it ``links`` to."""
-        meeting = ["leader", "core", "block", "lane"]
+        meeting = ["leader", "kind", "block", "lane"]
 
         def arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[_Arrival]:
             for batch in batches:
@@ -197,12 +220,19 @@ class JaccardJoin:
 
         travelling = members.select("doc_id", "copies", "text").join(visits, "doc_id")
         # The meetings of one cell go to consecutive tasks, which spreads them more evenly than hashing would.
-        task = F.pmod(F.hash("leader", "core") + F.expr("lane * blocks + block"), _tasks(visits)).cast("int")
+        task = F.pmod(F.hash("leader", "kind") + F.expr("lane * blocks + block"), _tasks(visits)).cast("int")
         ordered = travelling.repartitionById(_tasks(visits), task).sortWithinPartitions(*meeting, "guest", "doc_id")
         fields = ordered.select(*_Arrival._fields[:-1], "text")
         return fields.mapInArrow(verify, "doc_id bigint, partner bigint, links bigint")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Every ``row`` with its ``text`` and a new ``doc_id`` of its own, which keeps the order of the old ones."""
+    rows = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place"))
+    ordered = rows.orderBy(F.asc_nulls_last("row.doc_id"), F.xxhash64(F.to_json("row")), "place")
+    return store(ordered.select(F.monotonically_increasing_id().alias("doc_id"), "row")).select("*", "row.text")
+
+
 def _leaders(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``leader`` of each text that shares a node."""
     shared = nodes.groupBy("node").agg(F.min("doc_id").alias("leader"), F.count("*").alias("texts")).where("texts > 1")
@@ -221,7 +251,7 @@ def _verify_block(arrivals: Iterator[_Arrival], threshold: float) -> Iterator[tu
     ids, copies = (np.array([getattr(own, name) for own in residents]) for name in ("doc_id", "copies"))
     roots, links = ids.copy(), np.zeros(len(residents), np.int64)
 
-    visitors = guests if residents[0].core or residents[0].lane else chain(residents, guests)
+    visitors = guests if residents[0].kind != MIXED or residents[0].lane else chain(residents, guests)
     for some in gathered(visitors, lambda visitor: _weight(visitor.shingles), _VISITOR_WEIGHT):
         for visitor, linked in zip(some, index.links([visitor.shingles for visitor in some], threshold)):
             if not linked.any():

@@ -73,19 +73,6 @@ def has_unique_ids(docs: DataFrame) -> bool:
     return docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty()
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """The documents that have an id, each once. Of rows that share an id, the one with the greatest text stays.
-
-    The ids are checked first, so that texts aren't shuffled when no id is repeated.
-    """
-    known = docs.where(F.col("doc_id").isNotNull())
-    if has_unique_ids(known):
-        return known
-    rows = known.select(F.struct("*").alias("row"))
-    greatest = F.max_by("row", F.struct("row.text", F.xxhash64(F.to_json("row"))))
-    return rows.groupBy("row.doc_id").agg(greatest.alias("row")).select("row.*")
-
-
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` isn't in ``ids``; null matches null."""
     unwanted = store(ids.select("doc_id"))

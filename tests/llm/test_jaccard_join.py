@@ -9,7 +9,7 @@ from oddsmith.llm.components import connected_components
 from oddsmith.llm.jaccard_join import MIN_WEIGHT, JaccardJoin
 from oddsmith.llm.lsh_forest import LshForest
 from oddsmith.llm.tables import Scratch
-from tests.helpers import rows_of
+from tests.helpers import assert_same_rows, rows_of
 from tests.llm.prose import words_of
 
 
@@ -30,6 +30,10 @@ def test_classes_and_link_counts_equal_brute_force_across_many_small_blocks(corp
     texts = [writer.edited(template, no % 9) for no in range(120)]
     texts += [f"{passage} {writer.text(writer.random.randint(5, 60))}" for _ in range(60)]
     texts += [" ".join(long_run[start : start + 200]) for start in range(0, 200, 20)]
+    # Pages from one template, which are similar to the bare template and to a twin but not to each other.
+    frame = writer.text(200)
+    pages = [f"{frame} {writer.text(22 + no % 30)}" for no in range(70)]
+    texts += [*pages, frame, writer.edited(pages[29], 1)]
     at_threshold = writer.words(55)
     texts += [" ".join(at_threshold[:size]) for size in (44, 54, 55)]
     texts += [None, "", "\n", "Two words", "two  WORDS", "two words more", *(writer.text(80) for _ in range(40))]
@@ -37,6 +41,20 @@ def test_classes_and_link_counts_equal_brute_force_across_many_small_blocks(corp
     assert rows_of(JaccardJoin(block_weight=16 * MIN_WEIGHT).classes(corpus(texts))) == all_pairs(texts)
 
 
+def test_pages_from_one_template_travel_a_few_times_each_however_many_they_are(corpus, writer, monkeypatch):
+    frame, journeys = writer.text(200), []
+
+    def count_and_verify(join, visits, members, verify=JaccardJoin._verified):
+        journeys.append(visits.count())
+        return verify(join, visits, members)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", count_and_verify)
+    pages = corpus([f"{frame} {writer.text(45)}" for _ in range(1_600)])
+    assert JaccardJoin(block_weight=16 * MIN_WEIGHT).classes(pages).where("n_links > 0").isEmpty()
+    # Block against block, each page would travel about a hundred times.
+    assert journeys[0] < 5 * 1_600
+
+
 @pytest.mark.parametrize("dropped, added", [(0, 45), (20, 20)])
 def test_prefixes_are_shortened_just_far_enough_for_the_recall(dropped, added):
     forest = LshForest(recall=0.9, trees=8, height=12)
@@ -67,3 +85,9 @@ def test_one_row_of_each_class_stays_among_odd_rows(odd_docs):
     rows = rows_of(kept)
     assert kept.dtypes == odd_docs.dtypes and set(rows) <= set(rows_of(odd_docs))
     assert [row[0] for row in rows] == [None, 1, 5, 6, 7, 8, 8]
+
+
+def test_every_odd_row_has_a_class_and_no_rows_have_none(odd_docs):
+    alone, blank = [(own, own, 0) for own in (None, 5, 6, 8, 8)], [(own, 1, 2) for own in (1, 2, 3)]
+    assert_same_rows(JaccardJoin().classes(odd_docs).collect(), [*alone, *blank, (7, 7, 1), (7, 7, 1)])
+    assert JaccardJoin().classes(odd_docs.limit(0)).isEmpty()
