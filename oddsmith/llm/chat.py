@@ -71,7 +71,7 @@ def prefix_examples(
     Null roles and texts are empty, and a null ``conv_id`` is one conversation. Rows are ordered by turn,
     null last, then by role and text. Repeated rows are repeated turns, and no rows give no examples.
     There is one shuffle, and the prefixes are cut after it. A conversation must fit into one string,
-    as its last example must.
+    as its last example must. Other columns are ignored, whatever their names.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     written = turns.select("conv_id", "turn", role, text).withColumns(

@@ -104,7 +104,8 @@ def find_credentials(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS,
 
     Null and empty texts have no spans. Every text is read, also under a null or shared id, and a repeated
     row is reported once. The join goes by stretches of ``reach`` code points, so its work grows in
-    proportion to the parts even where one text is full of them.
+    proportion to the parts even where one text is full of them. An empty table has no spans, and other
+    columns may have any names.
     """
     parts = store(_proposed_parts(docs, detectors).distinct())
 

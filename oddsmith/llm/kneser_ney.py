@@ -106,7 +106,8 @@ class KneserNey:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
         ``score`` is the log10 probability of the whole text. ``base_score`` is that under add-one
-        unigram counts, as a yardstick. All tokens that training didn't see are one unknown token.
+        unigram counts, as a yardstick. All tokens that training didn't see are one unknown token. An empty
+        table gives an empty result, and other columns may have any names.
         """
         result_type = "n_tokens bigint, n_known bigint, base_score double, score double"
         scored = docs.select("doc_id", per_text(self._score, result_type, _TEXT_BYTES).alias("own"))

@@ -68,7 +68,7 @@ class CoTraining:
 
     Other label values, contradicting labels and labels of unknown documents are ignored. Without any
     labels all scores are 0.5, and all documents are kept. Null is a field value like any other, and
-    every row gets a score, whatever its id.
+    every row gets a score, whatever its id. An empty table gives no scores, and other columns may have any names.
     """
 
     fields: Sequence[str] = ("lang", "source")

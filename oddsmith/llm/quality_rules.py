@@ -44,7 +44,8 @@ class QualityRules:
     Null is a group value like any other. Copies count once in an estimate, so that they can't pull it to
     themselves, but every row gets its own verdict, whatever its id. A group with fewer than ``min_group``
     different documents is judged with the last column of ``by`` left out, and so on up to the whole
-    corpus. If even that is too small, distances are null and only the fixed rules apply.
+    corpus. If even that is too small, distances are null and only the fixed rules apply. An empty table
+    gives an empty result, and other columns may have any names.
     """
 
     by: Sequence[str] = ("lang", "source")

@@ -101,7 +101,8 @@ def judge_urls(
     ``bare_hosts`` also strips a login, a port and a final dot. Host and path are empty for a null URL
     and for one without ``://``. A rule fits its host and all subdomains if the path starts with its own.
     The longest wins, then the one with the longer host, then block over allow. Where none fits, the rule
-    is null and the verdict is ``default``.
+    is null and the verdict is ``default``. A repeated row is judged each time, an empty table gives an empty
+    result, and other columns may have any names.
 
     A rule's null path fits every path, and rules without a host or a verdict are ignored. A list too
     large for one trie of ``max_trie_bytes`` is applied in several passes, with the same result.

@@ -1,9 +1,9 @@
-"""Co-training by held-out accuracy."""
+"""Co-training by held-out accuracy, and against the same steps on dense matrices."""
 
 import numpy as np
 import pytest
 
-from oddsmith.llm.quality_classifier import CoTraining
+from oddsmith.llm.quality_classifier import BUCKETS, FIRST_WORD_BUCKET, VIEWS, CoTraining
 from oddsmith.llm.sparse_logistic import SparseRows, fit_logistic, sigmoid
 from oddsmith.llm.tables import store
 from tests.helpers import rows_of
@@ -42,6 +42,43 @@ def test_metadata_teaches_the_content_view_junk_that_no_label_shows(table, write
     assert together[50:, 1].max() < 0.5 < alone[50:, 1].min()
 
 
+def dense_margins(x, rows, targets, penalty=1.0):
+    """The margins of all of ``x`` under a logistic regression on some rows, by Newton's method in their span."""
+    kernel, mix = x[rows] @ x[rows].T, np.zeros(len(rows))
+    for _ in range(30):
+        p = sigmoid(kernel @ mix)
+        mix -= np.linalg.solve((p - p * p)[:, None] * kernel + penalty * np.eye(len(rows)), p - targets + penalty * mix)
+    return x @ (mix @ x[rows])
+
+
+def test_scores_are_those_of_co_training_on_dense_matrices(table, writer):
+    good = np.arange(160) % 2
+    looks = [own != (writer.random.random() < 0.15) for own in (*good, *good)]
+    texts = [writer.text(60) if looks[no] else writer.junk(0, 60) for no in range(160)]
+    docs = table(DOCUMENTS, [(no, texts[no], "en", "news" if looks[160 + no] else "farm") for no in range(160)])
+    learner, labels = CoTraining(rounds=2, confidence=0.6), table(LABELS, zip(range(120), good))
+    features = store(learner.features(docs))
+    views = np.zeros((2, 160, BUCKETS))
+    for no, *both in features.select("doc_id", *VIEWS).collect():
+        for x, buckets in zip(views, map(np.array, both)):
+            np.add.at(x[no], buckets, np.where(buckets < FIRST_WORD_BUCKET, 1, len(buckets) ** -0.5))
+    mixed = np.array(rows_of(labels.selectExpr("hash(doc_id)", "doc_id")))[:, 1]
+    calibration, training = mixed[3::4], np.delete(mixed, slice(3, None, 4))
+    goods, bads = good[calibration].sum(), (1 - good[calibration]).sum()
+
+    def log_odds(x, teacher):
+        taught = 120 + np.flatnonzero(sigmoid(np.abs(teacher[120:])) >= 0.6)
+        margins = dense_margins(x, [*training, *taught], np.append(good[training], teacher[taught] > 0))
+        softened = np.where(good[calibration], (goods + 1) / (goods + 2), 1 / (bads + 2))
+        return dense_margins(np.column_stack([margins, np.ones(160)]), calibration, softened, 1e-6)
+
+    odds = np.zeros((2, 160))
+    for _ in range(1 + learner.rounds):
+        odds = np.array([log_odds(x, teacher) for x, teacher in zip(views, odds[::-1])])
+    scores = [score for _, score in rows_of(learner.fit(features, labels).score(features), "doc_id", "score")]
+    assert scores == pytest.approx(sigmoid(odds.sum(axis=0) - np.log((goods + 1) / (bads + 1))), abs=0.02)
+
+
 def test_each_view_hands_the_other_only_its_surest_documents(table):
     odds = table("doc_id bigint, content double, metadata double", [(1, 9.0, 0.0), (2, 5.0, 2.0), (3, -1.0, -3.0)])
     assert rows_of(CoTraining().pseudo_labels(odds, 1)) == [(1, 1, "metadata"), (3, 0, "content")]

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -58,6 +59,15 @@ def test_estimate_ignores_a_cluster_that_masks_itself_from_the_plain_covariance(
     assert set(fits) == {1, 2} and fits[2].whitening == pytest.approx([100, 0, 0, 100])
 
 
+def test_estimates_rest_on_the_subset_with_the_least_determinant_of_all(table):
+    random = np.random.default_rng(2)
+    clouds = [np.vstack([random.normal(0, 1, (9, 2)), random.normal(0, 4, (3, 2)) + [9, -9]]) for _ in range(8)]
+    rows = table("population bigint, x array<double>", [(no, x) for no, own in enumerate(clouds) for x in own.tolist()])
+    for cloud, fit in zip(clouds, sorted(fit_robust(rows, [0.01] * 2, min_points=12).collect()), strict=True):
+        best = min(map(np.array, combinations(cloud, 9)), key=lambda subset: np.linalg.det(np.cov(subset.T)))
+        assert fit.center == pytest.approx(best.mean(axis=0))
+
+
 def test_documents_are_judged_by_their_own_group_or_the_next_larger_one(table, writer):
     def marked_up():
         return writer.junk(0, writer.random.randint(80, 300))
