@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.operators.cleaning import first_per_key
 from oddsmith.operators.frames import local_table
-from oddsmith.session import cached
+from oddsmith.session import cached, cut_lineage
 from oddsmith.sources.runs import matching_paths
 
 
@@ -68,4 +68,5 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Store those of ``rows``, each with its ``period``, that are new versions."""
-        self.versions.insert(rows)
+        # A stateful stream's batch must be computed exactly once, and Spark can't cache its plan.
+        self.versions.insert(cut_lineage(rows))
