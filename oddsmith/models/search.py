@@ -35,11 +35,6 @@ class Trial(NamedTuple):
 Learner = Callable[[RowBlocks, Sequence[Trial]], list[Model]]
 
 
-def row_weights(block: Block, held_out: int | None, bad_weight: float) -> np.ndarray:
-    """0 for the held-out fold, else ``bad_weight`` for bad rows and 1 for the others."""
-    return (block.fold != held_out) * np.where(block.y == 1, float(bad_weight), 1.0)
-
-
 def grid(**axes: Iterable) -> list[Settings]:
     """Every combination of the given values; the last axis changes fastest."""
     return [dict(zip(axes, values)) for values in product(*axes.values())]
