@@ -3,6 +3,8 @@
 import re
 from pathlib import Path
 
+import pytest
+
 from oddsmith.cli import JOBS
 
 ROOT = Path(__file__).parents[1]
@@ -12,9 +14,9 @@ def test_every_job_is_listed():
     assert re.findall(r"^\| `(\w+)`", (ROOT / "docs" / "jobs.md").read_text("utf-8"), re.MULTILINE) == list(JOBS)
 
 
-def test_operator_example(spark):
-    readme = (ROOT / "README.md").read_text("utf-8")
-    (example,) = (code for code in re.findall(r"```python\n(.*?)```", readme, re.DOTALL) if "split_rows" in code)
+@pytest.fixture
+def run_example(spark):
+    """Run the README's example that mentions a name on made-up loans, and give the names that it defines."""
     loans = spark.range(3_000).selectExpr(
         "id",
         "pmod(hash(id, 1), 90000) AS income",
@@ -22,6 +24,21 @@ def test_operator_example(spark):
         "concat('r', id % 9) AS region",
         "int(pmod(hash(id, 3), 100000) > 2 * income) AS is_bad",
     )
-    names = {"loans": loans}
-    exec(example, names)
-    assert names["power"].first().auc > 0.85
+
+    def run(mentioned: str) -> dict:
+        readme, names = (ROOT / "README.md").read_text("utf-8"), {"loans": loans}
+        (example,) = (code for code in re.findall(r"```python\n(.*?)```", readme, re.DOTALL) if mentioned in code)
+        exec(example, names)
+        return names
+
+    return run
+
+
+def test_operator_example(run_example):
+    assert run_example("split_rows")["power"].first().auc > 0.85
+
+
+def test_recipe_example(run_example):
+    names = run_example("scorecard_pipeline")
+    assert {row.feature for row in names["card"].collect()} == {"income"}
+    assert {row.feature for row in names["removed"].collect()} == {"age", "region"}
