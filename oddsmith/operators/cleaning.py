@@ -31,7 +31,8 @@ def label_outcomes(
     """Replace ``status`` with ``is_bad``. Rows that are neither good nor bad go, or stay with a null label."""
     column = F.col(sql.quote(status))
     rows = df if keep_others else df.where(column.isin(*good, *bad))
-    return rows.withColumn("is_bad", F.when(column.isin(*bad), BAD).when(column.isin(*good), GOOD)).drop(status)
+    labelled = rows.withColumn("is_bad", F.when(column.isin(*bad), BAD).when(column.isin(*good), GOOD))
+    return labelled if status == "is_bad" else labelled.drop(status)
 
 
 def require_columns(df: DataFrame, columns: Sequence[str]) -> None:
