@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.operators.cleaning import first_per_key
 from oddsmith.operators.frames import local_table
-from oddsmith.session import cached, cut_lineage
+from oddsmith.session import cut_lineage
 from oddsmith.sources.runs import matching_paths
 
 
@@ -38,16 +38,17 @@ class InsertOnceTable:
 
     def insert(self, batch: DataFrame) -> list:
         """Append the rows whose keys are new, and return the periods that the batch touches."""
-        with cached(batch):
-            spans = batch.groupBy("period").agg(F.min(self.order), F.max(self.order))
-            periods, lows, highs = spans.toArrow().to_pydict().values()
-            if periods:
-                known = self.read(periods).where(F.col(self.order).between(min(lows), max(highs)))
-                new = batch.distinct().join(known.select(*self.keys), list(self.keys), "left_anti")
-                # Ranges give each task few periods to write, and a busy period several tasks.
-                order = dict.fromkeys(["period", self.order, *self.keys])
-                ranged = new.repartitionByRange(*order).sortWithinPartitions(*order)
-                ranged.write.mode("append").partitionBy("period").parquet(self.path)
+        # A stateful stream's batch must be computed exactly once, also if an executor is lost.
+        batch = cut_lineage(batch)
+        spans = batch.groupBy("period").agg(F.min(self.order), F.max(self.order))
+        periods, lows, highs = spans.toArrow().to_pydict().values()
+        if periods:
+            known = self.read(periods).where(F.col(self.order).between(min(lows), max(highs)))
+            new = batch.distinct().join(known.select(*self.keys), list(self.keys), "left_anti")
+            # Ranges give each task few periods to write, and a busy period several tasks.
+            order = dict.fromkeys(["period", self.order, *self.keys])
+            ranged = new.repartitionByRange(*order).sortWithinPartitions(*order)
+            ranged.write.mode("append").partitionBy("period").parquet(self.path)
         return periods
 
 
@@ -68,5 +69,4 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Store those of ``rows``, each with its ``period``, that are new versions."""
-        # A stateful stream's batch must be computed exactly once, and Spark can't cache its plan.
-        self.versions.insert(cut_lineage(rows))
+        self.versions.insert(rows)
