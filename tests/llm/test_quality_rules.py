@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from oddsmith.llm import quality_rules
 from oddsmith.llm.quality_rules import QualityRules
 from oddsmith.llm.robust_covariance import chi_square_cdf, chi_square_quantile, fit_robust
 from oddsmith.llm.text_statistics import text_statistics
@@ -87,6 +88,34 @@ def test_documents_are_judged_by_their_own_group_or_the_next_larger_one(table, w
     assert all(math.isfinite(row[3]) for row in verdicts)
 
 
+def plain_distances(x, floors):
+    """Squared distances from the best estimate that concentration steps reach from fifty random starts."""
+    (rows, dimensions), random, found = x.shape, np.random.default_rng(0), []
+    consistency = 0.75 / chi_square_cdf(chi_square_quantile(0.75, dimensions), dimensions + 2)
+    for _ in range(50):
+        subset = random.choice(x, dimensions + 1, replace=False)
+        for _ in range(20):
+            covariance = consistency * np.cov(subset.T, bias=True) + np.diag(np.square(floors))
+            centred = x - subset.mean(axis=0)
+            distances = (centred @ np.linalg.inv(covariance) * centred).sum(axis=1)
+            subset = x[distances.argsort()[: math.ceil(0.75 * rows)]]
+        found.append((np.linalg.slogdet(covariance)[1], distances))
+    return min(found, key=lambda own: own[0])[1]
+
+
+def test_verdicts_equal_those_of_a_plain_search_from_many_starts(corpus, writer):
+    def partly_spoilt(no):
+        return writer.text(200 - 4 * no) + " " + writer.junk(no, 4 * no + 2)
+
+    docs = corpus([writer.text(writer.random.randint(60, 400)) for _ in range(200)] + [*map(partly_spoilt, range(40))])
+    coordinates, floors = zip(*quality_rules._coordinates())
+    measured = docs.select("doc_id", text_statistics().alias("own")).select("doc_id", "own.*")
+    expected = plain_distances(np.array(rows_of(measured.select("doc_id", *coordinates)))[:, 1:], floors)
+    _, kept, distances = zip(*rows_of(QualityRules().judge(docs), "doc_id", "kept", "distance"))
+    assert distances == pytest.approx(expected, rel=0.05, abs=0.1)
+    assert list(kept) == list(expected <= chi_square_quantile(0.9999, len(floors))) and 200 < sum(kept) < 230
+
+
 def test_odd_rows_face_only_the_fixed_rules_and_come_out_unchanged(odd_docs):
     kept = QualityRules().filter(odd_docs)
     assert kept.dtypes == odd_docs.dtypes
