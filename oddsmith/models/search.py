@@ -91,6 +91,10 @@ class _Scoreboard:
             self.entries += zip(new, scores.reshape(len(new), -1).mean(axis=1).tolist())
         return self
 
+    def fit_with_all_rows(self, candidates: Iterable[Settings]) -> None:
+        """Have a learner that keeps its fits make those of the folds and those on all rows in the same passes."""
+        self.learner(self.blocks, [Trial(settings, fold) for settings in candidates for fold in (*self.folds, None)])
+
     def leaders(self) -> list[Settings]:
         top = max(score for _, score in self.entries)
         return [settings for settings, score in self.entries if score == top]
@@ -103,6 +107,7 @@ def tune(
     metric: str = "f1",
     folds: int = TUNING_FOLDS,
     tie_break: str | None = None,
+    refit_alongside: bool = False,
 ) -> Tuned:
     """Choose settings by cross-validation on the blocks' folds, then refit them on all rows.
 
@@ -110,11 +115,17 @@ def tune(
     with a whole grid is an exhaustive search. ``metric`` is 'f1' (of the bad class), 'accuracy' or 'auc'.
     Ties go by the metric ``tie_break``, if there is one, and then to the earlier candidate. That matters
     where bad rows are rare, because every model that flags none has an F1 of 0.
+
+    ``refit_alongside`` suits a learner that keeps its fits, if the last stage needs only few of them. Its
+    candidates are then fitted on all rows in the passes of the folds, so the winner needs none of its own.
     """
     board, runoff = (_Scoreboard(blocks, learner, own, folds) for own in (metric, tie_break))
     best: Settings = {}
     for stage in stages:
-        tied = board.add({**best, **change} for change in stage).leaders()
+        field = [{**best, **change} for change in stage]
+        if refit_alongside and stage is stages[-1]:
+            board.fit_with_all_rows(field)
+        tied = board.add(field).leaders()
         best = max(tied, key=runoff.add(tied).score) if tie_break and len(tied) > 1 else tied[0]
     return Tuned(best, learner(blocks, [Trial(best)])[0], board.entries, metric)
 
@@ -154,8 +165,7 @@ def tune_by_halving(
                 del field[max(math.ceil(len(field) / 2), places) :]
         best = field[0]
     field = [{**settings, "trees": trees} for settings in field]
-    # The finalists' fits on all rows share these passes, so the winner's needs none of its own.
-    learner(blocks, [Trial(settings, fold) for settings in field for fold in (*board.folds, None)])
+    board.fit_with_all_rows(field)
     best = max(field, key=board.add(field).score)
     return Tuned(best, learner(blocks, [Trial(best)])[0], board.entries, metric)
 

@@ -140,7 +140,7 @@ def decision_tree_model(
     """One Gini tree, with its depth and class weight tuned by F1, and by AUC where that ties."""
     run, inputs = _start(spark, data_dir, "decision_tree_model", output_dir)
     with inputs.forest_learner(inputs.cut_points(max_cells)) as learner:
-        tuned = tune(inputs.training_blocks(), learner, [grid(**TREE_AXES)], tie_break="auc")
+        tuned = tune(inputs.training_blocks(), learner, [grid(**TREE_AXES)], tie_break="auc", refit_alongside=True)
     return _deliver_tuned(run, inputs, tuned)
 
 

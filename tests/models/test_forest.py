@@ -80,6 +80,15 @@ def test_a_forest_is_the_same_however_it_is_grown(spark, sample, monkeypatch):
     np.testing.assert_array_equal(in_steps.probability(sample.x), at_once.probability(sample.x))
 
 
+def test_refitting_alongside_the_folds_saves_passes_and_changes_nothing(sample, monkeypatch):
+    passes, add_level = [], ForestLearner._add_level
+    monkeypatch.setattr(ForestLearner, "_add_level", lambda own, names: (passes.append(own), add_level(own, names)))
+    stages, apart, together = [grid(depth=[1, 2], bad_weight=[1, 2])], learner_of(sample), learner_of(sample)
+    expected, tuned = tune(sample.blocks, apart, stages), tune(sample.blocks, together, stages, refit_alongside=True)
+    assert tuned.scores == expected.scores and passes.count(together) == 2 < passes.count(apart)
+    np.testing.assert_array_equal(tuned.model.probability(sample.x), expected.model.probability(sample.x))
+
+
 def test_a_split_survives_when_both_sides_are_mostly_good(spark):
     rows = spark.range(0, 20_000, 1, 4).selectExpr(
         "id", "1 AS fold", "id % 2 AS half", "hash(id) % 3 AS noise", "int(id div 2 % 100 < 1 + 11 * half) AS is_bad"
