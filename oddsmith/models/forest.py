@@ -68,6 +68,11 @@ class Forest:
         return (gains / gains.sum(axis=1, keepdims=True)).mean(axis=0)
 
 
+def sample_salt(seed: int, tree_no: int) -> int:
+    """What selects the bootstrap sample of one tree."""
+    return int(np.random.default_rng([seed, tree_no]).integers(2**63))
+
+
 def times_drawn(block: Block, salt: int) -> np.ndarray:
     """How often the bootstrap sample of one tree holds each row."""
     return _DRAWS.take((block.uniform(salt) * len(_DRAWS)).astype(np.intp))
@@ -192,8 +197,7 @@ class ForestLearner:
         """The salt of a random tree's sample, and which inputs each open leaf of one level may split on."""
         width = len(self.cuts.thresholds)
         ranks = np.random.default_rng([self.seed, tree_no, level + 1]).random((leaves, width)).argsort(axis=1)
-        salt = int(np.random.default_rng([self.seed, tree_no]).integers(2**63))
-        return salt, ranks < math.ceil(FOREST_INPUT_SHARE * width)
+        return sample_salt(self.seed, tree_no), ranks < math.ceil(FOREST_INPUT_SHARE * width)
 
     def _add_level(self, names: Sequence[tuple[_Grove, int]]) -> None:
         patches = self._patches(names)

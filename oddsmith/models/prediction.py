@@ -35,7 +35,8 @@ def with_predictions(
         x[:rows] = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
         incomplete = pa.array(np.isnan(x[:rows]).any(axis=1))
         outputs = predict(np.nan_to_num(x))
-        return pa.StructArray.from_arrays([_column(v[:rows]) for v in outputs.values()], list(outputs), mask=incomplete)
+        arrays = [as_arrow(values[:rows]) for values in outputs.values()]
+        return pa.StructArray.from_arrays(arrays, list(outputs), mask=incomplete)
 
     packed = df.withColumn("_outputs", apply_model(*(F.expr(f"double({sql.quote(name)})") for name in inputs)))
     return packed.select("*", "_outputs.*").drop("_outputs")
@@ -48,7 +49,8 @@ def with_mllib_probability(df: DataFrame, vector: Column, model: Transformer) ->
     return scored.select(*map(sql.quote, df.columns), vector_to_array("probability")[1].alias("p_bad"))
 
 
-def _column(values: np.ndarray) -> pa.Array:
+def as_arrow(values: np.ndarray) -> pa.Array:
+    """A vector as a column of numbers, or a matrix as one of arrays."""
     if values.ndim == 1:
         return pa.array(values)
     return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
