@@ -59,7 +59,7 @@ class RuleTable:
 
     def with_counts(self, labelled: DataFrame) -> DataFrame:
         """The table of rules with the ``good`` and ``bad`` rows that reach each node, from one scan."""
-        reached = self._evaluate(labelled, "_leaves", sql.array(self._trees(lambda node_no, _: node_no)))
+        reached = self.evaluate(labelled, "_leaves", sql.array(self.by_leaf(lambda _, node_no: node_no)))
         leaves = reached.selectExpr("is_bad", "posexplode(_leaves) AS (place, leaf)").groupBy("place", "leaf")
         way_up = "transform(sequence(0, length(bin(leaf)) - 1), up -> shiftright(leaf, up))"
         passed = leaves.agg(*map(F.expr, CLASS_COUNTS)).selectExpr("*", f"explode({way_up}) AS node_no")
@@ -70,29 +70,36 @@ class RuleTable:
 
     def with_total(self, df: DataFrame, name: str) -> DataFrame:
         """Add the sum of each row's leaf values, in a batch or a stream. Null and NaN are missing."""
-        return self._evaluate(df, name, sql.total(self._trees(lambda _, rule: rule.leaf_value)))
+        return self.evaluate(df, name, sql.total(self.by_leaf(lambda *leaf: self.rules[leaf].leaf_value)))
+
+    @property
+    def features(self) -> list[str]:
+        """The features that are split on, by name."""
+        return sorted({rule.feature for rule in self.rules.values()} - {None})
 
     @cached_property
     def _columns(self) -> dict[str, str]:
-        """The features that are split on, each with the name under which it is read as a number."""
-        features = sorted({rule.feature for rule in self.rules.values()} - {None})
-        return {feature: f"_number_{no}" for no, feature in enumerate(features)}
+        """The name under which each feature is read as a number."""
+        return {feature: f"_number_{no}" for no, feature in enumerate(self.features)}
 
-    def _trees(self, outcome: Callable[[int, Rule], float]) -> list[str]:
-        """For each tree, SQL for the ``outcome`` of the row's leaf."""
+    def by_leaf(self, outcome: Callable[[int, int], float]) -> list[str]:
+        """For each tree, SQL for the ``outcome`` of the row's leaf, which is given by its tree and node number."""
 
         def below(tree_no: int, node_no: int) -> str:
             rule = self.rules[tree_no, node_no]
             if rule.feature is None:
-                return sql.literal(outcome(node_no, rule))
+                return sql.literal(outcome(tree_no, node_no))
             left, right = below(tree_no, 2 * node_no), below(tree_no, 2 * node_no + 1)
+            if left == right:
+                return left
             # A missing value fails every comparison, so its side comes second.
             comparison, sides = (">", (right, left)) if rule.missing_left else ("<=", (left, right))
             return f"if({self._columns[rule.feature]} {comparison} {sql.literal(rule.threshold)}, {', '.join(sides)})"
 
         return [below(*root) for root in sorted(self.rules) if root[1] == 1]
 
-    def _evaluate(self, df: DataFrame, name: str, expression: str) -> DataFrame:
+    def evaluate(self, df: DataFrame, name: str, expression: str) -> DataFrame:
+        """Add a column from SQL that is built on :meth:`by_leaf`."""
         numbers = with_sql(df, {column: sql.as_number(df, feature) for feature, column in self._columns.items()})
         # A lambda keeps the projection out of whole-stage code generation, which would put all trees into
         # one method too long for the JVM. Ordinary code generation compiles them as many short methods.
