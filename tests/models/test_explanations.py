@@ -12,11 +12,11 @@ from oddsmith.models.search import Trial
 from tests.helpers import physical_plan, rows_of
 from tests.models.conftest import INPUTS
 
-COUNTED = "tree_no int, node_no int, feature string, threshold double, missing_left boolean, leaf_value double, good int"
+RULES = "tree_no int, node_no int, feature string, threshold double, missing_left boolean, leaf_value double"
 
 
 def explainer_of(table, rules):
-    return Explainer.from_table(table(COUNTED, rules).selectExpr("*", "0 AS bad"))
+    return Explainer.from_table(table(f"{RULES}, good int", rules).selectExpr("*", "0 AS bad"))
 
 
 def test_effects_are_the_changes_in_the_mean_value_of_the_rows_that_share_the_way(gappy):
