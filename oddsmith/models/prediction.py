@@ -20,11 +20,16 @@ VECTOR = "_inputs"
 
 
 def with_predictions(
-    df: DataFrame, inputs: Sequence[str], predict: Callable[[np.ndarray], Mapping[str, np.ndarray]], ddl: str
+    df: DataFrame,
+    inputs: Sequence[str],
+    predict: Callable[[np.ndarray], Mapping[str, np.ndarray]],
+    ddl: str,
+    takes_gaps: bool = False,
 ) -> DataFrame:
     """Add the columns that ``ddl`` declares and ``predict`` computes from a matrix of ``inputs``.
 
-    A two-dimensional result becomes an array column. All are null for a row with a missing input.
+    A two-dimensional result becomes an array column. All are null for a row with a missing input, unless
+    the model ``takes_gaps``, which it then gets as NaN.
     """
     ship_package(df.sparkSession)
 
@@ -33,8 +38,8 @@ def with_predictions(
         rows = len(columns[0])
         x = np.zeros((rows + -rows % BATCH_MULTIPLE, len(columns)))
         x[:rows] = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
-        incomplete = pa.array(np.isnan(x[:rows]).any(axis=1))
-        outputs = predict(np.nan_to_num(x))
+        incomplete = pa.array(np.isnan(x[:rows]).any(axis=1) & (not takes_gaps))
+        outputs = predict(x if takes_gaps else np.nan_to_num(x))
         arrays = [as_arrow(values[:rows]) for values in outputs.values()]
         return pa.StructArray.from_arrays(arrays, list(outputs), mask=incomplete)
 
