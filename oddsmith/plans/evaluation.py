@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.operators import metrics
+from oddsmith.operators.comparison import compare_aucs
 from oddsmith.operators.joins import join_lookup
 from oddsmith.operators.profiling import histogram
-from oddsmith.plans.inputs import labelled_applications
+from oddsmith.plans.inputs import CREDIT_MODEL, labelled_applications, saved_card
 from oddsmith.session import cut_lineage
 from oddsmith.sources.tables import read_table
 
@@ -42,10 +43,26 @@ def probability_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return histogram(reports, "p_bad", ["bureau", "is_bad"], buckets=100).drop("bucket_up")
 
 
+def compare_bureaus_with_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether each bureau ranks applications better than the lender's own card, by more than chance.
+
+    Both are judged on the same applications. Of a bureau's several estimates for one of them, only that
+    with the highest ``report_id`` counts, because repeats would make the evidence look stronger than it is.
+    """
+    latest = _estimates(spark, data_dir).groupBy("app_id", "bureau").agg(F.max_by("p_bad", "report_id").alias("p_bad"))
+    scored = saved_card(spark, data_dir, CREDIT_MODEL).score(labelled_applications(spark, data_dir))
+    card = cut_lineage(scored.selectExpr("app_id", "is_bad", "-score AS card_risk"))
+    compared = compare_aucs(latest.join(card, "app_id"), "p_bad", "card_risk", ["bureau"])
+    return compared.withColumnRenamed("rival_auc", "card_auc")
+
+
+def _estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "bureau_reports").where("p_bad IS NOT NULL AND NOT isnan(p_bad)")
+
+
 def _reports_with_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    reports = read_table(spark, data_dir, "bureau_reports").where("p_bad IS NOT NULL AND NOT isnan(p_bad)")
     outcomes = labelled_applications(spark, data_dir).select("app_id", "is_bad")
-    return join_lookup(reports, outcomes, ["app_id"]).select("bureau", "p_bad", "is_bad")
+    return join_lookup(_estimates(spark, data_dir), outcomes, ["app_id"]).select("bureau", "p_bad", "is_bad")
 
 
 def _ranking(spark: SparkSession, data_dir: str) -> metrics.Ranking:
