@@ -8,7 +8,7 @@ The trie is never walked. Every prefix of a conversation is named by a hash, and
 3. The prefixes of the sequences are grouped by name, and every figure of a node is a weighted sum.
 
 The sums are aggregated before the shuffle, so an opening that most conversations share is no hot spot,
-and the number of steps doesn't depend on the depth. No text is shuffled.
+and the number of steps doesn't depend on the depth. No text is shuffled until the nodes are asked for theirs.
 """
 
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.llm.tables import Scratch, store
-from oddsmith.llm.turns import joined_digests, numbered_turns
+from oddsmith.llm.turns import joined_digests, numbered_turns, plain_turns
 from oddsmith.operators.joins import join_lookup
 from oddsmith.operators.ordering import running_sums
 
@@ -68,6 +68,19 @@ class PrefixTrie:
             )
             return cls(store(_with_relatives(nodes, _savings(weighted, nodes))), ends.drop("weight"))
 
+    def with_turns(self, turns: DataFrame) -> DataFrame:
+        """The nodes with the ``role`` and ``text`` of their last turn, from the ``turns`` that the trie was made of.
+
+        With ``ends``, that is all conversations with each shared opening stored once: a conversation is the way
+        from the root to the node at which it ends. Only the root's role and text are null. A task sends each
+        distinct text once, and a text that a great many nodes share is dealt out over several tasks.
+        """
+        spoken = numbered_turns(turns).selectExpr("conv_id", "position AS depth", "said")
+        named = store(join_lookup(spoken, self.nodes, ["conv_id", "depth"]))
+        texts = plain_turns(turns).select("said", "role", "text").dropDuplicates(["said"])
+        below_root = join_lookup(named, texts, ["said"]).select(*self.nodes.columns, "role", "text")
+        return below_root.unionByName(self.nodes.where("depth = 0"), allowMissingColumns=True)
+
     def with_end_digests(self) -> DataFrame:
         """The nodes with ``ends_sha256``: the digest of the ids that end there, rising and joined by commas."""
         listed = F.array_join(F.col("conv_ids").cast("array<string>"), ",")

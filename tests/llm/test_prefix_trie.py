@@ -2,11 +2,14 @@
 
 import random
 
+import pytest
+
 from oddsmith.llm import prefix_trie
 from oddsmith.llm.prefix_trie import PrefixTrie
 from oddsmith.operators import joins
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.dialogues import CLASHING, ODD_TURNS, TURNS, by_conversation, digest, plain_trie
+from tests.llm.prose import words_of
 
 
 def assert_is_the_trie_of(trie, rows, ids=()):
@@ -45,4 +48,24 @@ def test_hot_long_and_turnless_conversations_across_partitions(table, many_parti
 def test_odd_rows_and_no_rows(table):
     turns = table(TURNS, ODD_TURNS).selectExpr("*", *(f"'mine' AS {name}" for name in CLASHING))
     assert_is_the_trie_of(PrefixTrie.of(turns), ODD_TURNS)
-    assert PrefixTrie.of(turns.limit(0)).with_end_digests().isEmpty()
+    empty = PrefixTrie.of(turns.limit(0))
+    assert empty.with_end_digests().isEmpty() and empty.with_turns(turns.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_every_conversation_reads_back_from_the_nodes_and_the_words_saved_are_gone(table, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    draw, lines = random.Random(1), [("user", "a b"), ("user", "c"), ("assistant", "a b")]
+    rows = ODD_TURNS + [(own, turn, *draw.choice(lines)) for own in range(10, 90) for turn in range(own % 5)]
+    turns = table(TURNS, rows).selectExpr("*", *(f"'mine' AS {name}" for name in CLASHING))
+    trie = PrefixTrie.of(turns)
+    nodes = {row.node: row for row in trie.with_turns(turns).collect()}
+
+    def way_to(node):
+        return [*way_to(nodes[node.parent]), (node.role, node.text)] if node.depth else []
+
+    read_back = {own: way_to(nodes[end.node]) for end in trie.ends.collect() for own in end.conv_ids}
+    said = {own: [turn[1:] for turn in spoken] for own, spoken in by_conversation(rows).items() if own is not None}
+    (root,) = (node for node in nodes.values() if node.text is None)
+    stored = sum(len(words_of(node.text)) for node in nodes.values())
+    assert read_back == said and stored + root.saved_tokens == sum(len(words_of(row[-1])) for row in rows)
