@@ -5,14 +5,18 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+from pyspark.sql import DataFrame
 
+from oddsmith.functions import sql
 from oddsmith.models.boosting import BoostedTrees, gradient_boosting, second_order_boosting
 from oddsmith.models.forest import ForestLearner
 from oddsmith.models.kernel import KernelModel, calibrate, fit_kernel_svm
-from oddsmith.models.linear import fit_logistic, tune_logistic
+from oddsmith.models.linear import LinearModel, fit_logistic, tune_logistic
+from oddsmith.models.rules import RuleTable
 from oddsmith.models.search import TUNING_FOLDS, Model, Trial, Tuned
-from oddsmith.models.trees import CutPoints
+from oddsmith.models.trees import NO_CUT, CutPoints
 from oddsmith.operators.blocks import Block, RowBlocks
+from oddsmith.operators.frames import with_sql
 from oddsmith.session import concurrently
 
 # The settings of the three members of a blend or a stack.
@@ -114,8 +118,22 @@ class LeafModel:
     trees: BoostedTrees
     top: Tuned
 
-    def predict(self, x: np.ndarray) -> dict[str, np.ndarray]:
-        return {"leaves": self.trees.leaf_numbers(x), "p_bad": self.top.model.probability(_with_leaves(self.trees, x))}
+    def score(self, df: DataFrame, inputs: Sequence[str]) -> DataFrame:
+        """Add the row's ``leaves`` and ``p_bad``, both null if an input is missing, without a Python worker.
+
+        No indicator is built: the number of the row's leaf picks that leaf's weight.
+        """
+        numbered = [(tree, np.cumsum(tree["cut"] == NO_CUT)) for tree, _ in self.trees.stages]
+        rules = RuleTable.of_boosted(BoostedTrees(self.trees.cuts, 0, numbered), inputs)
+        leaves = sql.array(rules.by_leaf(lambda *leaf: int(rules.rules[leaf].leaf_value)))
+        incomplete = " OR ".join(f"{sql.present(df, name)} IS NULL" for name in inputs)
+        placed = rules.evaluate(df, "leaves", f"if({incomplete}, NULL, {leaves})")
+
+        ends = np.cumsum([len(inputs), *(numbers[-1] for _, numbers in numbered)])
+        of_inputs, *of_trees = np.split(self.top.model.weights, ends[:-1])
+        picked = (f"element_at({sql.doubles(own)}, leaves[{place}])" for place, own in enumerate(of_trees))
+        margin = sql.total([LinearModel(of_inputs, self.top.model.intercept).margin_sql(inputs), *picked])
+        return with_sql(placed, {"p_bad": f"1 / (1 + exp(-{margin}))"})
 
 
 def fit_leaf_model(blocks: RowBlocks, cuts: CutPoints) -> LeafModel:

@@ -118,8 +118,7 @@ def leaf_feature_model(spark: SparkSession, data_dir: str, output_dir: str | Non
     inputs = binned_inputs(applications, fit_credit_bins(run, applications))
     with inputs.training_blocks() as blocks:
         model = ensembles.fit_leaf_model(blocks, inputs.cut_points())
-    scored = inputs.predict(model.predict, "leaves array<int>, p_bad double")
-    return deliver(run, scored, model, model.top, details=["leaves"])
+    return deliver(run, model.score(inputs.rows, inputs.names), model, model.top, details=["leaves"])
 
 
 def factorization_machine_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

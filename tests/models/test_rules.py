@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from oddsmith.models import boosting, trees
+from oddsmith.models import boosting, ensembles, trees
 from oddsmith.models.forest import ForestLearner
 from oddsmith.models.rules import BELOW_ALL, Rule, RuleTable
 from oddsmith.models.search import Trial
@@ -37,6 +37,16 @@ def test_rules_of_a_forest_give_its_probabilities(gappy):
     np.testing.assert_allclose(totals(RuleTable.of_forest(model, INPUTS), gappy.rows), model.probability(gappy.x))
 
 
+def test_a_leaf_model_scores_as_its_dense_indicators_do(sample):
+    model = ensembles.fit_leaf_model(sample.blocks, sample.cuts)
+    rows = sample.rows.selectExpr("* EXCEPT (a)", "CASE id WHEN 0 THEN NULL WHEN 1 THEN double('nan') ELSE a END AS a")
+    scored, x = model.score(rows, INPUTS), sample.x[2:]
+    _, leaves, p_bad = zip(*rows_of(scored, "id", "leaves", "p_bad"))
+    assert leaves[:2] == p_bad[:2] == (None, None) and not re.search("Python|Exchange", physical_plan(scored))
+    np.testing.assert_array_equal(leaves[2:], model.trees.leaf_numbers(x))
+    np.testing.assert_allclose(p_bad[2:], model.top.model.probability(np.hstack([x, model.trees.leaf_indicators(x)])))
+
+
 def test_counts_are_those_of_the_rows_that_reach_each_node(gappy, boosted):
     counted = RuleTable.of_boosted(boosted, INPUTS).with_counts(gappy.rows).toPandas()
     for (tree_no, level), nodes in counted.groupby(["tree_no", np.log2(counted.node_no).astype(int)]):
