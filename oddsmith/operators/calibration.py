@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions import sql
-from oddsmith.operators.frames import count_edges, with_sql
+from oddsmith.operators.frames import with_sql
 from oddsmith.sources.stages import Configured, parameter
 
 # A band of a reliability table spans one doubling of the odds. The outermost take all beyond this many from even odds.
@@ -33,14 +33,16 @@ class CalibrationModel(Configured, Model, HasInputCol, HasOutputCol):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         risk, count = sql.as_number(dataset, self.getInputCol()), len(self.getOrDefault(self.knots))
         knots, rates = (sql.doubles(self.getOrDefault(param)) for param in (self.knots, self.rates))
-        placed = count_edges(dataset, lambda i: f"try_element_at({knots}, {i}) <= {risk}", count, "_knots_passed")
         (left, low), (right, high) = (
             (f"element_at({knots}, {knot_no})", f"element_at({rates}, {knot_no})")
-            for knot_no in ("greatest(_knots_passed, 1)", f"least(_knots_passed + 1, {count})")
+            for knot_no in ("greatest(_passed, 1)", f"least(_passed + 1, {count})")
         )
         rise = f"if({low} = {high}, 0, ({high} - {low}) * ({risk} - {left}) / ({right} - {left}))"
-        rate = f"if({risk} IS NULL, NULL, least({low} + {rise}, {high}))"
-        return with_sql(placed, {self.getOutputCol(): rate}).drop("_knots_passed")
+        # The bisection is one fold. As a column per step, it would grow exponentially under a pushed-down filter.
+        steps = sql.array(str(1 << bit) for bit in reversed(range(count.bit_length())))
+        advance = f"_passed + if(try_element_at({knots}, _passed + _step) <= {risk}, _step, 0)"
+        rate = f"aggregate({steps}, 0, (_passed, _step) -> {advance}, _passed -> least({low} + {rise}, {high}))"
+        return with_sql(dataset, {self.getOutputCol(): f"if({risk} IS NULL, NULL, {rate})"})
 
 
 class Calibrator(Configured, Estimator, HasInputCol, HasOutputCol, HasLabelCol):

@@ -39,6 +39,13 @@ def test_the_curve_is_straight_between_its_knots_and_level_beyond(table):
     assert rates == [0.25, 0.25, 0.25, 0.5, 0.75, 0.75, None, None]
 
 
+def test_a_filter_on_a_curve_of_thousands_of_knots_keeps_the_plan_small(spark):
+    knots = list(range(0, 10_000, 2))
+    model = CalibrationModel(inputCol="id", outputCol="rate", knots=knots, rates=[knot / 2**14 for knot in knots])
+    risky = model.transform(spark.range(10_000)).where("rate >= 0.5")
+    assert risky.count() == 10_000 - 2**13 and physical_plan(risky).count("aggregate(") <= 2
+
+
 def test_only_labelled_rows_with_a_finite_risk_are_fitted_on(table):
     unusable = [(0, None, 0.5), (1, 2, 0.5), (2, 1, math.inf), (3, 1, math.nan), (4, 1, None)]
     rows = table(ROWS, [*unusable, (5, 0, 0.9), (6, 1, 0.9)])
