@@ -42,3 +42,9 @@ def test_recipe_example(run_example):
     names = run_example("scorecard_pipeline")
     assert {row.feature for row in names["card"].collect()} == {"income"}
     assert {row.feature for row in names["removed"].collect()} == {"age", "region"}
+
+
+def test_calibration_example(run_example):
+    names = run_example("Calibrator")
+    assert all(band.expected == pytest.approx(band.bad) for band in names["by_band"].collect())
+    assert names["contest"].first().verdict == "better"
