@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oddsmith.operators import joins
-from tests.helpers import rows_of
+from tests.helpers import physical_plan, rows_of
 
 
 @pytest.fixture
@@ -32,3 +32,16 @@ def test_attach_is_the_same_with_and_without_broadcast(table, no_broadcasts, max
     facts = table("g string, fact int", [("a", 1), (None, 2)])
     joined = joins.attach(table("g string", [("a",), ("a",), (None,)]), facts, ["g"], max_rows)
     assert rows_of(joined) == [(None, 2), ("a", 1), ("a", 1)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_a_long_table_is_not_broadcast_however_small_its_files(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    points = spark.range(joins.BROADCAST_ROWS + 1).selectExpr("id", "array_repeat(1d, 7) AS point")
+    points.write.parquet(f"{tmp_path}/p")
+    joined = joins.join_lookup(spark.range(1_000), spark.read.parquet(f"{tmp_path}/p"), ["id"])
+    assert "Broadcast" not in physical_plan(joined) and joined.count() == 1_000
+
+
+def test_a_short_table_is_broadcast(spark):
+    assert "BroadcastHashJoin" in physical_plan(joins.join_lookup(spark.range(10**9), spark.range(5), ["id"]))
