@@ -120,3 +120,19 @@ def test_one_class_gives_a_constant_and_no_rows_an_error(sample):
     assert set(model.probability(sample.x)) == {0} and model.importances().tolist() == [0.25] * 4
     with pytest.raises(ValueError, match="no rows"):
         ForestLearner(sample.rows.where("id < 0"), INPUTS, "id", sample.cuts)(None, [trial])
+
+
+def test_a_patch_counts_each_row_as_often_as_it_is_drawn_in_blocks_of_any_size(sample):
+    lots = np.random.default_rng(0).integers(2**64, size=len(sample.y), dtype=np.uint64)
+    cells, allowed = sample.cuts.cells(sample.x), np.array([[True, False, True, True]])
+    shoots = forest._Shoots(0, trees.seedling(), np.array([0]), 12_345_678_987_654_321, allowed)
+    patch = forest._Patch(forest._Grove(2, 1, True), sample.cuts, [shoots])
+    whole = Block(cells, sample.y, sample.fold, lots)
+    times = forest.times_drawn(whole, shoots.salt) * (sample.fold != 2)
+    expected = np.zeros((2, sample.cuts.starts[-1]), dtype=int)
+    for i in (0, 2, 3):
+        np.add.at(expected, (sample.y, sample.cuts.starts[i] + cells[i]), times)
+    for parts in ([slice(None)], [slice(40), slice(40, None)]):
+        blocks = [Block(cells[:, own].copy(), *(column[own] for column in whole[1:4])) for own in parts]
+        counted = patch.count([(block, sample.cuts.bundles(block.x)) for block in blocks])
+        np.testing.assert_array_equal(patch.total([counted]), expected.ravel())
