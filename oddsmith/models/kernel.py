@@ -20,8 +20,11 @@ CALIBRATION_C = 100.0
 
 def similarity(x: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
     """exp(-gamma * squared distance) between each row and each landmark."""
-    squared = (x * x).sum(axis=1)[:, None] - 2 * x @ landmarks.T + (landmarks * landmarks).sum(axis=1)
-    return np.exp(np.maximum(-gamma * squared, -50))
+    # The matrix is much larger than the rows, so it is made by one product and then changed in place.
+    rows = np.column_stack([x, (x * x).sum(axis=1), np.ones(len(x))])
+    others = np.column_stack([-2 * landmarks, np.ones(len(landmarks)), (landmarks * landmarks).sum(axis=1)])
+    exponents = rows @ (-gamma * others).T
+    return np.exp(np.maximum(exponents, -50, out=exponents), out=exponents)
 
 
 @dataclass(frozen=True)
