@@ -44,11 +44,14 @@ class Detector:
     min_length: int = 1
     random: bool = False
 
-    def spans(self, text: str) -> Iterator[tuple[int, int]]:
+    def matches(self, text: str) -> Iterator[re.Match]:
         for match in re.finditer(self.pattern, text, re.ASCII):
             value = match[match.re.groups]
             if len(value) >= self.min_length and (not self.random or _looks_generated(value)):
-                yield match.span(match.re.groups)
+                yield match
+
+    def spans(self, text: str) -> Iterator[tuple[int, int]]:
+        return (match.span(match.re.groups) for match in self.matches(text))
 
 
 def _assigned(names: str, value: str) -> str:
@@ -84,15 +87,18 @@ DETECTORS = (
 _SCOPE_END = re.compile(r"\n(?=[ \t\r]*\n|\[[^\]\n]{1,80}\][ \t\r]*\n)")
 _PARTS = (
     "doc_id bigint, text_hash bigint, scope int, "
-    "kind string, role string, needs array<string>, start bigint, end bigint"
+    "kind string, role string, needs array<string>, start bigint, end bigint, match_start bigint"
 )
-_SPAN = ("kind", "role", "start", "end")
+_SPAN = ("kind", "role", "start", "end", "match_start")
 _SCOPE = "struct(doc_id, text_hash, scope) AS scope"
 
 
 def find_credentials(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = 300) -> DataFrame:
     """One row per reported span: ``doc_id``, ``text_hash``, ``kind``, ``role``, ``start``, ``end``, ``credential``.
 
+    A span holds the value alone. ``match_start`` is where its detector's whole match begins, such as the
+    name that the value is assigned to.
+
     Positions are code points from 0, the end excluded. Strong parts are always reported; a weak secret
     if its scope has a role that it needs; any other weak part if its scope has a reported secret. Distance
     doesn't matter for that, but parts that overlap are no partners. A weak part that lies wholly within
@@ -171,10 +177,12 @@ def _proposed_parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame
 def _parts_of(text: str, detectors: Sequence[Detector]) -> Iterator[tuple]:
     scope_ends, taken = [match.start() for match in _SCOPE_END.finditer(text)], bytearray(len(text))
     for detector in detectors:
-        for start, end in detector.spans(text):
+        for match in detector.matches(text):
+            start, end = match.span(match.re.groups)
             if not detector.needs or taken.find(0, start, end) >= 0:
                 taken[start:end] = b"\1" * (end - start)
-                yield bisect(scope_ends, start), detector.kind, detector.role, list(detector.needs), start, end
+                scope = bisect(scope_ends, start)
+                yield scope, detector.kind, detector.role, list(detector.needs), start, end, match.start()
 
 
 def _looks_generated(value: str) -> bool:
