@@ -11,10 +11,12 @@ import numpy as np
 
 from oddsmith.models.linear import LinearModel, fit_linear_svm, fit_logistic, sigmoid
 from oddsmith.models.search import Trial, random_rows
-from oddsmith.operators.blocks import RowBlocks
+from oddsmith.operators.blocks import Block, RowBlocks
 
 LANDMARKS = 128
 SMALLEST_EIGENVALUE = 1e-9
+# Up to this ratio of eigenvalues, whitening the sums of a pass is as accurate as whitening every row.
+WELL_CONDITIONED = 1e5
 CALIBRATION_C = 100.0
 
 
@@ -71,8 +73,16 @@ def _fit_one_kernel(
     values, vectors = np.linalg.eigh(similarity(landmarks, landmarks, gamma))
     usable = values > SMALLEST_EIGENVALUE
     whitening = vectors[:, usable] / np.sqrt(values[usable])
-    mapped = blocks.map(lambda b: b._replace(x=similarity(b.x, landmarks, gamma) @ whitening), int(usable.sum()))
+    whiten_sums, folds = values[-1] <= WELL_CONDITIONED * values[usable][0], {trial.held_out for trial in trials}
+
+    def mapped(block: Block) -> Block:
+        if len(folds) == 1 and None not in folds:
+            block = Block(*(column[block.fold != min(folds)] for column in block[:4]))
+        similar = similarity(block.x, landmarks, gamma)
+        return block._replace(x=similar if whiten_sums else similar @ whitening)
+
+    rows = blocks.map(mapped, len(landmarks) if whiten_sums else whitening.shape[1])
     return [
         KernelModel(landmarks, gamma, LinearModel(whitening @ fitted.weights, fitted.intercept))
-        for fitted in fit_linear_svm(mapped, trials)
+        for fitted in fit_linear_svm(rows, trials, whitening if whiten_sums else None)
     ]
