@@ -86,17 +86,16 @@ class OutOfBag:
         """Each row's voters and their mean bad share: first for the row as it is, then with each input scrambled."""
         cells, voters = self.model.cuts.cells(block.x), np.zeros(len(block.y), dtype=np.int32)
         plain, changes = np.zeros(len(block.y)), np.zeros((len(scrambled), len(block.y)))
+        drawn = np.array(scrambled, dtype=np.uint8)
         for tree_no, tree in enumerate(self.model.trees):
             unseen = np.flatnonzero(times_drawn(block, sample_salt(self.seed, tree_no)) == 0)
-            shares, leaf = self.model.bad_shares(tree), trees.descend(tree, cells, unseen)
+            shares = self.model.bad_shares(tree)
+            own = shares.take(trees.descend(tree, cells, unseen))
             voters[unseen] += 1
-            plain[unseen] += shares[leaf]
-            # Only a row that meets a split on the input can end in another leaf.
-            for i, (drawn, met) in enumerate(zip(scrambled, _inputs_above(tree, len(cells)))):
-                moved = unseen[met[leaf]]
-                altered = cells.take(moved, axis=1)
-                altered[i] = drawn[moved]
-                changes[i, moved] += shares[trees.descend(tree, altered)] - shares[leaf[met[leaf]]]
+            plain[unseen] += own
+            if len(drawn):
+                input_no, place, leaf = _detours(tree, cells, drawn, unseen)
+                changes.ravel()[input_no * len(block.y) + unseen.take(place)] += shares.take(leaf) - own.take(place)
         return voters, np.vstack([plain, plain + changes]) / np.maximum(voters, 1)
 
     def _apply(self, rows: DataFrame, judge: Callable[[Block], pa.Array], ddl: str) -> Column:
@@ -111,12 +110,26 @@ class OutOfBag:
         return judge_batch("is_bad", F.xxhash64(sql.quote(self.key)), *values)
 
 
-def _inputs_above(tree: np.ndarray, inputs: int) -> np.ndarray:
-    """For each input and node, whether the way from the root to the node has a split on the input."""
-    above = np.zeros((inputs, len(tree)), dtype=bool)
-    for level in range(tree["level"][-1]):
-        parents = np.flatnonzero((tree["level"] == level) & (tree["cut"] != trees.NO_CUT))
-        for children in (tree["left"][parents], tree["left"][parents] + 1):
-            above[:, children] = above[:, parents]
-            above[tree["input"][parents], children] = True
-    return above
+def _detours(tree: np.ndarray, cells: np.ndarray, drawn: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The input, the place in ``rows`` and the new leaf, wherever one input's ``drawn`` cell takes a row elsewhere.
+
+    The rows descend once. A detour starts at the first split at which the drawn cell takes the other side.
+    """
+    left, shift, input_no = (np.ascontiguousarray(tree[field]) for field in ("left", "missing_right", "input"))
+    cut, width = tree["cut"] - shift, cells.shape[1]
+    at, has_left = np.zeros(len(rows), dtype=np.intp), np.zeros(cells.size, dtype=bool)
+    scrambled = place = astray = np.zeros(0, dtype=np.intp)
+    for _ in range(tree["level"][-1]):
+        asked = input_no.take(astray)
+        spot = asked * width + rows.take(place)
+        cell = np.where(asked == scrambled, drawn.take(spot), cells.take(spot))
+        astray = left.take(astray) + (cell - shift.take(astray) > cut.take(astray))
+
+        asked, own_shift, own_cut, child = input_no.take(at), shift.take(at), cut.take(at), left.take(at)
+        spot = asked * width + rows
+        right, drawn_right = (own.take(spot) - own_shift > own_cut for own in (cells, drawn))
+        new = np.flatnonzero((right != drawn_right) & ~has_left.take(spot))
+        has_left[spot.take(new)] = True
+        scrambled, place = np.append(scrambled, asked.take(new)), np.append(place, new)
+        at, astray = child + right, np.append(astray, child.take(new) + drawn_right.take(new))
+    return np.array([scrambled, place, astray])

@@ -64,3 +64,11 @@ def test_noise_with_many_values_removes_more_impurity_than_a_real_flag_but_is_no
         (model,) = learner(None, [Trial({"trees": 30, "depth": 6, "bad_weight": 1})])
     noise, flag = sorted(OutOfBag(model, inputs, "id").importances(rows).collect())
     assert noise.impurity_share > flag.impurity_share and flag.is_informative and not noise.is_informative
+
+
+def test_rows_descend_each_tree_once_however_many_inputs_are_scrambled(gappy, fitted, monkeypatch):
+    (judge, block, _), walked, descend = fitted, [], trees.descend
+    scrambled = judge.scrambled_cells(block, [np.bincount(own) for own in gappy.cuts.cells(gappy.x)])
+    monkeypatch.setattr(trees, "descend", lambda *given: (walked.append(1), descend(*given))[1])
+    _, shares = judge._votes(block, scrambled)
+    assert len(walked) == len(judge.model.trees) and (shares[1] != shares[0]).any()
