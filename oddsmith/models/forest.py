@@ -12,9 +12,8 @@ collected. A shallower or smaller forest is a part of a larger one, so nothing i
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, partial, reduce
+from functools import cache, partial
 from itertools import chain
-from operator import iadd
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -109,13 +108,13 @@ class _Shoots(NamedTuple):
     salt: int
     inputs: np.ndarray
 
-    def count(self, grove: _Grove, cuts: CutPoints, block: Block, bundles: Sequence[Bundle]) -> np.ndarray:
-        """A block's rows by leaf and class, and by cell. The block holds its cells by input."""
+    def count(self, grove: _Grove, cuts: CutPoints, block: Block, bundles: Sequence[Bundle], total: np.ndarray) -> None:
+        """Add a block's rows to the ``total`` by leaf and class, and by cell. The block holds its cells by input."""
         times = times_drawn(block, self.salt) if grove.is_random else np.ones(len(block.y), dtype=np.int64)
         used = times > 0 if grove.held_out is None else (times > 0) & (block.fold != grove.held_out)
         rows, slot = trees.rows_in(self.tree, self.nodes, block.x, np.flatnonzero(used))
         line, inputs = 2 * slot + block.y.take(rows), np.flatnonzero(self.inputs.any(axis=0)).tolist()
-        return trees.cell_sums(block.x, rows, line, 2 * len(self.nodes), times.take(rows), cuts, inputs, bundles)
+        trees.cell_sums(block.x, rows, line, len(total), times.take(rows), cuts, inputs, bundles, total)
 
 
 class _Patch(NamedTuple):
@@ -134,7 +133,9 @@ class _Patch(NamedTuple):
         """The counts of a task's blocks, for the inputs that each leaf may use."""
         parts = []
         for own, first in zip(self.shoots, self.bounds):
-            total = reduce(iadd, (own.count(self.grove, self.cuts, *block) for block in blocks))
+            total = np.zeros((2 * len(own.nodes), self.cuts.starts[-1]), dtype=np.int64)
+            for block in blocks:
+                own.count(self.grove, self.cuts, *block, total)
             allowed = own.inputs.repeat(np.diff(self.cuts.starts), axis=1).repeat(2, axis=0)
             places = np.flatnonzero((total > 0) & allowed)
             parts.append((places + 2 * self.cuts.starts[-1] * first, total.take(places)))
