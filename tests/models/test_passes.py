@@ -2,7 +2,26 @@
 
 import numpy as np
 
-from oddsmith.models import linear
+from oddsmith.models import boosting, linear
+from oddsmith.models.search import Trial
+from oddsmith.operators.blocks import RowBlocks
+from tests.models.conftest import INPUTS
+
+
+def test_boosting_on_many_partitions_runs_few_tasks_and_grows_the_same_trees(spark, sample, monkeypatch):
+    cores, tasks, total = spark.sparkContext.defaultParallelism, [], RowBlocks.total
+    learner = boosting.BoostingLearner(sample.cuts, trees=2, depth=2)
+    (expected,) = learner(sample.blocks, [Trial({})])
+
+    def note_the_tasks(blocks, summarise):
+        tasks.append(blocks._rdd.getNumPartitions())
+        return total(blocks, summarise)
+
+    monkeypatch.setattr(RowBlocks, "total", note_the_tasks)
+    scattered = RowBlocks.of(sample.rows.repartition(3 * cores), INPUTS, "is_bad", "fold", "id")
+    (model,) = learner(scattered, [Trial({})])
+    assert set(tasks) == {2 * cores}
+    np.testing.assert_allclose(model.margin(sample.x), expected.margin(sample.x), atol=1e-9)
 
 
 def test_the_log_loss_of_whole_columns_is_exact_far_from_zero(monkeypatch):
