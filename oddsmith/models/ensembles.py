@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from oddsmith.functions import sql
 from oddsmith.models.boosting import BoostedTrees, gradient_boosting, second_order_boosting
 from oddsmith.models.forest import ForestLearner
-from oddsmith.models.kernel import KernelModel, calibrate, fit_kernel_svm
+from oddsmith.models.kernel import fit_calibrated_svms
 from oddsmith.models.linear import LinearModel, fit_logistic, tune_logistic
 from oddsmith.models.rules import RuleTable
 from oddsmith.models.search import TUNING_FOLDS, Model, Trial, Tuned
@@ -41,17 +41,12 @@ class Members:
 
 def fit_members(forest: ForestLearner, blocks: RowBlocks, cuts: CutPoints, held_out: Sequence[int]) -> list[Members]:
     """One set of members per fold in ``held_out``, trained without it. ``forest`` has the rows of ``blocks``."""
-
-    def svm(fold: int) -> KernelModel:
-        return calibrate(blocks, fit_kernel_svm(blocks, [Trial(MEMBER_SVM, fold)])[0], fold)
-
     fits = [
         partial(forest, blocks, [Trial(MEMBER_FOREST, fold) for fold in held_out]),
         partial(second_order_boosting(cuts), blocks, [Trial(MEMBER_BOOSTING, fold) for fold in held_out]),
-        *(partial(svm, fold) for fold in held_out),
+        partial(fit_calibrated_svms, blocks, MEMBER_SVM, held_out),
     ]
-    forests, boosted, *svms = concurrently(forest.spark, fits)
-    return [Members(models) for models in zip(forests, boosted, svms)]
+    return [Members(models) for models in zip(*concurrently(forest.spark, fits))]
 
 
 @dataclass(frozen=True)

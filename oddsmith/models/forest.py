@@ -10,10 +10,11 @@ collected. A shallower or smaller forest is a part of a larger one, so nothing i
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
-from itertools import chain
+from functools import cache, cached_property, partial
+from itertools import chain, starmap
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -43,6 +44,7 @@ _CELLS = "y int, fold int, lot bigint, cells binary"
 _COUNTS = "patch bigint, entries bigint, gaps binary, counts binary"
 
 Counts = tuple[np.ndarray, np.ndarray]
+Bundled = Sequence[tuple[Block, list[Bundle]]]
 
 
 @dataclass(frozen=True)
@@ -116,6 +118,17 @@ class _Shoots(NamedTuple):
         line, inputs = 2 * slot + block.y.take(rows), np.flatnonzero(self.inputs.any(axis=0)).tolist()
         trees.cell_sums(block.x, rows, line, len(total), times.take(rows), cuts, inputs, bundles, total)
 
+    def total(self, grove: _Grove, cuts: CutPoints, blocks: Bundled) -> np.ndarray:
+        total = np.zeros((2 * len(self.nodes), cuts.starts[-1]), dtype=np.int64)
+        for block in blocks:
+            self.count(grove, cuts, *block, total)
+        return total
+
+    def likeness(self, grove: _Grove) -> tuple:
+        """Equal for leaves that count any row alike, unless it is held out."""
+        parts = (*(self.tree[field] for field in ("input", "cut", "missing_right", "left")), self.nodes, self.inputs)
+        return grove.is_random, self.salt, *(part.tobytes() for part in parts)
+
 
 class _Patch(NamedTuple):
     """Open leaves of one grove whose histograms are added up and searched together."""
@@ -129,13 +142,12 @@ class _Patch(NamedTuple):
         """Where the leaves of each tree start, and where the last ones end."""
         return np.cumsum([0, *(len(own.nodes) for own in self.shoots)])
 
-    def count(self, blocks: Sequence[tuple[Block, list[Bundle]]]) -> Counts:
+    def count(self, blocks: Bundled, twins: "_Twins | None" = None) -> Counts:
         """The counts of a task's blocks, for the inputs that each leaf may use."""
         parts = []
         for own, first in zip(self.shoots, self.bounds):
-            total = np.zeros((2 * len(own.nodes), self.cuts.starts[-1]), dtype=np.int64)
-            for block in blocks:
-                own.count(self.grove, self.cuts, *block, total)
+            if twins is None or (total := twins.total(own, self.grove)) is None:
+                total = own.total(self.grove, self.cuts, blocks)
             allowed = own.inputs.repeat(np.diff(self.cuts.starts), axis=1).repeat(2, axis=0)
             places = np.flatnonzero((total > 0) & allowed)
             parts.append((places + 2 * self.cuts.starts[-1] * first, total.take(places)))
@@ -153,6 +165,47 @@ class _Patch(NamedTuple):
         return trees.best_splits(places, bad.take(places) + 1j * rows, self.cuts, self.grove.rule)
 
 
+class _Twins:
+    """Counts for leaves that several groves have in common. Trees of one number draw the same rows in every
+    grove, and so mostly split alike near the top. Their rows are counted once, fold by fold."""
+
+    def __init__(self, patches: Sequence[_Patch], cuts: CutPoints, blocks: Sequence[Block]):
+        self._uses = Counter(own.likeness(patch.grove) for patch in patches for own in patch.shoots)
+        self._cuts, self._blocks, self._totals = cuts, blocks, {}
+
+    @cached_property
+    def _folds(self) -> dict[int, Bundled]:
+        def rows_of(fold: int) -> Iterator[Block]:
+            return (Block(*(column[block.fold == fold] for column in block[:4])) for block in self._blocks)
+
+        folds = {fold for block in self._blocks for fold in np.unique(block.fold).tolist()}
+        return {fold: _bundled(rows_of(fold), self._cuts) for fold in folds}
+
+    def total(self, shoots: _Shoots, grove: _Grove) -> np.ndarray | None:
+        """The counts of leaves that have twins. They are kept until the last twin has asked."""
+        name = shoots.likeness(grove)
+        if name not in self._totals:
+            if self._uses[name] < 2:
+                return None
+            whole = grove._replace(held_out=None)
+            self._totals[name] = {fold: shoots.total(whole, self._cuts, own) for fold, own in self._folds.items()}
+        self._uses[name] -= 1
+        by_fold = self._totals[name] if self._uses[name] else self._totals.pop(name)
+        return sum(by_fold.values()) - by_fold.get(grove.held_out, 0)
+
+
+def _count_patches(patches: Sequence[_Patch], cuts: CutPoints, blocks: Sequence[Block]) -> Iterator[tuple[int, Counts]]:
+    """The counts of every patch with its number. Those with the same trees follow each other."""
+    bundled, twins = _bundled(blocks, cuts), _Twins(patches, cuts, blocks)
+    for patch_no in sorted(range(len(patches)), key=lambda no: patches[no].shoots[0].tree_no) if blocks else ():
+        yield patch_no, patches[patch_no].count(bundled, twins)
+
+
+def _bundled(blocks: Iterable[Block], cuts: CutPoints) -> Bundled:
+    by_input = (block._replace(x=block.x.T.copy()) for block in large_blocks(blocks))
+    return [(block, cuts.bundles(block.x)) for block in by_input if len(block.y)]
+
+
 class ForestLearner:
     """Fits on labelled ``rows`` with a ``fold`` and a unique ``key``; inside a ``with`` statement they are cached.
 
@@ -238,10 +291,7 @@ class ForestLearner:
         shared, cuts = self.spark.sparkContext.broadcast(patches), self.cuts
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            by_input = (block._replace(x=block.x.T.copy()) for block in large_blocks(map(_as_block, batches)))
-            blocks = [(block, cuts.bundles(block.x)) for block in by_input]
-            for patch_no, patch in enumerate(shared.value if blocks else ()):
-                yield _packed(patch_no, patch.count(blocks))
+            return starmap(_packed, _count_patches(shared.value, cuts, list(map(_as_block, batches))))
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             patch_no, parts = _unpacked(batches)

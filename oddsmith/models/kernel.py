@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 from oddsmith.models.linear import LinearModel, fit_linear_svm, fit_logistic, sigmoid
-from oddsmith.models.search import Trial, random_rows
+from oddsmith.models.search import Settings, Trial, random_rows
 from oddsmith.operators.blocks import Block, RowBlocks
 
 LANDMARKS = 128
@@ -18,6 +18,8 @@ SMALLEST_EIGENVALUE = 1e-9
 # Up to this ratio of eigenvalues, whitening the sums of a pass is as accurate as whitening every row.
 WELL_CONDITIONED = 1e5
 CALIBRATION_C = 100.0
+# The rows whose similarities stay in the processor's cache while they are worked out.
+STEP_ROWS = 512
 
 
 def similarity(x: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
@@ -25,8 +27,11 @@ def similarity(x: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray
     # The matrix is much larger than the rows, so it is made by one product and then changed in place.
     rows = np.column_stack([x, (x * x).sum(axis=1), np.ones(len(x))])
     others = np.column_stack([-2 * landmarks, np.ones(len(landmarks)), (landmarks * landmarks).sum(axis=1)])
-    exponents = rows @ (-gamma * others).T
-    return np.exp(np.maximum(exponents, -50, out=exponents), out=exponents)
+    factors, similar = -gamma * others.T.copy(), np.empty((len(x), len(landmarks)))
+    for step in (slice(first, first + STEP_ROWS) for first in range(0, len(x), STEP_ROWS)):
+        exponents = np.matmul(rows[step], factors, out=similar[step])
+        np.exp(np.maximum(exponents, -50, out=exponents), out=exponents)
+    return similar
 
 
 @dataclass(frozen=True)
@@ -64,16 +69,53 @@ def calibrate(blocks: RowBlocks, model: KernelModel, held_out: int | None = None
     """Fit the logistic curve from margin to probability (Platt, 1999). It never falls as the margin rises."""
     with blocks.map(lambda block: block._replace(x=model.margin(block.x)[:, None]), width=1) as margins:
         (curve,) = fit_logistic(margins, [Trial({"c": CALIBRATION_C}, held_out)])
+    return _with_curve(model, curve)
+
+
+def fit_calibrated_svms(
+    blocks: RowBlocks, settings: Settings, held_out: Sequence[int], landmarks: int = LANDMARKS
+) -> list[KernelModel]:
+    """One calibrated model per fold in ``held_out``, which gives it neither rows nor landmarks.
+
+    The models have most landmarks in common, so they share their passes and each row's similarities.
+    """
+    gamma, trials = settings["gamma"], [Trial(settings, fold) for fold in held_out]
+    anchors = [random_rows(blocks, landmarks, fold) for fold in held_out]
+    whitenings, well_conditioned = zip(*(_whitening(own, gamma) for own in anchors))
+    if not all(well_conditioned):
+        alone = (_fit_one_kernel(blocks, [trial], own, gamma)[0] for trial, own in zip(trials, anchors))
+        return [calibrate(blocks, model, fold) for model, fold in zip(alone, held_out)]
+    shared, places = np.unique(np.vstack(anchors), axis=0, return_inverse=True)
+    places = np.split(places.ravel(), np.cumsum([len(own) for own in anchors])[:-1])
+    bases = [np.eye(len(shared))[:, own] @ whitening for own, whitening in zip(places, whitenings)]
+    similar = blocks.map(lambda block: block._replace(x=similarity(block.x, shared, gamma)), len(shared))
+    fitted = fit_linear_svm(similar, trials, bases)
+
+    weights = np.column_stack([basis @ own.weights for basis, own in zip(bases, fitted)])
+    intercepts, columns = np.array([own.intercept for own in fitted]), np.hsplit(np.eye(len(fitted)), len(fitted))
+    with similar.map(lambda block: block._replace(x=block.x @ weights + intercepts), len(fitted)) as margins:
+        curves = fit_logistic(margins, [Trial({"c": CALIBRATION_C}, fold) for fold in held_out], columns)
+    return [
+        _with_curve(KernelModel(own, gamma, LinearModel(whitening @ linear.weights, linear.intercept)), curve)
+        for own, whitening, linear, curve in zip(anchors, whitenings, fitted, curves)
+    ]
+
+
+def _with_curve(model: KernelModel, curve: LinearModel) -> KernelModel:
     return replace(model, slope=max(float(curve.weights[0]), 0.0), shift=curve.intercept)
 
 
+def _whitening(landmarks: np.ndarray, gamma: float) -> tuple[np.ndarray, bool]:
+    """What turns similarities into the inputs of the linear problem, and whether it may be applied to their sums."""
+    values, vectors = np.linalg.eigh(similarity(landmarks, landmarks, gamma))
+    usable = values > SMALLEST_EIGENVALUE
+    return vectors[:, usable] / np.sqrt(values[usable]), values[-1] <= WELL_CONDITIONED * values[usable][0]
+
+
 def _fit_one_kernel(
     blocks: RowBlocks, trials: Sequence[Trial], landmarks: np.ndarray, gamma: float
 ) -> list[KernelModel]:
-    values, vectors = np.linalg.eigh(similarity(landmarks, landmarks, gamma))
-    usable = values > SMALLEST_EIGENVALUE
-    whitening = vectors[:, usable] / np.sqrt(values[usable])
-    whiten_sums, folds = values[-1] <= WELL_CONDITIONED * values[usable][0], {trial.held_out for trial in trials}
+    (whitening, whiten_sums), folds = _whitening(landmarks, gamma), {trial.held_out for trial in trials}
 
     def mapped(block: Block) -> Block:
         if len(folds) == 1 and None not in folds:

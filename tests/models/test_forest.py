@@ -136,3 +136,16 @@ def test_a_patch_counts_each_row_as_often_as_it_is_drawn_in_blocks_of_any_size(s
         blocks = [Block(cells[:, own].copy(), *(column[own] for column in whole[1:4])) for own in parts]
         counted = patch.count([(block, sample.cuts.bundles(block.x)) for block in blocks])
         np.testing.assert_array_equal(patch.total([counted]), expected.ravel())
+
+
+def test_leaves_that_several_groves_have_in_common_are_counted_once(sample, monkeypatch):
+    lots = np.random.default_rng(0).integers(2**64, size=len(sample.y), dtype=np.uint64)
+    blocks = [Block(sample.cuts.cells(sample.x).T, sample.y, sample.fold, lots)]
+    shoots = forest._Shoots(0, trees.seedling(), np.array([0]), 12_345_678_987_654_321, np.ones((1, 4), dtype=bool))
+    patches = [forest._Patch(forest._Grove(fold, 1, True), sample.cuts, [shoots]) for fold in (1, 2, 3, None)]
+    alone = [patch.count(forest._bundled(blocks, sample.cuts)) for patch in patches]
+    counted, draw = [], forest.times_drawn
+    monkeypatch.setattr(forest, "times_drawn", lambda block, salt: (counted.append(len(block.y)), draw(block, salt))[1])
+    for patch_no, counts in forest._count_patches(patches, sample.cuts, blocks):
+        np.testing.assert_array_equal(counts, alone[patch_no])
+    assert sum(counted) == len(sample.y)
