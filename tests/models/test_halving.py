@@ -39,3 +39,23 @@ def test_every_listed_score_is_that_of_a_fresh_fit_with_those_very_settings(samp
     finals = [entry for entry in tuned.scores if entry[0]["trees"] == 12]
     assert len(finals) == 2 and tuned.settings == max(finals, key=lambda entry: entry[1])[0]
     assert len(tuned.model.stages) == 12
+
+
+def test_the_winner_is_refitted_mostly_in_the_passes_of_the_folds(monkeypatch):
+    grown, in_sequence = {}, []
+
+    def scripted(_, trials, *unused):
+        return np.array([CURVES[settings["rate"]][SIZES.index(settings["trees"])] for settings, _ in trials])
+
+    def keep_the_fits(_, trials):
+        before = dict(grown)
+        for settings, fold in trials:
+            grown[settings["rate"], fold] = max(grown.get((settings["rate"], fold), 0), settings["trees"])
+        in_sequence.append(max(trees - before.get(fit, 0) for fit, trees in grown.items()))
+        return trials
+
+    monkeypatch.setattr(search, "held_out_scores", scripted)
+    tuned = tune_by_halving(None, keep_the_fits, [grid(rate=CURVES)], trees=500)
+    assert tuned.model == Trial({"rate": 0.1, "trees": 500})
+    assert [rate for (rate, fold), trees in grown.items() if fold is None and trees == 500] == [0.1]
+    assert sum(in_sequence) <= 563

@@ -1,5 +1,7 @@
 """What keeps the many passes of a fit short must leave its results as they are."""
 
+import gc
+
 import numpy as np
 
 from oddsmith.models import boosting, linear
@@ -29,3 +31,9 @@ def test_the_log_loss_of_whole_columns_is_exact_far_from_zero(monkeypatch):
     expected = np.logaddexp(0, margin) - y * margin
     monkeypatch.setattr(np, "logaddexp", None)
     np.testing.assert_allclose(linear.log_loss(margin, y)[0], expected, rtol=1e-14)
+
+
+def test_workers_do_not_search_their_modules_for_garbage_after_every_pass(sample):
+    frozen_here = gc.get_freeze_count()
+    assert sample.blocks.reduce(lambda _: gc.get_freeze_count(), min) > 20_000
+    assert gc.get_freeze_count() <= frozen_here
