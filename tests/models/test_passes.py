@@ -6,7 +6,9 @@ import numpy as np
 
 from oddsmith.models import boosting, linear
 from oddsmith.models.search import Trial
-from oddsmith.operators.blocks import RowBlocks
+from oddsmith.models.trees import CutPoints
+from oddsmith.operators.blocks import Block, RowBlocks
+from oddsmith.session import shared_folder, ship_package
 from tests.models.conftest import INPUTS
 
 
@@ -37,3 +39,31 @@ def test_workers_do_not_search_their_modules_for_garbage_after_every_pass(sample
     frozen_here = gc.get_freeze_count()
     assert sample.blocks.reduce(lambda _: gc.get_freeze_count(), min) > 20_000
     assert gc.get_freeze_count() <= frozen_here
+
+
+def test_boosting_on_one_partition_more_than_cores_keeps_all_cores_busy(spark, monkeypatch):
+    cores, loads, total = spark.sparkContext.defaultParallelism, [], RowBlocks.total
+
+    def made_up(partition):
+        random = np.random.default_rng(partition)
+        for x in random.normal(size=(2 * cores * (1 + partition % 3), 20, 1)):
+            yield Block(x, (x[:, 0] > 0).astype(float), np.zeros(20, dtype=int), np.ones(20, dtype=np.uint64))
+
+    def note_the_loads(blocks, summarise):
+        loads.append(blocks._rdd.mapPartitions(lambda own: [sum(len(block.y) for block in own)]).collect())
+        return total(blocks, summarise)
+
+    shared_folder(spark)
+    ship_package(spark)
+    monkeypatch.setattr(RowBlocks, "total", note_the_loads)
+    uneven = RowBlocks(spark.sparkContext.parallelize(range(cores + 1), cores + 1).flatMap(made_up), width=1)
+    (model,) = boosting.BoostingLearner(CutPoints([[-1, 0, 1]]), trees=1, depth=1, rate=1)(uneven, [Trial({})])
+    assert loads == 2 * [2 * cores * [20 * sum(1 + partition % 3 for partition in range(cores + 1))]]
+    assert (model.margin(np.array([[-0.5], [0.5]])) > 0).tolist() == [False, True]
+
+
+def test_labels_that_are_not_all_0_or_1_keep_their_values(table):
+    rows = table("x double, y double", [(0.0, 0.0), (1.0, 1.0), (2.0, 300.5), (3.0, -2.0)], partitions=4)
+    learner = boosting.BoostingLearner(CutPoints([[0, 1, 2]]), boosting.SQUARED_ERROR, trees=1, depth=3, rate=1)
+    (model,) = learner(RowBlocks.of(rows, ["x"], "y"), [Trial({})])
+    np.testing.assert_allclose(model.margin(np.arange(4.0)[:, None]), [0, 1, 300.5, -2], atol=1e-4)
